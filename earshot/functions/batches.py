@@ -7,9 +7,18 @@ import pyarrow as pa
 
 
 def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix of doubles, one row per list."""
-    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(lists), -1)
+    """A non-empty column of equally long lists, or of ``as_bytes`` rows, as a matrix of doubles."""
+    rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if pa.types.is_list(rows.type):
+        return rows.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(rows), -1)
+    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False))).reshape(len(rows), -1)
+
+
+def as_bytes(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a binary column of doubles. Spark copies such rows whole, and arrays element by element."""
+    n_rows, width = matrix.shape
+    buffer = pa.py_buffer(np.ascontiguousarray(matrix, np.float64).tobytes())
+    return pa.Array.from_buffers(pa.binary(8 * width), n_rows, [None, buffer]).cast(pa.binary())
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -106,7 +106,9 @@ def pack_blocks(layout: Layout, axes: np.ndarray, batches: Iterator[pa.RecordBat
         )
 
 
-def plan_visits(layout: Layout, cells: Cells, probes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def plan_visits(
+    layout: Layout, cells: Cells, probes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Pack each query for every cell that could hold one of its best matches."""
     step = max(1, SCORES_PER_STEP // len(cells.heads))
     held, n_bytes = [], 0

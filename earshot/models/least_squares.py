@@ -47,7 +47,9 @@ def fold_in(model: FactorModel, pairs: DataFrame) -> DataFrame:
     known = materialize(lookup(pairs, model.items, "item_id", "semi"))
     solved = of_kind(solve(LinkBlocks(known, "user", reused=False), model.items, model.settings), "user")
     totals = known.groupBy("user_id").agg(F.sum("weight").alias("weight"))
-    return solved.join(totals, "user_id", "left").selectExpr("user_id", "n_pairs AS n_items", "weight", "features", "own_score")
+    return solved.join(totals, "user_id", "left").selectExpr(
+        "user_id", "n_pairs AS n_items", "weight", "features", "own_score"
+    )
 
 
 @dataclass(frozen=True)

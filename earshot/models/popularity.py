@@ -80,7 +80,9 @@ class PopularityModel:
             .agg(F.count("*").alias("n_seen"), F.collect_list("place").alias("held"))
         )
         reachable = F.sequence(F.lit(1), F.least(F.size("held") + k, F.lit(max(n_head, 1))))
-        users = materialize(held.select("user_id", "n_seen", F.slice(F.array_except(reachable, "held"), 1, k).alias("free")))
+        users = materialize(
+            held.select("user_id", "n_seen", F.slice(F.array_except(reachable, "held"), 1, k).alias("free"))
+        )
         is_served = (F.size("free") == k) | F.lit(n_head < k + CHART_RESERVE)
         places = users.where(is_served).select("user_id", F.posexplode("free").alias("rank", "place"))
         lists = lookup(places, head, "place").selectExpr("user_id", "rank + 1 AS rank", "item_id", "score")
@@ -105,7 +107,9 @@ def top_users(pairs: DataFrame, k: int = 10) -> DataFrame:
     """Each item's ``k`` heaviest users, ties by smaller id, with their ``share`` of the item's weight."""
     heaviest = top_k(pairs, ["item_id"], [F.desc("weight"), "user_id"], k)
     totals = item_weights(pairs).withColumnRenamed("weight", "total")
-    return heaviest.join(totals, "item_id").selectExpr("item_id", "rank", "user_id", "weight", "weight / total AS share")
+    return heaviest.join(totals, "item_id").selectExpr(
+        "item_id", "rank", "user_id", "weight", "weight / total AS share"
+    )
 
 
 def trending_items(plays: DataFrame, half_life_days: float = 7.0) -> PopularityModel:

@@ -12,8 +12,9 @@ from earshot.functions.randomness import random_vector, seeded_hash
 from earshot.functions.vectors import is_finite
 from earshot.models.factors import INITIAL, VECTOR_COLUMNS, FactorModel, Settings
 from earshot.models.least_squares import Alternation
-from earshot.operators.cleaning import as_members, distinct_ids, fingerprint, sum_pairs
+from earshot.operators.cleaning import distinct_ids, fingerprint, of_kind, per_member, sum_pairs
 from earshot.operators.profiling import INT32_MAX
+from earshot.operators.skew import lookup
 from earshot.session import group_limit
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Store
@@ -33,7 +34,7 @@ class Trainer:
     """Clean interactions, prepared once for any number of fits. Weights of the same pair add up.
 
     MLlib does the training where it can. It needs 32-bit ids and holds all pairs of an id in one task,
-    so a matrix with more ids, or with an id heavier than a whole block, is trained by ``Alternation``.
+    so a matrix with more ids than that, or with a hot one, is trained by ``Alternation``.
     """
 
     def __init__(self, rows: DataFrame):
@@ -52,21 +53,21 @@ class Trainer:
         self.n_users, self.n_items = shape.n_users, shape.n_items
         # The blocks shape MLlib's random start, so their number follows the data and not the cluster.
         self._n_blocks = max(1 + math.isqrt(shape.n_pairs // 10_000), math.ceil(shape.n_pairs / MAX_PAIRS_PER_BLOCK))
-        is_even = shape.heaviest <= max(shape.n_pairs / self._n_blocks / 2, group_limit(rows.sparkSession))
-        suits_mllib = shape.n_pairs > 0 and is_even and shape.last_number <= INT32_MAX
+        suits_mllib = shape.heaviest <= group_limit(rows.sparkSession) and shape.last_number <= INT32_MAX
         self._alternation = None if suits_mllib else Alternation(self.pairs)
+        self._ratings = materialize(self._numbered_pairs()) if suits_mllib else None
 
     def fit(self, settings: Settings = INITIAL) -> FactorModel:
         """Train from a seeded start. The same data and settings give the same model, up to rounding."""
+        if not self.n_users:
+            nothing = self._members.withColumn("features", F.lit(None).cast("array<float>"))
+            return FactorModel(nothing.select(*VECTOR_COLUMNS), settings)
         if self._alternation:
             return self._alternation.run(seeded_users(self.pairs, settings), settings, settings.max_iter)
-        numbers = self._members.withColumn("number", F.col("number").cast("int"))
-        ratings = self.pairs
-        for kind in ("user", "item"):
-            side = numbers.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", f"number AS {kind}")
-            ratings = ratings.join(side, f"{kind}_id", "left")
         fitted = ALS(
             implicitPrefs=True,
+            userCol="user_number",
+            itemCol="item_number",
             ratingCol="weight",
             rank=settings.factor_rank,
             alpha=settings.alpha,
@@ -75,14 +76,21 @@ class Trainer:
             seed=settings.seed,
             numUserBlocks=self._n_blocks,
             numItemBlocks=self._n_blocks,
-        ).fit(ratings)
+        ).fit(self._ratings)
         users, items = (
             factors.selectExpr(f"'{kind}' AS kind", "id AS number", "features")
             for kind, factors in (("user", fitted.userFactors), ("item", fitted.itemFactors))
         )
-        vectors = users.union(items).join(numbers, ["kind", "number"], "left")
+        vectors = users.union(items).join(self._members, ["kind", "number"], "left")
         return FactorModel(materialize(vectors.select(*VECTOR_COLUMNS)), settings)
 
+    def _numbered_pairs(self) -> DataFrame:
+        ratings = self.pairs
+        for kind in ("user", "item"):
+            numbers = of_kind(self._members, kind).selectExpr(f"{kind}_id", f"int(number) AS {kind}_number")
+            ratings = lookup(ratings, numbers, f"{kind}_id", "left")
+        return ratings.selectExpr("user_number", "item_number", "float(weight) AS weight")
+
 
 def fit(rows: DataFrame, settings: Settings = INITIAL) -> FactorModel:
     """Train one model on clean interactions."""
@@ -127,9 +135,5 @@ def _numbered_members(pairs: DataFrame) -> DataFrame:
     bucket = F.pmod(F.xxhash64("id"), F.lit(NUMBERING_BUCKETS))
     place = F.row_number().over(Window.partitionBy("kind", bucket).orderBy("id")).cast("long")
     is_usable = is_finite(F.col("weight")) & (F.col("weight") > 0)
-    return (
-        as_members(pairs, "weight")
-        .groupBy("kind", "id")
-        .agg(F.count("*").alias("n_pairs"), F.bool_and(is_usable).alias("is_usable"))
-        .withColumn("number", (place - 1) * NUMBERING_BUCKETS + bucket)
-    )
+    members = per_member(pairs, F.count("*").alias("n_pairs"), F.bool_and(is_usable).alias("is_usable"))
+    return members.withColumn("number", (place - 1) * NUMBERING_BUCKETS + bucket)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import MICROS_PER_HOUR
-from earshot.operators.cleaning import PAIR, filled, of_kind, usable_rows
+from earshot.operators.cleaning import PAIR, distinct_links, filled, of_kind, per_member, usable_rows
 from earshot.operators.skew import lookup, over_groups, running_min, running_sum
 
 # Why a model cannot score a pair, by precedence, and last that it can.
@@ -15,9 +15,7 @@ COVERAGE_CLASSES = ("invalid", "cold_user", "cold_item", "scorable")
 
 def known_members(interactions: DataFrame) -> DataFrame:
     """The users and items that training on ``interactions`` would get to know, as ``kind, id``."""
-    usable = usable_rows(interactions)
-    users, items = (usable.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id").distinct() for kind in ("user", "item"))
-    return users.union(items)
+    return per_member(usable_rows(interactions))
 
 
 def with_coverage(pairs: DataFrame, known: DataFrame) -> DataFrame:
@@ -41,9 +39,9 @@ def drop_cold(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return pairs
 
 
-def drop_seen(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """Keep the pairs that are not among the distinct ``links``."""
-    return lookup(pairs, links.select(*PAIR), PAIR, "anti")
+def drop_seen(pairs: DataFrame, seen: DataFrame) -> DataFrame:
+    """Keep those of the distinct ``pairs`` that do not occur in ``seen``."""
+    return pairs.join(distinct_links(seen).hint("merge"), PAIR, "anti")
 
 
 def flag_links(pairs: DataFrame, links: DataFrame, flag: str) -> DataFrame:
@@ -56,7 +54,9 @@ def overlay(**sources: DataFrame) -> DataFrame:
 
     This takes a single shuffle, where removing repeats from each table and joining them takes several.
     """
-    tagged = [filled(rows, *PAIR).select(*PAIR, F.lit(1 << bit).alias("_in")) for bit, rows in enumerate(sources.values())]
+    tagged = [
+        filled(rows, *PAIR).select(*PAIR, F.lit(1 << bit).alias("_in")) for bit, rows in enumerate(sources.values())
+    ]
     flags = [(F.bit_or("_in").bitwiseAND(1 << bit) != 0).alias(name) for bit, name in enumerate(sources)]
     return reduce(DataFrame.union, tagged).groupBy(*PAIR).agg(*flags)
 

@@ -1,6 +1,6 @@
 """From raw interactions to the rows, pairs and links that models learn from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAIR = ["user_id", "item_id"]
@@ -75,13 +75,19 @@ def example_per_key(rows: DataFrame, **keys: str) -> DataFrame:
 
 def normalize_weights(rows: DataFrame, max_weight: float | None = None) -> DataFrame:
     """Add ``max_weight``, by default the largest of ``rows``, and ``label``, the weight divided by it."""
-    largest = rows.agg(F.max("weight")).scalar() if max_weight is None else F.lit(max_weight).cast(rows.schema["weight"].dataType)
+    largest = rows.agg(F.max("weight")).scalar() if max_weight is None else F.lit(max_weight).cast(
+        rows.schema["weight"].dataType
+    )
     return rows.withColumn("max_weight", largest).withColumn("label", F.try_divide("weight", "max_weight"))
 
 
-def as_members(rows: DataFrame, *columns: str) -> DataFrame:
-    """Every row twice, once under its user and once under its item, as ``kind, id`` and ``columns``."""
-    return rows.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (kind, id)", *columns)
+def per_member(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per user and per item, as ``kind, id`` and any ``aggregates``. The table is read twice."""
+    users, items = (
+        rows.groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")).agg(*aggregates or [{}])
+        for kind in ("user", "item")
+    )
+    return users.union(items)
 
 
 def of_kind(members: DataFrame, kind: str) -> DataFrame:
@@ -91,11 +97,7 @@ def of_kind(members: DataFrame, kind: str) -> DataFrame:
 
 def count_members(rows: DataFrame) -> DataFrame:
     """One row with the exact numbers of distinct users and items; null counts as one of each."""
-    return (
-        as_members(rows)
-        .distinct()
-        .agg(*(F.count_if(F.col("kind") == kind).alias(f"n_{kind}s") for kind in ("user", "item")))
-    )
+    return per_member(rows).selectExpr("count_if(kind = 'user') AS n_users", "count_if(kind = 'item') AS n_items")
 
 
 def check_same_members(before: DataFrame, after: DataFrame) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.batches import gathered
-from earshot.operators.cleaning import PAIR, as_members, of_kind
+from earshot.operators.cleaning import PAIR, of_kind, per_member
 from earshot.operators.skew import lookup
 from earshot.sources.scratch import materialize, release
 
@@ -47,11 +47,7 @@ def components(links: DataFrame) -> DataFrame:
     """Every member with its ``component``, named by its smallest user, and that one's ``n_users, n_items``."""
     links = materialize(links.select(*PAIR))
     # An item is stood in for by its smallest user, which leaves a graph of users alone.
-    anchors = materialize(
-        links.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (kind, id)", "user_id")
-        .groupBy("kind", "id")
-        .agg(F.min("user_id").alias("node"))
-    )
+    anchors = materialize(per_member(links, F.min("user_id").alias("node")))
     edges = lookup(links, of_kind(anchors, "item"), "item_id").selectExpr("user_id AS a", "node AS b")
     members = materialize(_relabelled(anchors.withColumn("label", F.col("node")), "label", _labels(edges)))
     summary = members.groupBy("label").agg(
@@ -62,7 +58,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _degrees(links: DataFrame) -> DataFrame:
-    return as_members(links).groupBy("kind", "id").agg(F.count("*").alias("degree"))
+    return per_member(links, F.count("*").alias("degree"))
 
 
 def _labels(edges: DataFrame) -> DataFrame:

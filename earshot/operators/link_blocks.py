@@ -12,8 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from earshot.functions.batches import as_lists, as_matrix, runs
+from earshot.functions.batches import as_bytes, as_lists, as_matrix, runs
 from earshot.operators.skew import hot_keys, lookup
 from earshot.session import shuffle_partitions, task_count
 from earshot.sources.scratch import materialize
@@ -67,7 +68,8 @@ class LinkBlocks:
     def reduce(self, partners: DataFrame, length: int, reduction: Reduction) -> DataFrame:
         """One row per id with the reduction's columns. A partner without ``features`` counts as all zeros."""
         served = lookup(self._blocks, partners.select(self._partner, "features"), self._partner, "left")
-        zeros = F.array_repeat(F.lit(0).cast("float"), length)
+        is_packed = isinstance(partners.schema["features"].dataType, BinaryType)
+        zeros = F.lit(np.zeros(length).tobytes()) if is_packed else F.array_repeat(F.lit(0).cast("float"), length)
         schema = f"id long, {reduction.schema}"
         results = (
             served.select("block", "links", F.coalesce("features", zeros).alias("features"))
@@ -83,9 +85,9 @@ class LinkBlocks:
         return results.drop("summary").withColumnRenamed("id", f"{self.kind}_id")
 
     def sum_partners(self, partners: DataFrame, length: int) -> DataFrame:
-        """For each id, the plain sum of its partners' ``features``."""
+        """For each id, the plain sum of its partners' ``features``, packed by ``as_bytes``."""
         summed = Reduction(
-            lambda vectors, _: vectors.sum(axis=1), lambda sums: {"features": as_lists(sums)}, "features array<double>"
+            lambda vectors, _: vectors.sum(axis=1), lambda sums: {"features": as_bytes(sums)}, "features binary"
         )
         return self.reduce(partners, length, summed)
 
@@ -123,8 +125,10 @@ def _block_reducer(reduction: Reduction, hot: np.ndarray) -> Callable[[pa.Table]
         parts = []
         for ids, vectors, weights in _by_degree(block):
             summaries, is_hot = reduction.summarize(vectors, weights), np.isin(ids, hot)
-            parts.append(pa.table({"id": ids[~is_hot], **reduction.finish(summaries[~is_hot])}))
-            parts.append(pa.table({"id": ids[is_hot], "summary": as_lists(summaries[is_hot])}))
+            if is_hot.any() or not parts:
+                parts.append(pa.table({"id": ids[is_hot], "summary": as_lists(summaries[is_hot])}))
+                ids, summaries = ids[~is_hot], summaries[~is_hot]
+            parts.append(pa.table({"id": ids, **reduction.finish(summaries)}))
         return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
     return reduce_block

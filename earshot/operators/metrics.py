@@ -61,14 +61,20 @@ def catalog_pair_counts(own: DataFrame, item_scores: DataFrame, listed: DataFram
     items = item_scores.join(listed.withColumn("is_listed", F.lit(True)), "item_id", "full")
     items = materialize(items.select("item_id", F.coalesce("score", F.lit(0)).alias("score"), "is_listed"))
     unknown = items.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("score"))
-    histogram = items.unionByName(unknown, allowMissingColumns=True).groupBy("score").agg(F.count("is_listed").alias("n_at"))
+    histogram = (
+        items.unionByName(unknown, allowMissingColumns=True)
+        .groupBy("score")
+        .agg(F.count("is_listed").alias("n_at"))
+    )
     catalog = over_slices(histogram, [], ["score"], {"n_up_to": running_sum("n_at"), "n_listed": group_sum("n_at")})
     levels = (
         lookup(own, items, "item_id", "left")
         .groupBy("user_id", F.coalesce("score", F.lit(0)).alias("score"))
         .agg(F.count_if("is_positive").alias("n_positives"), F.count("is_listed").alias("n_own"))
     )
-    ranked = over_groups(levels, ["user_id"], ["score"], {"own_up_to": running_sum("n_own"), "all_own": group_sum("n_own")})
+    ranked = over_groups(
+        levels, ["user_id"], ["score"], {"own_up_to": running_sum("n_own"), "all_own": group_sum("n_own")}
+    )
     return _with_auc(
         lookup(ranked.where("n_positives > 0"), catalog, "score", "left")
         .groupBy("user_id")

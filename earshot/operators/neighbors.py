@@ -38,9 +38,18 @@ def item_neighbors(links: DataFrame, k: int = 10, min_shared: int = 3, max_light
     counted = _light_pairs(light)
     if n_heavy_users >= min_shared:
         counted = counted.union(_heavy_candidates(heavy, items, k, min_shared).withColumn("n", F.lit(0)))
-    pairs = counted.groupBy("a", "b").agg(F.sum("n").alias("n_light")).where(F.col("n_light") + n_heavy_users >= min_shared)
+    pairs = (
+        counted.groupBy("a", "b")
+        .agg(F.sum("n").alias("n_light"))
+        .where(F.col("n_light") + n_heavy_users >= min_shared)
+    )
     for end in "ab":
-        pairs = lookup(pairs, items.selectExpr(f"item_id AS {end}", f"audience AS audience_{end}", f"n_heavy AS heavy_{end}"), end, "left")
+        pairs = lookup(
+            pairs,
+            items.selectExpr(f"item_id AS {end}", f"audience AS audience_{end}", f"n_heavy AS heavy_{end}"),
+            end,
+            "left",
+        )
     pairs = materialize(pairs.where(F.col("n_light") + F.least("heavy_a", "heavy_b") >= min_shared))
 
     shared = pairs.join(_heavy_overlap(pairs, heavy), ["a", "b"], "left")
@@ -67,7 +76,11 @@ def recommend_from_neighbors(links: DataFrame, neighbors: DataFrame, k: int = 10
         lookup(links, materialize(lists), "item_id", "left")
         .select("user_id", F.inline(F.coalesce(F.concat("entries", own), own)))
         .groupBy(*PAIR)
-        .agg(F.sum("similarity").alias("score"), F.count("similarity").alias("n_sources"), F.count("*").alias("n_entries"))
+        .agg(
+            F.sum("similarity").alias("score"),
+            F.count("similarity").alias("n_sources"),
+            F.count("*").alias("n_entries"),
+        )
         .where("n_sources = n_entries")
     )
     # Sums taken in different orders differ in their last digits, which must not decide a rank.

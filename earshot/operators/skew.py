@@ -51,7 +51,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     keys = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
     large = materialize(
         keys.groupBy(*on)
-        .agg(F.expr(f"ceil(count_if(_left) / {side}) AS _rows"), F.expr(f"ceil(count_if(NOT _left) / {side}) AS _columns"))
+        .agg(
+            F.expr(f"ceil(count_if(_left) / {side}) AS _rows"),
+            F.expr(f"ceil(count_if(NOT _left) / {side}) AS _columns"),
+        )
         .where("_rows * _columns > 1")
     )
 

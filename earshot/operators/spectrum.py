@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.batches import as_lists, as_matrix
+from earshot.functions.batches import as_bytes, as_matrix
 from earshot.functions.randomness import DEFAULT_SEED, random_vector, seeded_hash
 from earshot.operators.cleaning import PAIR, distinct_ids
 from earshot.operators.link_blocks import LinkBlocks, gram_matrix
@@ -78,7 +78,9 @@ def _leading_values(links: DataFrame, k: int, tolerance: float, seed: int) -> np
             break
         basis = _combined(table, np.hstack([np.pad(kept, ((0, n_block), (0, 0))), fresh]))
         n_basis, n_block = kept.shape[1] + fresh.shape[1], fresh.shape[1]
-        grown = by_item.sum_partners(by_user.sum_partners(_combined(table, fresh).hint("merge"), n_block).hint("merge"), n_block)
+        grown = by_item.sum_partners(
+            by_user.sum_partners(_combined(table, fresh).hint("merge"), n_block).hint("merge"), n_block
+        )
         joined = basis.join(grown.withColumnRenamed("features", "block").hint("merge"), "item_id")
         spent, table = table, materialize(joined.select("item_id", F.concat("features", "block").alias("features")))
         release(spent)
@@ -106,6 +108,8 @@ def _new_directions(gram: np.ndarray, n_basis: int) -> np.ndarray:
 def _combined(table: DataFrame, combinations: np.ndarray) -> DataFrame:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"item_id": batch["item_id"], "features": as_lists(as_matrix(batch["features"]) @ combinations)})
+            yield pa.record_batch(
+                {"item_id": batch["item_id"], "features": as_bytes(as_matrix(batch["features"]) @ combinations)}
+            )
 
-    return table.mapInArrow(multiply, "item_id long, features array<double>")
+    return table.mapInArrow(multiply, "item_id long, features binary")

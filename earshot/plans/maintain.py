@@ -18,7 +18,9 @@ def merge_plays_into_scrobbles(
     return as_artists(counts.read())
 
 
-def apply_artist_changes(spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 3) -> DataFrame:
+def apply_artist_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Store the catalog and apply upserts and deletes batch by batch; each artist's latest change decides."""
     tables, catalog = Tables(spark, data_dir), StoredCatalog(spark, output_folder(spark, "catalog", output))
     catalog.initialize(tables.catalog())

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from earshot.functions.randomness import DEFAULT_SEED
 from earshot.operators import cleaning
-from earshot.operators.candidates import drop_cold, known_members
+from earshot.operators.candidates import drop_cold, drop_seen, known_members
 from earshot.operators.catalog import attach_names, enrich
-from earshot.operators.cleaning import PAIR, clean_links, clean_rows
+from earshot.operators.cleaning import PAIR, clean_rows
 from earshot.operators.indexing import dense_index
 from earshot.operators.negatives import NegativeSampler
 from earshot.operators.nesting import nest_histories, unnest
+from earshot.operators.skew import lookup
 from earshot.operators.splits import split_at_random, split_by_discovery
+from earshot.session import run_together
 from earshot.sources.purchases import part_catalog, purchase_pairs
 from earshot.sources.scratch import materialize
 from earshot.sources.tables import Tables, as_artists
@@ -85,11 +87,14 @@ def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requested pairs that the user has not played, with their number of requests."""
     tables = Tables(spark, data_dir)
     requested = cleaning.filled(tables.requests(), *PAIR).groupBy(*PAIR).agg(F.count("*").alias("n_requests"))
-    return as_artists(requested.join(clean_links(tables.counts()), PAIR, "anti"))
+    return as_artists(drop_seen(requested, cleaning.usable_rows(tables.counts())))
 
 
 def sample_negatives(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw for each clean row one catalog artist that its user has not played, without replacement."""
     tables = Tables(spark, data_dir)
-    sampler = NegativeSampler(clean_links(tables.counts()), tables.catalog(), seed)
-    return as_artists(sampler.draw(clean_rows(tables.counts())))
+    rows, sampler = run_together(
+        spark, [lambda: materialize(clean_rows(tables.counts())), lambda: NegativeSampler(tables.catalog(), seed)]
+    )
+    sizes = rows.groupBy("user_id").agg(F.count("*").alias("n_positives")).join(sampler.count_eligible(rows), "user_id")
+    return as_artists(lookup(sampler.draw(rows, seen=rows), sizes, "user_id", "left"))

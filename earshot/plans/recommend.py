@@ -14,7 +14,7 @@ from earshot.operators.catalog import attach_names
 from earshot.operators.cleaning import clean_rows, distinct_ids
 from earshot.operators.indexing import dense_index, pick_items
 from earshot.operators.nesting import attach_lists, nest_ranked
-from earshot.operators.splits import rows_of, split_at_random
+from earshot.operators.splits import split_at_random, split_rows
 from earshot.operators.vector_search import best_matches
 from earshot.session import run_together
 from earshot.sources.purchases import part_catalog, purchase_pairs
@@ -54,7 +54,7 @@ def chosen_audiences(model: FactorModel, catalog: DataFrame, chosen: DataFrame,
 def train_and_recommend(spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL) -> DataFrame:
     """Clean, split, train on the train set and give every user their best artists by name."""
     tables = Tables(spark, data_dir)
-    train = materialize(rows_of(split_at_random(tables.counts(), settings.seed), "train"))
+    train = materialize(split_rows(split_at_random(tables.counts(), settings.seed), "train"))
     users = train.groupBy("user_id").agg(F.count("*").alias("n_train"))
     return named_lists(serving.items_for_users(fit(train, settings), k), tables.catalog(), users)
 
@@ -130,7 +130,9 @@ def approx_recommend_for_users(
     return as_artists(serving.approximate_items_for_users(model, k).join(sizes, "user_id", "left"))
 
 
-def similar_artists_by_factors(spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL) -> DataFrame:
+def similar_artists_by_factors(
+    spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL
+) -> DataFrame:
     """List for each artist those closest to it in the learned taste space."""
     model = fit(clean_rows(Tables(spark, data_dir).counts()), settings)
     audiences = model.items.selectExpr("item_id", "n_pairs AS audience")
@@ -140,15 +142,21 @@ def similar_artists_by_factors(spark: SparkSession, data_dir: str, k: int = 10,
 def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL) -> DataFrame:
     """Set how often each artist is recommended beside its share of real listening."""
     trainer = Trainer(clean_rows(Tables(spark, data_dir).counts()))
-    shown = serving.exposure(serving.items_for_users(trainer.fit(settings), k), PopularityModel.fit_pairs(trainer.pairs))
+    shown = serving.exposure(
+        serving.items_for_users(trainer.fit(settings), k), PopularityModel.fit_pairs(trainer.pairs)
+    )
     return as_artists(shown, "artist_id", "n_listeners", "listening_share", "n_lists", "list_share")
 
 
-def purchase_recommendations(spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL) -> DataFrame:
+def purchase_recommendations(
+    spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL
+) -> DataFrame:
     """Run the same recommender on orders: the best parts, by name, for every customer."""
     tables = Tables(spark, data_dir)
     model = fit(purchase_pairs(tables.read("orders"), tables.read("lineitem")), settings)
-    lists = serving.items_for_users(model, k).join(model.users.selectExpr("user_id", "n_pairs AS n_bought"), "user_id", "left")
+    lists = serving.items_for_users(model, k).join(
+        model.users.selectExpr("user_id", "n_pairs AS n_bought"), "user_id", "left"
+    )
     named = attach_names(lists, part_catalog(tables.read("part")), keep_unlisted=True)
     return named.select("user_id", "rank", "item_id", "item_name", "score", "n_bought")
 

@@ -4,7 +4,7 @@ WITH clean AS (
 ), popularity AS (
     SELECT artist_id, sum(scrobbles)::BIGINT AS total, sum(scrobbles) / sum(sum(scrobbles)) OVER () AS score
     FROM clean GROUP BY artist_id
-), judged AS (
+), labelled AS (
     SELECT DISTINCT r.user_id, r.artist_id, coalesce(total, 0) AS score,
         EXISTS (FROM plays p WHERE p.user_id = r.user_id AND p.artist_id = r.artist_id) AS is_positive
     FROM score_requests r LEFT JOIN popularity USING (artist_id)
@@ -14,7 +14,7 @@ WITH clean AS (
         count(*) AS num_pairs,
         count(*) FILTER (p.score > n.score) AS num_wins,
         count(*) FILTER (p.score = n.score) AS num_ties
-    FROM judged p JOIN judged n USING (user_id)
+    FROM labelled p JOIN labelled n USING (user_id)
     WHERE p.is_positive AND NOT n.is_positive
     GROUP BY user_id
 ), contributions AS (

@@ -24,7 +24,7 @@ def listening_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_spectrum(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    """Compute the leading singular values of the preference matrix, to judge ranks before a grid search."""
+    """Compute the leading singular values of the preference matrix, to weigh up ranks before a grid search."""
     return singular_values(clean_links(Tables(spark, data_dir).counts()), k)
 
 

@@ -37,7 +37,9 @@ class NewUsers(PlayJob):
         earliest = top_k(history, ["user_id"], ["received_at", "item_id"], MIN_ROWS_FOR_HOLDOUT)
         ready = earliest.where(F.col("rank") == MIN_ROWS_FOR_HOLDOUT).selectExpr("user_id", "received_at AS ready_at")
         totals = history.groupBy("user_id").agg(
-            F.min("received_at").alias("first_seen_at"), F.sum("n_plays").alias("n_plays"), F.count("*").alias("n_items")
+            F.min("received_at").alias(
+                "first_seen_at"
+            ), F.sum("n_plays").alias("n_plays"), F.count("*").alias("n_items")
         )
         return {"discoveries": discoveries, "users": self.edition(totals.join(ready, "user_id", "left"))}
 

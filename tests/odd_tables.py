@@ -35,7 +35,7 @@ COLUMNS = {
 
 USERS = [-(2**63), -5, 0, 2**63 - 1, 2**40, *range(1, 36)]
 ARTISTS = [-(2**63), -7, 0, 2**63 - 1, 2**33, *range(1, 56)]
-NAMES = [None, "", " ", "null", "Alpha", "alpha", "Alpha ", "é", "é", "～", "\U0001f3b7"]
+NAMES = [None, "", " ", "null", "Alpha", "alpha", "Alpha ", "\u00e9", "e\u0301", "\uff5e", "\U0001f3b7"]
 START = datetime(2024, 3, 4, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
 
@@ -57,7 +57,7 @@ BROKEN_COUNT_LINES = [
     "1,2,-0",
     "1,2,+",
     "1,2,3.0",
-    "1,2,٣",
+    "1,2,\u0663",
     "1,,0",
     "1,2,",
     f"{-(2**63)},{2**63 - 1},5",
@@ -84,7 +84,7 @@ BROKEN_CATALOG_LINES = [
     "19, padded\t",
     "20,null",
     "21,007",
-    "22,Line Separator\u0085",
+    "22,Line\u2028Separator\u0085",
     f"{2**63},Too Large",
     '23,"' + 'long""' * 20_000 + '"',
 ]
@@ -150,9 +150,9 @@ def _files(header, good, broken):
         "good.csv": [header, *good],
         "broken.csv": [header, *broken],
         "_header only+100%.csv.gz": [header],
-        "no/header é.csv": good[:3],
+        "no/header \u00e9.csv": good[:3],
         "001": ["", header, good[0]],
-        "marked.csv": ["﻿" + header, good[1]],
+        "marked.csv": ["\ufeff" + header, good[1]],
     }
     lines = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, start=1)]
     return lines + [("gaps.csv", 2, header), ("gaps.csv", 3, good[2]), ("gaps.csv", 9, "broken")]
