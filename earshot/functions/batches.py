@@ -11,14 +11,30 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     if pa.types.is_list(rows.type):
         return rows.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(rows), -1)
-    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False))).reshape(len(rows), -1)
+    return as_records(rows, np.dtype(np.float64)).reshape(len(rows), -1)
+
+
+def as_records(column: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndarray:
+    """All the records that are packed into the non-null rows of a binary column."""
+    return np.frombuffer(b"".join(column.drop_null().to_numpy(zero_copy_only=False)), record)
 
 
 def as_bytes(matrix: np.ndarray) -> pa.Array:
     """A matrix as a binary column of doubles. Spark copies such rows whole, and arrays element by element."""
     n_rows, width = matrix.shape
-    buffer = pa.py_buffer(np.ascontiguousarray(matrix, np.float64).tobytes())
-    return pa.Array.from_buffers(pa.binary(8 * width), n_rows, [None, buffer]).cast(pa.binary())
+    return as_packs(matrix.astype(np.float64, copy=False).ravel(), np.arange(n_rows) * width)
+
+
+def as_packs(records: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Consecutive records as a binary column, with a row beginning at each of ``starts``."""
+    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def as_opaque(records: np.ndarray) -> np.ndarray:
+    """Records without their fields, which numpy then copies whole and not field by field."""
+    return records.view(f"V{records.itemsize}")
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:

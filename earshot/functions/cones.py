@@ -10,7 +10,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 
-from earshot.functions.batches import as_matrix, runs
+from earshot.functions.batches import as_matrix, as_opaque, as_packs, runs
 
 # Every query is tried on this many of each cell's longest vectors before it is sent anywhere.
 HEAD_SIZE = 20
@@ -21,7 +21,7 @@ ANGLE_SLACK = 1e-6
 
 # What a task holds at a time.
 SCORES_PER_STEP = 1_000_000
-VISIT_BYTES_PER_FLUSH = 64 * 2**20
+VISIT_BYTES_PER_FLUSH = 24 * 2**20
 VISITS_PER_PACK = 2_048
 FIRST_STRETCH, LONGEST_STRETCH = 32, 512
 
@@ -47,16 +47,20 @@ class Layout:
 
 @dataclass(frozen=True)
 class Cells:
-    """For each occupied cell the cone that holds its vectors, and the heads of all cells as one matrix."""
+    """The occupied cells. All their heads form one matrix; a cell's other vectors are its tail.
+
+    A cell lies within its half angle of its axis, and no vector of its tail is longer than its tail norm.
+    """
 
     numbers: np.ndarray
     axes: np.ndarray
     half_angles: np.ndarray
-    longest: np.ndarray
+    tail_norms: np.ndarray
     shortest: np.ndarray
-    first_ids: np.ndarray
+    first_id_ranks: np.ndarray
     heads: np.ndarray
     head_starts: np.ndarray
+    longest: float
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
@@ -92,12 +96,11 @@ def pack_blocks(layout: Layout, axes: np.ndarray, batches: Iterator[pa.RecordBat
         members["id"], members["norm"], members["vector"] = batch["id"], batch["norm"], vectors
         cosines = np.where(members["norm"] > 0, (directions(vectors) * axes[cells]).sum(axis=1), 1)
         starts, _ = runs(cells)
-        blocks = np.split(members, starts[1:])
         yield pa.record_batch(
             {
                 "cell": cells[starts],
-                "members": [block.tobytes() for block in blocks],
-                "head": [block[:HEAD_SIZE].tobytes() for block in blocks],
+                "members": as_packs(members, starts),
+                "head": [block[:HEAD_SIZE].tobytes() for block in np.split(members, starts[1:])],
                 "longest": members["norm"][starts],
                 "shortest": np.minimum.reduceat(members["norm"], starts),
                 "cosine": np.minimum.reduceat(cosines, starts),
@@ -106,8 +109,28 @@ def pack_blocks(layout: Layout, axes: np.ndarray, batches: Iterator[pa.RecordBat
         )
 
 
+def summarize_cells(layout: Layout, axes: np.ndarray, summary: pa.Table) -> Cells:
+    """From the columns of ``pack_blocks``, aggregated per cell with the head of its longest block.
+
+    ``runner_up`` is the longest norm in any of the cell's other blocks.
+    """
+    heads = [np.frombuffer(head, layout.member) for head in summary["head"].to_pylist()]
+    numbers = summary["cell"].to_numpy()
+    return Cells(
+        numbers=numbers,
+        axes=axes[numbers],
+        half_angles=np.minimum(np.arccos(np.clip(summary["cosine"].to_numpy(), -1, 1)) + ANGLE_SLACK, np.pi),
+        tail_norms=np.maximum([head["norm"][-1] for head in heads], summary["runner_up"]),
+        shortest=summary["shortest"].to_numpy(),
+        first_id_ranks=summary["first_id"].to_numpy().argsort().argsort(),
+        heads=np.concatenate([head["vector"] for head in heads]).astype(np.float64),
+        head_starts=np.cumsum([0, *map(len, heads[:-1])]),
+        longest=max(head["norm"][0] for head in heads),
+    )
+
+
 def plan_visits(
-    layout: Layout, cells: Cells, probes: int, batches: Iterator[pa.RecordBatch]
+    layout: Layout, cells: Cells, probes: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pack each query for every cell that could hold one of its best matches."""
     step = max(1, SCORES_PER_STEP // len(cells.heads))
@@ -137,29 +160,43 @@ def _nearest_axis(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return np.concatenate([(part @ axes.T).argmax(axis=1) for part in parts])
 
 
-def _visits(layout: Layout, cells: Cells, probes: int, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _visits(
+    layout: Layout, cells: Cells, probes: int | None, queries: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
     vectors, depths = as_matrix(queries["features"]), queries["depth"].to_numpy()
     norms = np.linalg.norm(vectors, axis=1)
     head_scores = vectors @ cells.heads.T
-    slack = SCORE_SLACK * norms * cells.longest.max()
+    slack = SCORE_SLACK * norms * cells.longest
     floor = _nth_largest(head_scores, depths) - slack
-    angles = np.arccos(np.clip(directions(vectors) @ cells.axes.T, -1, 1))
-    reach = norms[:, None] * np.cos(np.maximum(angles - cells.half_angles - ANGLE_SLACK, 0))
-    is_promising = np.maximum(reach * cells.longest, reach * cells.shortest) >= floor[:, None]
+    best_in_head = np.maximum.reduceat(head_scores, cells.head_starts, axis=1)
+    reach = norms[:, None] * _best_cosines(directions(vectors) @ cells.axes.T, cells.half_angles)
+    bound = np.maximum(best_in_head, reach * np.where(reach > 0, cells.tail_norms, cells.shortest))
+    is_promising = bound >= floor[:, None]
     # A zero query ties with everything, so only the smallest ids can be listed for it.
-    is_promising[norms == 0] = cells.first_ids.argsort().argsort() < depths[norms == 0, None]
-    # Cells whose head passes the floor are probe 0. They alone fill the list; the others follow by promise.
-    best = np.maximum.reduceat(head_scores, cells.head_starts, axis=1)
-    probe = np.where(best >= floor[:, None], 0, (-best).argsort(axis=1).argsort(axis=1) + 1)
-    rows, places = np.nonzero(is_promising & (probe <= probes))
-    visits = np.empty(len(rows), layout.visit)
-    per_query = {"id": queries["id"].to_numpy(), "depth": depths, "floor": floor, "slack": slack, "vector": vectors}
-    for name, values in per_query.items():
-        visits[name] = values[rows]
-    visits["reach"], visits["probe"] = reach[rows, places], probe[rows, places]
+    is_promising[norms == 0] = cells.first_id_ranks < depths[norms == 0, None]
+    probe = np.zeros(bound.shape, np.int32)
+    if probes is not None:
+        # Cells whose head passes the floor are probe 0. They alone fill the list; the others follow by promise.
+        probe = np.where(best_in_head >= floor[:, None], 0, (-best_in_head).argsort().argsort() + 1)
+        is_promising &= probe <= probes
+    own = np.zeros(len(vectors), layout.visit)
+    own["id"], own["depth"], own["floor"], own["slack"], own["vector"] = queries["id"], depths, floor, slack, vectors
+    rows, places = _true_places(is_promising)
+    visits = own.take(rows)
+    visits["reach"], visits["probe"] = reach[is_promising], probe[is_promising]
     return cells.numbers[places], visits
 
 
+def _best_cosines(cosines: np.ndarray, half_angles: np.ndarray) -> np.ndarray:
+    """From the cosine between a query and an axis, that with the nearest direction inside the cone."""
+    sines = np.sqrt(np.maximum(1 - cosines**2, 0))
+    return np.where(cosines >= np.cos(half_angles), 1, cosines * np.cos(half_angles) + sines * np.sin(half_angles))
+
+
+def _true_places(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(flags), flags.shape[1])
+
+
 def _nth_largest(scores: np.ndarray, n: np.ndarray) -> np.ndarray:
     """For each row its own ``n``-th largest value, or minus infinity if it has fewer."""
     width = min(n.max(), scores.shape[1])
@@ -168,11 +205,11 @@ def _nth_largest(scores: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def _pack_visits(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    numbers, visits = (np.concatenate(part) for part in zip(*held))
-    order = np.argsort(numbers, kind="stable")
+    numbers = np.concatenate([numbers for numbers, _ in held])
+    visits = np.concatenate([as_opaque(visits) for _, visits in held])
+    order = np.argsort(numbers.astype(np.int16), kind="stable")
     starts = np.concatenate([np.arange(at, at + n, VISITS_PER_PACK) for at, n in zip(*runs(numbers[order]))])
-    packs = [visits.take(chosen).tobytes() for chosen in np.split(order, starts[1:])]
-    return pa.record_batch({"cell": numbers[order[starts]], "visits": packs})
+    return pa.record_batch({"cell": numbers[order[starts]], "visits": as_packs(visits.take(order), starts)})
 
 
 def _best_matches(visits: np.ndarray, blocks: Iterable[np.ndarray]) -> pa.RecordBatch:
@@ -185,7 +222,7 @@ def _best_matches(visits: np.ndarray, blocks: Iterable[np.ndarray]) -> pa.Record
             if not len(active):
                 break
             vectors = members["vector"].astype(np.float64)
-            hit_rows, hits = np.nonzero(queries[active] @ vectors.T >= floor[active, None])
+            hit_rows, hits = _true_places(queries[active] @ vectors.T >= floor[active, None])
             hit_rows = active[hit_rows]
             # A matrix product's last digits depend on a vector's place in it. Scoring the hits again,
             # one by one, makes equal vectors tie exactly.

@@ -3,6 +3,8 @@
 Unlike ``rand()``, they do not depend on partitioning, row order or task retries.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ DEFAULT_SEED = 42
 # Every step moves a position with probability 1/2, so about one in 2**24 is never moved.
 SHUFFLE_STEPS = 24
 
+# The increment and the two multipliers of the SplitMix64 generator.
+SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
 
 def seeded_hash(purpose: str, seed: int, *columns: Column | str) -> Column:
     """A uniform signed 64-bit number. Different purposes give independent numbers under one seed."""
@@ -24,11 +29,16 @@ def shuffled_position(position: Column, size: int, key: Column) -> Column:
     without building the permutation, so drawing without replacement costs nothing per undrawn value.
     """
 
-    def swap_or_not(current: Column, step: Column) -> Column:
-        partner = F.pmod(F.shiftrightunsigned(F.xxhash64(key, step), 1) - current, F.lit(size))
-        return F.when(F.xxhash64(key, step, F.greatest(current, partner)) < 0, partner).otherwise(current)
+    def swap_or_not(positions: pa.Array, keys: pa.Array) -> pa.Array:
+        current, state = positions.to_numpy().astype(np.uint64), keys.to_numpy().astype(np.uint64)
+        for _ in range(SHUFFLE_STEPS):
+            state = _mixed(state)
+            partner = ((state >> 2) + size - current) % size
+            current = np.where(_mixed(state ^ (np.maximum(current, partner) + 1)) >> 63, partner, current)
+        return pa.array(current.astype(np.int64))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_STEPS)), position.cast("long"), swap_or_not)
+    # As a SQL lambda the loop would be interpreted, which is many times slower than this.
+    return F.arrow_udf(swap_or_not, "long")(position, key)
 
 
 def random_vector(length: int, key: Column) -> Column:
@@ -42,3 +52,11 @@ def set_digest(*columns: Column | str) -> Column:
     """Aggregate distinct rows to a 128-bit fingerprint that does not depend on their order."""
     halves = [F.bit_xor(seeded_hash(half, 0, *columns)).alias(half) for half in ("high", "low")]
     return F.struct(*halves)
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    increment, first, second = SPLITMIX
+    numbers = numbers + increment
+    numbers = (numbers ^ (numbers >> 30)) * first
+    numbers = (numbers ^ (numbers >> 27)) * second
+    return numbers ^ (numbers >> 31)

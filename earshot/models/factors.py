@@ -63,7 +63,7 @@ class FactorModel:
     def save(self, path: str) -> "FactorModel":
         """Publish the model as the next version at ``path``, and return it as read from there."""
         store = Store(self.vectors.sparkSession, path)
-        store.commit(replace={"vectors": self.vectors}, info={"settings": asdict(self.settings)})
+        store.commit(replace={"vectors": self.vectors}, info={"settings": asdict(self.settings), "run": None})
         return self.from_store(store)
 
     @classmethod

@@ -45,7 +45,7 @@ def fold_in(model: FactorModel, pairs: DataFrame) -> DataFrame:
     Columns: ``user_id, n_items, weight, features, own_score``.
     """
     known = materialize(lookup(pairs, model.items, "item_id", "semi"))
-    solved = of_kind(solve(LinkBlocks(known, "user", reused=False), model.items, model.settings), "user")
+    solved = of_kind(solve(LinkBlocks(known, "user"), model.items, model.settings), "user")
     totals = known.groupBy("user_id").agg(F.sum("weight").alias("weight"))
     return solved.join(totals, "user_id", "left").selectExpr(
         "user_id", "n_pairs AS n_items", "weight", "features", "own_score"
@@ -63,8 +63,8 @@ class Iteration:
         """The vectors as a model."""
         return FactorModel(self.solved.select(*VECTOR_COLUMNS), self.settings)
 
-    def losses(self) -> dict[str, float]:
-        """``n_pairs``, ``fit_loss`` over all combinations of a user and an item, ``penalty`` and ``loss``."""
+    def losses(self) -> DataFrame:
+        """One row: ``n_pairs``, ``fit_loss`` over all combinations of a user and an item, ``penalty`` and ``loss``."""
         is_user = F.col("kind") == "user"
         penalty = self.settings.reg_param * F.col("n_pairs") * squared_length("features")
         parts = self.solved.agg(
@@ -72,7 +72,7 @@ class Iteration:
             F.sum(F.when(is_user, F.col("loss") - penalty)).alias("fit_loss"),
             F.sum(penalty).alias("penalty"),
         )
-        return parts.fillna(0).selectExpr("*", "fit_loss + penalty AS loss").first().asDict()
+        return parts.fillna(0).selectExpr("*", "fit_loss + penalty AS loss")
 
 
 class Alternation:

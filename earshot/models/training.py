@@ -18,7 +18,6 @@ from earshot.operators.skew import lookup
 from earshot.session import group_limit
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Store
-from earshot.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +26,6 @@ NUMBERING_BUCKETS = 4_099
 
 MAX_PAIRS_PER_BLOCK = 20_000_000
 
-LOSS_SCHEMA = "iteration int, n_pairs long, fit_loss double, penalty double, loss double"
-
 
 class Trainer:
     """Clean interactions, prepared once for any number of fits. Weights of the same pair add up.
@@ -108,26 +105,28 @@ def train_resumably(rows: DataFrame, path: str, settings: Settings) -> DataFrame
     A run on the same data and settings goes on after the last saved iteration, even if it now asks for
     more of them. Anything else starts afresh.
     """
-    spark = rows.sparkSession
-    pairs, store = materialize(sum_pairs(rows)), Store(spark, path)
+    pairs, store = materialize(sum_pairs(rows)), Store(rows.sparkSession, path)
     run = {**asdict(settings), "max_iter": None, "data": fingerprint(pairs)}
-    losses = store.info["losses"] if store.info.get("run") == run else []
-    if len(losses) < settings.max_iter:
-        users = FactorModel.from_store(store).users if losses else seeded_users(pairs, settings)
-        for iteration in Alternation(pairs).iterate(users, settings, settings.max_iter - len(losses)):
-            losses = [*losses, {"iteration": len(losses) + 1, **iteration.losses()}]
-            reached = {**asdict(settings), "max_iter": len(losses)}
+    n_done = store.info["settings"]["max_iter"] if store.info.get("run") == run else 0
+    if n_done < settings.max_iter:
+        users = FactorModel.from_store(store).users if n_done else seeded_users(pairs, settings)
+        iterations = Alternation(pairs).iterate(users, settings, settings.max_iter - n_done)
+        for number, iteration in enumerate(iterations, start=n_done + 1):
+            losses = iteration.losses().select(F.lit(number).alias("iteration"), "*")
+            if number > 1:
+                losses = store.read("losses").union(losses).coalesce(1)
             store.commit(
-                replace={"vectors": iteration.model().vectors}, info={"run": run, "losses": losses, "settings": reached}
+                replace={"vectors": iteration.model().vectors, "losses": losses},
+                info={"run": run, "settings": {**asdict(settings), "max_iter": number}},
             )
-            log.info("Iteration %d has loss %.6g", len(losses), losses[-1]["loss"])
-    return small_table(spark, losses[: settings.max_iter], LOSS_SCHEMA)
+            log.info("Saved iteration %d of %d", number, settings.max_iter)
+    return store.read("losses").where(F.col("iteration") <= settings.max_iter)
 
 
 def seeded_users(pairs: DataFrame, settings: Settings) -> DataFrame:
     """Random starting vectors that depend only on the seed and the user's id."""
     start = random_vector(settings.factor_rank, seeded_hash("start", settings.seed, "user_id"))
-    return distinct_ids(pairs, "user_id").withColumn("features", start)
+    return materialize(distinct_ids(pairs, "user_id").withColumn("features", start))
 
 
 def _numbered_members(pairs: DataFrame) -> DataFrame:

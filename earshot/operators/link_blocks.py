@@ -12,11 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from earshot.functions.batches import as_bytes, as_lists, as_matrix, runs
-from earshot.operators.skew import hot_keys, lookup
-from earshot.session import shuffle_partitions, task_count
+from earshot.functions.batches import as_bytes, as_lists, as_matrix, as_packs, as_records, runs
+from earshot.operators.skew import hashed_block, hot_keys, per_block
+from earshot.session import run_together, shuffle_partitions, task_count
 from earshot.sources.scratch import materialize
 
 PARTNER = {"user": "item", "item": "user"}
@@ -25,7 +24,15 @@ MIN_LINKS_PER_BLOCK = 20_000
 MAX_LINKS_PER_BLOCK = 500_000
 
 # A task works on about this many numbers at a time.
-NUMBERS_PER_STEP = 1_000_000
+NUMBERS_PER_STEP = 200_000
+
+# What a single row holds at most.
+LINKS_PER_ROW = 20_000
+ROUTES_PER_ROW = 1_000
+
+# A pair inside a block, where its partner is known by a place among that block's partners.
+LINK = np.dtype([("id", "i8"), ("place", "i4"), ("weight", "f8")])
+BLOCK_SCHEMA = "block int, links binary, partner long, place int"
 
 
 @dataclass(frozen=True)
@@ -46,36 +53,43 @@ class LinkBlocks:
     """Pairs dealt into blocks of bounded size by their user or by their item, as ``kind`` says.
 
     An ordinary id has all its pairs in one block. Those of a hot id are spread over all blocks, and its
-    partial summaries are added up afterwards. ``pairs`` is read several times, so it should be stored.
+    partial summaries are added up afterwards. A partner's vector is sent to each block that needs it
+    once, not once per pair. ``pairs`` is read several times, so it should be stored.
     """
 
-    def __init__(self, pairs: DataFrame, kind: str, *, reused: bool = True):
+    def __init__(self, pairs: DataFrame, kind: str):
         spark = pairs.sparkSession
         self.kind = kind
         self._partner = f"{PARTNER[kind]}_id"
-        links = pairs.selectExpr(f"{kind}_id AS id", self._partner, "double(weight) AS weight")
-        self._hot = hot_keys(links, ["id"])["id"].to_numpy()
-        n_blocks = task_count(spark, links.count(), at_least=MIN_LINKS_PER_BLOCK, at_most=MAX_LINKS_PER_BLOCK)
-        self._n_tasks = min(n_blocks, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-        is_hot = F.expr(f"id IN ({', '.join(map(str, self._hot))})") if len(self._hot) else F.lit(False)
-        block = F.pmod(F.xxhash64(F.when(is_hot, F.col(self._partner)).otherwise(F.col("id"))), F.lit(n_blocks))
-        # One row per block and partner, so that a partner's vector is sent to a block only once.
-        blocks = links.groupBy(block.cast("int").alias("block"), self._partner).agg(
-            F.collect_list(F.struct(F.col("id").cast("long").alias("id"), "weight")).alias("links")
+        links = pairs.selectExpr(f"{kind}_id AS id", f"bigint({self._partner}) AS partner", "double(weight) AS weight")
+        hot, n_links = run_together(spark, [lambda: hot_keys(links, ["id"]), links.count])
+        self._hot = hot["id"].to_numpy()
+        self._n_blocks = task_count(spark, n_links, at_least=MIN_LINKS_PER_BLOCK, at_most=MAX_LINKS_PER_BLOCK)
+        is_hot = f"id IN ({', '.join(map(str, self._hot))})" if len(self._hot) else "false"
+        dealt = links.select("*", hashed_block(self._n_blocks, F.expr(f"if({is_hot}, partner, id)")))
+        self._blocks = materialize(per_block(dealt, self._n_blocks, _pack_links, BLOCK_SCHEMA))
+        self._routes = materialize(
+            self._blocks.where("partner IS NOT NULL")
+            .withColumn("stretch", F.floor(F.col("block") / ROUTES_PER_ROW))
+            .repartition(shuffle_partitions(spark), "partner", "stretch")
+            .groupBy("partner", "stretch")
+            .agg(F.collect_list(F.struct("block", "place")).alias("routes"))
+            .selectExpr(f"partner AS {self._partner}", "routes")
         )
-        self._blocks = materialize(blocks) if reused else blocks
 
     def reduce(self, partners: DataFrame, length: int, reduction: Reduction) -> DataFrame:
         """One row per id with the reduction's columns. A partner without ``features`` counts as all zeros."""
-        served = lookup(self._blocks, partners.select(self._partner, "features"), self._partner, "left")
-        is_packed = isinstance(partners.schema["features"].dataType, BinaryType)
-        zeros = F.lit(np.zeros(length).tobytes()) if is_packed else F.array_repeat(F.lit(0).cast("float"), length)
+        element = "f4" if partners.schema["features"].dataType.simpleString() == "array<float>" else "f8"
+        delivery = np.dtype([("place", "i4"), ("vector", element, (length,))])
+        addressed = self._routes.join(partners.select(self._partner, "features"), self._partner)
+        sent = addressed.mapInArrow(partial(_send_vectors, delivery), "block int, vectors binary")
+        stored = self._blocks.where("links IS NOT NULL").select("block", "links")
         schema = f"id long, {reduction.schema}"
-        results = (
-            served.select("block", "links", F.coalesce("features", zeros).alias("features"))
-            .repartitionById(self._n_tasks, "block")
-            .groupBy("block")
-            .applyInArrow(_block_reducer(reduction, self._hot), f"{schema}, summary array<double>")
+        results = per_block(
+            stored.unionByName(sent, allowMissingColumns=True),
+            self._n_blocks,
+            partial(_reduce_block, reduction, delivery, self._hot),
+            f"{schema}, summary array<double>",
         )
         if len(self._hot):
             results = materialize(results)
@@ -120,18 +134,43 @@ def _partial_gram(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     yield pa.record_batch({"place": np.arange(gram.size), "value": gram.ravel()})
 
 
-def _block_reducer(reduction: Reduction, hot: np.ndarray) -> Callable[[pa.Table], pa.Table]:
-    def reduce_block(block: pa.Table) -> pa.Table:
-        parts = []
-        for ids, vectors, weights in _by_degree(block):
-            summaries, is_hot = reduction.summarize(vectors, weights), np.isin(ids, hot)
-            if is_hot.any() or not parts:
-                parts.append(pa.table({"id": ids[is_hot], "summary": as_lists(summaries[is_hot])}))
-                ids, summaries = ids[~is_hot], summaries[~is_hot]
-            parts.append(pa.table({"id": ids, **reduction.finish(summaries)}))
-        return pa.concat_tables(parts, promote_options="default").combine_chunks()
+def _pack_links(block: pa.Table) -> pa.Table:
+    """A block's links in a few packed rows, and one row for each of its partners with that one's place."""
+    partners, places = np.unique(block["partner"], return_inverse=True)
+    links = np.empty(block.num_rows, LINK)
+    links["id"], links["place"], links["weight"] = block["id"], places, block["weight"]
+    links = links.take(np.argsort(links["id"]))
+    packed = pa.table({"links": as_packs(links, np.arange(0, len(links), LINKS_PER_ROW))})
+    needs = pa.table({"partner": partners, "place": np.arange(len(partners), dtype=np.int32)})
+    rows = pa.concat_tables([packed, needs], promote_options="default")
+    return rows.append_column("block", pa.repeat(block["block"][0], rows.num_rows))
 
-    return reduce_block
+
+def _send_vectors(delivery: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        vectors, senders = as_matrix(batch["features"]), pc.list_parent_indices(batch["routes"]).to_numpy()
+        blocks, places = (field.to_numpy() for field in batch["routes"].flatten().flatten())
+        n_steps = 1 + len(blocks) * vectors.shape[1] // NUMBERS_PER_STEP
+        for routes in np.array_split(np.argsort(blocks), n_steps):
+            sent = np.empty(len(routes), delivery)
+            sent["place"], sent["vector"] = places[routes], vectors[senders[routes]]
+            starts, _ = runs(blocks[routes])
+            yield pa.record_batch({"block": blocks[routes[starts]], "vectors": as_packs(sent, starts)})
+
+
+def _reduce_block(reduction: Reduction, delivery: np.dtype, hot: np.ndarray, block: pa.Table) -> pa.Table:
+    links, received = as_records(block["links"], LINK), as_records(block["vectors"], delivery)
+    vectors = np.zeros((links["place"].max() + 1, *delivery["vector"].shape))
+    vectors[received["place"]] = received["vector"]
+    parts = []
+    for alike in _by_degree(links, vectors.shape[1]):
+        ids, summaries = alike["id"][:, 0], reduction.summarize(vectors.take(alike["place"], axis=0), alike["weight"])
+        is_hot = np.isin(ids, hot)
+        if is_hot.any() or not parts:
+            parts.append(pa.table({"id": ids[is_hot], "summary": as_lists(summaries[is_hot])}))
+            ids, summaries = ids[~is_hot], summaries[~is_hot]
+        parts.append(pa.table({"id": ids, **reduction.finish(summaries)}))
+    return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
 
 def _finish_summaries(reduction: Reduction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,17 +178,12 @@ def _finish_summaries(reduction: Reduction, batches: Iterator[pa.RecordBatch]) -
         yield pa.record_batch({"id": batch["id"], **reduction.finish(as_matrix(batch["summary"]))})
 
 
-def _by_degree(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids with equally many partners, whose vectors and weights therefore form regular arrays."""
-    vectors, lists = as_matrix(block["features"]), block["links"].combine_chunks()
-    ids, weights = (field.to_numpy() for field in lists.flatten().flatten())
-    partners = pc.list_parent_indices(lists).to_numpy()
-    order = np.argsort(ids, kind="stable")
-    starts, degrees = runs(ids[order])
-    length = vectors.shape[1]
+def _by_degree(links: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """The links of ids with equally many partners, as arrays with one row per id."""
+    order = np.argsort(links["id"], kind="stable")
+    starts, degrees = runs(links["id"][order])
     for degree in np.unique(degrees):
         alike = starts[degrees == degree]
         step = max(1, NUMBERS_PER_STEP // (length * max(length, degree)))
         for first in range(0, len(alike), step):
-            links = order[alike[first : first + step, None] + np.arange(degree)]
-            yield ids[links[:, 0]], vectors[partners[links]], weights[links]
+            yield links.take(order[alike[first : first + step, None] + np.arange(degree)])

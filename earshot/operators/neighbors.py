@@ -1,23 +1,29 @@
 """Items with overlapping audiences, and recommendations from them.
 
-A user with n items links n² pairs of them, so one shared account could outweigh everybody else. The
-result is exact all the same, because users are treated by size:
+A user with n items links n² pairs of them, so users are never joined to themselves. The result is exact
+all the same, because users are treated by size:
 
-* A light user has a bounded number of items, so listing their pairs takes bounded work per row.
-* A heavy user's pairs are not listed. Heavy users are counted only for pairs that are already
-  candidates, and ``_heavy_candidates`` adds the few pairs that can rank through heavy users alone.
+* A light user has a bounded number of items. Their overlaps are counted inside tasks, and only counts
+  that can still reach the minimum leave a task.
+* A heavy user, such as a shared account, is looked up only for pairs that are already candidates.
+  ``_heavy_candidates`` adds the few pairs that can rank through heavy users alone.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.batches import runs
 from earshot.functions.randomness import set_digest
 from earshot.operators.cleaning import PAIR
-from earshot.operators.skew import lookup, tiled_join, top_k
-from earshot.session import shuffle_partitions
+from earshot.operators.skew import hashed_block, lookup, per_block, tiled_join, top_k
+from earshot.session import group_limit, shuffle_partitions, task_count
 from earshot.sources.scratch import materialize
 
 MAX_LIGHT_ITEMS = 1_000
+MIN_LINKS_PER_BLOCK, MAX_LINKS_PER_BLOCK = 10_000, 100_000
 
 
 def item_neighbors(links: DataFrame, k: int = 10, min_shared: int = 3, max_light: int = MAX_LIGHT_ITEMS) -> DataFrame:
@@ -27,37 +33,32 @@ def item_neighbors(links: DataFrame, k: int = 10, min_shared: int = 3, max_light
     go to the smaller id. ``max_light`` changes the cost only, never the result.
     """
     links = materialize(links).select(*PAIR)
-    audiences = links.groupBy("item_id").agg(F.count("*").alias("audience")).where(F.col("audience") >= min_shared)
-    heavy_users = materialize(links.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") > max_light))
-    n_heavy_users = heavy_users.count()
+    sizes = links.groupBy("user_id").agg(F.count("*").alias("size"))
+    heavy_users = materialize(sizes.where(F.col("size") > max_light))
     heavy = materialize(lookup(links, heavy_users, "user_id"))
+    audiences = links.groupBy("item_id").agg(F.count("*").alias("audience")).where(F.col("audience") >= min_shared)
     traits = heavy.groupBy("item_id").agg(F.count("*").alias("n_heavy"), set_digest("user_id").alias("heavy_set"))
     items = materialize(audiences.join(traits, "item_id", "left").fillna(0, ["n_heavy"]))
 
-    light = lookup(lookup(links, heavy_users, "user_id", "anti"), items, "item_id", "semi")
-    counted = _light_pairs(light)
-    if n_heavy_users >= min_shared:
-        counted = counted.union(_heavy_candidates(heavy, items, k, min_shared).withColumn("n", F.lit(0)))
-    pairs = (
-        counted.groupBy("a", "b")
-        .agg(F.sum("n").alias("n_light"))
-        .where(F.col("n_light") + n_heavy_users >= min_shared)
-    )
+    light = lookup(lookup(links, heavy_users, "user_id", "anti"), items, "item_id")
+    counted = _light_overlap(light.withColumn("needed", min_shared - F.col("n_heavy")), links.count())
+    if heavy_users.count() >= min_shared:
+        counted = counted.union(_heavy_candidates(heavy, items, k, min_shared).withColumn("n_light", F.lit(0)))
+    pairs = counted.groupBy("a", "b").agg(F.sum("n_light").alias("n_light"))
     for end in "ab":
-        pairs = lookup(
-            pairs,
-            items.selectExpr(f"item_id AS {end}", f"audience AS audience_{end}", f"n_heavy AS heavy_{end}"),
-            end,
-            "left",
-        )
+        figures = items.selectExpr(f"item_id AS {end}", f"audience AS audience_{end}", f"n_heavy AS heavy_{end}")
+        pairs = lookup(pairs, figures, end, "left")
     pairs = materialize(pairs.where(F.col("n_light") + F.least("heavy_a", "heavy_b") >= min_shared))
 
-    shared = pairs.join(_heavy_overlap(pairs, heavy), ["a", "b"], "left")
-    directed = shared.selectExpr(
-        "stack(2, a, b, audience_b, b, a, audience_a) AS (item_id, neighbor_id, audience)",
-        "n_light + coalesce(n_heavy, 0) AS n_shared",
-        "sqrt(double(audience_a) * audience_b) AS scale",
-    ).where(F.col("n_shared") >= min_shared)
+    directed = (
+        pairs.join(_heavy_overlap(pairs, heavy), ["a", "b"], "left")
+        .selectExpr(
+            "stack(2, a, b, audience_b, b, a, audience_a) AS (item_id, neighbor_id, audience)",
+            "n_light + coalesce(n_heavy, 0) AS n_shared",
+            "sqrt(double(audience_a) * audience_b) AS scale",
+        )
+        .where(F.col("n_shared") >= min_shared)
+    )
     # Ordering by one division of whole numbers, and not by the root, lets equal similarities tie exactly.
     ranked = top_k(directed, ["item_id"], [F.expr("double(n_shared) * n_shared / audience").desc(), "neighbor_id"], k)
     return ranked.selectExpr("item_id", "rank", "neighbor_id", "n_shared", "n_shared / scale AS similarity")
@@ -69,34 +70,63 @@ def recommend_from_neighbors(links: DataFrame, neighbors: DataFrame, k: int = 10
     ``n_sources`` counts the user's items that have the item as a neighbour.
     """
     entry = F.struct(F.col("neighbor_id").alias("item_id"), "similarity")
-    lists = neighbors.groupBy("item_id").agg(F.collect_list(entry).alias("entries"))
+    lists = materialize(neighbors.groupBy("item_id").agg(F.collect_list(entry).alias("entries")))
     # The user's own item joins its neighbours without a similarity, which marks it as already played.
     own = F.array(F.struct("item_id", F.lit(None).cast("double").alias("similarity")))
     candidates = (
-        lookup(links, materialize(lists), "item_id", "left")
+        lookup(links, lists, "item_id", "left")
         .select("user_id", F.inline(F.coalesce(F.concat("entries", own), own)))
         .groupBy(*PAIR)
         .agg(
             F.sum("similarity").alias("score"),
             F.count("similarity").alias("n_sources"),
-            F.count("*").alias("n_entries"),
+            F.bool_or(F.isnull("similarity")).alias("is_own"),
         )
-        .where("n_sources = n_entries")
+        .where("NOT is_own")
     )
-    # Sums taken in different orders differ in their last digits, which must not decide a rank.
+    # Sums taken in different orders differ in their last digits, so ranks go by nine decimals.
     ranked = top_k(candidates, ["user_id"], [F.floor(F.col("score") * 1e9 + 0.5).desc(), "item_id"], k)
     return ranked.select("user_id", "rank", "item_id", "score", "n_sources")
 
 
-def _light_pairs(light: DataFrame) -> DataFrame:
-    """``a, b, n``: one row with ``n`` 1 for each light user who has both items, the smaller id first."""
-    return (
-        light.repartition(shuffle_partitions(light.sparkSession), "user_id")
+def _light_overlap(light: DataFrame, n_links: int) -> DataFrame:
+    """``a, b, n_light``: light users in common, smaller id first, where they are as many as ``needed``.
+
+    A pair is counted by its rarer item, in the block that receives the more popular items of all that
+    item's users. A hot item's users are spread over the blocks, so its counts come in parts, unfiltered.
+    """
+    spark = light.sparkSession
+    n_blocks = task_count(spark, n_links, at_least=MIN_LINKS_PER_BLOCK, at_most=MAX_LINKS_PER_BLOCK)
+    basket = F.sort_array(F.collect_list(F.struct("audience", "item_id", "needed")), asc=False)
+    is_hot = F.col("own.audience") > group_limit(spark)
+    stripes = (
+        light.repartition(shuffle_partitions(spark), "user_id")
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("item_id")).alias("basket"))
-        .select("basket", F.posexplode("basket").alias("n_before", "b"))
-        .select(F.explode(F.slice("basket", 1, "n_before")).alias("a"), "b", F.lit(1).alias("n"))
+        .agg(basket.alias("basket"))
+        .withColumn("ids", F.col("basket.item_id"))
+        .select("user_id", "ids", F.posexplode("basket").alias("n_before", "own"))
+        .where("n_before > 0")
+        .select(
+            hashed_block(n_blocks, "own.item_id", F.when(is_hot, F.col("user_id"))),
+            F.col("own.item_id").cast("long").alias("item_id"),
+            F.when(is_hot, 1).otherwise(F.col("own.needed")).alias("needed"),
+            F.slice("ids", 1, "n_before").alias("others"),
+        )
     )
+    return per_block(stripes, n_blocks, _count_overlap, "a long, b long, n_light long")
+
+
+def _count_overlap(block: pa.Table) -> pa.Table:
+    items, first, owners = np.unique(block["item_id"], return_index=True, return_inverse=True)
+    stripes = block["others"].combine_chunks()
+    others = stripes.flatten().dictionary_encode()
+    n_others = len(others.dictionary)
+    codes = np.sort(np.repeat(owners * n_others, pc.list_value_length(stripes)) + others.indices.to_numpy())
+    starts, counts = runs(codes)
+    owner, other = np.divmod(codes[starts], n_others)
+    is_enough = counts >= block["needed"].to_numpy()[first][owner]
+    ends = items[owner[is_enough]], others.dictionary.to_numpy()[other[is_enough]]
+    return pa.table({"a": np.minimum(*ends), "b": np.maximum(*ends), "n_light": counts[is_enough]})
 
 
 def _heavy_candidates(heavy: DataFrame, items: DataFrame, k: int, min_shared: int) -> DataFrame:
@@ -110,8 +140,9 @@ def _heavy_candidates(heavy: DataFrame, items: DataFrame, k: int, min_shared: in
     telling = lookup(heavy, reachable, "item_id", "semi")
     if min_shared > 1:
         telling = telling.join(top_k(telling, ["item_id"], [F.desc("size"), "user_id"], min_shared - 1), PAIR, "anti")
+    telling = materialize(telling.select(*PAIR))
     leading = lookup(telling, top_k(reachable, ["heavy_set"], ["audience", "item_id"], k + 1), "item_id", "semi")
-    met = tiled_join(telling.select(*PAIR), leading.selectExpr("user_id", "item_id AS other"), ["user_id"])
+    met = tiled_join(telling, leading.withColumnRenamed("item_id", "other"), ["user_id"])
     return met.where("item_id != other").selectExpr("least(item_id, other) AS a", "greatest(item_id, other) AS b")
 
 

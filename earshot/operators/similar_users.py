@@ -1,19 +1,28 @@
 """Pairs of users with largely the same items, found by MinHash banding and then verified exactly."""
 
 import math
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.batches import runs
 from earshot.functions.randomness import DEFAULT_SEED, seeded_hash, set_digest
 from earshot.operators.cleaning import PAIR
-from earshot.operators.skew import lookup, tiled_join
-from earshot.session import group_limit, shuffle_partitions
+from earshot.operators.skew import hashed_block, lookup, per_block, tiled_join
+from earshot.session import group_limit, task_count
 from earshot.sources.scratch import materialize
 
 # Bands are made long enough that users with this little in common rarely meet, however many there are.
 BACKGROUND_JACCARD = 0.05
 
+# Each set is also hashed into a bitmap of this many 64-bit words.
+BITMAP_WORDS = 4
+
+MIN_LINKS_PER_BLOCK, MAX_LINKS_PER_BLOCK = 10_000, 100_000
+
 
 def similar_users(
     links: DataFrame, threshold: float = 0.5, min_items: int = 10, miss_rate: float = 0.005, seed: int = DEFAULT_SEED
@@ -27,18 +36,20 @@ def similar_users(
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
     links = materialize(links).select(*PAIR)
-    sets = links.groupBy("user_id").agg(F.count("*").alias("size"), set_digest("item_id").alias("digest"))
-    sets = sets.where(F.col("size") >= min_items).select("user_id", "size", "digest.*")
+    sets = materialize(_describe_sets(links).where(F.col("size") >= min_items))
     leaders = sets.groupBy("high", "low").agg(F.min("user_id").alias("leader"))
-    users = materialize(lookup(sets, leaders, ["high", "low"], "left").select("user_id", "size", "leader"))
-    searched = users.where("user_id = leader").select("user_id", "size")
+    users = materialize(lookup(sets, leaders, ["high", "low"], "left"))
+    searched = users.where("user_id = leader")
 
-    candidates = _candidates(lookup(links, searched, "user_id"), banding(searched.count(), threshold, miss_rate), seed)
-    matches = _verified(candidates, links, threshold)
-    copied = users.where("user_id != leader").selectExpr("leader", "leader", "size", "1.0d").distinct()
-    pairs = materialize(matches.union(copied))
+    met = _shared_buckets(links, searched, threshold, miss_rate, seed)
+    left, right = (met.selectExpr("bucket", f"user_id AS {end}") for end in "ab")
+    candidates = tiled_join(left, right, ["bucket"]).where("a < b").select("a", "b")
+    matches = _verified(_plausible(candidates, searched, threshold), links, threshold)
+
+    copied = users.where("user_id != leader").selectExpr("leader AS a", "leader AS b", "size", "1.0d").distinct()
+    pairs = matches.union(copied)
     for end in "ab":
-        pairs = materialize(tiled_join(pairs, users.selectExpr(f"leader AS {end}", f"user_id AS member_{end}"), [end]))
+        pairs = tiled_join(materialize(pairs), users.selectExpr(f"leader AS {end}", f"user_id AS member_{end}"), [end])
     return pairs.where("a != b OR member_a < member_b").selectExpr(
         "least(member_a, member_b) AS user_a", "greatest(member_a, member_b) AS user_b", "n_shared", "jaccard"
     )
@@ -50,33 +61,83 @@ def banding(n_sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**n_hashes))), n_hashes
 
 
-def _candidates(links: DataFrame, shape: tuple[int, int], seed: int) -> DataFrame:
-    """``a, b, size_a, size_b`` for the users who agree in all smallest hashes of some band."""
+def _describe_sets(links: DataFrame) -> DataFrame:
+    """Per user the ``size`` of their set, its digest ``high, low`` and its ``bitmap``."""
+    bits = links.withColumn("bit", F.pmod(F.hash("item_id"), F.lit(64 * BITMAP_WORDS)))
+    words = [F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))") for word in range(BITMAP_WORDS)]
+    sets = bits.groupBy("user_id").agg(
+        F.count("*").alias("size"), set_digest("item_id").alias("digest"), F.array(*words).alias("bitmap")
+    )
+    return sets.select("user_id", "size", "digest.*", "bitmap")
+
+
+def _shared_buckets(links: DataFrame, searched: DataFrame, threshold: float, miss_rate: float, seed: int) -> DataFrame:
+    """``user_id, bucket`` wherever several users agree in all the smallest hashes of a band."""
     spark = links.sparkSession
-    n_bands, n_hashes = shape
-    # Bringing a user's items together, a slice at a time, lets the minima be taken before the big shuffle.
-    part = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("size") / group_limit(spark)))
-    minima = [F.min(F.xxhash64(F.col("key").bitwiseXOR(F.col("band") * n_hashes + place))) for place in range(n_hashes)]
-    buckets = materialize(
-        links.repartition(shuffle_partitions(spark), "user_id", part)
-        .select("user_id", "size", seeded_hash("minhash", seed, "item_id").alias("key"))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-        .groupBy("user_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+    n_sets, n_links = searched.agg(F.count("*"), F.sum("size")).first()
+    shape = banding(n_sets, threshold, miss_rate)
+    multipliers = np.random.default_rng(seed % 2**64).integers(-(2**63), 2**63, shape) | 1
+    n_blocks = task_count(spark, n_links or 0, at_least=MIN_LINKS_PER_BLOCK, at_most=MAX_LINKS_PER_BLOCK)
+    is_hot = F.col("size") > group_limit(spark)
+    dealt = lookup(links, searched.select("user_id", "size"), "user_id").select(
+        hashed_block(n_blocks, "user_id", F.when(is_hot, F.col("item_id"))),
+        F.col("user_id").cast("long"),
+        is_hot.alias("is_hot"),
+        seeded_hash("minhash", seed, "item_id").alias("key"),
+    )
+    schema = "user_id long, value long, hash_no long"
+    hashed = materialize(per_block(dealt, n_blocks, partial(_smallest_hashes, multipliers), schema))
+    of_hot_users = (
+        hashed.where("hash_no IS NOT NULL")
+        .groupBy("user_id", "hash_no")
+        .agg(F.min("value").alias("value"))
+        .groupBy("user_id", F.floor(F.col("hash_no") / shape[1]))
+        .agg(F.bit_xor("value").alias("bucket"))
+        .select("user_id", "bucket")
+    )
+    buckets = of_hot_users.union(hashed.where("hash_no IS NULL").select("user_id", "value"))
+    return materialize(lookup(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket", "semi"))
+
+
+def _smallest_hashes(multipliers: np.ndarray, block: pa.Table) -> pa.Table:
+    """One bucket per user and band. A hot user's items are spread, so they get every minimum by ``hash_no``."""
+    block = block.sort_by("user_id")
+    ids, keys = block["user_id"].to_numpy(), block["key"].to_numpy()
+    starts, _ = runs(ids)
+    users, is_hot = ids[starts], block["is_hot"].to_numpy()[starts]
+    minima = np.column_stack([np.minimum.reduceat(keys * multiplier, starts) for multiplier in multipliers.flat])
+    buckets = np.bitwise_xor.reduce(minima[~is_hot].reshape(-1, *multipliers.shape), axis=2)
+    whole = {"user_id": users[~is_hot].repeat(len(multipliers)), "value": buckets.ravel()}
+    parts = {
+        "user_id": users[is_hot].repeat(multipliers.size),
+        "value": minima[is_hot].ravel(),
+        "hash_no": np.tile(np.arange(multipliers.size), is_hot.sum()),
+    }
+    return pa.concat_tables([pa.table(whole), pa.table(parts)], promote_options="default")
+
+
+def _plausible(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The distinct ``a, b, size_a, size_b`` whose sizes and bitmaps do not rule the threshold out.
+
+    Every bit in which two bitmaps differ stands for at least one item that only one of the sets has.
+    """
+    for end in "ab":
+        side = sets.selectExpr(f"user_id AS {end}", f"size AS size_{end}", f"bitmap AS bitmap_{end}")
+        candidates = lookup(candidates, side, end, "left")
+    differing = " + ".join(f"bit_count(bitmap_a[{word}] ^ bitmap_b[{word}])" for word in range(BITMAP_WORDS))
+    both, apart = F.expr("size_a + size_b"), F.expr(f"greatest(abs(size_a - size_b), {differing})")
+    return (
+        candidates.where((both - apart) / (both + apart) >= threshold)
+        .select("a", "b", "size_a", "size_b")
+        .distinct()
     )
-    crowded = buckets.groupBy("bucket").count().where("count > 1")
-    met = materialize(lookup(buckets, crowded, "bucket", "semi"))
-    left, right = (met.selectExpr("bucket", f"user_id AS {end}", f"size AS size_{end}") for end in "ab")
-    return tiled_join(left, right, ["bucket"]).where("a < b").drop("bucket").distinct()
 
 
 def _verified(candidates: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
     """``a, b, n_shared, jaccard``, counted by joins so that no user's set has to fit into a row."""
-    comparable = candidates.where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
-    items_of_a = lookup(links.withColumnRenamed("user_id", "a"), materialize(comparable), "a")
+    items_of_a = lookup(links.withColumnRenamed("user_id", "a"), materialize(candidates), "a")
     return (
-        lookup(items_of_a, links.withColumnRenamed("user_id", "b"), ["b", "item_id"], "semi")
+        lookup(items_of_a, links.withColumnRenamed("user_id", "b").hint("merge"), ["b", "item_id"], "semi")
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("n_shared"))
         .selectExpr("a", "b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS jaccard")

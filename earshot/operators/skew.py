@@ -48,23 +48,30 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     """
     spark = left.sparkSession
     side = min(TILE_SIDE, group_limit(spark))
-    keys = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
-    large = materialize(
-        keys.groupBy(*on)
+    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    n_tiles = F.col("_rows") * F.col("_columns")
+    found = (
+        sides.groupBy(*on)
         .agg(
-            F.expr(f"ceil(count_if(_left) / {side}) AS _rows"),
-            F.expr(f"ceil(count_if(NOT _left) / {side}) AS _columns"),
+            F.ceil(F.count_if("_left") / side).alias("_rows"),
+            F.ceil(F.count_if(~F.col("_left")) / side).alias("_columns"),
         )
-        .where("_rows * _columns > 1")
+        .where(n_tiles > 1)
+        .orderBy(n_tiles.desc())
+        .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
+    # Size estimates see neither a join's growth nor the copies made below, so a broadcast must be ruled out.
+    if not found.num_rows:
+        return left.join(right.hint("merge"), list(on))
+    large = F.broadcast(spark.createDataFrame(found))
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup(rows, large, on, "left").fillna(1, ["_rows", "_columns"])
+        sized = rows.join(large, list(on), "left").fillna(1, ["_rows", "_columns"])
         strip = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).alias(own)
         copies = sized.select(*rows.columns, strip, F.explode(F.expr(f"sequence(0, {other}s - 1)")).alias(other))
         return copies.repartition(shuffle_partitions(spark), *on, "_row", "_column")
 
-    # Size estimates do not see the copies that ``explode`` makes, so a broadcast must be ruled out.
     right_tiles = tiles(right, "_column", "_row").hint("merge")
     return tiles(left, "_row", "_column").join(right_tiles, [*on, "_row", "_column"]).drop("_row", "_column")
 
@@ -82,6 +89,18 @@ def count_up(rows: DataFrame, n: Column, name: str) -> DataFrame:
     return dealt.select(*rows.columns, F.explode(numbers).alias(name))
 
 
+def hashed_block(n_blocks: int, *by: Column | str) -> Column:
+    """A ``block`` column for ``per_block``. Nulls do not count, so a salt can be given for hot keys alone."""
+    return F.pmod(F.xxhash64(*by), F.lit(n_blocks)).cast("int").alias("block")
+
+
+def per_block(rows: DataFrame, n_blocks: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a function to the rows of each ``block``. Blocks are dealt to tasks in turn, and so evenly."""
+    spark = rows.sparkSession
+    n_tasks = min(n_blocks, 4 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return rows.repartitionById(n_tasks, "block").groupBy("block").applyInArrow(lambda block: function(block), schema)
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """Keep the first ``k`` rows of every group and number them as ``rank``, from 1.
 
@@ -124,7 +143,7 @@ def running_min(value: Column | str) -> Measure:
 
 def group_sum(value: Column | str) -> Measure:
     """The sum over the row's whole group."""
-    return Measure(value, F.sum, lambda _, overall: overall, whole_group=True)
+    return Measure(value, F.sum, lambda own, overall: F.coalesce(overall, own), whole_group=True)
 
 
 def row_position() -> Measure:
@@ -181,9 +200,12 @@ def over_slices(rows: DataFrame, keys: Sequence[str], order: Order, measures: Ma
         subtotals.append(measure.aggregate(measure.value).alias(carry))
         carried[carry] = measure.aggregate(carry).over(slices.rowsBetween(Window.unboundedPreceding, last))
         columns[name] = measure.combine(_within(window, measure), F.col(carry))
-    corrections = sliced.groupBy(*group, "_slice").agg(*subtotals).withColumns(carried)
-    corrected = sliced.join(corrections, [*group, "_slice"], "left").withColumns(columns)
-    return corrected.select(*rows.columns, *measures)
+    n_pieces = F.count("*").over(Window.partitionBy(*group))
+    pieces = sliced.groupBy(*group, "_slice").agg(*subtotals).withColumns({**carried, "_pieces": n_pieces})
+    # Only a group that crosses a boundary needs correcting, which makes at most two rows per slice.
+    corrections = F.broadcast(pieces.where("_pieces > 1"))
+    corrected = sliced.repartitionById(n_slices, "_slice").join(corrections, [*group, "_slice"], "left")
+    return corrected.withColumns(columns).select(*rows.columns, *measures)
 
 
 def _within(window: WindowSpec, measure: Measure) -> Column:

@@ -11,7 +11,7 @@ import math
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.batches import as_matrix
@@ -24,6 +24,7 @@ from earshot.functions.cones import (
     plan_visits,
     score_visits,
     spread_axes,
+    summarize_cells,
 )
 from earshot.functions.randomness import DEFAULT_SEED, seeded_hash
 from earshot.functions.vectors import is_usable_vector
@@ -67,10 +68,10 @@ class VectorIndex:
         )
         self._cells = self._summarize(axes)
 
-    def top_k(self, queries: DataFrame, k: int, probes: int = MAX_CELLS) -> DataFrame:
+    def top_k(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """Each query's ``k`` best matches as ``id, rank, match_id, score``; ties go to the smaller id.
 
-        By default the result is exact. Fewer ``probes`` skip the less promising cells: lists stay full
+        By default the result is exact. A number of ``probes`` skips the less promising cells: lists stay full
         and scores true, but a better match may be missed.
         """
         return self._ranked(queries, k, probes).select("id", "rank", "match_id", "score")
@@ -79,7 +80,7 @@ class VectorIndex:
         """Unranked ``id, match_id, score`` that include each query's best ``depth`` matches."""
         if self._max_k is not None:
             raise ValueError("An index with max_k cannot serve a depth that varies by query")
-        return self._matches(queries, depth, MAX_CELLS).drop("probe")
+        return self._matches(queries, depth, None).drop("probe")
 
     def probes_for(self, queries: DataFrame, k: int, recall: float, seed: int = DEFAULT_SEED) -> int:
         """The fewest probes that find the fraction ``recall`` of the exact matches of a sample of queries."""
@@ -87,12 +88,12 @@ class VectorIndex:
         needed = self._ranked(materialize(sample), k, MAX_CELLS).agg(F.percentile("probe", recall)).first()[0]
         return math.ceil(needed or 0)
 
-    def _ranked(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+    def _ranked(self, queries: DataFrame, k: int, probes: int | None) -> DataFrame:
         if self._max_k is not None and k > self._max_k:
             raise ValueError(f"This index serves at most {self._max_k} matches per query")
         return top_k(self._matches(queries, F.lit(k), probes), ["id"], [F.desc("score"), "match_id"], k)
 
-    def _matches(self, queries: DataFrame, depth: Column, probes: int) -> DataFrame:
+    def _matches(self, queries: DataFrame, depth: Column, probes: int | None) -> DataFrame:
         spark = queries.sparkSession
         if self._cells is None:
             return spark.createDataFrame([], MATCH_SCHEMA)
@@ -106,30 +107,19 @@ class VectorIndex:
         return joined.mapInArrow(partial(score_visits, self._layout), MATCH_SCHEMA)
 
     def _summarize(self, axes: np.ndarray) -> Cells | None:
+        runner_up = F.lead("longest", default=0.0).over(Window.partitionBy("cell").orderBy(F.desc("longest")))
         summary = (
-            self._blocks.groupBy("cell")
+            self._blocks.withColumn("runner_up", runner_up)
+            .groupBy("cell")
             .agg(
                 F.max_by("head", "longest").alias("head"),
-                F.max("longest").alias("longest"),
+                *(F.max(name).alias(name) for name in ("longest", "runner_up")),
                 *(F.min(name).alias(name) for name in ("shortest", "cosine", "first_id")),
             )
             .toArrow()
             .sort_by("cell")
         )
-        if not summary.num_rows:
-            return None
-        heads = [np.frombuffer(head, self._layout.member)["vector"] for head in summary["head"].to_pylist()]
-        numbers = summary["cell"].to_numpy()
-        return Cells(
-            numbers=numbers,
-            axes=axes[numbers],
-            half_angles=np.arccos(np.clip(summary["cosine"].to_numpy(), -1, 1)),
-            longest=summary["longest"].to_numpy(),
-            shortest=summary["shortest"].to_numpy(),
-            first_ids=summary["first_id"].to_numpy(),
-            heads=np.concatenate(heads).astype(np.float64),
-            head_starts=np.cumsum([0, *map(len, heads[:-1])]),
-        )
+        return summarize_cells(self._layout, axes, summary) if summary.num_rows else None
 
 
 def best_matches(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:

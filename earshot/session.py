@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Iterative jobs run more distinct plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -40,12 +42,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, n_rows: int, *, at_least: int, at_most: int) -> int:
-    """How many tasks share ``n_rows`` of costly work: one per core, within the given rows per task.
+    """How many tasks share ``n_rows`` of costly work: equally many per core, within the given rows per task.
 
     Spark sizes tasks by bytes, which leaves cores idle where a small input causes much computing.
     """
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / at_least))
-    return max(1, busy_cores, math.ceil(n_rows / at_most))
+    cores = spark.sparkContext.defaultParallelism
+    full_waves = cores * math.ceil(n_rows / (cores * at_most))
+    return max(1, min(full_waves, math.ceil(n_rows / at_least)))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:

@@ -21,6 +21,9 @@ from earshot.sources.files import OwnFolder
 
 log = logging.getLogger(__name__)
 
+# Scratch tables hold mostly ids and floats, which dictionaries do not shrink, and nothing looks for a marker.
+WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _lock = threading.RLock()
 _roots: dict[str, OwnFolder] = {}
 _tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
@@ -60,7 +63,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
         return rows
     spark = spark or rows.sparkSession
     folder = _new_folder(spark, "table")
-    rows.write.parquet(folder.path)
+    rows.write.options(**WRITE_OPTIONS).parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _tables[table] = folder
     return table

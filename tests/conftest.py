@@ -13,6 +13,11 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Many tiny jobs gain more from starting quickly than from peak speed.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.shuffle.sort.bypassMergeThreshold": "0",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # No result may depend on the session's zone, so the tests use one that is far from UTC.
