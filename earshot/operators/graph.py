@@ -67,11 +67,11 @@ def _labels(edges: DataFrame) -> DataFrame:
     Which neighbour a node merges into is drawn anew in each step, so a steady share of the nodes vanishes
     whatever the order of the ids, and the number of steps grows with the logarithm of the graph's size.
     """
-    merges = []
+    merges, spent = [], []
     for step in count():
-        spent = edges
         edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        release(spent)
+        release(*spent)
+        spent = [edges]
         if edges.isEmpty():
             break
         drawn = edges.select("a", "b", *(F.xxhash64(F.lit(step), end).alias(f"draw_{end}") for end in "ab"))

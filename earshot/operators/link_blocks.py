@@ -71,7 +71,7 @@ class LinkBlocks:
         self._routes = materialize(
             self._blocks.where("partner IS NOT NULL")
             .withColumn("stretch", F.floor(F.col("block") / ROUTES_PER_ROW))
-            .repartition(shuffle_partitions(spark), "partner", "stretch")
+            .repartition(min(self._n_blocks, shuffle_partitions(spark)), "partner", "stretch")
             .groupBy("partner", "stretch")
             .agg(F.collect_list(F.struct("block", "place")).alias("routes"))
             .selectExpr(f"partner AS {self._partner}", "routes")

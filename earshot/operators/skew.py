@@ -186,7 +186,7 @@ def over_slices(rows: DataFrame, keys: Sequence[str], order: Order, measures: Ma
     n_slices = shuffle_partitions(rows.sparkSession)
     # Range boundaries come from a sample, so the slices are fixed by writing them before they are read twice.
     sliced = materialize(
-        rows.repartitionByRange(n_slices, *keys, *order).withColumns(
+        rows.repartitionByRange(*keys, *order).withColumns(
             {"_slice": F.spark_partition_id(), "_all": F.lit(True)}
         )
     )

@@ -19,7 +19,7 @@ from earshot.functions.batches import as_bytes, as_matrix
 from earshot.functions.randomness import DEFAULT_SEED, random_vector, seeded_hash
 from earshot.operators.cleaning import PAIR, distinct_ids
 from earshot.operators.link_blocks import LinkBlocks, gram_matrix
-from earshot.session import run_together, shuffle_partitions
+from earshot.session import run_together
 from earshot.sources.scratch import materialize, release
 from earshot.sources.tables import small_table
 
@@ -59,7 +59,7 @@ def _leading_values(links: DataFrame, k: int, tolerance: float, seed: int) -> np
     n_basis, n_block, widest = 0, k + EXTRA_WIDTH, MAX_BLOCKS * (k + EXTRA_WIDTH)
     start = random_vector(n_block, seeded_hash("spectrum", seed, "item_id"))
     # A row of ``table`` holds the basis and then the raw next block; ``projected`` is AᵀA within the basis.
-    items = distinct_ids(links, "item_id").repartition(shuffle_partitions(spark), "item_id")
+    items = distinct_ids(links, "item_id")
     table, projected, values = materialize(items.withColumn("features", start)), np.empty((0, 0)), np.empty(0)
     for step in count():
         gram = gram_matrix(table, n_basis + n_block)

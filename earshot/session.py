@@ -3,6 +3,8 @@
 import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,6 +61,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
     actions = list(actions)
     if len(actions) <= 1 or at_once <= 1:
         return [action() for action in actions]
-    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+    inheriting = [partial(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(lambda action: action(), inheriting))

@@ -10,7 +10,7 @@ import re
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,8 +20,16 @@ from earshot.sources.files import Location
 
 Merge = Callable[[DataFrame], DataFrame]
 
-# A table that has gathered this many increments is rewritten as one, which keeps reading cheap.
-MAX_INCREMENTS = 16
+# This many increments are rewritten as one, and so again are this many of those. Folders stay few, a row
+# is seldom rewritten, and the table that the increments were added to never is.
+INCREMENTS_PER_FOLD = 8
+
+
+class Entry(TypedDict):
+    """A table in a manifest: its schema, and for each folder how often it was folded (None for the base)."""
+
+    schema: dict[str, Any]
+    folders: dict[str, int | None]
 
 
 class Store:
@@ -67,9 +75,7 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table."""
-        if name not in self:
-            raise LookupError(f"No table {name!r} has been committed to {self.path}")
-        return [f"{self.path}/{name}/{folder}" for folder in self._manifest["tables"][name]["folders"]]
+        return [f"{self.path}/{name}/{folder}" for folder in self._entry(name)["folders"]]
 
     def unused_folders(self) -> list[str]:
         """Folders of other versions and of unfinished changes, for the owner's retention policy."""
@@ -82,8 +88,7 @@ class Store:
 
     def increments(self, name: str) -> DataFrame:
         """A table's rows as they were added, before any merge."""
-        self.folders(name)
-        return self._scan(name, self._manifest["tables"][name])
+        return self._scan(name, self._entry(name))
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
@@ -107,12 +112,8 @@ class Store:
         An increment must already be merged within itself. ``check`` sees the changed tables as they were
         written, before they take effect, and can refuse them by raising.
         """
-        writes = {name: partial(self._write, name, rows, []) for name, rows in (replace or {}).items()}
-        for name, rows in (add or {}).items():
-            kept = self._manifest["tables"][name]["folders"] if name in self else []
-            if name in self._merges and len(kept) >= MAX_INCREMENTS:
-                rows, kept = self.merge(name, self.increments(name).unionByName(rows)), []
-            writes[name] = partial(self._write, name, rows, kept)
+        writes = {name: partial(self._write, name, rows, {}, None) for name, rows in (replace or {}).items()}
+        writes |= {name: partial(self._extend, name, rows) for name, rows in (add or {}).items()}
         written = dict(zip(writes, run_together(self.spark, writes.values())))
         if check:
             check({name: self._scan(name, entry) for name, entry in written.items()})
@@ -125,12 +126,25 @@ class Store:
         self._manifest_file(manifest["version"]).create_text(text)
         self._manifest = json.loads(text)
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> dict[str, Any]:
+    def _extend(self, name: str, rows: DataFrame) -> Entry:
+        """Write an increment, folding into it every set of earlier ones that it completes."""
+        kept, level = dict(self._entry(name)["folders"]) if name in self else {}, 0
+        while len(peers := [folder for folder in kept if kept[folder] == level]) >= INCREMENTS_PER_FOLD - 1:
+            earlier = self._scan(name, {**self._entry(name), "folders": {folder: kept.pop(folder) for folder in peers}})
+            rows, level = earlier.unionByName(rows), level + 1
+        return self._write(name, self.merge(name, rows) if level else rows, kept, level)
+
+    def _write(self, name: str, rows: DataFrame, kept: Mapping[str, int | None], level: int | None) -> Entry:
         folder = f"commit=v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{name}/{folder}", partitionBy=self._partitions.get(name))
-        return {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
+        return {"schema": rows.schema.jsonValue(), "folders": {**kept, folder: level}}
+
+    def _entry(self, name: str) -> Entry:
+        if name not in self:
+            raise LookupError(f"No table {name!r} has been committed to {self.path}")
+        return self._manifest["tables"][name]
 
-    def _scan(self, name: str, entry: Mapping[str, Any]) -> DataFrame:
+    def _scan(self, name: str, entry: Entry) -> DataFrame:
         base, schema = f"{self.path}/{name}", StructType.fromJson(entry["schema"])
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in entry["folders"])).select(*schema.names)

@@ -3,9 +3,9 @@ from contextlib import ExitStack
 
 import pytest
 
-from earshot.session import GROUP_LIMIT_SETTING, build_session
+from earshot.session import build_session
 from tests import odd_tables
-from tests.support import session_settings
+from tests.support import SPLIT_SMALL_GROUPS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -13,8 +13,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Many tiny jobs gain more from starting quickly than from peak speed.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.shuffle.sort.bypassMergeThreshold": "0",
@@ -57,4 +57,4 @@ def configure(spark):
 def either_grouping(request, configure):
     """Run a test twice, the second time with a limit so low that small groups count as hot."""
     if request.param == "split groups":
-        configure({GROUP_LIMIT_SETTING: "7"})
+        configure(SPLIT_SMALL_GROUPS)

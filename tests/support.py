@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -8,6 +9,21 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from earshot.session import GROUP_LIMIT_SETTING
+
+# With these settings, groups of a few rows take the paths that are meant for hot keys.
+SPLIT_SMALL_GROUPS = {GROUP_LIMIT_SETTING: "7", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
+
+def run_ahead(request, work):
+    """The finished futures of ``work(name)`` for all selected tests that use the requesting fixture.
+
+    Tiny jobs mostly wait for planning, so running several at a time saves minutes.
+    """
+    names = {item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in sorted(names, reverse=True)}
+
 
 @contextmanager
 def session_settings(spark, settings):

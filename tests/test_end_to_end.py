@@ -7,7 +7,7 @@ from earshot.models.factors import FactorModel
 from earshot.operators.splits import SPLITS
 from earshot.plans import defining_sql, end_to_end, jobs
 from earshot.sources.store import Store
-from tests.support import assert_matches_sql, database, rows_of
+from tests.support import assert_matches_sql, database, rows_of, run_ahead
 
 SMALL_GRID = {"factor_rank": (4, 20), "alpha": (20.0,), "reg_param": (1.0,), "max_iter": (3,)}
 
@@ -17,6 +17,7 @@ ROWS_OVER_NOTHING = {
     "approx_profile": 4,
     "auc_confidence_interval": 1,
     "baseline_evaluation": 1,
+    "compare_list_quality": 30,
     "cross_validate_model": 5,
     "evaluate_initial_model": 1,
     "full_recommender_run": 4,
@@ -85,9 +86,14 @@ def test_model_settings_can_be_given_on_the_command_line(spark, odd_dir, tmp_pat
         main(["job", "als_fit", "--data", odd_dir, "--set", "depth=3"], spark)
 
 
+@pytest.fixture(scope="module")
+def over_nothing(request, spark, empty_dir):
+    return run_ahead(request, lambda name: jobs()[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", sorted(set(jobs()) - set(defining_sql())))
-def test_jobs_without_sql_accept_empty_tables(spark, empty_dir, name):
-    rows = jobs()[name](spark, empty_dir).collect()
+def test_jobs_without_sql_accept_empty_tables(over_nothing, name):
+    rows = over_nothing[name].result()
     assert len(rows) == ROWS_OVER_NOTHING.get(name, 0)
     assert all(
         value is None for row in rows for column, value in row.asDict().items() if column.endswith(("auc", "rmse"))

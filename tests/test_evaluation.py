@@ -17,6 +17,7 @@ from earshot.operators.cleaning import normalize_weights
 from earshot.operators.metrics import mean_auc, pair_counts, rmse
 from earshot.operators.splits import split_rows
 from earshot.plans import backtest, defining_sql, evaluate
+from earshot.sources.scratch import materialize
 from earshot.sources.store import Store
 from earshot.sources.tables import Tables
 from tests.support import assert_matches_sql, assert_same_rows, database, rows_of, scalar
@@ -205,3 +206,11 @@ def test_both_scorers_are_compared_on_the_same_pairs(spark, odd_dir):
     assert_matches_sql(
         backtest.compare_models_by_activity(spark, odd_dir), database(odd_dir, vectors=vectors), expected
     )
+
+
+def test_personal_lists_foresee_more_discoveries_than_popularity(spark, medium_dir):
+    quality = materialize(backtest.compare_list_quality(spark, medium_dir))
+    baseline = quality.where("recommender = 'popularity'").drop("recommender")
+    assert_matches_sql(baseline, database(medium_dir), defining_sql()["ranking_metrics"])
+    precision = dict(quality.where("k = 10").select("recommender", "mean_precision").collect())
+    assert min(precision["factors"], precision["neighbors"]) > precision["popularity"]

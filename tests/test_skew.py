@@ -20,7 +20,7 @@ from earshot.operators.skew import (
     top_k,
 )
 from earshot.session import GROUP_LIMIT_SETTING
-from tests.support import final_plan, rows_of
+from tests.support import SPLIT_SMALL_GROUPS, final_plan, rows_of
 
 
 def largest_task_share(frame):
@@ -60,7 +60,8 @@ def test_a_hot_group_is_windowed_by_many_tasks(lopsided, configure):
     assert largest_task_share(over_groups(lopsided, ["key"], ["at"], {"place": row_position()})) < 0.2
 
 
-def test_a_whole_table_is_numbered_without_a_single_partition(lopsided):
+def test_a_whole_table_is_numbered_without_a_single_partition(lopsided, configure):
+    configure(SPLIT_SMALL_GROUPS)
     numbered = over_slices(lopsided, [], ["at"], {"place": row_position()})
     assert [row.place for row in sorted(numbered.collect(), key=lambda row: row.at)] == list(range(1, 40_001))
     assert "SinglePartition" not in final_plan(numbered)

@@ -11,9 +11,8 @@ from earshot.operators.indexing import pick_items
 from earshot.operators.negatives import NegativeSampler
 from earshot.operators.splits import SPLITS, check_split, deal_folds, split_at_random
 from earshot.plans import prepare
-from earshot.session import GROUP_LIMIT_SETTING
 from earshot.sources.tables import Tables
-from tests.support import assert_matches_sql, database, rows_of, scalar
+from tests.support import SPLIT_SMALL_GROUPS, assert_matches_sql, database, rows_of, scalar
 
 # A user's number of rows, and how many of them go to train, dev and test.
 SIZES = {
@@ -61,7 +60,7 @@ def test_the_split_depends_on_the_seed_and_nothing_else(spark, odd_dir, configur
     counts = Tables(spark, odd_dir).counts()
     first = rows_of(split_at_random(counts))
     assert rows_of(split_at_random(counts, seed=7)) != first
-    configure({GROUP_LIMIT_SETTING: "7"})
+    configure(SPLIT_SMALL_GROUPS)
     assert rows_of(split_at_random(counts.union(counts).repartition(5))) == first
     assert_matches_sql(
         prepare.split_per_user(spark, odd_dir).select("user_id", "artist_id", "scrobbles"),

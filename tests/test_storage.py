@@ -64,12 +64,15 @@ def test_a_writer_with_a_stale_view_cannot_overwrite_a_version(spark, tmp_path):
 
 
 def test_increments_are_compacted_without_changing_the_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_INCREMENTS", 3)
+    monkeypatch.setattr(store_module, "INCREMENTS_PER_FOLD", 2)
     store = Store(spark, str(tmp_path), merges={"a": summed(["id"], "n")})
-    for n in range(1, 8):
+    store.commit(replace={"a": spark.range(2).selectExpr("id", "0L AS n")})
+    base = store.folders("a")
+    for n in range(1, 9):
         store.commit(add={"a": spark.range(2).selectExpr("id", "1L AS n")})
         assert rows_of(store.read("a")) == [(0, n), (1, n)]
-        assert len(store.folders("a")) <= 3
+        assert store.folders("a")[:1] == base
+        assert len(store.folders("a")) == 1 + n.bit_count()
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_are_freed(spark, small_dir):

@@ -56,7 +56,7 @@ def run_with_stops(open_job, stream, monkeypatch):
 @pytest.mark.parametrize("name", JOBS)
 def test_no_row_is_lost_or_counted_twice(spark, odd_dir, tmp_path, monkeypatch, name):
     tables, (job, static, streamed) = Tables(spark, odd_dir), JOBS[name]
-    streams = [replay_table(table(tables)) for table in streamed]
+    streams = [replay_table(table(tables), f"{tmp_path}/input/{table.__name__}") for table in streamed]
     stream = job.combine(*streams) if len(streams) > 1 else streams[0]
     result = run_with_stops(
         lambda: job(spark, str(tmp_path), *(table(tables) for table in static)), stream, monkeypatch
@@ -91,7 +91,7 @@ def test_live_lists_equal_one_computation_over_all_plays(spark, odd_dir, tmp_pat
         return LiveRecommendations(spark, str(tmp_path), tables.counts())
 
     items, item_vectors = matrix_of(open_job().model().items)
-    result = run_with_stops(open_job, replay_table(tables.plays()), monkeypatch)
+    result = run_with_stops(open_job, replay_table(tables.plays(), f"{tmp_path}/input"), monkeypatch)
     counted = """
         SELECT user_id, count(DISTINCT play_id) AS n_plays FROM plays
         WHERE user_id IS NOT NULL AND artist_id IN (SELECT artist_id FROM clean_rows) GROUP BY ALL"""
@@ -109,7 +109,7 @@ def test_the_live_model_learns_new_users_and_artists(spark, odd_dir, tmp_path, m
         return LiveModel(spark, str(tmp_path), tables.counts())
 
     stale = open_job().model()
-    result = run_with_stops(open_job, replay_table(tables.plays()), monkeypatch)
+    result = run_with_stops(open_job, replay_table(tables.plays(), f"{tmp_path}/input"), monkeypatch)
     live, members = open_job().model(), {(row.kind, row.id): row for row in result.collect()}
     assert set(members) == {member for user, item, _ in merged for member in (("user", user), ("item", item))}
     assert {member for member, row in members.items() if not row.is_new} == {row[:2] for row in stale.vectors.collect()}
