@@ -17,6 +17,10 @@ from earshot.sources.store import Store
 
 VECTOR_COLUMNS = ["kind", "id", "n_pairs", "features"]
 
+# A pair of this weight is already fitted to the last digit of a float, and training treats heavier ones
+# alike. Their full confidence would drown the regularization in rounding and make the equations singular.
+SATURATED_WEIGHT = 1e10
+
 
 @dataclass(frozen=True)
 class Settings:

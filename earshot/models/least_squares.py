@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.batches import as_lists
 from earshot.functions.vectors import squared_length
-from earshot.models.factors import VECTOR_COLUMNS, FactorModel, Settings
+from earshot.models.factors import SATURATED_WEIGHT, VECTOR_COLUMNS, FactorModel, Settings
 from earshot.operators.cleaning import of_kind
 from earshot.operators.link_blocks import LinkBlocks, Reduction, gram_matrix
 from earshot.operators.skew import lookup
@@ -100,7 +100,7 @@ class Alternation:
 
 def _normal_equations(alpha: float, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """What played pairs add to the equations that all pairs share through the Gram matrix."""
-    extra = alpha * weights
+    extra = alpha * np.minimum(weights, SATURATED_WEIGHT)
     weighted = vectors * extra[:, :, None]
     outer = (weighted.transpose(0, 2, 1) @ vectors).reshape(len(vectors), -1)
     n_pairs = np.full(len(vectors), weights.shape[1])

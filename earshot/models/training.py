@@ -2,7 +2,8 @@
 
 import logging
 import math
-from dataclasses import asdict
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.randomness import random_vector, seeded_hash
 from earshot.functions.vectors import is_finite
-from earshot.models.factors import INITIAL, VECTOR_COLUMNS, FactorModel, Settings
+from earshot.models.factors import INITIAL, SATURATED_WEIGHT, VECTOR_COLUMNS, FactorModel, Settings
 from earshot.models.least_squares import Alternation
 from earshot.operators.cleaning import distinct_ids, fingerprint, of_kind, per_member, sum_pairs
 from earshot.operators.profiling import INT32_MAX
@@ -56,11 +57,27 @@ class Trainer:
 
     def fit(self, settings: Settings = INITIAL) -> FactorModel:
         """Train from a seeded start. The same data and settings give the same model, up to rounding."""
+        (model,) = self.fit_stages(settings, [settings.max_iter])
+        return model
+
+    def fit_stages(self, settings: Settings, iterations: Sequence[int]) -> Iterator[FactorModel]:
+        """What ``fit`` gives for each of the ascending ``iterations``, from a single run where that is possible.
+
+        Each model can be read until the next is asked for.
+        """
+        stages = {n: replace(settings, max_iter=n) for n in iterations}
         if not self.n_users:
             nothing = self._members.withColumn("features", F.lit(None).cast("array<float>"))
-            return FactorModel(nothing.select(*VECTOR_COLUMNS), settings)
-        if self._alternation:
-            return self._alternation.run(seeded_users(self.pairs, settings), settings, settings.max_iter)
+            yield from (FactorModel(nothing.select(*VECTOR_COLUMNS), stage) for stage in stages.values())
+        elif self._alternation:
+            run = self._alternation.iterate(seeded_users(self.pairs, settings), settings, max(stages))
+            for n, iteration in enumerate(run, start=1):
+                if n in stages:
+                    yield FactorModel(iteration.model().vectors, stages[n])
+        else:
+            yield from map(self._fit_with_mllib, stages.values())
+
+    def _fit_with_mllib(self, settings: Settings) -> FactorModel:
         fitted = ALS(
             implicitPrefs=True,
             userCol="user_number",
@@ -86,7 +103,8 @@ class Trainer:
         for kind in ("user", "item"):
             numbers = of_kind(self._members, kind).selectExpr(f"{kind}_id", f"int(number) AS {kind}_number")
             ratings = lookup(ratings, numbers, f"{kind}_id", "left")
-        return ratings.selectExpr("user_number", "item_number", "float(weight) AS weight")
+        weight = F.least("weight", F.lit(SATURATED_WEIGHT))
+        return ratings.select("user_number", "item_number", weight.cast("float").alias("weight"))
 
 
 def fit(rows: DataFrame, settings: Settings = INITIAL) -> FactorModel:

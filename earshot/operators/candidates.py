@@ -54,10 +54,10 @@ def overlay(**sources: DataFrame) -> DataFrame:
 
     This takes a single shuffle, where removing repeats from each table and joining them takes several.
     """
-    tagged = [
-        filled(rows, *PAIR).select(*PAIR, F.lit(1 << bit).alias("_in")) for bit, rows in enumerate(sources.values())
-    ]
-    flags = [(F.bit_or("_in").bitwiseAND(1 << bit) != 0).alias(name) for bit, name in enumerate(sources)]
+    tagged, flags = [], []
+    for number, (name, rows) in enumerate(sources.items()):
+        tagged.append(filled(rows, *PAIR).select(*PAIR, F.lit(number).alias("source")))
+        flags.append(F.bool_or(F.col("source") == number).alias(name))
     return reduce(DataFrame.union, tagged).groupBy(*PAIR).agg(*flags)
 
 

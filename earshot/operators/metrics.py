@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.randomness import DEFAULT_SEED, seeded_hash
 from earshot.operators.cleaning import PAIR
+from earshot.operators.nesting import summary_rows
 from earshot.operators.skew import group_sum, lookup, over_groups, over_slices, running_sum
 from earshot.sources.scratch import materialize
 
@@ -60,23 +61,15 @@ def catalog_pair_counts(own: DataFrame, item_scores: DataFrame, listed: DataFram
     """
     items = item_scores.join(listed.withColumn("is_listed", F.lit(True)), "item_id", "full")
     items = materialize(items.select("item_id", F.coalesce("score", F.lit(0)).alias("score"), "is_listed"))
-    unknown = items.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("score"))
-    histogram = (
-        items.unionByName(unknown, allowMissingColumns=True)
-        .groupBy("score")
-        .agg(F.count("is_listed").alias("n_at"))
-    )
-    catalog = over_slices(histogram, [], ["score"], {"n_up_to": running_sum("n_at"), "n_listed": group_sum("n_at")})
     levels = (
         lookup(own, items, "item_id", "left")
         .groupBy("user_id", F.coalesce("score", F.lit(0)).alias("score"))
         .agg(F.count_if("is_positive").alias("n_positives"), F.count("is_listed").alias("n_own"))
     )
-    ranked = over_groups(
-        levels, ["user_id"], ["score"], {"own_up_to": running_sum("n_own"), "all_own": group_sum("n_own")}
-    )
+    own_sums = {"own_up_to": running_sum("n_own"), "all_own": group_sum("n_own")}
+    ranked = over_groups(levels, ["user_id"], ["score"], own_sums)
     return _with_auc(
-        lookup(ranked.where("n_positives > 0"), catalog, "score", "left")
+        lookup(ranked.where("n_positives > 0"), _catalog_levels(items), "score", "left")
         .groupBy("user_id")
         .agg(
             F.sum("n_positives").alias("n_positives"),
@@ -105,7 +98,7 @@ def mean_auc(per_user: DataFrame, modes: Sequence[str] = tuple(AUC_MODES)) -> Da
                 _repeatable_mean(F.when(counts, value)).alias("mean_auc"),
             )
         )
-    return per_user.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return summary_rows(per_user, summaries)
 
 
 def rmse(only: Column | None = None) -> Column:
@@ -159,7 +152,7 @@ def ranking_quality(lists: DataFrame, positives: DataFrame, max_k: int = 10) ->
         )""")
         for k in cutoffs
     ]
-    return per_user.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return summary_rows(per_user, summaries)
 
 
 def bootstrap_interval(
@@ -192,6 +185,14 @@ def _resample(n_resamples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     yield pa.record_batch({"resample": np.arange(n_resamples), "total": total, "size": size})
 
 
+def _catalog_levels(items: DataFrame) -> DataFrame:
+    """For each score, and for the 0 of unknown items, the listed items at it, up to it and in all."""
+    unknown = items.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("score"))
+    scores = items.unionByName(unknown, allowMissingColumns=True)
+    histogram = scores.groupBy("score").agg(F.count("is_listed").alias("n_at"))
+    return over_slices(histogram, [], ["score"], {"n_up_to": running_sum("n_at"), "n_listed": group_sum("n_at")})
+
+
 def _with_auc(counts: DataFrame) -> DataFrame:
     *leading, wins, ties = counts.columns
     paired = counts.selectExpr(*leading, "n_positives * n_negatives AS num_pairs", wins, ties)

@@ -1,8 +1,8 @@
-"""Between flat rows and one nested row per user: listening histories and ranked lists."""
+"""Between flat and nested rows: listening histories, ranked lists and summaries."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,11 @@ def attach_lists(users: DataFrame, nested: DataFrame, name: str) -> DataFrame:
     return users.join(nested.hint("merge"), "user_id", "left").withColumn(name, F.coalesce(name, F.array()))
 
 
+def summary_rows(table: DataFrame, summaries: Sequence[Column]) -> DataFrame:
+    """One row for each struct of aggregates, from a single pass and even if the table is empty."""
+    return table.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
 def unnest(rows: DataFrame, column: str, position: str) -> DataFrame:
     """One row per entry of a list of structs: the other columns, its ``position`` from 1, and its fields."""
     others = [name for name in rows.columns if name != column]

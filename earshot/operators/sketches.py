@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.clock import utc_date
 from earshot.operators.cleaning import PAIR, filled
+from earshot.operators.nesting import summary_rows
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8% and takes at most 16 KB.
 REGISTER_BITS = 14
@@ -25,7 +26,7 @@ def estimate_cardinalities(table: DataFrame, metrics: Mapping[str, Sequence[str]
         summaries.append(
             F.struct(F.lit(metric).alias("metric"), F.count(value).alias("n_rows"), estimate.alias("estimate"))
         )
-    return table.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return summary_rows(table, summaries)
 
 
 def weight_quantiles(rows: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:

@@ -8,7 +8,6 @@ as the number of values wanted also finds repeated values.
 import logging
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 
 from earshot.functions.batches import as_bytes, as_matrix
 from earshot.functions.randomness import DEFAULT_SEED, random_vector, seeded_hash
-from earshot.operators.cleaning import PAIR, distinct_ids
+from earshot.operators.cleaning import distinct_ids
 from earshot.operators.link_blocks import LinkBlocks, gram_matrix
 from earshot.session import run_together
-from earshot.sources.scratch import materialize, release
+from earshot.sources.scratch import materialize, release, scratch_scope
 from earshot.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -43,9 +42,9 @@ def singular_values(links: DataFrame, k: int = 50, tolerance: float = 0.005, see
 
     ``energy_share`` is the part of the links that a perfect model of rank ``k`` would explain.
     """
-    links = materialize(links.select(*PAIR, F.lit(1.0).alias("weight")))
+    links = materialize(links.selectExpr("user_id", "bigint(item_id) AS item_id", "1.0d AS weight"))
     n_links = links.count()
-    values = _leading_values(links, k, tolerance, seed) if n_links else np.empty(0)
+    values = _settled_values(links, k, tolerance, seed) if n_links else np.empty(0)
     records = [
         {"k": place + 1, "singular_value": value, "energy_share": energy / n_links}
         for place, (value, energy) in enumerate(zip(values, np.cumsum(values**2)))
@@ -53,63 +52,73 @@ def singular_values(links: DataFrame, k: int = 50, tolerance: float = 0.005, see
     return small_table(links.sparkSession, records, "k int, singular_value double, energy_share double")
 
 
-def _leading_values(links: DataFrame, k: int, tolerance: float, seed: int) -> np.ndarray:
-    spark = links.sparkSession
-    by_user, by_item = run_together(spark, [partial(LinkBlocks, links, kind) for kind in ("user", "item")])
-    n_basis, n_block, widest = 0, k + EXTRA_WIDTH, MAX_BLOCKS * (k + EXTRA_WIDTH)
-    start = random_vector(n_block, seeded_hash("spectrum", seed, "item_id"))
-    # A row of ``table`` holds the basis and then the raw next block; ``projected`` is AᵀA within the basis.
-    items = distinct_ids(links, "item_id")
-    table, projected, values = materialize(items.withColumn("features", start)), np.empty((0, 0)), np.empty(0)
-    for step in count():
-        gram = gram_matrix(table, n_basis + n_block)
-        kept = np.empty((0, 0))
-        if n_basis:
-            projected = np.pad(projected, (0, n_block))
-            projected[:, -n_block:], projected[-n_block:] = gram[:n_basis, n_basis:], gram[n_basis:, :n_basis]
-            squares, best = _eigenpairs(projected, gram[:n_basis, :n_basis])
-            kept, projected = best[:, :widest], np.diag(squares[:widest])
+def _settled_values(links: DataFrame, k: int, tolerance: float, seed: int) -> np.ndarray:
+    values = np.empty(0)
+    with scratch_scope():
+        for step, squares in enumerate(_estimates(links, k + EXTRA_WIDTH, seed), start=1):
             earlier, values = values, np.sqrt(squares[squares >= SMALLEST_REPORTED**2 * squares[0]][:k])
+            log.info("After step %d the smallest of %d singular values is %.6g", step, len(values), values[-1])
             # Values rise to their limits no slower than 1/step², so about step/2 such gains are left.
             if len(earlier) == len(values) and np.max(values / earlier - 1) * step / 2 < tolerance:
                 break
-        fresh = _new_directions(gram, n_basis)
-        if not fresh.shape[1]:
-            break
-        basis = _combined(table, np.hstack([np.pad(kept, ((0, n_block), (0, 0))), fresh]))
-        n_basis, n_block = kept.shape[1] + fresh.shape[1], fresh.shape[1]
-        grown = by_item.sum_partners(
-            by_user.sum_partners(_combined(table, fresh).hint("merge"), n_block).hint("merge"), n_block
-        )
-        joined = basis.join(grown.withColumnRenamed("features", "block").hint("merge"), "item_id")
-        spent, table = table, materialize(joined.select("item_id", F.concat("features", "block").alias("features")))
-        release(spent)
-    log.info("The spectrum settled after %d steps", step)
-    release(table)
     return values
 
 
-def _eigenpairs(projected: np.ndarray, overlap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenvalues from the largest down and their vectors, in a basis that is not quite orthonormal."""
-    straighten = np.linalg.inv(np.linalg.cholesky(overlap)).T
-    values, vectors = np.linalg.eigh(straighten.T @ projected @ straighten)
-    return values[::-1], (straighten @ vectors)[:, ::-1]
+def _estimates(links: DataFrame, width: int, seed: int) -> Iterator[np.ndarray]:
+    """Ever better eigenvalues of AᵀA, largest first, until the basis can grow no further."""
+    arrangements = [partial(LinkBlocks, links, kind) for kind in ("user", "item")]
+    by_user, by_item = run_together(links.sparkSession, arrangements)
+    start = random_vector(width, seeded_hash("spectrum", seed, "item_id"))
+    # A row of ``table`` holds the basis and then a raw block. ``kept`` and ``fresh`` combine these columns
+    # into the old and the new part of the next basis, and ``squares`` are the eigenvalues of the old part.
+    table = materialize(distinct_ids(links, "item_id").withColumn("features", start))
+    kept, fresh, squares = np.empty((width, 0)), _new_directions(gram_matrix(table, width), 0), np.empty(0)
+    while n_block := fresh.shape[1]:
+        spent, table = table, materialize(_grown(table, kept, fresh, by_user, by_item))
+        release(spent)
+        n_basis = len(squares) + n_block
+        gram = gram_matrix(table, n_basis + n_block)
+        projected = np.pad(np.diag(squares), (0, n_block))
+        projected[:, -n_block:], projected[-n_block:] = gram[:n_basis, n_basis:], gram[n_basis:, :n_basis]
+        straight = _orthonormal(gram[:n_basis, :n_basis], smallest=0.5)
+        squares, vectors = np.linalg.eigh(straight.T @ projected @ straight)
+        best = np.argsort(-squares)[: MAX_BLOCKS * width]
+        squares, kept = squares[best], np.pad(straight @ vectors[:, best], ((0, n_block), (0, 0)))
+        fresh = _new_directions(gram, n_basis)
+        yield squares
+
+
+def _grown(
+    table: DataFrame, kept: np.ndarray, fresh: np.ndarray, by_user: LinkBlocks, by_item: LinkBlocks
+) -> DataFrame:
+    """The next basis, followed by AᵀA times its fresh block."""
+    product = _combined(table, fresh)
+    for blocks in (by_user, by_item):
+        # Size estimates do not know how wide packed vectors are, so a broadcast must be ruled out.
+        product = blocks.sum_partners(product.hint("merge"), fresh.shape[1])
+    joined = _combined(table, np.hstack([kept, fresh])).join(product.toDF("item_id", "block").hint("merge"), "item_id")
+    return joined.select("item_id", F.concat("features", "block").alias("features"))
 
 
 def _new_directions(gram: np.ndarray, n_basis: int) -> np.ndarray:
     """Combinations of basis and block that are orthonormal and span what the block adds to the basis."""
-    inside = np.linalg.solve(gram[:n_basis, :n_basis], gram[:n_basis, n_basis:])
-    block = gram[n_basis:, n_basis:]
-    sizes, directions = np.linalg.eigh(block - gram[n_basis:, :n_basis] @ inside)
-    is_real = sizes > NOISE * np.trace(block)
-    return np.vstack([-inside, np.eye(len(block))]) @ (directions[:, is_real] / np.sqrt(sizes[is_real]))
+    overlap, block = gram[:n_basis, n_basis:], gram[n_basis:, n_basis:]
+    straight = _orthonormal(gram[:n_basis, :n_basis], smallest=0.5)
+    inside = straight @ (straight.T @ overlap)
+    outside = np.vstack([-inside, np.eye(len(block))])
+    return outside @ _orthonormal(outside.T @ gram @ outside, NOISE * np.trace(block))
+
+
+def _orthonormal(gram: np.ndarray, smallest: float) -> np.ndarray:
+    """Combinations that make columns orthonormal, leaving out directions of a ``smallest`` squared length."""
+    sizes, directions = np.linalg.eigh(gram)
+    return directions[:, sizes > smallest] / np.sqrt(sizes[sizes > smallest])
 
 
 def _combined(table: DataFrame, combinations: np.ndarray) -> DataFrame:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch(
-                {"item_id": batch["item_id"], "features": as_bytes(as_matrix(batch["features"]) @ combinations)}
-            )
+            features = as_bytes(as_matrix(batch["features"]) @ combinations)
+            yield pa.record_batch({"item_id": batch["item_id"], "features": features})
 
     return table.mapInArrow(multiply, "item_id long, features binary")

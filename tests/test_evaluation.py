@@ -126,13 +126,13 @@ def test_a_stopped_search_runs_only_the_missing_trials(spark, planted, tmp_path,
     trainer, dev = Trainer(planted.train), planted.holdout("dev")
     trials, fitted = [Settings(factor_rank=rank, max_iter=3) for rank in (1, 4, 2)], []
 
-    def fit_or_stop(settings):
+    def fit_or_stop(settings, iterations):
         fitted.append(settings.factor_rank)
         if len(fitted) == 3:
             raise InterruptedError
-        return Trainer.fit(trainer, settings)
+        return Trainer.fit_stages(trainer, settings, iterations)
 
-    monkeypatch.setattr(trainer, "fit", fit_or_stop)
+    monkeypatch.setattr(trainer, "fit_stages", fit_or_stop)
     with pytest.raises(InterruptedError):
         search(trainer, dev, trials, str(tmp_path), at_once=1)
     found = search(trainer, dev, trials, str(tmp_path))

@@ -173,3 +173,10 @@ def test_singular_values_equal_a_dense_decomposition(spark, shape):
 def test_singular_values_with_hot_ids_split(spark, small_dir, configure):
     configure({GROUP_LIMIT_SETTING: "45"})
     assert_spectrum(structure.matrix_spectrum(spark, small_dir), sample_links(small_dir))
+
+
+def test_small_values_are_found_beside_a_huge_one_down_to_a_thousandth_of_it(spark):
+    huge = spark.range(1_500_000).selectExpr("-1L AS user_id", "-1 - id AS item_id")
+    small = frame(spark, {(user, 100 * user + n) for user in range(1, 9) for n in range(user)})
+    values = [row.singular_value for row in singular_values(huge.union(small), k=10).collect()]
+    assert values == pytest.approx(np.sqrt([1_500_000, 8, 7, 6, 5, 4, 3, 2]), rel=0.005)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from earshot.models import least_squares
 from earshot.models.factors import INITIAL, FactorModel, Settings
 from earshot.models.least_squares import fold_in
-from earshot.models.training import fit, seeded_users, train_resumably
+from earshot.models.training import Trainer, fit, seeded_users, train_resumably
 from earshot.operators.cleaning import clean_pairs
 from earshot.plans import train
 from earshot.session import GROUP_LIMIT_SETTING
@@ -47,13 +47,16 @@ def test_the_model_depends_on_the_seed_and_not_on_the_layout(pairs, model):
 def test_training_with_hot_ids_split_equals_dense_alternation(pairs, configure):
     configure({GROUP_LIMIT_SETTING: "10"})
     users, user_vectors = matrix_of(seeded_users(pairs, TUNED))
-    model = fit(pairs, TUNED)
-    weights = weight_matrix(pairs.collect(), users, matrix_of(model.items)[0])
-    for _ in range(TUNED.max_iter):
+    weights = weight_matrix(pairs.collect(), users, sorted({row.item_id for row in pairs.collect()}))
+    stages = Trainer(pairs).fit_stages(TUNED, [1, 3])
+    for iteration in (1, 2, 3):
         item_vectors = best_vectors(weights.T, user_vectors, TUNED)
         user_vectors = best_vectors(weights, item_vectors, TUNED)
-    assert matrix_of(model.items)[1] == pytest.approx(item_vectors, abs=1e-4)
-    assert matrix_of(model.users)[1] == pytest.approx(user_vectors, abs=1e-4)
+        if iteration != 2:
+            model = next(stages)
+            assert model.settings == replace(TUNED, max_iter=iteration)
+            assert matrix_of(model.items)[1] == pytest.approx(item_vectors, abs=1e-4)
+            assert matrix_of(model.users)[1] == pytest.approx(user_vectors, abs=1e-4)
 
 
 @pytest.mark.parametrize("row", [(None, 1, 1.0), (1, None, 1.0), (2, 2, None), (2, 2, 0.0), (2, 2, float("nan"))])
@@ -62,6 +65,14 @@ def test_unclean_rows_are_refused(spark, row):
         fit(spark.createDataFrame([(1, 1, 1.0), row], "user_id long, item_id long, weight double"))
 
 
+@pytest.mark.parametrize("weight", [3 * 10**9, 10**13, 9 * 10**18])
+def test_an_absurd_count_does_not_break_training(spark, pairs, weight):
+    absurd = spark.createDataFrame([(1, 555, weight), (556, 17, weight), (557, 557, weight)], pairs.schema)
+    model = fit(pairs.union(absurd), TUNED)
+    assert np.isfinite(np.vstack([matrix_of(model.users)[1], matrix_of(model.items)[1]])).all()
+    assert [row.score for row in model.transform(absurd).collect()] == pytest.approx([1, 1, 1], abs=0.01)
+
+
 def test_scores_are_dot_products_and_cold_pairs_are_dropped(spark, model):
     asked = spark.createDataFrame([(1, 17), (1, 17), (1, 999), (999, 17), (None, 17)], "user_id long, item_id long")
     user, item = model.users.where("user_id = 1").first(), model.items.where("item_id = 17").first()
