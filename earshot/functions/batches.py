@@ -62,3 +62,8 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_start[1:] = values[1:] != values[:-1]
     starts = np.flatnonzero(is_start)
     return starts, np.diff(starts, append=len(values))
+
+
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """For every value, how many equal ones come directly before it."""
+    return np.arange(len(values)) - np.repeat(*runs(values))

@@ -6,11 +6,12 @@ Vectors move between these steps as packed records, so that Spark shuffles and j
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from earshot.functions.batches import as_matrix, as_opaque, as_packs, runs
+from earshot.functions.batches import as_matrix, as_opaque, as_packs, places_in_runs, runs
 
 # Every query is tried on this many of each cell's longest vectors before it is sent anywhere.
 HEAD_SIZE = 20
@@ -35,8 +36,8 @@ class Layout:
 
     @property
     def member(self) -> np.dtype:
-        """An indexed vector."""
-        return np.dtype([("id", "i8"), ("norm", "f8"), ("vector", self.element, (self.length,))])
+        """An indexed vector, which directly follows ``n_copies`` equal ones with smaller ids."""
+        return np.dtype([("id", "i8"), ("norm", "f8"), ("n_copies", "i8"), ("vector", self.element, (self.length,))])
 
     @property
     def visit(self) -> np.dtype:
@@ -63,6 +64,14 @@ class Cells:
     longest: float
 
 
+class Hits(NamedTuple):
+    """Scores that reached a floor, with the query's row in its pack and the match's id."""
+
+    rows: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+
 def directions(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1; zero rows stay zero."""
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -94,11 +103,13 @@ def pack_blocks(layout: Layout, axes: np.ndarray, batches: Iterator[pa.RecordBat
         cells, vectors = batch["cell"].to_numpy(), as_matrix(batch["features"])
         members = np.empty(len(cells), layout.member)
         members["id"], members["norm"], members["vector"] = batch["id"], batch["norm"], vectors
+        members["n_copies"] = places_in_runs(np.cumsum(np.diff(vectors, axis=0, prepend=0).any(axis=1)))
         cosines = np.where(members["norm"] > 0, (directions(vectors) * axes[cells]).sum(axis=1), 1)
-        starts, _ = runs(cells)
+        starts, sizes = runs(cells)
         yield pa.record_batch(
             {
                 "cell": cells[starts],
+                "size": sizes,
                 "members": as_packs(members, starts),
                 "head": [block[:HEAD_SIZE].tobytes() for block in np.split(members, starts[1:])],
                 "longest": members["norm"][starts],
@@ -148,10 +159,10 @@ def plan_visits(
 
 
 def score_visits(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find each packed query's best matches in the blocks that were joined to its pack."""
-    joined = ((pack.as_py(), block) for batch in batches for pack, block in zip(batch["visits"], batch["members"]))
-    for pack, rows in groupby(joined, key=lambda row: row[0]):
-        blocks = (np.frombuffer(block.as_buffer(), layout.member) for _, block in rows)
+    """Find each packed query's best matches in the blocks of each lane that its pack was joined to."""
+    joined = (row for batch in batches for row in zip(batch["lane"], batch["visits"], batch["members"]))
+    for (_, pack), rows in groupby(joined, key=lambda row: (row[0].as_py(), row[1].as_py())):
+        blocks = (np.frombuffer(members.as_buffer(), layout.member) for *_, members in rows if members.is_valid)
         yield _best_matches(np.frombuffer(pack, layout.visit), blocks)
 
 
@@ -215,28 +226,42 @@ def _pack_visits(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 def _best_matches(visits: np.ndarray, blocks: Iterable[np.ndarray]) -> pa.RecordBatch:
     """Go through each block from its longest vector down, while any query can still gain from it."""
     queries, floor, reach = visits["vector"].astype(np.float64), visits["floor"].copy(), visits["reach"].copy()
-    rows, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    found, n_kept, n_new = [], 0, 0
     for block in blocks:
         for members in _stretches(block):
-            active = np.flatnonzero(np.maximum(reach * members["norm"][0], reach * block["norm"][-1]) >= floor)
-            if not len(active):
+            can_gain = np.maximum(reach * members["norm"][0], reach * block["norm"][-1]) >= floor
+            if not can_gain.any():
                 break
-            vectors = members["vector"].astype(np.float64)
-            hit_rows, hits = _true_places(queries[active] @ vectors.T >= floor[active, None])
-            hit_rows = active[hit_rows]
-            # A matrix product's last digits depend on a vector's place in it. Scoring the hits again,
-            # one by one, makes equal vectors tie exactly.
-            exact = (queries[hit_rows] * vectors[hits]).sum(axis=1)
-            rows, ids, scores = np.append(rows, hit_rows), np.append(ids, members["id"][hits]), np.append(scores, exact)
-            order = np.lexsort((ids, -scores, rows))
-            starts, lengths = runs(rows[order])
-            room = visits["depth"][rows[order]] - (np.arange(len(order)) - np.repeat(starts, lengths))
-            last, kept = order[room == 1], order[room > 0]
-            floor[rows[last]] = scores[last] - visits["slack"][rows[last]]
-            rows, ids, scores = rows[kept], ids[kept], scores[kept]
+            active = np.flatnonzero(can_gain & (visits["depth"] > members["n_copies"].min()))
+            members = members[members["n_copies"] < visits["depth"][active].max(initial=0)]
+            found.append(_hits(queries, floor, active, members))
+            n_new += len(found[-1].rows)
+            if n_new > n_kept:
+                found = [_trimmed(found, visits, floor)]
+                n_kept, n_new = len(found[0].rows), 0
+    rows, ids, scores = _trimmed(found, visits, floor)
     return pa.record_batch({"id": visits["id"][rows], "match_id": ids, "score": scores, "probe": visits["probe"][rows]})
 
 
+def _hits(queries: np.ndarray, floor: np.ndarray, active: np.ndarray, members: np.ndarray) -> Hits:
+    vectors = members["vector"].astype(np.float64)
+    rows, places = _true_places(queries[active] @ vectors.T >= floor[active, None])
+    # A matrix product's last digits depend on a vector's place in it. Scoring the hits again, one by one,
+    # makes equal vectors tie exactly.
+    return Hits(active[rows], members["id"][places], (queries[active[rows]] * vectors[places]).sum(axis=1))
+
+
+def _trimmed(found: list[Hits], visits: np.ndarray, floor: np.ndarray) -> Hits:
+    """Each query's best hits down to its depth. Where that many are known, ``floor`` is raised to the last."""
+    none = Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    rows, ids, scores = map(np.concatenate, zip(none, *found))
+    order = np.lexsort((ids, -scores, rows))
+    room = visits["depth"][rows[order]] - places_in_runs(rows[order])
+    last, kept = order[room == 1], order[room > 0]
+    floor[rows[last]] = scores[last] - visits["slack"][rows[last]]
+    return Hits(rows[kept], ids[kept], scores[kept])
+
+
 def _stretches(block: np.ndarray) -> Iterator[np.ndarray]:
     start, size = 0, FIRST_STRETCH
     while start < len(block):

@@ -13,7 +13,7 @@ from earshot.operators.skew import count_up, lookup, over_slices, row_position,
 from earshot.sources.scratch import materialize
 
 # Nearly every user finds a full list of unplayed items this many places beyond the length of the list.
-CHART_RESERVE = 246
+CHART_RESERVE = 250
 
 
 def shares(totals: DataFrame, column: str) -> Column:
@@ -107,9 +107,8 @@ def top_users(pairs: DataFrame, k: int = 10) -> DataFrame:
     """Each item's ``k`` heaviest users, ties by smaller id, with their ``share`` of the item's weight."""
     heaviest = top_k(pairs, ["item_id"], [F.desc("weight"), "user_id"], k)
     totals = item_weights(pairs).withColumnRenamed("weight", "total")
-    return heaviest.join(totals, "item_id").selectExpr(
-        "item_id", "rank", "user_id", "weight", "weight / total AS share"
-    )
+    share = (F.col("weight") / F.col("total")).alias("share")
+    return heaviest.join(totals, "item_id").select("item_id", "rank", "user_id", "weight", share)
 
 
 def trending_items(plays: DataFrame, half_life_days: float = 7.0) -> PopularityModel:

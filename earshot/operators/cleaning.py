@@ -75,9 +75,10 @@ def example_per_key(rows: DataFrame, **keys: str) -> DataFrame:
 
 def normalize_weights(rows: DataFrame, max_weight: float | None = None) -> DataFrame:
     """Add ``max_weight``, by default the largest of ``rows``, and ``label``, the weight divided by it."""
-    largest = rows.agg(F.max("weight")).scalar() if max_weight is None else F.lit(max_weight).cast(
-        rows.schema["weight"].dataType
-    )
+    if max_weight is None:
+        largest = rows.agg(F.max("weight")).scalar()
+    else:
+        largest = F.lit(max_weight).cast("long" if isinstance(max_weight, int) else "double")
     return rows.withColumn("max_weight", largest).withColumn("label", F.try_divide("weight", "max_weight"))
 
 

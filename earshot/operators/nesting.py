@@ -5,17 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.skew import over_groups, row_position
+
 
 def nest_histories(rows: DataFrame, item: str = "item_id", weight: str = "weight") -> DataFrame:
     """Per user ``n_rows``, the sorted ``history`` of (item, weight) entries and the item ids alone.
 
-    This is an export format: a whole history has to fit into one row. Nothing else builds on it.
+    This is an export format: a whole history has to fit into one row. ``page_histories`` has no such limit.
     """
     history = F.sort_array(F.collect_list(F.struct(item, weight)))
     nested = rows.groupBy("user_id").agg(F.count("*").alias("n_rows"), history.alias("history"))
     return nested.withColumn(f"{item}s", F.col("history")[item])
 
 
+def page_histories(rows: DataFrame, page_size: int, item: str = "item_id", weight: str = "weight") -> DataFrame:
+    """The histories of ``nest_histories``, cut in order into rows of at most ``page_size``, from ``page_no`` 1."""
+    numbered = over_groups(rows, ["user_id"], [item, weight], {"_position": row_position()})
+    pages = numbered.groupBy("user_id", F.ceil(F.col("_position") / page_size).alias("page_no"))
+    return pages.agg(F.sort_array(F.collect_list(F.struct(item, weight))).alias("history"))
+
+
 def nest_ranked(rows: DataFrame, keys: Sequence[str], order: str, fields: Sequence[str], name: str) -> DataFrame:
     """Per key, a list of ``fields`` ascending by the column ``order``.
 

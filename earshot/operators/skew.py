@@ -14,8 +14,8 @@ from earshot.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# At most this many keys are singled out, which bounds what is broadcast. Any other key holds less
-# than one such part of the table.
+# At most this many keys are singled out, which bounds what is broadcast. Any other key then holds at
+# most a ten-thousandth of the rows, and takes the plain path with the same result.
 MAX_HOT_KEYS = 10_000
 
 # The most rows from either side that meet in one tile of a many-to-many join.
@@ -185,11 +185,8 @@ def over_slices(rows: DataFrame, keys: Sequence[str], order: Order, measures: Ma
     """
     n_slices = shuffle_partitions(rows.sparkSession)
     # Range boundaries come from a sample, so the slices are fixed by writing them before they are read twice.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_all": F.lit(True)}
-        )
-    )
+    ranged = rows.repartitionByRange(*keys, *order)
+    sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(True)}))
     group = list(keys) or ["_all"]
     slices = Window.partitionBy(*group).orderBy("_slice")
     window = Window.partitionBy(*group, "_slice").orderBy(*order)

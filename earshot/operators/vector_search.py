@@ -11,13 +11,13 @@ import math
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.batches import as_matrix
 from earshot.functions.cones import (
     HEAD_SIZE,
-    Cells,
     Layout,
     assign_cells,
     pack_blocks,
@@ -29,7 +29,7 @@ from earshot.functions.cones import (
 from earshot.functions.randomness import DEFAULT_SEED, seeded_hash
 from earshot.functions.vectors import is_usable_vector
 from earshot.operators.skew import lookup, top_k
-from earshot.session import task_count
+from earshot.session import group_limit, task_count
 from earshot.sources.scratch import materialize
 
 # The summary of the cells holds at most this many cells and this many numbers.
@@ -40,7 +40,9 @@ SAMPLE_PER_CELL = 16
 CALIBRATION_QUERIES = 1_000
 MIN_QUERIES_PER_TASK, MAX_QUERIES_PER_TASK = 500, 200_000
 
-BLOCK_SCHEMA = "cell long, members binary, head binary, longest double, shortest double, cosine double, first_id long"
+BLOCK_SCHEMA = (
+    "cell long, size long, members binary, head binary, longest double, shortest double, cosine double, first_id long"
+)
 MATCH_SCHEMA = "id long, match_id long, score double, probe int"
 
 
@@ -66,7 +68,12 @@ class VectorIndex:
             .sortWithinPartitions("cell", F.desc("norm"), "id")
             .mapInArrow(partial(pack_blocks, self._layout, axes), BLOCK_SCHEMA)
         )
-        self._cells = self._summarize(axes)
+        summary = self._summarize()
+        self._cells = summarize_cells(self._layout, axes, summary) if summary.num_rows else None
+        # A large cell is searched in several lanes, so that no task has to go through all of it.
+        n_lanes = np.ones(len(axes), int)
+        n_lanes[summary["cell"].to_numpy()] = np.ceil(summary["size"].to_numpy() / group_limit(vectors.sparkSession))
+        self._n_lanes = F.expr(f"array({', '.join(map(str, n_lanes))})[int(cell)]")
 
     def top_k(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """Each query's ``k`` best matches as ``id, rank, match_id, score``; ties go to the smaller id.
@@ -103,15 +110,19 @@ class VectorIndex:
             .repartition(n_tasks, "id")
             .mapInArrow(partial(plan_visits, self._layout, self._cells, probes), "cell long, visits binary")
         )
-        joined = lookup(visits, self._blocks.select("cell", "members"), "cell", "left")
+        visits = visits.withColumn("lane", F.explode_outer(F.sequence(F.lit(0), self._n_lanes - 1)))
+        blocks = self._blocks.select("cell", F.pmod(F.hash("first_id"), self._n_lanes).alias("lane"), "members")
+        # In an outer join only the blocks, whose size is known, can be chosen for a broadcast.
+        joined = lookup(visits, blocks, ["cell", "lane"], "left")
         return joined.mapInArrow(partial(score_visits, self._layout), MATCH_SCHEMA)
 
-    def _summarize(self, axes: np.ndarray) -> Cells | None:
+    def _summarize(self) -> pa.Table:
         runner_up = F.lead("longest", default=0.0).over(Window.partitionBy("cell").orderBy(F.desc("longest")))
-        summary = (
+        return (
             self._blocks.withColumn("runner_up", runner_up)
             .groupBy("cell")
             .agg(
+                F.sum("size").alias("size"),
                 F.max_by("head", "longest").alias("head"),
                 *(F.max(name).alias(name) for name in ("longest", "runner_up")),
                 *(F.min(name).alias(name) for name in ("shortest", "cosine", "first_id")),
@@ -119,7 +130,6 @@ class VectorIndex:
             .toArrow()
             .sort_by("cell")
         )
-        return summarize_cells(self._layout, axes, summary) if summary.num_rows else None
 
 
 def best_matches(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
@@ -138,7 +148,10 @@ def best_matches(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFra
 
 
 def _choose_axes(vectors: DataFrame, length: int) -> np.ndarray:
-    """About half the square root of the number of vectors, which balances routing against scoring."""
+    """About half the square root of the number of vectors, which balances routing against scoring.
+
+    The axes come from a bounded sample. They decide how much is pruned, and never what an exact search finds.
+    """
     most = max(1, min(MAX_CELLS, MAX_SUMMARY_NUMBERS // (HEAD_SIZE * length)))
     pointing = vectors.where(F.exists("features", lambda x: x != 0))
     n_vectors = pointing.count()

@@ -10,7 +10,7 @@ from earshot.operators.catalog import attach_names, enrich
 from earshot.operators.cleaning import PAIR, clean_rows
 from earshot.operators.indexing import dense_index
 from earshot.operators.negatives import NegativeSampler
-from earshot.operators.nesting import nest_histories, unnest
+from earshot.operators.nesting import nest_histories, page_histories, unnest
 from earshot.operators.skew import lookup
 from earshot.operators.splits import split_at_random, split_by_discovery
 from earshot.session import run_together
@@ -51,6 +51,11 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return nest_histories(as_artists(clean_rows(Tables(spark, data_dir).counts())), "artist_id", "scrobbles")
 
 
+def user_history_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Nest each user's whole history in pages of bounded length, which suits accounts of any size."""
+    return page_histories(as_artists(clean_rows(Tables(spark, data_dir).counts())), page_size, "artist_id", "scrobbles")
+
+
 def explode_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the imported listening histories into flat rows, one for every entry."""
     entries = unnest(Tables(spark, data_dir).read("imported_histories"), "history", "entry_no")

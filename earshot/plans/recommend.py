@@ -124,7 +124,7 @@ def recommend_with_fallback(
 def approx_recommend_for_users(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10, settings: Settings = INITIAL
 ) -> DataFrame:
-    """Save a model and give every user a nearly exact list from it, at a fraction of the exact cost."""
+    """Save a model and give every user a nearly exact list from it, searching only the likeliest artists."""
     model = fit(clean_rows(Tables(spark, data_dir).counts()), settings).save(output_folder(spark, "model", output))
     sizes = model.users.selectExpr("user_id", "n_pairs AS n_items")
     return as_artists(serving.approximate_items_for_users(model, k).join(sizes, "user_id", "left"))
@@ -142,9 +142,8 @@ def similar_artists_by_factors(
 def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL) -> DataFrame:
     """Set how often each artist is recommended beside its share of real listening."""
     trainer = Trainer(clean_rows(Tables(spark, data_dir).counts()))
-    shown = serving.exposure(
-        serving.items_for_users(trainer.fit(settings), k), PopularityModel.fit_pairs(trainer.pairs)
-    )
+    lists = serving.items_for_users(trainer.fit(settings), k)
+    shown = serving.exposure(lists, PopularityModel.fit_pairs(trainer.pairs))
     return as_artists(shown, "artist_id", "n_listeners", "listening_share", "n_lists", "list_share")
 
 
@@ -154,9 +153,8 @@ def purchase_recommendations(
     """Run the same recommender on orders: the best parts, by name, for every customer."""
     tables = Tables(spark, data_dir)
     model = fit(purchase_pairs(tables.read("orders"), tables.read("lineitem")), settings)
-    lists = serving.items_for_users(model, k).join(
-        model.users.selectExpr("user_id", "n_pairs AS n_bought"), "user_id", "left"
-    )
+    sizes = model.users.selectExpr("user_id", "n_pairs AS n_bought")
+    lists = serving.items_for_users(model, k).join(sizes, "user_id", "left")
     named = attach_names(lists, part_catalog(tables.read("part")), keep_unlisted=True)
     return named.select("user_id", "rank", "item_id", "item_name", "score", "n_bought")
 

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs run more distinct plans than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # They also leave shuffle files behind that are freed only after a garbage collection.
+    "spark.cleaner.periodicGC.interval": "5min",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -37,9 +37,9 @@ class NewUsers(PlayJob):
         earliest = top_k(history, ["user_id"], ["received_at", "item_id"], MIN_ROWS_FOR_HOLDOUT)
         ready = earliest.where(F.col("rank") == MIN_ROWS_FOR_HOLDOUT).selectExpr("user_id", "received_at AS ready_at")
         totals = history.groupBy("user_id").agg(
-            F.min("received_at").alias(
-                "first_seen_at"
-            ), F.sum("n_plays").alias("n_plays"), F.count("*").alias("n_items")
+            F.min("received_at").alias("first_seen_at"),
+            F.sum("n_plays").alias("n_plays"),
+            F.count("*").alias("n_items"),
         )
         return {"discoveries": discoveries, "users": self.edition(totals.join(ready, "user_id", "left"))}
 
@@ -92,9 +92,8 @@ class RequestOutcomes(StreamJob):
         plays = filled(batch, "play_id").select("play_id", *PAIR, "played_at").distinct()
         waiting = lookup(self.stored("outcomes", requests), plays.select(*PAIR).distinct(), PAIR, "semi")
         earlier = lookup(self.stored("plays", plays), batch.select(*PAIR).distinct(), PAIR, "semi")
-        outcomes = request_outcomes(
-            requests.union(waiting.select(*requests.columns)).distinct(), plays.union(earlier).distinct(), self._hours
-        )
+        affected = requests.union(waiting.select(*requests.columns)).distinct()
+        outcomes = request_outcomes(affected, plays.union(earlier).distinct(), self._hours)
         return {"plays": plays, "outcomes": self.edition(outcomes)}
 
     def result(self) -> DataFrame:

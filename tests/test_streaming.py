@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from earshot.models.factors import INITIAL
 from earshot.models.serving import users_for_items
 from earshot.plans import defining_sql
+from earshot.plans.streams import stream_cold_start_rate, stream_daily_chart
 from earshot.sources.store import Store
 from earshot.sources.tables import Tables, as_artists
 from earshot.sources.text_files import stream_lines
@@ -117,3 +118,18 @@ def test_the_live_model_learns_new_users_and_artists(spark, odd_dir, tmp_path, m
     assert sum(loss_parts(merged, live)) < sum(loss_parts(merged, stale))
     best = users_for_items(live, 1, spark.createDataFrame([(800,)], "item_id long")).first()
     assert (best.user_id, 800, 1) in merged
+
+
+def test_a_replay_into_the_same_output_reads_nothing_again(spark, odd_dir, tmp_path):
+    first = rows_of(stream_cold_start_rate(spark, odd_dir, str(tmp_path), n_batches=10))
+    version = Store(spark, str(tmp_path)).version
+    again = stream_cold_start_rate(spark, odd_dir, str(tmp_path), n_batches=2)
+    assert (rows_of(again), Store(spark, str(tmp_path)).version) == (first, version)
+    assert_matches_sql(again, database(odd_dir), defining_sql()["stream_cold_start_rate"])
+
+
+def test_charts_are_laid_out_by_day_and_survive_the_folding_of_increments(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("earshot.sources.store.INCREMENTS_PER_FOLD", 2)
+    charts = stream_daily_chart(spark, odd_dir, str(tmp_path), n_batches=4)
+    assert_matches_sql(charts, database(odd_dir), defining_sql()["stream_daily_chart"])
+    assert all("/play_date=2024-03-" in file for file in charts.inputFiles())
