@@ -49,7 +49,7 @@ def components(links: DataFrame) -> DataFrame:
     # An item is stood in for by its smallest user, which leaves a graph of users alone.
     anchors = materialize(per_member(links, F.min("user_id").alias("node")))
     edges = lookup(links, of_kind(anchors, "item"), "item_id").selectExpr("user_id AS a", "node AS b")
-    members = materialize(_relabelled(anchors.withColumn("label", F.col("node")), "label", _labels(edges)))
+    members = materialize(_relabelled(anchors.withColumn("label", F.col("node")), "label", component_labels(edges)))
     summary = members.groupBy("label").agg(
         F.min("node").alias("component"),
         *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}s") for kind in ("user", "item")),
@@ -57,12 +57,8 @@ def components(links: DataFrame) -> DataFrame:
     return lookup(members, summary, "label", "left").select("kind", "id", "component", "n_users", "n_items")
 
 
-def _degrees(links: DataFrame) -> DataFrame:
-    return per_member(links, F.count("*").alias("degree"))
-
-
-def _labels(edges: DataFrame) -> DataFrame:
-    """``node, label`` with one label per component, by merging neighbours until no edge is left.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, label`` with one label per component of the edges ``a, b``, by merging neighbours until none is left.
 
     Which neighbour a node merges into is drawn anew in each step, so a steady share of the nodes vanishes
     whatever the order of the ids, and the number of steps grows with the logarithm of the graph's size.
@@ -84,6 +80,19 @@ def _labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def joined_trees(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, from ``roots`` as they were and the further edges ``a, b``."""
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    return per_member(links, F.count("*").alias("degree"))
+
+
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels; a node without one stays."""
     found = lookup(rows, labels.selectExpr(f"node AS {column}", "label AS _label"), column, "left")
@@ -97,12 +106,8 @@ def _link_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         nodes, first, places = np.unique(ends, return_index=True, return_inverse=True)
         order = np.argsort(draws[first])
         nodes, draws, (a, b) = nodes[order], draws[first][order], np.split(np.argsort(order)[places], 2)
-        parent = np.arange(len(nodes))
-        while (parent[a] != parent[b]).any():
-            np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-        yield pa.record_batch({"node": nodes, "label": nodes[parent], "draw": draws[parent]})
+        roots = joined_trees(np.arange(len(nodes)), a, b)
+        yield pa.record_batch({"node": nodes, "label": nodes[roots], "draw": draws[roots]})
 
 
 def _peel(min_degree: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
