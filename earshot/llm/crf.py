@@ -30,7 +30,7 @@ class Chain:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, tags: np.ndarray, n_features: int, *, epochs: int = 60, penalty: float = 0.3
+        cls, features: np.ndarray, tags: np.ndarray, n_features: int, *, epochs: int = 60, penalty: float = 0.5
     ) -> "Chain":
         """Maximise the penalised likelihood of ``tags[place, sequence]`` given ``features[kind, place, sequence]``."""
         used, features = np.unique(features, return_inverse=True)
@@ -39,10 +39,10 @@ class Chain:
         for _ in range(epochs):
             slopes = likelihood_gradient(cls(parameters[N_TAGS:], parameters[:N_TAGS]), features, tags)
             slope = np.vstack([slopes.transitions, slopes.weights]) - penalty * parameters
-            # AdaGrad with momentum. The constant keeps rare features from taking as long steps as frequent ones.
-            scale += slope**2
-            momentum = 0.8 * momentum + slope / (np.sqrt(scale) + 3)
-            parameters += 0.5 * momentum
+            # RMSProp with momentum. The constant keeps rare features from taking as long steps as frequent ones.
+            scale = 0.8 * scale + slope**2
+            momentum = 0.85 * momentum + slope / (np.sqrt(scale) + 10)
+            parameters += 0.2 * momentum
         weights = np.zeros((n_features, N_TAGS), np.float32)
         weights[used] = parameters[N_TAGS:]
         return cls(weights, parameters[:N_TAGS].astype(np.float32))

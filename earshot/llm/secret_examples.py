@@ -66,6 +66,9 @@ def look_alike(random: Random) -> str:
             f"{a}{b.title()}{c.title()}",
             f"{a}_{b}_{n[0]}",
             f"{a}{n[0]}",
+            f"{a[:2]}{b.title()}{n[0]}",
+            f"{a.upper()}{b.title()}{n[0] % 10}{c.title()}",
+            f"{a.upper()}{n[0]}",
             f"{a}.{n[0]}@{b}{n[1] % 10}.example.com",
             f"https://example.com/{a}/{b}-{n[0]}.html?page={n[1]}",
             f"/usr/{a}/{b}/{c}.txt",
