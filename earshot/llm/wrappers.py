@@ -120,7 +120,8 @@ class Wrapper:
             region, in_article = inner, in_article or inner.is_article
         inside = list(region.walk())
         blocks = [node for node in inside if node.text and (in_article or node not in self.clutter)]
-        varying = [node for node in blocks if node not in self.template]
+        titles = {inner for node in inside if in_article and node.tag == "h1" for inner in node.walk()}
+        varying = [node for node in blocks if node not in self.template or node in titles]
         # An article that is mostly constant is one story under several addresses, and no template.
         if not varying or (in_article and 2 * _n_chars(varying) < _n_chars(blocks) and self._is_one_story(blocks)):
             varying = blocks
