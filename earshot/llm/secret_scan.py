@@ -165,8 +165,8 @@ class _Tokens:
         with_gap = np.bitwise_or.reduceat(classes, starts)
         alphabet = with_gap & (IN_TOKEN | NOT_HEX)
         shape = alphabet + 32 * _size_step(ends - starts)
-        switches = np.add.reduceat(np.diff(classes & IN_TOKEN) != 0, starts, dtype=np.int32)
-        changes = _size_step(switches + self.is_last)
+        kinds = classes & IN_TOKEN
+        changes = _size_step(np.add.reduceat((kinds[:-1] & ~kinds[1:]) != 0, starts, dtype=np.int32))
         # A cluster is what stands between white space, such as an address or a key with punctuation in it.
         is_joined = self._previous((with_gap & SPACE) == 0)
         heads, cluster = np.flatnonzero(~is_joined), np.cumsum(~is_joined) - 1
