@@ -7,19 +7,22 @@ with confidence 1. A score is therefore not a play count, and may fall outside 0
 
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.functions.randomness import DEFAULT_SEED
 from earshot.functions.vectors import dot
 from earshot.operators.cleaning import of_kind
+from earshot.operators.link_blocks import gram_matrix
 from earshot.operators.skew import lookup
 from earshot.sources.store import Store
 
 VECTOR_COLUMNS = ["kind", "id", "n_pairs", "features"]
 
-# A pair of this weight is already fitted to the last digit of a float, and training treats heavier ones
-# alike. Their full confidence would drown the regularization in rounding and make the equations singular.
-SATURATED_WEIGHT = 1e10
+
+def as_members(side: DataFrame, kind: str) -> DataFrame:
+    """The vectors of users or of items in the form that a model keeps both in."""
+    return side.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id", "n_pairs", "features")
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,10 @@ class FactorModel:
         """``item_id, n_pairs, features``."""
         return of_kind(self.vectors, "item")
 
+    def gram(self, kind: str) -> np.ndarray:
+        """The Gram matrix of the users or of the items."""
+        return gram_matrix(of_kind(self.vectors, kind), self.settings.factor_rank)
+
     def transform(self, pairs: DataFrame, name: str = "score") -> DataFrame:
         """Add each pair's score. Pairs whose user or item was not trained on are dropped."""
         for kind in ("item", "user"):
@@ -64,10 +71,13 @@ class FactorModel:
             pairs = lookup(pairs, side, f"{kind}_id")
         return pairs.withColumn(name, dot("_user", "_item", self.settings.factor_rank)).drop("_user", "_item")
 
-    def save(self, path: str) -> "FactorModel":
-        """Publish the model as the next version at ``path``, and return it as read from there."""
+    def save(self, path: str, run: dict | None = None) -> "FactorModel":
+        """Publish the model as the next version at ``path``, and return it as read from there.
+
+        ``run`` says what the model came from, so that a repeated job can recognize its own work.
+        """
         store = Store(self.vectors.sparkSession, path)
-        store.commit(replace={"vectors": self.vectors}, info={"settings": asdict(self.settings), "run": None})
+        store.commit(replace={"vectors": self.vectors}, info={"settings": asdict(self.settings), "run": run})
         return self.from_store(store)
 
     @classmethod

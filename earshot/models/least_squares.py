@@ -1,7 +1,6 @@
 """The best vectors for one side of the factor model while the other side stays fixed.
 
-MLlib trains only from a random start. Folding in new users, continuing a saved model and following the
-loss all need this single step.
+Training alternates this step. Folding in new users, continuing a saved model and learning from a stream use it alone.
 """
 
 from collections.abc import Iterator
@@ -10,33 +9,46 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.batches import as_lists
 from earshot.functions.vectors import squared_length
-from earshot.models.factors import SATURATED_WEIGHT, VECTOR_COLUMNS, FactorModel, Settings
-from earshot.operators.cleaning import of_kind
-from earshot.operators.link_blocks import LinkBlocks, Reduction, gram_matrix
+from earshot.models.factors import FactorModel, Settings, as_members
+from earshot.operators.link_blocks import LinkBlocks, Reduction, Shape, gram_matrix
 from earshot.operators.skew import lookup
 from earshot.session import run_together
 from earshot.sources.scratch import materialize, release
 
-SOLUTION_SCHEMA = "n_pairs long, features array<float>, own_score double, loss double"
+SOLUTION_SCHEMA = "n_pairs long, features array<float>, own_score double"
 
+# Pairs whose confidence is this many times the regularization are summed apart, or they would round it away.
+EXTREME_RATIO = 1e9
 
-def solve(blocks: LinkBlocks, partners: DataFrame, settings: Settings) -> DataFrame:
-    """Minimize the loss for every id in ``blocks``, given the ``features`` of all ``partners``.
 
-    Beside ``kind, id, n_pairs, features``, a row has ``own_score``, the mean score of the id's pairs, and
-    ``loss``, its squared errors against all partners plus its own penalty.
+def solve(
+    blocks: LinkBlocks, partners: DataFrame, gram: np.ndarray, settings: Settings
+) -> tuple[DataFrame, np.ndarray]:
+    """Minimize the loss for every id in ``blocks``: a stored table of the solutions, and their Gram matrix.
+
+    ``gram`` is that of the whole other side, of which ``partners`` need hold only those in the blocks.
+    Beside its id, ``n_pairs`` and ``features``, a solution has ``own_score``, the mean score of its pairs.
     """
-    gram = gram_matrix(partners, settings.factor_rank)
-    reduction = Reduction(
-        partial(_normal_equations, settings.alpha), partial(_solution, gram, settings.reg_param), SOLUTION_SCHEMA
-    )
-    solved = blocks.reduce(partners, settings.factor_rank, reduction)
-    return solved.withColumnRenamed(f"{blocks.kind}_id", "id").select(F.lit(blocks.kind).alias("kind"), "*")
+    # Tasks add to this while they write the solutions, and Spark counts each such task once, even if it is retried.
+    own_gram = partners.sparkSession.sparkContext.accumulator(0.0)
+    finish = partial(_solution, gram, settings, own_gram)
+    reduction = Reduction(partial(_normal_equations, settings), finish, SOLUTION_SCHEMA)
+    solved = materialize(blocks.reduce(partners, settings.factor_rank, reduction))
+    total, own_gram.value = np.zeros_like(gram) + own_gram.value, 0.0
+    return solved, total
+
+
+def inverse_systems(blocks: LinkBlocks, partners: DataFrame, settings: Settings) -> DataFrame:
+    """For every id, the flattened ``inverse`` that turns the confidence-weighted sum of its partners into its vector."""
+    finish = partial(_inverse, gram_matrix(partners, settings.factor_rank), settings)
+    reduction = Reduction(partial(_normal_equations, settings), finish, "inverse array<double>")
+    return blocks.reduce(partners, settings.factor_rank, reduction).drop("routes")
 
 
 def fold_in(model: FactorModel, pairs: DataFrame) -> DataFrame:
@@ -44,8 +56,8 @@ def fold_in(model: FactorModel, pairs: DataFrame) -> DataFrame:
 
     Columns: ``user_id, n_items, weight, features, own_score``.
     """
-    known = materialize(lookup(pairs, model.items, "item_id", "semi"))
-    solved = of_kind(solve(LinkBlocks(known, "user"), model.items, model.settings), "user")
+    known, gram = materialize(lookup(pairs, model.items, "item_id", "semi")), model.gram("item")
+    solved, _ = solve(LinkBlocks(known, "user"), model.items, gram, model.settings)
     totals = known.groupBy("user_id").agg(F.sum("weight").alias("weight"))
     return solved.join(totals, "user_id", "left").selectExpr(
         "user_id", "n_pairs AS n_items", "weight", "features", "own_score"
@@ -54,69 +66,86 @@ def fold_in(model: FactorModel, pairs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Iteration:
-    """The solutions of both sides after an update of the items and then of the users."""
-
-    solved: DataFrame
-    settings: Settings
+    """The model after an update of the items and then of the users, and the sum of all its squared scores."""
 
-    def model(self) -> FactorModel:
-        """The vectors as a model."""
-        return FactorModel(self.solved.select(*VECTOR_COLUMNS), self.settings)
+    model: FactorModel
+    squared_scores: float
 
-    def losses(self) -> DataFrame:
+    def losses(self, pairs: DataFrame) -> DataFrame:
         """One row: ``n_pairs``, ``fit_loss`` over all combinations of a user and an item, ``penalty`` and ``loss``."""
-        is_user = F.col("kind") == "user"
-        penalty = self.settings.reg_param * F.col("n_pairs") * squared_length("features")
-        parts = self.solved.agg(
-            F.sum(F.when(is_user, F.col("n_pairs"))).alias("n_pairs"),
-            F.sum(F.when(is_user, F.col("loss") - penalty)).alias("fit_loss"),
-            F.sum(penalty).alias("penalty"),
-        )
-        return parts.fillna(0).selectExpr("*", "fit_loss + penalty AS loss")
+        settings, score = self.model.settings, F.col("score")
+        # Every combination counts as unplayed in ``squared_scores``; the played ones swap that for their residual.
+        swap = (1 + F.lit(float(settings.alpha)) * F.col("weight")) * (1 - score) ** 2 - score**2
+        penalty = self.model.vectors.agg(F.sum(F.col("n_pairs") * squared_length("features"))).scalar()
+        parts = self.model.transform(pairs).agg(F.count("*").alias("n_pairs"), F.sum(swap).alias("fit_loss"))
+        sums = {"fit_loss": F.col("fit_loss") + self.squared_scores, "penalty": settings.reg_param * penalty}
+        return parts.withColumns(sums).fillna(0).selectExpr("*", "fit_loss + penalty AS loss")
 
 
 class Alternation:
     """Stored pairs, arranged once for any number of alternating updates."""
 
-    def __init__(self, pairs: DataFrame):
-        arrangements = [partial(LinkBlocks, pairs, kind) for kind in ("item", "user")]
+    def __init__(self, pairs: DataFrame, shape: Shape):
+        arrangements = [partial(LinkBlocks, pairs, kind, shape) for kind in ("item", "user")]
         self._by_item, self._by_user = run_together(pairs.sparkSession, arrangements)
 
     def iterate(self, users: DataFrame, settings: Settings, n_iterations: int) -> Iterator[Iteration]:
         """Continue from the given user vectors. Each iteration can be read until the next is asked for."""
-        previous = []
+        spent, user_gram = [], gram_matrix(users, settings.factor_rank)
         for _ in range(n_iterations):
-            solved_items = materialize(solve(self._by_item, users, settings))
-            solved_users = materialize(solve(self._by_user, of_kind(solved_items, "item"), settings))
-            release(*previous)
-            previous, users = [solved_items, solved_users], of_kind(solved_users, "user")
-            yield Iteration(solved_users.union(solved_items), settings)
-
-    def run(self, users: DataFrame, settings: Settings, n_iterations: int) -> FactorModel:
-        """The model after ``n_iterations``, of which there must be at least one."""
-        *_, last = self.iterate(users, settings, n_iterations)
-        return last.model()
-
-
-def _normal_equations(alpha: float, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """What played pairs add to the equations that all pairs share through the Gram matrix."""
-    extra = alpha * np.minimum(weights, SATURATED_WEIGHT)
-    weighted = vectors * extra[:, :, None]
-    outer = (weighted.transpose(0, 2, 1) @ vectors).reshape(len(vectors), -1)
-    n_pairs = np.full(len(vectors), weights.shape[1])
-    return np.column_stack([n_pairs, extra.sum(axis=1), vectors.sum(axis=1), weighted.sum(axis=1), outer])
-
-
-def _solution(gram: np.ndarray, reg_param: float, sums: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+            items, item_gram = solve(self._by_item, users, user_gram, settings)
+            release(*spent)
+            users, user_gram = solve(self._by_user, items, item_gram, settings)
+            spent, vectors = [items, users], as_members(users, "user").union(as_members(items, "item"))
+            yield Iteration(FactorModel(vectors, settings), float((user_gram * item_gram).sum()))
+
+    def release(self) -> None:
+        """Free the arranged pairs. The last iteration of each run stays readable."""
+        self._by_item.release()
+        self._by_user.release()
+
+
+def _normal_equations(settings: Settings, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What played pairs add to the equations that all pairs share. Extreme pairs, if any, have their own sums."""
+    extra = settings.alpha * weights
+    is_extreme = extra > EXTREME_RATIO * settings.reg_param
+    sums = [np.full(len(vectors), weights.shape[1]), np.ones(weights.shape[1]) @ vectors]
+    for part in (extra * ~is_extreme, extra * is_extreme) if is_extreme.any() else (extra,):
+        weighted = vectors * part[:, :, None]
+        outer = weighted.transpose(0, 2, 1) @ vectors
+        sums += [np.ones(weights.shape[1]) @ weighted, outer.reshape(len(vectors), -1)]
+    return np.column_stack(sums)
+
+
+def _systems(gram: np.ndarray, settings: Settings, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two sides of each id's equations, and the axes in which they are written.
+
+    Along their own axes the extreme pairs add only to the diagonal, and leave the other directions exact.
+    """
     rank = len(gram)
-    n_pairs, extra = sums[:, 0], sums[:, 1]
-    plain, weighted, outer = np.split(sums[:, 2:], [rank, 2 * rank], axis=1)
-    left = gram + outer.reshape(-1, rank, rank) + reg_param * n_pairs[:, None, None] * np.eye(rank)
-    right = plain + weighted
-    best = np.linalg.solve(left, right[:, :, None])[:, :, 0]
-    return {
-        "n_pairs": n_pairs.astype(np.int64),
-        "features": as_lists(best.astype(np.float32)),
-        "own_score": (best * plain).sum(axis=1) / n_pairs,
-        "loss": n_pairs + extra - (best * right).sum(axis=1),
-    }
+    edges = np.cumsum([1, rank, rank, rank**2, rank])
+    n_pairs, plain, weighted, outer, extreme_weighted, extreme_outer = np.split(sums, edges, axis=1)
+    left = gram + outer.reshape(-1, rank, rank) + settings.reg_param * n_pairs[:, :, None] * np.eye(rank)
+    right = (plain + weighted)[:, :, None]
+    if not extreme_outer.size:
+        return left, right, np.eye(rank)
+    scales, axes = np.linalg.eigh(extreme_outer.reshape(-1, rank, rank))
+    is_real = (scales > 8 * rank * np.finfo(float).eps * scales[:, -1:])[:, :, None]
+    left = axes.mT @ left @ axes + is_real * scales[:, :, None] * np.eye(rank)
+    return left, axes.mT @ right + is_real * (axes.mT @ extreme_weighted[:, :, None]), axes
+
+
+def _solution(
+    gram: np.ndarray, settings: Settings, own_gram: Accumulator, sums: np.ndarray
+) -> dict[str, np.ndarray | pa.Array]:
+    left, right, axes = _systems(gram, settings, sums)
+    features = (axes @ np.linalg.solve(left, right))[:, :, 0].astype(np.float32)
+    n_pairs, plain, best = sums[:, 0], sums[:, 1 : 1 + len(gram)], features.astype(np.float64)
+    own_gram.add(best.T @ best)
+    own_score = (best * plain).sum(axis=1) / n_pairs
+    return {"n_pairs": n_pairs.astype(np.int64), "features": as_lists(features), "own_score": own_score}
+
+
+def _inverse(gram: np.ndarray, settings: Settings, sums: np.ndarray) -> dict[str, pa.Array]:
+    left, _, axes = _systems(gram, settings, sums)
+    return {"inverse": as_lists((axes @ np.linalg.inv(left) @ axes.mT).reshape(len(sums), gram.size))}

@@ -1,120 +1,94 @@
 """Training the factor model: from a seeded start, from a saved model, or in a run that can be resumed."""
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, replace
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.randomness import random_vector, seeded_hash
-from earshot.functions.vectors import is_finite
-from earshot.models.factors import INITIAL, SATURATED_WEIGHT, VECTOR_COLUMNS, FactorModel, Settings
-from earshot.models.least_squares import Alternation
-from earshot.operators.cleaning import distinct_ids, fingerprint, of_kind, per_member, sum_pairs
-from earshot.operators.profiling import INT32_MAX
-from earshot.operators.skew import lookup
-from earshot.session import group_limit
-from earshot.sources.scratch import materialize
+from earshot.models.factors import INITIAL, FactorModel, Settings
+from earshot.models.least_squares import Alternation, Iteration
+from earshot.operators.cleaning import PAIR, fingerprint
+from earshot.operators.link_blocks import Shape
+from earshot.session import run_together
+from earshot.sources.scratch import materialize, release
 from earshot.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Ids are numbered inside this many hash buckets. A prime keeps the numbers even across MLlib's blocks.
-NUMBERING_BUCKETS = 4_099
-
-MAX_PAIRS_PER_BLOCK = 20_000_000
+VECTOR_SCHEMA = "kind string, id long, n_pairs long, features array<float>"
 
 
 class Trainer:
     """Clean interactions, prepared once for any number of fits. Weights of the same pair add up.
 
-    MLlib does the training where it can. It needs 32-bit ids and holds all pairs of an id in one task,
-    so a matrix with more ids than that, or with a hot one, is trained by ``Alternation``.
+    Sizes, skew and the number of cores decide only how the pairs are dealt to tasks, never the model.
     """
 
     def __init__(self, rows: DataFrame):
-        self.pairs = materialize(sum_pairs(rows))
-        self._members = materialize(_numbered_members(self.pairs))
-        shape = self._members.selectExpr(
-            "count_if(kind = 'user') AS n_users",
-            "count_if(kind = 'item') AS n_items",
-            "coalesce(sum(n_pairs) div 2, 0) AS n_pairs",
-            "coalesce(max(n_pairs), 0) AS heaviest",
-            "coalesce(max(number), 0) AS last_number",
-            "count_if(id IS NULL OR NOT is_usable) AS n_unusable",
-        ).first()
+        self._stored = materialize(rows.groupBy(*PAIR).agg(F.sum("weight").alias("weight"), F.count("*").alias("n")))
+        self.pairs = self._stored.drop("n")
+        shape = Shape.of(self.pairs)
         if shape.n_unusable:
             raise ValueError("Training needs both ids and a positive, finite weight in every row; see clean_rows")
         self.n_users, self.n_items = shape.n_users, shape.n_items
-        # The blocks shape MLlib's random start, so their number follows the data and not the cluster.
-        self._n_blocks = max(1 + math.isqrt(shape.n_pairs // 10_000), math.ceil(shape.n_pairs / MAX_PAIRS_PER_BLOCK))
-        suits_mllib = shape.heaviest <= group_limit(rows.sparkSession) and shape.last_number <= INT32_MAX
-        self._alternation = None if suits_mllib else Alternation(self.pairs)
-        self._ratings = materialize(self._numbered_pairs()) if suits_mllib else None
+        self._alternation, self._users = run_together(
+            rows.sparkSession,
+            [lambda: Alternation(self.pairs, shape), lambda: materialize(shape.routes(self.pairs, "item"))],
+        )
+
+    def rows_per_user(self) -> DataFrame:
+        """``user_id, n_rows``: the interactions that each user's pairs were summed from."""
+        return self._stored.groupBy("user_id").agg(F.sum("n").alias("n_rows"))
+
+    def start(self, settings: Settings) -> DataFrame:
+        """Random user vectors that depend only on the seed and the user's id."""
+        key = seeded_hash("start", settings.seed, F.col("user_id").cast("long"))
+        return self._users.withColumn("features", random_vector(settings.factor_rank, key))
+
+    def iterate(self, users: DataFrame, settings: Settings, n_iterations: int) -> Iterator[Iteration]:
+        """Train on from user vectors, with zeros for those missing. No iteration raises the loss."""
+        return self._alternation.iterate(users, settings, n_iterations)
 
     def fit(self, settings: Settings = INITIAL) -> FactorModel:
         """Train from a seeded start. The same data and settings give the same model, up to rounding."""
         (model,) = self.fit_stages(settings, [settings.max_iter])
         return model
 
+    def fit_once(self, settings: Settings = INITIAL) -> FactorModel:
+        """``fit``, and then free what only further fits would need. ``pairs`` stays readable."""
+        model = self.fit(settings)
+        self.release(keep_pairs=True)
+        return model
+
     def fit_stages(self, settings: Settings, iterations: Sequence[int]) -> Iterator[FactorModel]:
-        """What ``fit`` gives for each of the ascending ``iterations``, from a single run where that is possible.
+        """What ``fit`` gives for each of the ascending ``iterations``, from a single run.
 
         Each model can be read until the next is asked for.
         """
         stages = {n: replace(settings, max_iter=n) for n in iterations}
         if not self.n_users:
-            nothing = self._members.withColumn("features", F.lit(None).cast("array<float>"))
-            yield from (FactorModel(nothing.select(*VECTOR_COLUMNS), stage) for stage in stages.values())
-        elif self._alternation:
-            run = self._alternation.iterate(seeded_users(self.pairs, settings), settings, max(stages))
-            for n, iteration in enumerate(run, start=1):
-                if n in stages:
-                    yield FactorModel(iteration.model().vectors, stages[n])
-        else:
-            yield from map(self._fit_with_mllib, stages.values())
-
-    def _fit_with_mllib(self, settings: Settings) -> FactorModel:
-        fitted = ALS(
-            implicitPrefs=True,
-            userCol="user_number",
-            itemCol="item_number",
-            ratingCol="weight",
-            rank=settings.factor_rank,
-            alpha=settings.alpha,
-            regParam=settings.reg_param,
-            maxIter=settings.max_iter,
-            seed=settings.seed,
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
-        ).fit(self._ratings)
-        users, items = (
-            factors.selectExpr(f"'{kind}' AS kind", "id AS number", "features")
-            for kind, factors in (("user", fitted.userFactors), ("item", fitted.itemFactors))
-        )
-        vectors = users.union(items).join(self._members, ["kind", "number"], "left")
-        return FactorModel(materialize(vectors.select(*VECTOR_COLUMNS)), settings)
+            nothing = self.pairs.sparkSession.createDataFrame([], VECTOR_SCHEMA).limit(0)
+            yield from (FactorModel(nothing, stage) for stage in stages.values())
+            return
+        for n, iteration in enumerate(self.iterate(self.start(settings), settings, max(stages)), start=1):
+            if n in stages:
+                yield replace(iteration.model, settings=stages[n])
 
-    def _numbered_pairs(self) -> DataFrame:
-        ratings = self.pairs
-        for kind in ("user", "item"):
-            numbers = of_kind(self._members, kind).selectExpr(f"{kind}_id", f"int(number) AS {kind}_number")
-            ratings = lookup(ratings, numbers, f"{kind}_id", "left")
-        weight = F.least("weight", F.lit(SATURATED_WEIGHT))
-        return ratings.select("user_number", "item_number", weight.cast("float").alias("weight"))
+    def release(self, keep_pairs: bool = False) -> None:
+        """Free the trainer's tables. Its finished models stay readable."""
+        self._alternation.release()
+        release(self._users, *([] if keep_pairs else [self._stored]))
 
 
 def fit(rows: DataFrame, settings: Settings = INITIAL) -> FactorModel:
-    """Train one model on clean interactions."""
-    return Trainer(rows).fit(settings)
-
-
-def continue_training(model: FactorModel, rows: DataFrame, n_iterations: int = 2) -> FactorModel:
-    """Train on from a model's vectors, with zeros for new ids. No iteration raises the loss on ``rows``."""
-    return Alternation(materialize(sum_pairs(rows))).run(model.users, model.settings, n_iterations)
+    """Train one model on clean interactions, and keep nothing but its vectors."""
+    trainer = Trainer(rows)
+    model = trainer.fit(settings)
+    trainer.release()
+    return model
 
 
 def train_resumably(rows: DataFrame, path: str, settings: Settings) -> DataFrame:
@@ -123,34 +97,34 @@ def train_resumably(rows: DataFrame, path: str, settings: Settings) -> DataFrame
     A run on the same data and settings goes on after the last saved iteration, even if it now asks for
     more of them. Anything else starts afresh.
     """
-    pairs, store = materialize(sum_pairs(rows)), Store(rows.sparkSession, path)
-    run = {**asdict(settings), "max_iter": None, "data": fingerprint(pairs)}
+    trainer, store = Trainer(rows), Store(rows.sparkSession, path)
+    run = {**asdict(settings), "max_iter": None, "data": fingerprint(trainer.pairs)}
     n_done = store.info["settings"]["max_iter"] if store.info.get("run") == run else 0
     if n_done < settings.max_iter:
-        users = FactorModel.from_store(store).users if n_done else seeded_users(pairs, settings)
-        iterations = Alternation(pairs).iterate(users, settings, settings.max_iter - n_done)
+        users = FactorModel.from_store(store).users if n_done else trainer.start(settings)
+        iterations = trainer.iterate(users, settings, settings.max_iter - n_done)
         for number, iteration in enumerate(iterations, start=n_done + 1):
-            losses = iteration.losses().select(F.lit(number).alias("iteration"), "*")
+            losses = iteration.losses(trainer.pairs).select(F.lit(number).alias("iteration"), "*")
             if number > 1:
                 losses = store.read("losses").union(losses).coalesce(1)
             store.commit(
-                replace={"vectors": iteration.model().vectors, "losses": losses},
+                replace={"vectors": iteration.model.vectors, "losses": losses},
                 info={"run": run, "settings": {**asdict(settings), "max_iter": number}},
             )
             log.info("Saved iteration %d of %d", number, settings.max_iter)
+    trainer.release()
     return store.read("losses").where(F.col("iteration") <= settings.max_iter)
 
 
-def seeded_users(pairs: DataFrame, settings: Settings) -> DataFrame:
-    """Random starting vectors that depend only on the seed and the user's id."""
-    start = random_vector(settings.factor_rank, seeded_hash("start", settings.seed, "user_id"))
-    return materialize(distinct_ids(pairs, "user_id").withColumn("features", start))
-
+def refresh(rows: DataFrame, path: str, n_iterations: int = 2) -> FactorModel:
+    """Train the model at ``path`` on for at least one iteration on ``rows``, and save that as its next version.
 
-def _numbered_members(pairs: DataFrame) -> DataFrame:
-    """Users and items with small unique numbers. Gaps do no harm, so no global order is needed."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(NUMBERING_BUCKETS))
-    place = F.row_number().over(Window.partitionBy("kind", bucket).orderBy("id")).cast("long")
-    is_usable = is_finite(F.col("weight")) & (F.col("weight") > 0)
-    members = per_member(pairs, F.count("*").alias("n_pairs"), F.bool_and(is_usable).alias("is_usable"))
-    return members.withColumn("number", (place - 1) * NUMBERING_BUCKETS + bucket)
+    If the latest version already came from these rows and iterations, it is returned as it is.
+    """
+    trainer, store = Trainer(rows), Store(rows.sparkSession, path)
+    model, run = FactorModel.from_store(store), {"refreshed_by": n_iterations, "data": fingerprint(trainer.pairs)}
+    if store.info.get("run") != run:
+        *_, last = trainer.iterate(model.users, model.settings, n_iterations)
+        model = last.model.save(path, run)
+    trainer.release()
+    return model

@@ -10,13 +10,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.batches import as_bytes, as_lists, as_matrix, as_packs, as_records, runs
+from earshot.functions.batches import as_bytes, as_lists, as_matrix, as_opaque, as_packs, as_records, runs
+from earshot.functions.vectors import is_finite
+from earshot.operators.cleaning import per_member
 from earshot.operators.skew import hashed_block, hot_keys, per_block
-from earshot.session import run_together, shuffle_partitions, task_count
-from earshot.sources.scratch import materialize
+from earshot.session import group_limit, task_count
+from earshot.sources.scratch import materialize, release
 
 PARTNER = {"user": "item", "item": "user"}
 
@@ -28,11 +30,11 @@ NUMBERS_PER_STEP = 200_000
 
 # What a single row holds at most.
 LINKS_PER_ROW = 20_000
-ROUTES_PER_ROW = 1_000
 
-# A pair inside a block, where its partner is known by a place among that block's partners.
-LINK = np.dtype([("id", "i8"), ("place", "i4"), ("weight", "f8")])
-BLOCK_SCHEMA = "block int, links binary, partner long, place int"
+# A pair inside a block. Its partner is known by a place among that block's partners, and ``onward`` is the
+# block that holds the same pair when the pairs are dealt by the other side.
+LINK = np.dtype([("id", "i8"), ("place", "i4"), ("onward", "i4"), ("weight", "f8")])
+BLOCK_SCHEMA = "block int, links binary, partners binary"
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ class Reduction:
 
     ``summarize`` takes vectors shaped (ids, partners, length) and weights shaped (ids, partners), and
     returns one row of numbers per id. Summaries of parts of an id's partners must add up to the summary
-    of all. ``finish`` turns summaries into the columns that ``schema`` declares.
+    of all, where numbers that are missing at the end count as zeros. ``finish`` turns summaries into the
+    columns that ``schema`` declares.
     """
 
     summarize: Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -49,6 +52,43 @@ class Reduction:
     schema: str
 
 
+@dataclass(frozen=True)
+class Shape:
+    """What dealing a table of pairs into blocks must know, and how many ids have a null or a bad weight."""
+
+    n_users: int
+    n_items: int
+    n_unusable: int
+    n_blocks: int
+    hot: Mapping[str, np.ndarray]
+
+    @classmethod
+    def of(cls, pairs: DataFrame) -> "Shape":
+        """Measure stored pairs in one pass, and in another only if an id is hot."""
+        spark, is_usable = pairs.sparkSession, is_finite(F.col("weight")) & (F.col("weight") > 0)
+        members = per_member(pairs, F.count("*").alias("n_pairs"), F.bool_and(is_usable).alias("is_usable"))
+        *counts, n_pairs, heaviest = members.selectExpr(
+            "count_if(kind = 'user')",
+            "count_if(kind = 'item')",
+            "count_if(id IS NULL OR NOT is_usable)",
+            "coalesce(sum(n_pairs) div 2, 0)",
+            "coalesce(max(n_pairs), 0)",
+        ).first()
+        hot = dict.fromkeys(PARTNER, np.empty(0, np.int64))
+        if heaviest > group_limit(spark):
+            hot = {kind: hot_keys(pairs, [f"{kind}_id"])[0].to_numpy() for kind in PARTNER}
+        return cls(*counts, task_count(spark, n_pairs, at_least=MIN_LINKS_PER_BLOCK, at_most=MAX_LINKS_PER_BLOCK), hot)
+
+    def block(self, kind: str) -> Column:
+        """A pair's block when dealt by ``kind``: that of its id, or of its partner if the id is hot."""
+        is_hot = f"{kind}_id IN ({', '.join(map(str, self.hot[kind]))})" if len(self.hot[kind]) else "false"
+        return hashed_block(self.n_blocks, F.expr(f"bigint(if({is_hot}, {PARTNER[kind]}_id, {kind}_id))"))
+
+    def routes(self, pairs: DataFrame, kind: str) -> DataFrame:
+        """For every partner, the blocks by ``kind`` that need its vector."""
+        return pairs.groupBy(f"{PARTNER[kind]}_id").agg(F.collect_set(self.block(kind)).alias("routes"))
+
+
 class LinkBlocks:
     """Pairs dealt into blocks of bounded size by their user or by their item, as ``kind`` says.
 
@@ -57,46 +97,43 @@ class LinkBlocks:
     once, not once per pair. ``pairs`` is read several times, so it should be stored.
     """
 
-    def __init__(self, pairs: DataFrame, kind: str):
-        spark = pairs.sparkSession
-        self.kind = kind
+    def __init__(self, pairs: DataFrame, kind: str, shape: Shape | None = None):
+        self.kind, self._pairs, self._shape = kind, pairs, shape or Shape.of(pairs)
         self._partner = f"{PARTNER[kind]}_id"
-        links = pairs.selectExpr(f"{kind}_id AS id", f"bigint({self._partner}) AS partner", "double(weight) AS weight")
-        hot, n_links = run_together(spark, [lambda: hot_keys(links, ["id"]), links.count])
-        self._hot = hot["id"].to_numpy()
-        self._n_blocks = task_count(spark, n_links, at_least=MIN_LINKS_PER_BLOCK, at_most=MAX_LINKS_PER_BLOCK)
-        is_hot = f"id IN ({', '.join(map(str, self._hot))})" if len(self._hot) else "false"
-        dealt = links.select("*", hashed_block(self._n_blocks, F.expr(f"if({is_hot}, partner, id)")))
-        self._blocks = materialize(per_block(dealt, self._n_blocks, _pack_links, BLOCK_SCHEMA))
-        self._routes = materialize(
-            self._blocks.where("partner IS NOT NULL")
-            .withColumn("stretch", F.floor(F.col("block") / ROUTES_PER_ROW))
-            .repartition(min(self._n_blocks, shuffle_partitions(spark)), "partner", "stretch")
-            .groupBy("partner", "stretch")
-            .agg(F.collect_list(F.struct("block", "place")).alias("routes"))
-            .selectExpr(f"partner AS {self._partner}", "routes")
+        dealt = pairs.select(
+            F.col(f"{kind}_id").alias("id"),
+            F.col(self._partner).cast("long").alias("partner"),
+            F.col("weight").cast("double"),
+            self._shape.block(kind),
+            self._shape.block(PARTNER[kind]).alias("onward"),
         )
+        self._blocks = materialize(per_block(dealt, self._shape.n_blocks, _pack_links, BLOCK_SCHEMA))
 
     def reduce(self, partners: DataFrame, length: int, reduction: Reduction) -> DataFrame:
-        """One row per id with the reduction's columns. A partner without ``features`` counts as all zeros."""
+        """One row per id with the reduction's columns. A partner without ``features`` counts as all zeros.
+
+        Each row also has the ``routes`` of its id on the other side. Partners that bring theirs need no join.
+        """
+        if "routes" not in partners.columns:
+            routes = self._shape.routes(self._pairs, self.kind)
+            partners = routes.join(partners.select(self._partner, "features"), self._partner)
         element = "f4" if partners.schema["features"].dataType.simpleString() == "array<float>" else "f8"
-        delivery = np.dtype([("place", "i4"), ("vector", element, (length,))])
-        addressed = self._routes.join(partners.select(self._partner, "features"), self._partner)
+        delivery, hot = np.dtype([("id", "i8"), ("vector", element, (length,))]), self._shape.hot[self.kind]
+        addressed = partners.selectExpr(f"{self._partner} AS id", "features", "routes")
         sent = addressed.mapInArrow(partial(_send_vectors, delivery), "block int, vectors binary")
-        stored = self._blocks.where("links IS NOT NULL").select("block", "links")
-        schema = f"id long, {reduction.schema}"
-        results = per_block(
-            stored.unionByName(sent, allowMissingColumns=True),
-            self._n_blocks,
-            partial(_reduce_block, reduction, delivery, self._hot),
-            f"{schema}, summary array<double>",
-        )
-        if len(self._hot):
-            results = materialize(results)
-            summaries = sum_arrays(results.where("summary IS NOT NULL"), ["id"], "summary")
-            finished = summaries.mapInArrow(partial(_finish_summaries, reduction), schema)
-            results = results.where("summary IS NULL").unionByName(finished, allowMissingColumns=True)
-        return results.drop("summary").withColumnRenamed("id", f"{self.kind}_id")
+        arrived, schema = self._blocks.unionByName(sent, allowMissingColumns=True), f"id long, {reduction.schema}"
+        work = partial(_reduce_block, reduction, delivery, hot)
+        results = per_block(arrived, self._shape.n_blocks, work, f"{schema}, routes array<int>, summary array<double>")
+        if not len(hot):
+            return results.drop("summary").withColumnRenamed("id", f"{self.kind}_id")
+        parts = materialize(results)
+        summaries = sum_arrays(parts.where("summary IS NOT NULL"), ["id"], "summary")
+        finished = summaries.mapInArrow(partial(_finish_summaries, reduction), schema)
+        finished = finished.withColumn("routes", F.sequence(F.lit(0), F.lit(self._shape.n_blocks - 1)))
+        whole = parts.where("summary IS NULL").drop("summary").unionByName(finished)
+        results = materialize(whole.withColumnRenamed("id", f"{self.kind}_id"))
+        release(parts)
+        return results
 
     def sum_partners(self, partners: DataFrame, length: int) -> DataFrame:
         """For each id, the plain sum of its partners' ``features``, packed by ``as_bytes``."""
@@ -105,6 +142,10 @@ class LinkBlocks:
         )
         return self.reduce(partners, length, summed)
 
+    def release(self) -> None:
+        """Free the stored blocks. Tables that ``reduce`` returned stay readable."""
+        release(self._blocks)
+
 
 def sum_arrays(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Add up equally long arrays element by element, per key."""
@@ -135,47 +176,62 @@ def _partial_gram(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _pack_links(block: pa.Table) -> pa.Table:
-    """A block's links in a few packed rows, and one row for each of its partners with that one's place."""
+    """A block's links and its distinct partners, in a few packed rows."""
     partners, places = np.unique(block["partner"], return_inverse=True)
     links = np.empty(block.num_rows, LINK)
-    links["id"], links["place"], links["weight"] = block["id"], places, block["weight"]
-    links = links.take(np.argsort(links["id"]))
-    packed = pa.table({"links": as_packs(links, np.arange(0, len(links), LINKS_PER_ROW))})
-    needs = pa.table({"partner": partners, "place": np.arange(len(partners), dtype=np.int32)})
-    rows = pa.concat_tables([packed, needs], promote_options="default")
+    links["place"] = places
+    for field in ("id", "onward", "weight"):
+        links[field] = block[field]
+    packs = {"links": links.take(np.argsort(links["id"])), "partners": partners}
+    tables = [pa.table({name: as_packs(rows, np.arange(0, len(rows), LINKS_PER_ROW))}) for name, rows in packs.items()]
+    rows = pa.concat_tables(tables, promote_options="default")
     return rows.append_column("block", pa.repeat(block["block"][0], rows.num_rows))
 
 
 def _send_vectors(delivery: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors, senders = as_matrix(batch["features"]), pc.list_parent_indices(batch["routes"]).to_numpy()
-        blocks, places = (field.to_numpy() for field in batch["routes"].flatten().flatten())
-        n_steps = 1 + len(blocks) * vectors.shape[1] // NUMBERS_PER_STEP
+        parcels = np.empty(batch.num_rows, delivery)
+        parcels["id"], parcels["vector"] = batch["id"], as_matrix(batch["features"])
+        senders, blocks = pc.list_parent_indices(batch["routes"]).to_numpy(), batch["routes"].flatten().to_numpy()
+        n_steps = 1 + len(blocks) * parcels["vector"].shape[1] // NUMBERS_PER_STEP
         for routes in np.array_split(np.argsort(blocks), n_steps):
-            sent = np.empty(len(routes), delivery)
-            sent["place"], sent["vector"] = places[routes], vectors[senders[routes]]
             starts, _ = runs(blocks[routes])
-            yield pa.record_batch({"block": blocks[routes[starts]], "vectors": as_packs(sent, starts)})
+            packs = as_packs(as_opaque(parcels).take(senders[routes]), starts)
+            yield pa.record_batch({"block": blocks[routes[starts]], "vectors": packs})
 
 
 def _reduce_block(reduction: Reduction, delivery: np.dtype, hot: np.ndarray, block: pa.Table) -> pa.Table:
     links, received = as_records(block["links"], LINK), as_records(block["vectors"], delivery)
-    vectors = np.zeros((links["place"].max() + 1, *delivery["vector"].shape))
-    vectors[received["place"]] = received["vector"]
+    if not len(links):
+        return pa.table({})
+    partners = np.sort(as_records(block["partners"], np.dtype("i8")))
+    vectors = np.zeros((len(partners), *delivery["vector"].shape))
+    places = np.searchsorted(partners, received["id"])
+    is_needed = partners.take(places, mode="clip") == received["id"]
+    vectors[places[is_needed]] = received["vector"][is_needed]
     parts = []
     for alike in _by_degree(links, vectors.shape[1]):
-        ids, summaries = alike["id"][:, 0], reduction.summarize(vectors.take(alike["place"], axis=0), alike["weight"])
-        is_hot = np.isin(ids, hot)
+        summaries = reduction.summarize(vectors.take(alike["place"], axis=0), alike["weight"])
+        is_hot = np.isin(alike["id"][:, 0], hot)
         if is_hot.any() or not parts:
-            parts.append(pa.table({"id": ids[is_hot], "summary": as_lists(summaries[is_hot])}))
-            ids, summaries = ids[~is_hot], summaries[~is_hot]
-        parts.append(pa.table({"id": ids, **reduction.finish(summaries)}))
+            parts.append(pa.table({"id": alike["id"][is_hot, 0], "summary": as_lists(summaries[is_hot])}))
+            alike, summaries = alike[~is_hot], summaries[~is_hot]
+        routes = _distinct_per_row(alike["onward"])
+        parts.append(pa.table({"id": alike["id"][:, 0], **reduction.finish(summaries), "routes": routes}))
     return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
 
+def _distinct_per_row(blocks: np.ndarray) -> pa.ListArray:
+    ordered = np.sort(blocks, axis=1)
+    is_new = np.diff(ordered, axis=1, prepend=-1) != 0
+    return pa.ListArray.from_arrays(np.int32(np.append(0, is_new.sum(axis=1).cumsum())), ordered[is_new])
+
+
 def _finish_summaries(reduction: Reduction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"id": batch["id"], **reduction.finish(as_matrix(batch["summary"]))})
+        widths = batch["summary"].value_lengths()
+        for alike in (batch.filter(pc.equal(widths, width)) for width in widths.unique()):
+            yield pa.record_batch({"id": alike["id"], **reduction.finish(as_matrix(alike["summary"]))})
 
 
 def _by_degree(links: np.ndarray, length: int) -> Iterator[np.ndarray]:

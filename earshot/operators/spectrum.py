@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.batches import as_bytes, as_matrix
 from earshot.functions.randomness import DEFAULT_SEED, random_vector, seeded_hash
-from earshot.operators.cleaning import distinct_ids
-from earshot.operators.link_blocks import LinkBlocks, gram_matrix
+from earshot.operators.link_blocks import LinkBlocks, Shape, gram_matrix
 from earshot.session import run_together
 from earshot.sources.scratch import materialize, release, scratch_scope
 from earshot.sources.tables import small_table
@@ -66,15 +65,16 @@ def _settled_values(links: DataFrame, k: int, tolerance: float, seed: int) -> np
 
 def _estimates(links: DataFrame, width: int, seed: int) -> Iterator[np.ndarray]:
     """Ever better eigenvalues of AᵀA, largest first, until the basis can grow no further."""
-    arrangements = [partial(LinkBlocks, links, kind) for kind in ("user", "item")]
+    shape = Shape.of(links)
+    arrangements = [partial(LinkBlocks, links, kind, shape) for kind in ("user", "item")]
     by_user, by_item = run_together(links.sparkSession, arrangements)
     start = random_vector(width, seeded_hash("spectrum", seed, "item_id"))
     # A row of ``table`` holds the basis and then a raw block. ``kept`` and ``fresh`` combine these columns
     # into the old and the new part of the next basis, and ``squares`` are the eigenvalues of the old part.
-    table = materialize(distinct_ids(links, "item_id").withColumn("features", start))
+    table = materialize(shape.routes(links, "user").withColumn("features", start))
     kept, fresh, squares = np.empty((width, 0)), _new_directions(gram_matrix(table, width), 0), np.empty(0)
     while n_block := fresh.shape[1]:
-        spent, table = table, materialize(_grown(table, kept, fresh, by_user, by_item))
+        spent, table = table, _grown(table, kept, fresh, by_user, by_item)
         release(spent)
         n_basis = len(squares) + n_block
         gram = gram_matrix(table, n_basis + n_block)
@@ -91,13 +91,16 @@ def _estimates(links: DataFrame, width: int, seed: int) -> Iterator[np.ndarray]:
 def _grown(
     table: DataFrame, kept: np.ndarray, fresh: np.ndarray, by_user: LinkBlocks, by_item: LinkBlocks
 ) -> DataFrame:
-    """The next basis, followed by AᵀA times its fresh block."""
-    product = _combined(table, fresh)
-    for blocks in (by_user, by_item):
-        # Size estimates do not know how wide packed vectors are, so a broadcast must be ruled out.
-        product = blocks.sum_partners(product.hint("merge"), fresh.shape[1])
-    joined = _combined(table, np.hstack([kept, fresh])).join(product.toDF("item_id", "block").hint("merge"), "item_id")
-    return joined.select("item_id", F.concat("features", "block").alias("features"))
+    """The next basis, followed by AᵀA times its fresh block, as a stored table."""
+    # Size estimates do not know how wide packed vectors are, so a broadcast must be ruled out.
+    block = _combined(table, fresh).hint("merge").join(table.select("item_id", "routes"), "item_id")
+    halfway = by_user.sum_partners(block, fresh.shape[1])
+    product = by_item.sum_partners(halfway, fresh.shape[1])
+    basis = _combined(table, np.hstack([kept, fresh])).toDF("item_id", "basis").hint("merge")
+    joined = basis.join(product, "item_id").withColumn("features", F.concat("basis", "features"))
+    grown = materialize(joined.drop("basis"))
+    release(halfway, product)
+    return grown
 
 
 def _new_directions(gram: np.ndarray, n_basis: int) -> np.ndarray:

@@ -12,12 +12,13 @@ def weight_matrix(rows, users, items):
 
 
 def best_vectors(weights, partners, settings):
-    """Weighted ridge regression for every row of ``weights``."""
+    """Weighted ridge regression for every row of ``weights``, without normal equations that huge weights spoil."""
     solved = []
     for row in weights:
-        confident = partners.T * (1 + settings.alpha * row)
-        ridge = settings.reg_param * np.count_nonzero(row) * np.eye(settings.factor_rank)
-        solved.append(np.linalg.solve(confident @ partners + ridge, confident @ (row > 0)))
+        roots = np.sqrt(1 + settings.alpha * row)
+        ridge = np.sqrt(settings.reg_param * np.count_nonzero(row)) * np.eye(settings.factor_rank)
+        targets = np.append(roots * (row > 0), np.zeros(settings.factor_rank))
+        solved.append(np.linalg.lstsq(np.vstack([roots[:, None] * partners, ridge]), targets)[0])
     return np.array(solved)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from earshot.models import least_squares
 from earshot.models.factors import INITIAL, FactorModel, Settings
 from earshot.models.least_squares import fold_in
-from earshot.models.training import Trainer, fit, seeded_users, train_resumably
+from earshot.models.training import Trainer, fit, train_resumably
 from earshot.operators.cleaning import clean_pairs
 from earshot.plans import train
 from earshot.session import GROUP_LIMIT_SETTING
@@ -44,11 +44,20 @@ def test_the_model_depends_on_the_seed_and_not_on_the_layout(pairs, model):
     assert not np.allclose(matrix_of(fit(pairs, replace(TUNED, seed=1)).items)[1], matrix_of(model.items)[1])
 
 
+def test_the_model_does_not_depend_on_how_pairs_are_dealt_to_tasks(pairs, model, configure, monkeypatch):
+    configure({GROUP_LIMIT_SETTING: "7"})
+    monkeypatch.setattr("earshot.operators.link_blocks.MIN_LINKS_PER_BLOCK", 10)
+    other = fit(pairs, TUNED)
+    assert matrix_of(other.users)[1] == pytest.approx(matrix_of(model.users)[1], abs=1e-6)
+    assert matrix_of(other.items)[1] == pytest.approx(matrix_of(model.items)[1], abs=1e-6)
+
+
 def test_training_with_hot_ids_split_equals_dense_alternation(pairs, configure):
     configure({GROUP_LIMIT_SETTING: "10"})
-    users, user_vectors = matrix_of(seeded_users(pairs, TUNED))
+    trainer = Trainer(pairs)
+    users, user_vectors = matrix_of(trainer.start(TUNED))
     weights = weight_matrix(pairs.collect(), users, sorted({row.item_id for row in pairs.collect()}))
-    stages = Trainer(pairs).fit_stages(TUNED, [1, 3])
+    stages = trainer.fit_stages(TUNED, [1, 3])
     for iteration in (1, 2, 3):
         item_vectors = best_vectors(weights.T, user_vectors, TUNED)
         user_vectors = best_vectors(weights, item_vectors, TUNED)
@@ -73,6 +82,17 @@ def test_an_absurd_count_does_not_break_training(spark, pairs, weight):
     assert [row.score for row in model.transform(absurd).collect()] == pytest.approx([1, 1, 1], abs=0.01)
 
 
+@pytest.mark.usefixtures("either_grouping")
+def test_huge_counts_keep_their_full_confidence(spark, pairs, tmp_path):
+    rows = [*pairs.collect(), *((1, item, 10**12 * (1 + item % 5)) for item in range(550, 556)), (2, 17, 10**12)]
+    last = max(train_resumably(spark.createDataFrame(rows, pairs.schema), str(tmp_path), TUNED).collect())
+    saved = FactorModel.load(spark, str(tmp_path))
+    assert (last.fit_loss, last.penalty) == pytest.approx(loss_parts(rows, saved), rel=1e-8)
+    (users, user_vectors), (items, item_vectors) = matrix_of(saved.users), matrix_of(saved.items)
+    expected = best_vectors(weight_matrix(rows, users, items), item_vectors, TUNED)
+    assert user_vectors == pytest.approx(expected, abs=1e-4)
+
+
 def test_scores_are_dot_products_and_cold_pairs_are_dropped(spark, model):
     asked = spark.createDataFrame([(1, 17), (1, 17), (1, 999), (999, 17), (None, 17)], "user_id long, item_id long")
     user, item = model.users.where("user_id = 1").first(), model.items.where("item_id = 17").first()
@@ -144,7 +164,8 @@ def test_played_pairs_score_well_above_the_rest(spark, small_dir, tmp_path):
 
 
 def test_refreshing_lowers_the_loss_and_keeps_the_old_version(spark, odd_dir, tmp_path):
-    refreshed = train.refresh_model(spark, odd_dir, str(tmp_path))
+    refreshed, repeated = (train.refresh_model(spark, odd_dir, str(tmp_path)) for _ in range(2))
+    assert rows_of(repeated) == rows_of(refreshed)
     connection = database(odd_dir)
     connection.execute("""
         CREATE VIEW merged AS SELECT *, false AS is_play FROM clean_rows UNION ALL
