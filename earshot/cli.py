@@ -17,6 +17,9 @@ from earshot.session import build_session
 
 CSV_COMMANDS = {"run": run_recommender, "split": store_splits}
 
+# The values of all other options are read as JSON.
+TEXT_OPTIONS = ("output", "model", "auc_mode", "exclusion")
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a new session unless one is given."""
@@ -35,7 +38,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             parser.error(str(error))
     else:
         job = CSV_COMMANDS[arguments.command]
-        options = {name: getattr(arguments, name) for name in ("scrobbles_csv", "artists_csv", "output", "seed")}
+        names = ("scrobbles_csv", "artists_csv", "output", "seed", "by_header")
+        options = {name: getattr(arguments, name) for name in names}
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)
@@ -64,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--artists", dest="artists_csv", required=True, help="catalog CSV file or folder")
         command.add_argument("--output", required=True, help="folder for everything that is stored")
         command.add_argument("--seed", type=int, default=DEFAULT_SEED)
+        command.add_argument("--by-header", action="store_true", help="find columns by name and not by position")
     command = commands.add_parser("job", parents=[shared], help="Run one job on a folder of tables.")
     command.add_argument("name", choices=sorted(jobs()), metavar="NAME")
     command.add_argument("--data", required=True, metavar="FOLDER", help="the folder that holds the Parquet tables")
@@ -89,7 +94,7 @@ def _job_options(job: Callable, given: dict[str, str]) -> dict[str, Any]:
     known = [*defaults, *setting_names]
     if unknown := sorted(set(given) - set(known)):
         raise ValueError(f"{job.__name__} has no option {unknown[0]}; it takes: {', '.join(known) or 'none'}")
-    options = {name: text if name == "output" else _value(name, text) for name, text in given.items()}
+    options = {name: text if name in TEXT_OPTIONS else _value(name, text) for name, text in given.items()}
     if changes := {name: options.pop(name) for name in setting_names if name in options}:
         options["settings"] = replace(settings, **changes)
     return options

@@ -22,6 +22,14 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path, which may be a glob."""
+        return bool(self._files.globStatus(self._path))
+
+    def size(self) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

@@ -152,6 +152,8 @@ def _files(header, good, broken):
         "_header only+100%.csv.gz": [header],
         "no/header \u00e9.csv": good[:3],
         "001": ["", header, good[0]],
+        "": [header, good[0], "broken"],
+        "\u043c\u0430\u0440\u0442" * 50: [header, good[2], "broken"],
         "marked.csv": ["\ufeff" + header, good[1]],
     }
     lines = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, start=1)]
