@@ -13,6 +13,7 @@ from functools import partial
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.session import run_together
@@ -37,7 +38,8 @@ class Store:
 
     Increments are added without rewriting what is there. ``merges`` names, per table, the function that
     folds increments into final rows, such as a sum by key; it must accept its own output as input.
-    ``partitions`` names, per table, a column by which to lay out the files.
+    ``partitions`` names, per table, a column by which to lay out the files, and ``orders`` one by which to
+    sort them, so that a filter on a few of its values skips nearly all pages.
     """
 
     def __init__(
@@ -47,12 +49,14 @@ class Store:
         *,
         merges: Mapping[str, Merge] | None = None,
         partitions: Mapping[str, str] | None = None,
+        orders: Mapping[str, str] | None = None,
         version: int | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._merges = dict(merges or {})
         self._partitions = dict(partitions or {})
+        self._orders = dict(orders or {})
         self._manifest = self._load(max(self.versions(), default=0) if version is None else version)
 
     @property
@@ -136,6 +140,10 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame, kept: Mapping[str, int | None], level: int | None) -> Entry:
         folder = f"commit=v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        if order := self._orders.get(name):
+            # A fresh increment is small, and is cut into ranges when it is folded. The hash splits a hot key.
+            ranged = rows if level == 0 else rows.repartitionByRange(order, F.xxhash64(*rows.columns))
+            rows = ranged.sortWithinPartitions(order)
         rows.write.parquet(f"{self.path}/{name}/{folder}", partitionBy=self._partitions.get(name))
         return {"schema": rows.schema.jsonValue(), "folders": {**kept, folder: level}}
 

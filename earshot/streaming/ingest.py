@@ -16,9 +16,11 @@ def usable_counts(lines: DataFrame) -> DataFrame:
 class CountIngest(StreamJob):
     """Keeps one table of the distinct rows in a stream of ``usable_counts``."""
 
+    orders = {"counts": "user_id"}
+
     def update(self, batch: DataFrame) -> dict[str, DataFrame]:
         # Probing the stored table with the batch first spares it a shuffle whenever the batch is small.
-        repeats = self.stored("counts", batch).join(batch.distinct(), ROW, "semi")
+        repeats = self.stored("counts", keys=batch, like=batch)
         return {"counts": batch.distinct().join(repeats, ROW, "anti")}
 
     def result(self) -> DataFrame:

@@ -22,6 +22,7 @@ class NewUsers(PlayJob):
     """Users who are not in the training ``snapshot``, and when each had played enough to hold some out."""
 
     merges = {"discoveries": _merge_discoveries, "users": newest("user_id")}
+    orders = {"discoveries": "user_id", "known_users": "user_id"}
 
     def __init__(self, spark: SparkSession, path: str, snapshot: DataFrame):
         super().__init__(spark, path)
@@ -29,7 +30,7 @@ class NewUsers(PlayJob):
             self.store.commit(replace={"known_users": of_kind(known_members(snapshot), "user")})
 
     def countable(self, plays: DataFrame) -> DataFrame:
-        return lookup(super().countable(plays), self.store.read("known_users"), "user_id", "anti")
+        return lookup(super().countable(plays), self.stored("known_users", plays.select("user_id")), "user_id", "anti")
 
     def absorb(self, plays: DataFrame) -> dict[str, DataFrame]:
         discoveries = _merge_discoveries(plays.withColumn("n_plays", F.lit(1)))
@@ -76,6 +77,7 @@ class RequestOutcomes(StreamJob):
     """
 
     merges = {"plays": lambda rows: rows.distinct(), "outcomes": newest("request_id")}
+    orders = {"plays": "user_id", "outcomes": "user_id"}
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 24):
         super().__init__(spark, path)
@@ -90,8 +92,8 @@ class RequestOutcomes(StreamJob):
     def update(self, batch: DataFrame) -> dict[str, DataFrame]:
         requests = filled(batch, "request_id").select("request_id", *PAIR, "requested_at")
         plays = filled(batch, "play_id").select("play_id", *PAIR, "played_at").distinct()
-        waiting = lookup(self.stored("outcomes", requests), plays.select(*PAIR).distinct(), PAIR, "semi")
-        earlier = lookup(self.stored("plays", plays), batch.select(*PAIR).distinct(), PAIR, "semi")
+        waiting = self.stored("outcomes", plays.select(*PAIR), like=requests)
+        earlier = self.stored("plays", batch.select(*PAIR), like=plays)
         affected = requests.union(waiting.select(*requests.columns)).distinct()
         outcomes = request_outcomes(affected, plays.union(earlier).distinct(), self._hours)
         return {"plays": plays, "outcomes": self.edition(outcomes)}

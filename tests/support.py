@@ -89,6 +89,16 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame):
+    """How many rows the file scans of a plan deliver, after skipping pages and before any filter."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (fresh := frame.select("*")).collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size()) if "Scan parquet" in leaves.apply(at).nodeName()]
+    assert scans
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _ordered(table):
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 

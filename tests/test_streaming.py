@@ -1,12 +1,20 @@
 """Streaming jobs that are stopped in mid-stream resume to the result of one batch computation."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from earshot.models.factors import INITIAL
 from earshot.models.serving import users_for_items
-from earshot.plans import defining_sql
-from earshot.plans.streams import stream_cold_start_rate, stream_daily_chart
+from earshot.plans import defining_sql, jobs
+from earshot.plans.streams import (
+    stream_cold_start_rate,
+    stream_daily_chart,
+    stream_model_updates,
+    stream_recommendations,
+)
 from earshot.sources.store import Store
 from earshot.sources.tables import Tables, as_artists
 from earshot.sources.text_files import stream_lines
@@ -16,13 +24,16 @@ from earshot.streaming.learning import LiveModel, LiveRecommendations
 from earshot.streaming.monitors import ColdStartRate, NewUsers, RequestOutcomes
 from earshot.streaming.replay import replay_table
 from tests.dense import assert_best_lists, best_vectors, loss_parts, weight_matrix
-from tests.support import assert_matches_sql, database, matrix_of, rows_of
+from tests.support import assert_matches_sql, database, matrix_of, rows_of, rows_scanned
 
 MERGED_COUNTS = """
     FROM clean_rows UNION ALL
     SELECT user_id, artist_id, 1 FROM (SELECT DISTINCT * FROM plays)
     WHERE user_id IS NOT NULL AND artist_id IS NOT NULL"""
 
+# The plays of a first replay; the others arrive when the job is run again.
+MOST = "play_id % 7 != 0"
+
 # By the name of its SQL: the job, the static tables that it opens with, and the tables that it streams.
 JOBS = {
     "stream_popularity": (LivePopularity, [Tables.counts], [Tables.plays]),
@@ -39,7 +50,7 @@ def run_with_stops(open_job, stream, monkeypatch):
     for is_committed in (False, True):
 
         def stopping(store, is_committed=is_committed, **change):
-            is_second = change.get("info") == {"batch_id": 1}
+            is_second = change.get("info", {}).get("batch_id") == 1
             if is_committed or not is_second:
                 commit(store, **change)
             if is_second:
@@ -92,7 +103,10 @@ def test_live_lists_equal_one_computation_over_all_plays(spark, odd_dir, tmp_pat
         return LiveRecommendations(spark, str(tmp_path), tables.counts())
 
     items, item_vectors = matrix_of(open_job().model().items)
-    result = run_with_stops(open_job, replay_table(tables.plays(), f"{tmp_path}/input"), monkeypatch)
+    # The frozen Gram matrix is stored by now, and no batch may compute it again.
+    monkeypatch.delattr("earshot.operators.link_blocks._partial_gram")
+    run_with_stops(open_job, replay_table(tables.plays().where(MOST), f"{tmp_path}/replayed/plays"), monkeypatch)
+    result = stream_recommendations(spark, odd_dir, str(tmp_path), n_batches=1)
     counted = """
         SELECT user_id, count(DISTINCT play_id) AS n_plays FROM plays
         WHERE user_id IS NOT NULL AND artist_id IN (SELECT artist_id FROM clean_rows) GROUP BY ALL"""
@@ -109,9 +123,14 @@ def test_the_live_model_learns_new_users_and_artists(spark, odd_dir, tmp_path, m
     def open_job():
         return LiveModel(spark, str(tmp_path), tables.counts())
 
+    monkeypatch.setattr("earshot.streaming.learning.PAIRS_PER_PLAY", 5)
     stale = open_job().model()
-    result = run_with_stops(open_job, replay_table(tables.plays(), f"{tmp_path}/input"), monkeypatch)
+    run_with_stops(open_job, replay_table(tables.plays().where(MOST), f"{tmp_path}/replayed/plays"), monkeypatch)
+    result = stream_model_updates(spark, odd_dir, str(tmp_path), n_batches=1).replace("artist", "item", "kind")
     live, members = open_job().model(), {(row.kind, row.id): row for row in result.collect()}
+    assert all(gram == pytest.approx(live.gram(kind), abs=1e-9) for kind, gram in open_job().grams().items())
+    waiting = open_job().store.read("vectors").where("n_pending > 0").collect()
+    assert waiting and all(row.n_pending * 5 < row.n_pairs for row in waiting)
     assert set(members) == {member for user, item, _ in merged for member in (("user", user), ("item", item))}
     assert {member for member, row in members.items() if not row.is_new} == {row[:2] for row in stale.vectors.collect()}
     assert not members["user", 700].is_updated
@@ -128,6 +147,33 @@ def test_a_replay_into_the_same_output_reads_nothing_again(spark, odd_dir, tmp_p
     assert_matches_sql(again, database(odd_dir), defining_sql()["stream_cold_start_rate"])
 
 
+@pytest.mark.parametrize("name, table", [("stream_popularity", "plays"), ("stream_csv_ingest", "scrobble_lines")])
+def test_a_rerun_on_a_grown_table_equals_a_fresh_run(spark, odd_dir, tmp_path, name, table):
+    half_dir, output = str(shutil.copytree(odd_dir, tmp_path / "half")), str(tmp_path / "output")
+    pq.write_table(pq.read_table(f"{odd_dir}/{table}.parquet")[:90], f"{half_dir}/{table}.parquet")
+    for folder in (half_dir, odd_dir):
+        assert_matches_sql(jobs()[name](spark, folder, output, n_batches=1), database(folder), defining_sql()[name])
+    with pytest.raises(ValueError, match="already replayed"):
+        jobs()[name](spark, half_dir, output)
+
+
+def test_batches_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("earshot.streaming.replay.MAX_BATCH_BYTES", 20_000)
+    stream, sizes = replay_table(spark.range(0, 8_000, 1, 8).selectExpr("xxhash64(id) AS x"), str(tmp_path), 1), []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/_stream").awaitTermination()
+    assert sizes == [2_000] * 4
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path):
+    job = CountIngest(spark, str(tmp_path))
+    state = spark.range(1_500_000).selectExpr("xxhash64(id % 500000) AS user_id", "id AS item_id", "1L AS weight")
+    job.store.commit(replace={"counts": state})
+    found = job.stored("counts", spark.range(3).selectExpr("xxhash64(id) AS user_id"))
+    assert len(found.collect()) == 9
+    assert rows_scanned(found) <= 60_000
+
+
 def test_charts_are_laid_out_by_day_and_survive_the_folding_of_increments(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("earshot.sources.store.INCREMENTS_PER_FOLD", 2)
     charts = stream_daily_chart(spark, odd_dir, str(tmp_path), n_batches=4)
