@@ -1,6 +1,6 @@
 """The steps of the vector search that run inside tasks; ``operators.vector_search`` explains the whole.
 
-Vectors move between these steps as packed records, so that Spark shuffles and joins a few large rows.
+Vectors move between these steps as packed records, so that Spark shuffles a few large rows.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 
 from earshot.functions.batches import as_matrix, as_opaque, as_packs, places_in_runs, runs
 
@@ -72,6 +73,13 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class Work(NamedTuple):
+    """Running totals of a search's cost."""
+
+    vectors_loaded: Accumulator
+    pairs_scored: Accumulator
+
+
 def directions(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1; zero rows stay zero."""
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -158,12 +166,32 @@ def plan_visits(
         yield _pack_visits(held)
 
 
-def score_visits(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find each packed query's best matches in the blocks of each lane that its pack was joined to."""
-    joined = (row for batch in batches for row in zip(batch["lane"], batch["visits"], batch["members"]))
-    for (_, pack), rows in groupby(joined, key=lambda row: (row[0].as_py(), row[1].as_py())):
-        blocks = (np.frombuffer(members.as_buffer(), layout.member) for *_, members in rows if members.is_valid)
-        yield _best_matches(np.frombuffer(pack, layout.visit), blocks)
+def score_visits(layout: Layout, work: Work, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find each packed query's best matches in a lane, whose blocks come directly before the packs of a tile."""
+    columns = ("cell", "lane", "tile", "members", "visits")
+    rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
+    for _, group in groupby(rows, key=lambda row: row[:3]):
+        lane = np.empty(0, layout.member)
+        for are_blocks, alike in groupby(group, key=lambda row: row[3] is not None):
+            if are_blocks:
+                lane = np.frombuffer(b"".join(row[3] for row in alike), layout.member)
+                lane = as_opaque(lane).take(np.lexsort((lane["n_copies"], -lane["norm"]))).view(layout.member)
+                work.vectors_loaded.add(len(lane))
+            else:
+                packs = _refilled((row[4] for row in alike), layout.visit)
+                yield from (_best_matches(visits, lane, work) for visits in packs)
+
+
+def _refilled(packs: Iterable[bytes], visit: np.dtype) -> Iterator[np.ndarray]:
+    """The visits of many small packs in few full ones."""
+    held = bytearray()
+    for pack in packs:
+        held += pack
+        if len(held) >= VISITS_PER_PACK * visit.itemsize:
+            yield np.frombuffer(held, visit)
+            held = bytearray()
+    if held:
+        yield np.frombuffer(held, visit)
 
 
 def _nearest_axis(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
@@ -223,22 +251,22 @@ def _pack_visits(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch({"cell": numbers[order[starts]], "visits": as_packs(visits.take(order), starts)})
 
 
-def _best_matches(visits: np.ndarray, blocks: Iterable[np.ndarray]) -> pa.RecordBatch:
-    """Go through each block from its longest vector down, while any query can still gain from it."""
+def _best_matches(visits: np.ndarray, lane: np.ndarray, work: Work) -> pa.RecordBatch:
+    """Go through a lane from its longest vector down, while any query can still gain from it."""
     queries, floor, reach = visits["vector"].astype(np.float64), visits["floor"].copy(), visits["reach"].copy()
     found, n_kept, n_new = [], 0, 0
-    for block in blocks:
-        for members in _stretches(block):
-            can_gain = np.maximum(reach * members["norm"][0], reach * block["norm"][-1]) >= floor
-            if not can_gain.any():
-                break
-            active = np.flatnonzero(can_gain & (visits["depth"] > members["n_copies"].min()))
-            members = members[members["n_copies"] < visits["depth"][active].max(initial=0)]
-            found.append(_hits(queries, floor, active, members))
-            n_new += len(found[-1].rows)
-            if n_new > n_kept:
-                found = [_trimmed(found, visits, floor)]
-                n_kept, n_new = len(found[0].rows), 0
+    for members in _stretches(lane):
+        can_gain = np.maximum(reach * members["norm"][0], reach * lane["norm"][-1]) >= floor
+        if not can_gain.any():
+            break
+        active = np.flatnonzero(can_gain & (visits["depth"] > members["n_copies"].min()))
+        members = members[members["n_copies"] < visits["depth"][active].max(initial=0)]
+        work.pairs_scored.add(len(active) * len(members))
+        found.append(_hits(queries, floor, active, members))
+        n_new += len(found[-1].rows)
+        if n_new > n_kept:
+            found = [_trimmed(found, visits, floor)]
+            n_kept, n_new = len(found[0].rows), 0
     rows, ids, scores = _trimmed(found, visits, floor)
     return pa.record_batch({"id": visits["id"][rows], "match_id": ids, "score": scores, "probe": visits["probe"][rows]})
 

@@ -2,9 +2,10 @@
 
 The indexed vectors are grouped by direction into cells. A cell lies inside a cone, and the cone's angle
 and longest vector bound any score in it (Koenigstein, Ram and Shavitt, CIKM 2012). A query first scores
-a few vectors of each cell, which gives a floor for its last listed score, and is then joined only to the
-cells whose bound reaches that floor. Neither table is collected or broadcast: tasks share only the
-summary of the cells, whose size is capped.
+a few vectors of each cell, which gives a floor for its last listed score, and is then sent only to the
+cells whose bound reaches that floor. A task loads a cell once, and streams a whole tile of such queries
+past it. Neither table is collected or broadcast: tasks share only the summary of the cells, whose size is
+capped.
 """
 
 import math
@@ -19,6 +20,7 @@ from earshot.functions.batches import as_matrix
 from earshot.functions.cones import (
     HEAD_SIZE,
     Layout,
+    Work,
     assign_cells,
     pack_blocks,
     plan_visits,
@@ -28,7 +30,7 @@ from earshot.functions.cones import (
 )
 from earshot.functions.randomness import DEFAULT_SEED, seeded_hash
 from earshot.functions.vectors import is_usable_vector
-from earshot.operators.skew import lookup, top_k
+from earshot.operators.skew import top_k
 from earshot.session import group_limit, task_count
 from earshot.sources.scratch import materialize
 
@@ -39,6 +41,10 @@ MAX_SUMMARY_NUMBERS = 4_000_000
 SAMPLE_PER_CELL = 16
 CALIBRATION_QUERIES = 1_000
 MIN_QUERIES_PER_TASK, MAX_QUERIES_PER_TASK = 500, 200_000
+LANES_PER_TASK = 16
+
+# A tile has this many queries for each vector that a lane may hold, so copying the lanes adds little to a search.
+TILE_RATIO = 10
 
 BLOCK_SCHEMA = (
     "cell long, size long, members binary, head binary, longest double, shortest double, cosine double, first_id long"
@@ -50,7 +56,8 @@ class VectorIndex:
     """A searchable copy of ``id, features``: distinct ids with finite vectors of one length.
 
     If no search will ask for more than ``max_k`` matches, saying so lets the index keep only that many
-    copies of any one vector, since the others could never be listed.
+    copies of any one vector, since the others could never be listed. ``work`` counts the vectors that
+    its searches have loaded and the pairs that they have scored beyond the cells' heads.
     """
 
     def __init__(self, vectors: DataFrame, length: int, max_k: int | None = None):
@@ -58,6 +65,7 @@ class VectorIndex:
         self._vector_type = vectors.schema["features"].dataType.simpleString()
         self._layout = Layout(length, {"array<float>": "f4", "array<double>": "f8"}[self._vector_type])
         self._max_k = max_k
+        self.work = Work(*(vectors.sparkSession.sparkContext.accumulator(0) for _ in Work._fields))
         axes = _choose_axes(vectors, length)
         if max_k is not None:
             vectors = top_k(vectors, ["features"], ["id"], max_k).drop("rank")
@@ -74,6 +82,7 @@ class VectorIndex:
         n_lanes = np.ones(len(axes), int)
         n_lanes[summary["cell"].to_numpy()] = np.ceil(summary["size"].to_numpy() / group_limit(vectors.sparkSession))
         self._n_lanes = F.expr(f"array({', '.join(map(str, n_lanes))})[int(cell)]")
+        self._all_lanes = int(n_lanes.sum())
 
     def top_k(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """Each query's ``k`` best matches as ``id, rank, match_id, score``; ties go to the smaller id.
@@ -104,17 +113,24 @@ class VectorIndex:
         spark = queries.sparkSession
         if self._cells is None:
             return spark.createDataFrame([], MATCH_SCHEMA)
-        n_tasks = task_count(spark, queries.count(), at_least=MIN_QUERIES_PER_TASK, at_most=MAX_QUERIES_PER_TASK)
+        n_queries = queries.count()
+        n_tasks = task_count(spark, n_queries, at_least=MIN_QUERIES_PER_TASK, at_most=MAX_QUERIES_PER_TASK)
+        n_tiles = min(n_tasks, 1 + n_queries // (TILE_RATIO * group_limit(spark)))
         visits = (
             queries.select("id", depth.cast("long").alias("depth"), F.col("features").cast(self._vector_type))
             .repartition(n_tasks, "id")
             .mapInArrow(partial(plan_visits, self._layout, self._cells, probes), "cell long, visits binary")
+            .withColumn("tile", F.spark_partition_id() % n_tiles)
+            .withColumn("lane", F.explode_outer(F.sequence(F.lit(0), self._n_lanes - 1)))
+        )
+        lane, tile = F.pmod(F.hash("first_id"), self._n_lanes), F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))
+        blocks = self._blocks.select("cell", lane.alias("lane"), tile.alias("tile"), "members")
+        return (
+            blocks.unionByName(visits, allowMissingColumns=True)
+            .repartition(max(n_tasks, self._all_lanes * n_tiles // LANES_PER_TASK), "cell", "lane", "tile")
+            .sortWithinPartitions("cell", "lane", "tile", F.isnull("members"))
+            .mapInArrow(partial(score_visits, self._layout, self.work), MATCH_SCHEMA)
         )
-        visits = visits.withColumn("lane", F.explode_outer(F.sequence(F.lit(0), self._n_lanes - 1)))
-        blocks = self._blocks.select("cell", F.pmod(F.hash("first_id"), self._n_lanes).alias("lane"), "members")
-        # In an outer join only the blocks, whose size is known, can be chosen for a broadcast.
-        joined = lookup(visits, blocks, ["cell", "lane"], "left")
-        return joined.mapInArrow(partial(score_visits, self._layout), MATCH_SCHEMA)
 
     def _summarize(self) -> pa.Table:
         runner_up = F.lead("longest", default=0.0).over(Window.partitionBy("cell").orderBy(F.desc("longest")))
