@@ -1,67 +1,75 @@
 """Items with overlapping audiences, and recommendations from them.
 
 A user with n items links n² pairs of them, so users are never joined to themselves. The result is exact
-all the same, because users are treated by size:
+all the same:
 
-* A light user has a bounded number of items. Their overlaps are counted inside tasks, and only counts
-  that can still reach the minimum leave a task.
-* A heavy user, such as a shared account, is looked up only for pairs that are already candidates.
-  ``_heavy_candidates`` adds the few pairs that can rank through heavy users alone.
+* Items are dealt to blocks, and a user's basket is sent once to each block that owns one of its items. The
+  block counts its items' overlaps, and only their best neighbours leave it.
+* The few heaviest users, such as shared accounts, send no basket. Every item carries one bit for each of
+  them, and ``_heavy_candidates`` adds the few pairs that can rank through them alone.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.batches import runs
-from earshot.functions.randomness import set_digest
+from earshot.functions.batches import places_in_runs, runs
 from earshot.operators.cleaning import PAIR
-from earshot.operators.skew import hashed_block, lookup, per_block, tiled_join, top_k
+from earshot.operators.skew import hashed_block, lookup, per_block, top_k
 from earshot.session import group_limit, shuffle_partitions, task_count
 from earshot.sources.scratch import materialize
 
 MAX_LIGHT_ITEMS = 1_000
-MIN_LINKS_PER_BLOCK, MAX_LINKS_PER_BLOCK = 10_000, 100_000
+MAX_HEAVY_USERS = 10
+
+# A block's work is the summed size of its items' users' baskets, which also bounds the ids that it receives.
+MIN_WORK_PER_BLOCK, MAX_WORK_PER_BLOCK = 100_000, 2_000_000
+
+# An item is hot if it takes this much work for each row that a group may have.
+WORK_PER_GROUP_ROW = 20
+
+# An item's traits are one number: its audience, a bit that says whether it is hot, and its heavy users.
+HOT = 1 << MAX_HEAVY_USERS
+HEAVY_USERS, AUDIENCE_SHIFT = HOT - 1, MAX_HEAVY_USERS + 1
+
+OVERLAP_SCHEMA = "item_id long, own_traits long, neighbor_id long, traits long, n_light long"
 
 
 def item_neighbors(links: DataFrame, k: int = 10, min_shared: int = 3, max_light: int = MAX_LIGHT_ITEMS) -> DataFrame:
     """Each item's ``k`` most similar others among those with which it shares ``min_shared`` users.
 
     Columns: ``item_id, rank, neighbor_id, n_shared, similarity``, the cosine of the two audiences. Ties
-    go to the smaller id. ``max_light`` changes the cost only, never the result.
+    go to the smaller id. Only users with over ``max_light`` items can count as heavy, which changes the
+    cost and never the result.
     """
-    links = materialize(links).select(*PAIR)
-    sizes = links.groupBy("user_id").agg(F.count("*").alias("size"))
-    heavy_users = materialize(sizes.where(F.col("size") > max_light))
-    heavy = materialize(lookup(links, heavy_users, "user_id"))
-    audiences = links.groupBy("item_id").agg(F.count("*").alias("audience")).where(F.col("audience") >= min_shared)
-    traits = heavy.groupBy("item_id").agg(F.count("*").alias("n_heavy"), set_digest("user_id").alias("heavy_set"))
-    items = materialize(audiences.join(traits, "item_id", "left").fillna(0, ["n_heavy"]))
-
-    light = lookup(lookup(links, heavy_users, "user_id", "anti"), items, "item_id")
-    counted = _light_overlap(light.withColumn("needed", min_shared - F.col("n_heavy")), links.count())
-    if heavy_users.count() >= min_shared:
-        counted = counted.union(_heavy_candidates(heavy, items, k, min_shared).withColumn("n_light", F.lit(0)))
-    pairs = counted.groupBy("a", "b").agg(F.sum("n_light").alias("n_light"))
-    for end in "ab":
-        figures = items.selectExpr(f"item_id AS {end}", f"audience AS audience_{end}", f"n_heavy AS heavy_{end}")
-        pairs = lookup(pairs, figures, end, "left")
-    pairs = materialize(pairs.where(F.col("n_light") + F.least("heavy_a", "heavy_b") >= min_shared))
-
-    directed = (
-        pairs.join(_heavy_overlap(pairs, heavy), ["a", "b"], "left")
-        .selectExpr(
-            "stack(2, a, b, audience_b, b, a, audience_a) AS (item_id, neighbor_id, audience)",
-            "n_light + coalesce(n_heavy, 0) AS n_shared",
-            "sqrt(double(audience_a) * audience_b) AS scale",
-        )
-        .where(F.col("n_shared") >= min_shared)
+    spark, links = links.sparkSession, materialize(links).select(*PAIR)
+    sizes = materialize(links.groupBy("user_id").agg(F.count("*").alias("size")))
+    heaviest = sizes.where(F.col("size") > max_light).orderBy(F.desc("size"), "user_id").head(MAX_HEAVY_USERS)
+    bits = (F.when(F.col("user_id") == row.user_id, 1 << place) for place, row in enumerate(heaviest))
+    marked = links.withColumn("bit", F.coalesce(*bits, F.lit(0)))
+    hot_bit = F.when(F.col("work") > WORK_PER_GROUP_ROW * group_limit(spark), HOT).otherwise(0)
+    items = materialize(
+        lookup(marked, sizes, "user_id", "left")
+        .groupBy("item_id")
+        .agg(F.expr("count(*) AS audience"), F.expr("bit_or(bit) AS heavy"), F.expr("sum(if(bit = 0, size, 0)) AS work"))
+        .where(F.col("audience") >= min_shared)
+        .withColumn("traits", F.shiftleft("audience", AUDIENCE_SHIFT) + hot_bit + F.col("heavy"))
     )
+    counted = _light_overlap(marked.where("bit = 0"), items, k, min_shared)
+    if len(heaviest) >= min_shared:
+        counted = counted.unionByName(_heavy_candidates(items, k, min_shared))
+    n_shared = F.expr(f"sum(n_light) + bit_count(own_traits & traits & {HEAVY_USERS})").alias("n_shared")
+    pairs = counted.groupBy("item_id", "own_traits", "neighbor_id", "traits").agg(n_shared)
+    own_audience, audience = (F.shiftright(traits, AUDIENCE_SHIFT) for traits in ("own_traits", "traits"))
     # Ordering by one division of whole numbers, and not by the root, lets equal similarities tie exactly.
-    ranked = top_k(directed, ["item_id"], [F.expr("double(n_shared) * n_shared / audience").desc(), "neighbor_id"], k)
-    return ranked.selectExpr("item_id", "rank", "neighbor_id", "n_shared", "n_shared / scale AS similarity")
+    order = [(F.expr("double(n_shared) * n_shared") / audience).desc(), "neighbor_id"]
+    similarity = F.col("n_shared") / F.sqrt(own_audience.cast("double") * audience)
+    ranked = top_k(pairs.where(F.col("n_shared") >= min_shared), ["item_id"], order, k)
+    return ranked.select("item_id", "rank", "neighbor_id", "n_shared", similarity.alias("similarity"))
 
 
 def recommend_from_neighbors(links: DataFrame, neighbors: DataFrame, k: int = 10) -> DataFrame:
@@ -89,65 +97,68 @@ def recommend_from_neighbors(links: DataFrame, neighbors: DataFrame, k: int = 10
     return ranked.select("user_id", "rank", "item_id", "score", "n_sources")
 
 
-def _light_overlap(light: DataFrame, n_links: int) -> DataFrame:
-    """``a, b, n_light``: light users in common, smaller id first, where they are as many as ``needed``.
-
-    A pair is counted by its rarer item, in the block that receives the more popular items of all that
-    item's users. A hot item's users are spread over the blocks, so its counts come in parts, unfiltered.
-    """
-    spark = light.sparkSession
-    n_blocks = task_count(spark, n_links, at_least=MIN_LINKS_PER_BLOCK, at_most=MAX_LINKS_PER_BLOCK)
-    basket = F.sort_array(F.collect_list(F.struct("audience", "item_id", "needed")), asc=False)
-    is_hot = F.col("own.audience") > group_limit(spark)
-    stripes = (
-        light.repartition(shuffle_partitions(spark), "user_id")
+def _light_overlap(light: DataFrame, items: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """The light users in common of the pairs that may rank. A hot item's users are spread over the blocks."""
+    spark, work = light.sparkSession, items.agg(F.sum("work")).first()[0] or 0
+    n_blocks = task_count(spark, work, at_least=MIN_WORK_PER_BLOCK, at_most=MAX_WORK_PER_BLOCK)
+    owner = hashed_block(n_blocks, "item_id", F.expr(f"if(traits & {HOT} = 0, NULL, user_id)"))
+    baskets = (
+        lookup(light, items.select("item_id", "traits"), "item_id")
+        .repartition(shuffle_partitions(spark), "user_id")
         .groupBy("user_id")
-        .agg(basket.alias("basket"))
-        .withColumn("ids", F.col("basket.item_id"))
-        .select("user_id", "ids", F.posexplode("basket").alias("n_before", "own"))
-        .where("n_before > 0")
-        .select(
-            hashed_block(n_blocks, "own.item_id", F.when(is_hot, F.col("user_id"))),
-            F.col("own.item_id").cast("long").alias("item_id"),
-            F.when(is_hot, 1).otherwise(F.col("own.needed")).alias("needed"),
-            F.slice("ids", 1, "n_before").alias("others"),
-        )
+        .agg(F.collect_list(F.struct(F.col("item_id").cast("long").alias("id"), "traits", owner)).alias("basket"))
+        .selectExpr("basket.id AS ids", "basket.traits AS traits", "basket.block AS owners")
+        .withColumn("block", F.explode(F.array_distinct("owners")))
     )
-    return per_block(stripes, n_blocks, _count_overlap, "a long, b long, n_light long")
+    return per_block(baskets, n_blocks, partial(_count_overlap, k, min_shared), OVERLAP_SCHEMA)
 
 
-def _count_overlap(block: pa.Table) -> pa.Table:
-    items, first, owners = np.unique(block["item_id"], return_index=True, return_inverse=True)
-    stripes = block["others"].combine_chunks()
-    others = stripes.flatten().dictionary_encode()
-    n_others = len(others.dictionary)
-    codes = np.sort(np.repeat(owners * n_others, pc.list_value_length(stripes)) + others.indices.to_numpy())
-    starts, counts = runs(codes)
-    owner, other = np.divmod(codes[starts], n_others)
-    is_enough = counts >= block["needed"].to_numpy()[first][owner]
-    ends = items[owner[is_enough]], others.dictionary.to_numpy()[other[is_enough]]
-    return pa.table({"a": np.minimum(*ends), "b": np.maximum(*ends), "n_light": counts[is_enough]})
+def _count_overlap(k: int, min_shared: int, baskets: pa.Table) -> pa.Table:
+    """The best neighbours of a block's ordinary items, and its share of the counts of hot ones.
 
-
-def _heavy_candidates(heavy: DataFrame, items: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """``a, b``: a superset of the listed pairs that have no light user in common.
-
-    Two facts keep it small. Items with the same heavy users overlap with any other item alike, so only
-    the ``k + 1`` of them with the smallest audiences can be anyone's neighbours this way. And of
-    ``min_shared`` common users, the lightest is among the ``min_shared - 1`` heaviest of neither item.
+    A pair with one hot item is counted whole by the other, and a pair of two in parts.
+    """
+    lists = baskets["ids"].combine_chunks()
+    ids, first, entries = np.unique(lists.flatten(), return_index=True, return_inverse=True)
+    traits = pc.list_flatten(baskets["traits"]).to_numpy()[first]
+    owned = np.flatnonzero(pc.list_flatten(baskets["owners"]).to_numpy() == baskets["block"][0].as_py())
+    bounds = np.append(0, np.cumsum(lists.value_lengths()))
+    basket = np.searchsorted(bounds, owned, "right") - 1
+    sizes = np.diff(bounds)[basket]
+    beside = np.arange(sizes.sum()) + np.repeat(bounds[basket + 1] - np.cumsum(sizes), sizes)
+    codes = np.sort(np.repeat(entries[owned] << 32, sizes) | entries[beside])
+    starts, n_light = runs(codes)
+    a, b = codes[starts] >> 32, codes[starts] & 0xFFFF_FFFF
+    is_hot = (traits & HOT) != 0
+    n_shared = n_light + np.bitwise_count(traits[a] & traits[b] & HEAVY_USERS)
+    whole = np.flatnonzero((n_shared >= min_shared) & ~is_hot[a] & (a != b))
+    ranked = whole[np.lexsort((-_closeness(n_shared[whole], traits[b[whole]]), a[whole]))]
+    forward = np.append(ranked[places_in_runs(a[ranked]) < k], np.flatnonzero(is_hot[a] & is_hot[b] & (a != b)))
+    backward = whole[is_hot[b[whole]]]
+    own, other = np.append(a[forward], b[backward]), np.append(b[forward], a[backward])
+    ends = {"item_id": ids[own], "own_traits": traits[own], "neighbor_id": ids[other], "traits": traits[other]}
+    return pa.table({**ends, "n_light": n_light[np.append(forward, backward)]})
+
+
+def _closeness(n_shared: np.ndarray, traits: np.ndarray) -> np.ndarray:
+    return n_shared.astype(np.float64) * n_shared / (traits >> AUDIENCE_SHIFT)
+
+
+def _heavy_candidates(items: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Each item's best neighbours if only heavy users counted: a superset of those listed without a light user.
+
+    Items with the same heavy users overlap with any other item alike, so only the ``k + 1`` of them with
+    the smallest audiences matter. That is a bounded table, whatever the number of items.
     """
-    reachable = items.where(F.col("n_heavy") >= min_shared)
-    telling = lookup(heavy, reachable, "item_id", "semi")
-    if min_shared > 1:
-        telling = telling.join(top_k(telling, ["item_id"], [F.desc("size"), "user_id"], min_shared - 1), PAIR, "anti")
-    telling = materialize(telling.select(*PAIR))
-    leading = lookup(telling, top_k(reachable, ["heavy_set"], ["audience", "item_id"], k + 1), "item_id", "semi")
-    met = tiled_join(telling, leading.withColumnRenamed("item_id", "other"), ["user_id"])
-    return met.where("item_id != other").selectExpr("least(item_id, other) AS a", "greatest(item_id, other) AS b")
-
-
-def _heavy_overlap(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
-    """``a, b, n_heavy``: the heavy users of a pair's item with fewer of them who also have the other."""
-    probes = pairs.where("heavy_a > 0 AND heavy_b > 0").selectExpr("a", "b", "if(heavy_a <= heavy_b, a, b) AS item_id")
-    visits = lookup(probes, heavy.select(*PAIR), "item_id").withColumn("item_id", F.expr("if(item_id = a, b, a)"))
-    return lookup(visits, heavy.select(*PAIR), PAIR, "semi").groupBy("a", "b").agg(F.count("*").alias("n_heavy"))
+    reachable = items.where(F.bit_count("heavy") >= min_shared)
+    leading = top_k(reachable, ["heavy"], ["audience", "item_id"], k + 1).toArrow().sort_by("item_id")
+    sets, traits, chosen = leading["heavy"].to_numpy(), leading["traits"].to_numpy(), []
+    for own in np.unique(sets):
+        n_shared = np.bitwise_count(sets & own)
+        order = np.argsort(-_closeness(n_shared, traits), kind="stable")
+        chosen += [(own, row) for row in order[n_shared[order] >= min_shared][: k + 1]]
+    owners, rows = np.array(chosen, np.int64).reshape(-1, 2).T
+    best = pa.table({"heavy": owners, "neighbor_id": leading["item_id"].take(rows), "traits": traits[rows]})
+    met = lookup(reachable.withColumnRenamed("traits", "own_traits"), items.sparkSession.createDataFrame(best), "heavy")
+    others = met.where("item_id != neighbor_id")
+    return others.selectExpr("item_id", "own_traits", "neighbor_id", "traits", "0L AS n_light")
