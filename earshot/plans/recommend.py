@@ -1,19 +1,26 @@
-"""Jobs that train the factor model and serve scores and lists from it."""
+"""Jobs that serve scores and lists from the factor model.
+
+``model`` is the location of a saved model, such as the output of ``als_fit`` or ``tune_and_compare``. A job
+that is given none first trains one with ``settings`` on all clean rows.
+"""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.models import serving
+from earshot.models.explanations import explain_lists
 from earshot.models.factors import INITIAL, FactorModel, Settings
 from earshot.models.popularity import PopularityModel
 from earshot.models.training import Trainer, fit
 from earshot.operators.candidates import flag_links
 from earshot.operators.catalog import attach_names
-from earshot.operators.cleaning import clean_rows, distinct_ids
+from earshot.operators.cleaning import clean_pairs, clean_rows, distinct_ids
 from earshot.operators.indexing import dense_index, pick_items
 from earshot.operators.nesting import attach_lists, nest_ranked
+from earshot.operators.skew import lookup
 from earshot.operators.splits import split_at_random, split_rows
 from earshot.operators.vector_search import best_matches
 from earshot.session import run_together
@@ -23,6 +30,7 @@ from earshot.sources.store import Store
 from earshot.sources.tables import Tables, as_artists, small_table
 
 RATING_DECIMALS = 3
+ANSWER_KINDS = ("user", "artist", "request")
 
 
 def named_lists(lists: DataFrame, catalog: DataFrame, users: DataFrame) -> DataFrame:
@@ -54,20 +62,24 @@ def chosen_audiences(model: FactorModel, catalog: DataFrame, chosen: DataFrame,
 def train_and_recommend(spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL) -> DataFrame:
     """Clean, split, train on the train set and give every user their best artists by name."""
     tables = Tables(spark, data_dir)
-    train = materialize(split_rows(split_at_random(tables.counts(), settings.seed), "train"))
-    users = train.groupBy("user_id").agg(F.count("*").alias("n_train"))
-    return named_lists(serving.items_for_users(fit(train, settings), k), tables.catalog(), users)
+    trainer = Trainer(split_rows(split_at_random(tables.counts(), settings.seed), "train"))
+    users = trainer.rows_per_user().withColumnRenamed("n_rows", "n_train")
+    return named_lists(serving.items_for_users(trainer.fit_once(settings), k), tables.catalog(), users)
 
 
-def recommend_for_users(spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL) -> DataFrame:
-    """Give every user their exact best artists as flat rows, from a model trained on all clean rows."""
-    return as_artists(serving.items_for_users(fit(clean_rows(Tables(spark, data_dir).counts()), settings), k))
+def recommend_for_users(
+    spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL, model: str | None = None
+) -> DataFrame:
+    """Give every user their exact best artists as flat rows."""
+    return as_artists(serving.items_for_users(_model(Tables(spark, data_dir), settings, model), k))
 
 
-def recommend_for_artists(spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL) -> DataFrame:
+def recommend_for_artists(
+    spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL, model: str | None = None
+) -> DataFrame:
     """Give every listed artist the users most likely to enjoy it."""
     tables = Tables(spark, data_dir)
-    return named_audiences(fit(clean_rows(tables.counts()), settings), tables.catalog(), k)
+    return named_audiences(_model(tables, settings, model), tables.catalog(), k)
 
 
 def recommend_for_artist_subset(
@@ -76,74 +88,124 @@ def recommend_for_artist_subset(
     artist_ids: Sequence[int] | None = None,
     k: int = 10,
     settings: Settings = INITIAL,
+    model: str | None = None,
 ) -> DataFrame:
     """Find the best users for the given artists, or else for three picked at random.
 
     Repeated ids collapse and untrained ids are dropped.
     """
     tables = Tables(spark, data_dir)
-    model = fit(clean_rows(tables.counts()), settings)
+    factors = _model(tables, settings, model)
     if artist_ids is None:
-        chosen = pick_items(model.items, seed=settings.seed)
+        chosen = pick_items(factors.items, seed=settings.seed)
     else:
         chosen = small_table(spark, [{"item_id": artist_id} for artist_id in artist_ids], "item_id long")
-    return chosen_audiences(model, tables.catalog(), chosen, k)
+    return chosen_audiences(factors, tables.catalog(), chosen, k)
 
 
-def als_score_pairs(spark: SparkSession, data_dir: str, settings: Settings = INITIAL) -> DataFrame:
+def als_score_pairs(
+    spark: SparkSession, data_dir: str, settings: Settings = INITIAL, model: str | None = None
+) -> DataFrame:
     """Score the requests whose user and artist the model knows, and say whether the pair was played."""
     tables = Tables(spark, data_dir)
-    trainer = Trainer(clean_rows(tables.counts()))
-    requests = flag_links(tables.requests().drop("requested_at"), trainer.pairs, "is_played")
-    return as_artists(trainer.fit(settings).transform(requests))
+    factors, pairs = _model_and_pairs(tables, settings, model)
+    return as_artists(factors.transform(flag_links(tables.requests().drop("requested_at"), pairs, "is_played")))
 
 
-def recommend_unseen(spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL) -> DataFrame:
+def recommend_unseen(
+    spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL, model: str | None = None
+) -> DataFrame:
     """Give every user the best-scoring artists that they have not played yet."""
-    trainer = Trainer(clean_rows(Tables(spark, data_dir).counts()))
-    model = trainer.fit(settings)
-    choice = model.users.select("user_id", (trainer.n_items - F.col("n_pairs")).alias("n_candidates"))
-    return as_artists(serving.unseen_items_for_users(model, trainer.pairs, k).join(choice, "user_id", "left"))
+    factors, pairs = _model_and_pairs(Tables(spark, data_dir), settings, model)
+    trained = lookup(pairs, factors.items, "item_id", "semi") if model else pairs
+    sizes = trained.groupBy("user_id").count()
+    lists = serving.unseen_items_for_users(factors, pairs, k).join(sizes, "user_id", "left")
+    n_candidates = factors.items.count() - F.coalesce("count", F.lit(0))
+    return as_artists(lists.withColumn("n_candidates", n_candidates).drop("count"))
+
+
+def explain_recommendations(
+    spark: SparkSession, data_dir: str, k: int = 10, n_reasons: int = 3, settings: Settings = INITIAL
+) -> DataFrame:
+    """Give every user their best unplayed artists, each with the played artists that add most to its score."""
+    factors, pairs = _model_and_pairs(Tables(spark, data_dir), settings, None)
+    explained = explain_lists(factors, pairs, serving.unseen_items_for_users(factors, pairs, k), n_reasons)
+    reasons = F.col("reasons").cast("array<struct<played_artist_id: bigint, contribution: double>>")
+    return as_artists(explained.withColumn("reasons", reasons))
 
 
 def recommend_with_fallback(
-    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10, settings: Settings = INITIAL
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = 10,
+    settings: Settings = INITIAL,
+    model: str | None = None,
 ) -> DataFrame:
     """Publish a list for every requesting user: personal if the model knows them, else the most played.
 
     The lists in ``output`` are replaced in one step, so a failed run leaves the previous ones in service.
     """
     tables = Tables(spark, data_dir)
-    trainer = Trainer(clean_rows(tables.counts()))
-    lists = serving.items_with_fallback(trainer.fit(settings), PopularityModel.fit(trainer.pairs), tables.requests(), k)
+    factors, pairs = _model_and_pairs(tables, settings, model)
+    lists = serving.items_with_fallback(factors, PopularityModel.fit(pairs), tables.requests(), k)
     store = Store(spark, output_folder(spark, "serving", output))
     store.commit(replace={"lists": as_artists(lists)})
     return store.read("lists")
 
 
+def serve_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    kinds: Sequence[str] = ANSWER_KINDS,
+    k: int = 10,
+    settings: Settings = INITIAL,
+    model: str | None = None,
+) -> DataFrame:
+    """Serve user lists, artist lists and request scores, or those ``kinds`` of them, from one stored model.
+
+    Each user, artist and scorable request gets a row with its vector, if it has one, and its scored pairs.
+    A model that has to be trained first is saved to ``output``, and served from there.
+    """
+    if not kinds or not set(kinds) <= set(ANSWER_KINDS):
+        raise ValueError(f"kinds must be some of {ANSWER_KINDS}, not {kinds!r}")
+    tables = Tables(spark, data_dir)
+    factors = _saved_model(tables, settings, model, output)
+    answers = run_together(spark, [partial(_answers, factors, tables, kind, k) for kind in dict.fromkeys(kinds)])
+    served = reduce(DataFrame.unionByName, answers).withColumn("n_answers", F.size("answers"))
+    return served.select("kind", "id", "features", "n_answers", "answers")
+
+
 def approx_recommend_for_users(
-    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10, settings: Settings = INITIAL
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = 10,
+    settings: Settings = INITIAL,
+    model: str | None = None,
 ) -> DataFrame:
-    """Save a model and give every user a nearly exact list from it, searching only the likeliest artists."""
-    model = fit(clean_rows(Tables(spark, data_dir).counts()), settings).save(output_folder(spark, "model", output))
-    sizes = model.users.selectExpr("user_id", "n_pairs AS n_items")
-    return as_artists(serving.approximate_items_for_users(model, k).join(sizes, "user_id", "left"))
+    """Give every user a nearly exact list from a saved model, searching only the likeliest artists."""
+    factors = _saved_model(Tables(spark, data_dir), settings, model, output)
+    sizes = factors.users.selectExpr("user_id", "n_pairs AS n_items")
+    return as_artists(serving.approximate_items_for_users(factors, k).join(sizes, "user_id", "left"))
 
 
 def similar_artists_by_factors(
-    spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL
+    spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL, model: str | None = None
 ) -> DataFrame:
     """List for each artist those closest to it in the learned taste space."""
-    model = fit(clean_rows(Tables(spark, data_dir).counts()), settings)
-    audiences = model.items.selectExpr("item_id", "n_pairs AS audience")
-    return as_artists(serving.similar_items(model, k).join(audiences, "item_id", "left"))
+    factors = _model(Tables(spark, data_dir), settings, model)
+    audiences = factors.items.selectExpr("item_id", "n_pairs AS audience")
+    return as_artists(serving.similar_items(factors, k).join(audiences, "item_id", "left"))
 
 
-def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL) -> DataFrame:
+def recommendation_exposure(
+    spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = INITIAL, model: str | None = None
+) -> DataFrame:
     """Set how often each artist is recommended beside its share of real listening."""
-    trainer = Trainer(clean_rows(Tables(spark, data_dir).counts()))
-    lists = serving.items_for_users(trainer.fit(settings), k)
-    shown = serving.exposure(lists, PopularityModel.fit_pairs(trainer.pairs))
+    factors, pairs = _model_and_pairs(Tables(spark, data_dir), settings, model)
+    shown = serving.exposure(serving.items_for_users(factors, k), PopularityModel.fit_pairs(pairs))
     return as_artists(shown, "artist_id", "n_listeners", "listening_share", "n_lists", "list_share")
 
 
@@ -168,3 +230,31 @@ def factor_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         spark, [lambda: best_matches(users, artists, k), lambda: best_matches(artists, users, k)]
     )
     return for_users.selectExpr("'user' AS kind", "*").union(for_artists.selectExpr("'artist' AS kind", "*"))
+
+
+def _model(tables: Tables, settings: Settings, location: str | None) -> FactorModel:
+    return FactorModel.load(tables.spark, location) if location else fit(clean_rows(tables.counts()), settings)
+
+
+def _saved_model(tables: Tables, settings: Settings, location: str | None, output: str | None) -> FactorModel:
+    factors = _model(tables, settings, location)
+    return factors if location else factors.save(output_folder(tables.spark, "model", output))
+
+
+def _model_and_pairs(tables: Tables, settings: Settings, location: str | None) -> tuple[FactorModel, DataFrame]:
+    if location:
+        return FactorModel.load(tables.spark, location), materialize(clean_pairs(tables.counts()))
+    trainer = Trainer(clean_rows(tables.counts()))
+    return trainer.fit_once(settings), trainer.pairs
+
+
+def _answers(model: FactorModel, tables: Tables, kind: str, k: int) -> DataFrame:
+    fields = ["user_id", "artist_id", "score"]
+    if kind == "request":
+        scored = as_artists(model.transform(tables.requests())).withColumn("answers", F.array(F.struct(*fields)))
+        served = scored.withColumn("features", F.lit(None).cast("array<float>"))
+    else:
+        lists = serving.items_for_users(model, k) if kind == "user" else serving.users_for_items(model, k)
+        nested = nest_ranked(as_artists(lists), [f"{kind}_id"], "rank", fields, "answers")
+        served = nested.join(as_artists(model.users if kind == "user" else model.items), f"{kind}_id", "left")
+    return served.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id", "features", "answers")
