@@ -1,4 +1,4 @@
-"""A forgiving reading of HTML as a tree of block elements with text at the leaves. Inline markup melts into the text."""
+"""A forgiving reading of HTML as a tree of block elements, with the text of inline markup at its leaves."""
 
 import re
 from collections import Counter
@@ -15,7 +15,8 @@ MAX_DEPTH = 120
 # Elements of the HTML standard, by the part that they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {TEXT, *"p pre blockquote ul ol li dl dt dd figure figcaption caption hr hgroup summary".split()}
-CONTAINERS = frozenset("article main section div center address details table thead tbody tfoot tr td th".split())
+TABLES = frozenset("table thead tbody tfoot tr td th".split())
+CONTAINERS = TABLES | {*"article main section div center address details".split()}
 FURNITURE = frozenset("nav header footer aside form fieldset menu dialog".split())
 BLOCKS = PROSE | CONTAINERS | FURNITURE
 CONTROLS = frozenset("button select svg canvas template object audio video".split())
@@ -53,11 +54,11 @@ class Node:
     link_chars: int = 0
     children: list["Node"] = field(default_factory=list)
 
-    def walk(self) -> Iterator["Node"]:
-        """The node and those below it in page order, without what is marked up as furniture."""
+    def walk(self, through: frozenset[str] = BLOCKS) -> Iterator["Node"]:
+        """The node and those below it in page order, by way of the given tags and never of furniture."""
         pending = [self]
         while pending:
-            if not (node := pending.pop()).is_furniture:
+            if not (node := pending.pop()).is_furniture and (node is self or node.tag in through):
                 yield node
                 pending.extend(reversed(node.children))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.dom import PROSE, TEXT, Node, parse
+from earshot.llm.dom import PROSE, TABLES, TEXT, Node, parse
 from earshot.llm.frames import id_of, settled, text_of
 from earshot.llm.texts import decoded
 from earshot.operators.skew import lookup
@@ -29,8 +29,14 @@ MAX_DISTINCT_SIBLINGS = 12
 # Text is constant if this share of its slot's pages have it. Beside varying text, that takes more pages to tell.
 CONSTANT_SHARE, PAGES_FOR_OWN_SLOT, PAGES_FOR_MIXED_SLOT = 0.9, 2, 5
 
-RECURRING_WEIGHT, ARTICLE_WEIGHT = 0.01, 4
-DOMINANT_SHARE = 0.6
+# Constant text weighs next to nothing, but more in an article element, where it may be a story that was copied.
+CONSTANT_WEIGHT, COPIED_WEIGHT = 0.01, 0.1
+
+# A part that is marked up as an article, or has a headline, weighs more. The search enters a part with most weight.
+ARTICLE_WEIGHT, DOMINANT_SHARE = 4, 0.6
+
+# A slot is a menu, or shows a few texts in turn, if that is true of this share of its text.
+CLUTTER_SHARE = 0.8
 
 
 def host_of(url: Column) -> Column:
@@ -73,6 +79,11 @@ class Slot:
     children: list["Slot"]
     weight: float = 0.0
 
+    @property
+    def tag(self) -> str:
+        """The element that fills the slot."""
+        return self.label.partition(" ")[0]
+
 
 def match_trees(a: Slot, b: Slot) -> tuple[int, list]:
     """Simple tree matching: the size of the largest top-down, order-keeping matching of two trees.
@@ -105,22 +116,29 @@ class Wrapper:
         self.pages = pages
         self.slots: dict[Node, Slot] = {}
         self.template: set[Node] = set()
-        self.clutter: set[Node] = set()
+        self.menus: set[Node] = set()
+        self.rotating: set[Node] = set()
         root, witnesses = Slot("body", [], []), {}
         for page in pages:
             witness = witnesses.setdefault(tuple(node.text for node in page.walk() if node.text), len(witnesses))
             tree = _folded([page], witness)
             _merge(root, tree, match_trees(root, tree)[1])
-        self._weigh(root, in_article=False)
+        self._weigh(root, CONSTANT_WEIGHT, in_article=False)
 
     def content(self, page: Node) -> list[str]:
         """The blocks of a page's article, with a varying headline that stands outside it."""
         region, in_article = page, False
         while inner := self._dominant_child(region):
             region, in_article = inner, in_article or inner.is_article
-        inside = list(region.walk())
-        blocks = [node for node in inside if node.text and (in_article or node not in self.clutter)]
+        inside, own = list(region.walk()), set(region.walk(PROSE | TABLES))
         titles = {inner for node in inside if in_article and node.tag == "h1" for inner in node.walk()}
+
+        def is_clutter(node: Node) -> bool:
+            if in_article:
+                return node in self.menus and node not in own and node not in titles
+            return node in self.menus or (node in self.rotating and node not in own)
+
+        blocks = [node for node in inside if node.text and not is_clutter(node)]
         varying = [node for node in blocks if node not in self.template or node in titles]
         # An article that is mostly constant is one story under several addresses, and no template.
         if not varying or (in_article and 2 * _n_chars(varying) < _n_chars(blocks) and self._is_one_story(blocks)):
@@ -129,31 +147,37 @@ class Wrapper:
             varying = self._headline(page, region) + varying
         return [node.text for node in varying]
 
-    def _weigh(self, slot: Slot, in_article: bool) -> float:
+    def _weigh(self, slot: Slot, constant_weight: float, in_article: bool) -> float:
         """Classify the text below a slot, and return its varying text. ``weight`` is the mean per page."""
         self.slots.update((node, slot) for _, node in slot.fillers)
         if all(node.is_furniture for _, node in slot.fillers):
             return 0.0
         in_article = in_article or any(node.is_article for _, node in slot.fillers)
-        if slot.label == TEXT:
-            total = self._weigh_text(slot, in_article)
+        if slot.tag not in PROSE:
+            constant_weight = COPIED_WEIGHT if slot.tag in ("article", "main") else CONSTANT_WEIGHT
+        if slot.tag == TEXT:
+            total = self._weigh_text(slot, constant_weight) * (ARTICLE_WEIGHT if in_article else 1)
         else:
-            total = sum(self._weigh(child, in_article) for child in slot.children)
+            total = sum(self._weigh(child, constant_weight, in_article) for child in slot.children)
+        has_headline = len(slot.children) > 1 and any(child.tag == "h1" for child in slot.children)
+        total *= ARTICLE_WEIGHT if has_headline else 1
         slot.weight = total / len({witness for witness, _ in slot.fillers})
         return total
 
-    def _weigh_text(self, slot: Slot, in_article: bool) -> float:
+    def _weigh_text(self, slot: Slot, constant_weight: float) -> float:
         nodes = [node for _, node in slot.fillers]
         n_pages = len({witness for witness, _ in slot.fillers})
         pages_with = Counter(text for _, text in {(witness, node.text) for witness, node in slot.fillers})
         constant = [node for node in nodes if pages_with[node.text] >= CONSTANT_SHARE * n_pages]
         if n_pages >= (PAGES_FOR_OWN_SLOT if len(constant) == len(nodes) else PAGES_FOR_MIXED_SLOT):
             self.template.update(constant)
-        plain = sum(len(node.text) - node.link_chars for node in nodes)
-        fresh = sum(len(node.text) - node.link_chars for node in nodes if pages_with[node.text] == 1)
-        if 5 * fresh < _n_chars(nodes):
-            self.clutter.update(node for node in nodes if node.link_chars or 1 < pages_with[node.text] < n_pages)
-        return ARTICLE_WEIGHT * plain if in_article else fresh + RECURRING_WEIGHT * plain
+        recurring = [node for node in nodes if 1 < pages_with[node.text] < n_pages]
+        if _n_chars(recurring) > CLUTTER_SHARE * _n_chars(nodes):
+            self.rotating.update(recurring)
+        if sum(node.link_chars for node in nodes) > CLUTTER_SHARE * _n_chars(nodes):
+            self.menus.update(node for node in nodes if node.link_chars)
+        shares = (constant_weight if node in self.template else pages_with[node.text] ** -2 for node in nodes)
+        return sum((len(node.text) - node.link_chars) * share for node, share in zip(nodes, shares))
 
     def _dominant_child(self, node: Node) -> Node | None:
         """The container that holds most of a node's varying text, unless the node is itself the article."""
@@ -169,7 +193,7 @@ class Wrapper:
         return None if has_peers and best.tag not in ("article", "main") else best
 
     def _varies(self, node: Node) -> bool:
-        return any(inner.text and inner not in self.template and inner not in self.clutter for inner in node.walk())
+        return bool({inner for inner in node.walk() if inner.text} - self.template - self.menus - self.rotating)
 
     def _is_one_story(self, blocks: list[Node]) -> bool:
         """Whether the slot that holds most of the varying text is itself mostly constant."""
