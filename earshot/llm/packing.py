@@ -57,7 +57,7 @@ def best_fit(pieces: DataFrame, capacity: int, *, key: Sequence[str] = ("doc_id"
 
 
 def sequences(placed: DataFrame) -> DataFrame:
-    """From placed pieces with binary ``ids``: ``sequence_id, ids``, and the ``doc_ids, offsets`` that mask attention."""
+    """From placed pieces with binary ``ids``: ``sequence_id, ids``, and ``doc_ids, offsets`` to mask attention."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("members")
     ids = F.aggregate("members", F.lit(b""), lambda earlier, member: F.concat(earlier, member["ids"]))
     gathered = placed.groupBy("sequence_id").agg(members).withColumn("ids", ids)
@@ -110,7 +110,8 @@ def _matched(ranked: DataFrame) -> DataFrame:
     sliced = ranked.withColumn("slice", F.shiftright("place", ROW_BITS))
     # The carries of the sweep: one row for each size, kind and boundary between partitions.
     run = ["slice", "rank_size", "is_piece"]
-    totals = sliced.groupBy(*run).agg(F.min("place").alias("first"), F.sum(sign).alias("net")).toArrow().sort_by("first")
+    totals = sliced.groupBy(*run).agg(F.min("place").alias("first"), F.sum(sign).alias("net"))
+    totals = totals.toArrow().sort_by("first")
     net = totals["net"].to_numpy()
     carries = F.broadcast(ranked.sparkSession.createDataFrame(totals.append_column("carry", [np.cumsum(net) - net])))
     level = F.col("carry") + sign * (F.col("place") - F.col("first")) + _if_piece(F.lit(0), F.lit(1))

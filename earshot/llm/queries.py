@@ -29,9 +29,9 @@ def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     checksum = F.crc32(text_of().cast("binary")).alias("text_crc32")
     docs = _documents(spark, data_dir).select(id_of(), size, checksum, "source")
     sharded = sharding.interleave(docs, N_SHARDS, key=["doc_id", "text_crc32"])
-    # Shards are cut by row counts, so the shard under one more cut is not promised.
-    law = {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}
-    return sharded.withColumns(law).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "source")
+    # Shards are cut by row counts, so nothing is promised about a row's shard once there is one more.
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

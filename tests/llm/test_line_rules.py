@@ -44,7 +44,8 @@ def plain_rules(rows, limits):
         failed, depleted = len(words) < 50 or 2 * n_repeat > len(words), 2 * n_left < len(words)
         n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
         own = len(words), sum(map(len, words)), n_symbols, len(worded) - len(set(worded)), n_repeat, failed
-        yield doc_id, *own, not (failed or depleted), len(lines) - len(left), len(words) - n_left, depleted, "\n".join(left)
+        removed = len(lines) - len(left), len(words) - n_left
+        yield doc_id, *own, not (failed or depleted), *removed, depleted, "\n".join(left)
 
 
 def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):

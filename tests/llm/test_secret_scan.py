@@ -17,7 +17,8 @@ HEX = "0123456789abcdef01234567"
 
 @pytest.fixture(scope="module")
 def scanner(spark):
-    return secret_scan.fit(table(spark, [*odd_rows(), *((n, prose(n)) for n in range(200)), (200, f"token={HEX} {HEX}")]))
+    rows = [*odd_rows(), *((n, prose(n)) for n in range(200)), (200, f"token={HEX} {HEX}")]
+    return secret_scan.fit(table(spark, rows))
 
 
 @pytest.mark.parametrize(
