@@ -3,6 +3,8 @@
 Unlike ``rand()``, they do not depend on partitioning, row order or task retries.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,6 +15,9 @@ DEFAULT_SEED = 42
 # Every step moves a position with probability 1/2, so about one in 2**24 is never moved.
 SHUFFLE_STEPS = 24
 
+# A Poisson number lies this many deviations from its mean less often than a double can express.
+POISSON_DEVIATIONS = 10
+
 # The increment and the two multipliers of the SplitMix64 generator.
 SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -48,6 +53,16 @@ def random_vector(length: int, key: Column) -> Column:
     return F.transform(places, lambda place: (F.xxhash64(key, place) * scale).cast("float"))
 
 
+def poisson_draws(keys: np.ndarray, mean: int, n_draws: int) -> np.ndarray:
+    """For each hash in ``keys``, a row of independent Poisson numbers, by inverting their distribution."""
+    spread = POISSON_DEVIATIONS * (math.isqrt(mean) + 2)
+    values = np.arange(max(0, mean - spread), mean + spread)
+    log_odds = np.append(0, np.cumsum(np.log(mean / values[1:])))
+    cumulative = np.cumsum(np.exp(log_odds - log_odds.max()))
+    uniforms = (_mixed(keys.astype(np.uint64)[:, None] ^ _mixed(np.arange(n_draws, dtype=np.uint64))) >> 11) / 2**53
+    return values[np.searchsorted(cumulative, uniforms * cumulative[-1])]
+
+
 def set_digest(*columns: Column | str) -> Column:
     """Aggregate distinct rows to a 128-bit fingerprint that does not depend on their order."""
     halves = [F.bit_xor(seeded_hash(half, 0, *columns)).alias(half) for half in ("high", "low")]

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from earshot.functions.clock import MICROS_PER_DAY, micros_between, utc_date
 from earshot.operators.candidates import drop_seen
@@ -26,6 +27,12 @@ def item_weights(rows: DataFrame) -> DataFrame:
     return rows.groupBy("item_id").agg(F.sum("weight").alias("weight"))
 
 
+def unbounded_weight(rows: DataFrame) -> Column:
+    """Aggregate to the summed ``weight`` in a type that no count can overflow, and that keeps whole numbers exact."""
+    is_whole = isinstance(rows.schema["weight"].dataType, IntegralType)
+    return F.sum(F.col("weight").cast("decimal(28, 0)") if is_whole else "weight").alias("weight")
+
+
 def score_by_item(pairs: DataFrame, items: DataFrame, column: str, name: str = "score") -> DataFrame:
     """Add a column of ``items`` to every pair under ``name``, with 0 for null and unknown items."""
     scored = lookup(pairs, items.select("item_id", F.col(column).alias(name)), "item_id", "left")
@@ -41,12 +48,12 @@ class PopularityModel:
     @classmethod
     def fit(cls, rows: DataFrame) -> "PopularityModel":
         """Learn from interactions, all of which add up."""
-        return cls.from_totals(item_weights(rows))
+        return cls.from_totals(rows.groupBy("item_id").agg(unbounded_weight(rows)))
 
     @classmethod
     def fit_pairs(cls, pairs: DataFrame) -> "PopularityModel":
         """Learn from one row per user and item, which also tells each item's ``audience``."""
-        totals = pairs.groupBy("item_id").agg(F.sum("weight").alias("weight"), F.count("*").alias("audience"))
+        totals = pairs.groupBy("item_id").agg(unbounded_weight(pairs), F.count("*").alias("audience"))
         return cls.from_totals(totals)
 
     @classmethod

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.randomness import DEFAULT_SEED, seeded_hash
+from earshot.functions.randomness import DEFAULT_SEED, poisson_draws, seeded_hash
 from earshot.operators.cleaning import PAIR
 from earshot.operators.nesting import summary_rows
 from earshot.operators.skew import group_sum, lookup, over_groups, over_slices, running_sum
@@ -27,6 +27,8 @@ AUC_MODES = {
     "legacy": ("num_wins > 0", "num_wins div num_pairs"),
 }
 
+DRAWS_PER_STEP = 1_000_000
+
 
 def score_levels(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count ``n_positives`` and ``n_negatives`` at each distinct score."""
@@ -178,10 +180,13 @@ def bootstrap_interval(
 def _resample(n_resamples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, size = np.zeros(n_resamples), np.zeros(n_resamples)
     for batch in batches:
-        for value, n_users, key in zip(*(column.to_pylist() for column in batch.columns)):
-            times = np.random.default_rng(key % 2**64).poisson(n_users, n_resamples)
-            total += times * value
-            size += times
+        values, counts, keys = (column.to_numpy() for column in batch.columns)
+        for n_users in np.unique(counts).tolist():
+            alike = np.flatnonzero(counts == n_users)
+            for rows in np.array_split(alike, 1 + len(alike) * n_resamples // DRAWS_PER_STEP):
+                times = poisson_draws(keys[rows], n_users, n_resamples)
+                total += values[rows] @ times
+                size += times.sum(axis=0)
     yield pa.record_batch({"resample": np.arange(n_resamples), "total": total, "size": size})
 
 

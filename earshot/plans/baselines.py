@@ -22,7 +22,8 @@ from earshot.sources.tables import Tables, as_artists
 
 def popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each artist by its share of all clean scrobbles."""
-    return as_artists(PopularityModel.fit_pairs(clean_pairs(Tables(spark, data_dir).counts())).items)
+    items = PopularityModel.fit_pairs(clean_pairs(Tables(spark, data_dir).counts())).items
+    return as_artists(items.withColumn("weight", F.col("weight").cast("long")))
 
 
 def popularity_score(spark: SparkSession, data_dir: str) -> DataFrame:

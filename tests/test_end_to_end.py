@@ -17,22 +17,26 @@ ROWS_OVER_NOTHING = {
     "approx_profile": 4,
     "auc_confidence_interval": 1,
     "baseline_evaluation": 1,
+    "compare_auc_protocols": 4,
     "compare_list_quality": 30,
     "cross_validate_model": 5,
     "evaluate_initial_model": 1,
     "full_recommender_run": 4,
+    "retrain_and_publish": 2,
     "tune_and_compare": 17,
 }
 
 
-def test_the_full_run_reports_every_step(spark, small_dir, tmp_path):
-    summary = end_to_end.full_recommender_run(spark, small_dir, str(tmp_path), grid=SMALL_GRID)
+def test_the_full_run_reports_every_step(spark, medium_dir, tmp_path):
+    summary = end_to_end.full_recommender_run(spark, medium_dir, str(tmp_path), grid=SMALL_GRID)
     rows = {(row.model, row.split): row for row in summary.collect()}
     assert set(rows) == {("initial", "dev"), ("best", "dev"), ("best", "test"), ("popularity", "test")}
     assert rows["initial", "dev"][4:8] == (10, 1.0, 0.01, 5)
     assert rows["best", "dev"][4:8] == rows["best", "test"][4:8]
     assert {*rows["popularity", "test"][4:8], rows["popularity", "test"].rmse} == {None}
-    sizes = database(small_dir).sql(
+    assert all(row.n_users >= 300 for row in rows.values())
+    assert all(row.mean_auc > (0.6 if row.model == "popularity" else 0.75) for row in rows.values())
+    sizes = database(medium_dir).sql(
         f"SELECT count(*), sum(n_dev), sum(n_test) FROM ({defining_sql()['prepare_splits']})"
     )
     n_users, n_dev, n_test = sizes.fetchall()[0]

@@ -156,7 +156,47 @@ def test_the_initial_model_and_the_baseline_on_the_sample_tables(spark, medium_d
     assert Store(spark, str(tmp_path)).read("predictions").count() == initial.n_scored
     baseline = evaluate.baseline_evaluation(spark, medium_dir).first()
     assert baseline[:5] == ("test", n_test, n_test, n_test_users, n_test_pairs)
-    assert baseline.mean_auc > 0.6
+    assert baseline.mean_auc == pytest.approx(simulated_baseline_auc(medium_dir), abs=2 / n_test_users**0.5)
+
+
+def simulated_baseline_auc(data_dir, n_splits=10):
+    """The baseline's mean AUC over fresh splits, each against all of a user's possible negatives."""
+    connection, random, aucs = database(data_dir), np.random.default_rng(0), []
+    histories = connection.sql("SELECT list([artist_id, scrobbles]) FROM clean_rows GROUP BY user_id").fetchall()
+    listed = np.unique(connection.sql("SELECT artist_id FROM artist_catalog WHERE artist_id IS NOT NULL").fetchall())
+    for _ in range(n_splits):
+        totals, tested = defaultdict(int), []
+        for (history,) in histories:
+            rows, held = random.permutation(history), -(-len(history) // 10) * (len(history) > 4)
+            for artist, count in rows[held:].tolist():
+                totals[artist] += count
+            if len(rows) > 20:
+                tested.append((rows[: -(-held // 2), 0], ~np.isin(listed, rows[:, 0])))
+        scores = np.array([totals[artist] for artist in listed])
+        aucs += [fmean((totals[artist] > scores[free]).mean() for artist in positives) for positives, free in tested]
+    return fmean(aucs)
+
+
+def test_the_lenient_protocol_draws_played_artists_and_scores_lower(spark, medium_dir):
+    rows = {row[:2]: row for row in evaluate.compare_auc_protocols(spark, medium_dir).collect()}
+    assert len(rows) == 4
+    for exclusion in ("history", "split"):
+        strict, legacy = rows[exclusion, "strict"], rows[exclusion, "legacy"]
+        assert strict[2:6] == legacy[2:6] and strict.n_rows > strict.n_scored == strict.n_drawn
+        assert (strict.n_played > 0) == (exclusion == "split")
+        assert strict.n_users > legacy.n_users >= 300
+        assert 0.6 < legacy.mean_auc < strict.mean_auc and strict.mean_auc > 0.75
+
+
+def test_every_fold_of_the_sample_tables_is_predicted_well(spark, medium_dir):
+    for fold in evaluate.cross_validate_model(spark, medium_dir).collect():
+        assert fold.n_users >= 300 and fold.mean_auc > 0.75 and 0 < fold.rmse < 1
+
+
+def test_shares_survive_counts_whose_sum_exceeds_64_bits(spark):
+    rows = [(1, 7, 2**63 - 1), (2, 7, 5), (3, 8, 2**63 - 1), (4, 8, 6)]
+    baseline = PopularityModel.fit(spark.createDataFrame(rows, "user_id long, item_id long, weight long"))
+    assert rows_of(baseline.chart()) == [(1, 8, 0.5), (2, 7, 0.5)]
 
 
 def test_cross_validation_holds_out_every_dealt_row_once_and_trains_on_all_users(spark, odd_dir):
@@ -168,9 +208,10 @@ def test_cross_validation_holds_out_every_dealt_row_once_and_trains_on_all_users
     assert [(row.n_train_users, row.n_fold_users) for row in folds] == users * 5
 
 
-def test_only_the_best_trial_is_measured_on_test(spark, small_dir):
-    trials = evaluate.tune_and_compare(spark, small_dir).collect()
+def test_only_the_best_trial_is_measured_on_test(spark, medium_dir):
+    trials = evaluate.tune_and_compare(spark, medium_dir).collect()
     best = max(trials, key=lambda row: row.dev_auc)
+    assert min(row.dev_auc for row in trials) > 0.7 and best.test_auc > 0.75
     assert [row.trial for row in trials] == list(range(17))
     for row in trials:
         assert {row.is_best, *(figure is not None for figure in row[-3:])} == {row == best}

@@ -127,17 +127,30 @@ GRAPHS = {
 
 @pytest.mark.parametrize("shape", GRAPHS)
 def test_the_core_is_what_repeated_pruning_leaves(spark, shape):
-    core, initial = GRAPHS[shape], degrees(GRAPHS[shape])
+    assert rows_of(graph.dense_core(frame(spark, GRAPHS[shape]))) == pruned(GRAPHS[shape])
+
+
+def pruned(links):
+    core, initial = links, degrees(links)
     while min((left := degrees(core)).values(), default=5) < 5:
         core = {(user, item) for user, item in core if min(left["user", user], left["item", item]) >= 5}
-    expected = sorted((*member, initial[member], degree) for member, degree in left.items())
-    assert rows_of(graph.dense_core(frame(spark, GRAPHS[shape]))) == expected
+    return sorted((*member, initial[member], degree) for member, degree in left.items())
 
 
 @pytest.mark.parametrize("shape", GRAPHS)
 def test_components_are_what_a_search_finds(spark, configure, shape):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    items_of, users_of, expected = sets_by(GRAPHS[shape], 0), sets_by(GRAPHS[shape], 1), []
+    assert rows_of(graph.components(frame(spark, GRAPHS[shape]))) == searched(GRAPHS[shape])
+
+
+def test_the_core_and_the_components_of_the_sample_tables(spark, small_dir):
+    for job, plain in ((structure.dense_core, pruned), (structure.listening_components, searched)):
+        found = rows_of(job(spark, small_dir).replace("artist", "item", "kind"))
+        assert found == plain(sample_links(small_dir)) != []
+
+
+def searched(links):
+    items_of, users_of, expected = sets_by(links, 0), sets_by(links, 1), []
     while items_of:
         users, items, frontier = set(), set(), {min(items_of)}
         while frontier:
@@ -148,7 +161,7 @@ def test_components_are_what_a_search_finds(spark, configure, shape):
         members = [*(("user", user) for user in users), *(("item", item) for item in items)]
         summary = (min(users), len(users), len(items))
         expected += [(*member, *summary) for member in members]
-    assert rows_of(graph.components(frame(spark, GRAPHS[shape]))) == sorted(expected)
+    return sorted(expected)
 
 
 MATRICES = {
