@@ -45,7 +45,7 @@ def solve(
 
 
 def inverse_systems(blocks: LinkBlocks, partners: DataFrame, settings: Settings) -> DataFrame:
-    """For every id, the flattened ``inverse`` that turns the confidence-weighted sum of its partners into its vector."""
+    """Per id, the flattened ``inverse`` that turns the confidence-weighted sum of its partners into its vector."""
     finish = partial(_inverse, gram_matrix(partners, settings.factor_rank), settings)
     reduction = Reduction(partial(_normal_equations, settings), finish, "inverse array<double>")
     return blocks.reduce(partners, settings.factor_rank, reduction).drop("routes")

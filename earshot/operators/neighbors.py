@@ -55,7 +55,7 @@ def item_neighbors(links: DataFrame, k: int = 10, min_shared: int = 3, max_light
     items = materialize(
         lookup(marked, sizes, "user_id", "left")
         .groupBy("item_id")
-        .agg(F.expr("count(*) AS audience"), F.expr("bit_or(bit) AS heavy"), F.expr("sum(if(bit = 0, size, 0)) AS work"))
+        .agg(*map(F.expr, ["count(*) AS audience", "bit_or(bit) AS heavy", "sum(if(bit = 0, size, 0)) AS work"]))
         .where(F.col("audience") >= min_shared)
         .withColumn("traits", F.shiftleft("audience", AUDIENCE_SHIFT) + hot_bit + F.col("heavy"))
     )

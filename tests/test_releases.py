@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, database, matrix_of, rows_of
 QUICK = Settings(factor_rank=4, alpha=2.0, max_iter=2)
 
 RELEASE_VIEWS = """
-    CREATE VIEW dated AS SELECT DISTINCT *, received_at > (SELECT max(received_at) FROM plays) - INTERVAL 168 HOUR AS held
+    CREATE VIEW dated AS
+        SELECT DISTINCT *, received_at > (SELECT max(received_at) FROM plays) - INTERVAL 168 HOUR AS held
         FROM plays WHERE user_id IS NOT NULL AND artist_id IS NOT NULL;
     CREATE VIEW live AS SELECT DISTINCT user_id, artist_id FROM clean_rows;
     CREATE VIEW candidate AS FROM live UNION SELECT user_id, artist_id FROM dated WHERE NOT held;
@@ -51,7 +52,8 @@ def test_a_saved_model_serves_everything_without_a_second_fit(spark, odd_dir, sa
 
     users, user_vectors, items, item_vectors = sides_of(FactorModel.load(spark, saved))
     scores, rows = user_vectors @ item_vectors.T, recommend.serve_saved_model(spark, odd_dir, model=saved).collect()
-    for kind, owners, matches, table, place in (("user", users, items, scores, 1), ("artist", items, users, scores.T, 0)):
+    directions = [("user", users, items, scores, 1), ("artist", items, users, scores.T, 0)]
+    for kind, owners, matches, table, place in directions:
         own = [row for row in rows if row.kind == kind]
         lists = [(row.id, rank, pair[place], pair.score) for row in own for rank, pair in enumerate(row.answers, 1)]
         assert_best_lists(lists, owners, matches, table)
