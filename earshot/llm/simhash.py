@@ -6,8 +6,9 @@ wildcard, and close fingerprints meet in an equality join (Zhang et al., "HmSear
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import islice, pairwise, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ SHINGLES_AT_ONCE = 1 << 16
 
 # A signature with more fingerprints than this yields a spanning forest of its links, and not the pairs.
 MAX_JOINED_BUCKET = 16
+FIRST_COMPARISONS = 16
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -144,20 +146,28 @@ def _spanning_forest(max_distance: int, tiles: pa.Table) -> pa.Table:
     """At most one edge per fingerprint, connecting those that are linked within a tile.
 
     Close fingerprints agree wholly on one of ``max_distance + 1`` sets of bits, so only those are compared.
+    A few comparisons each already join most of a dense group, which then need not be compared within itself.
     """
     values, nodes = np.unique(tiles["fingerprint"].to_numpy().view(np.uint64), return_inverse=True)
+    masks = [sum(1 << bit for bit in range(first, BITS, max_distance + 1)) for first in range(max_distance + 1)]
     roots = np.arange(len(values))
-    for first_bit in range(max_distance + 1):
-        mask = np.uint64(sum(1 << bit for bit in range(first_bit, BITS, max_distance + 1)))
-        keys = mixed(tiles["tile"].to_numpy(), values[nodes] & mask)
-        order = np.argsort(keys)
-        starts, lengths = runs(keys[order])
-        members, run_ends, places = nodes[order], np.repeat(starts + lengths, lengths), np.arange(len(order))
-        for step in range(1, lengths.max()):
-            places = places[places + step < run_ends[places]]
-            a, b = members[places], members[places + step]
-            is_new = (np.bitwise_count(values[a] ^ values[b]) <= max_distance) & (roots[a] != roots[b])
-            roots = joined_trees(roots, a[is_new], b[is_new])
+    for n_comparisons, mask in product((FIRST_COMPARISONS, len(nodes)), masks):
+        keys = mixed(tiles["tile"].to_numpy(), values[nodes] & np.uint64(mask))
+        for a, b in islice(_unjoined_pairs(nodes, keys, roots[nodes]), n_comparisons):
+            is_link = np.bitwise_count(values[a] ^ values[b]) <= max_distance
+            roots = joined_trees(roots, a[is_link], b[is_link])
     signed = values.view(np.int64)
     has_parent = roots != np.arange(len(values))
     return pa.table({"a": signed[roots[has_parent]], "b": signed[has_parent]})
+
+
+def _unjoined_pairs(nodes: np.ndarray, keys: np.ndarray, roots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of nodes with equal keys and different roots, one partner for every node at a time."""
+    order = np.lexsort((roots, keys))
+    nodes, (key_starts, key_sizes) = nodes[order], runs(keys[order])
+    key_ends = np.repeat(key_starts + key_sizes, key_sizes)
+    tree_starts, tree_sizes = runs(key_ends * len(nodes) + roots[order])
+    places, partners = np.arange(len(nodes)), np.repeat(tree_starts + tree_sizes, tree_sizes)
+    while (is_left := partners < key_ends[places]).any():
+        places, partners = places[is_left], partners[is_left] + 1
+        yield nodes[places], nodes[partners - 1]
