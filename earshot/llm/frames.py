@@ -1,12 +1,20 @@
 """DataFrame helpers that several of the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = threading.Lock()
+_open_blocks: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 def text_of(name: str = "text") -> Column:
     """A text column in which null counts as empty."""
@@ -31,12 +39,22 @@ def whole_row(rows: DataFrame, *without: str) -> Column:
     return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name.lower() not in without))
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """``materialize``, which also frees the shuffle files of the step at once, since no retry needs them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each write in the block as soon as it ends, since no retry needs them then."""
+    # Blocks may overlap on several threads, and the last one to end puts back what the first one found.
+    with _lock:
+        found = _open_blocks.setdefault(spark, [])
+        found.append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        with _lock:
+            spark.conf.set(SHUFFLE_CLEANUP, found.pop())
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """``materialize``, leaving no shuffle files behind."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
