@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     doc = F.struct(id_of(), F.xxhash64(text_of()).alias("digest")).alias("doc")
     corpus = docs.select(doc, text_of().cast("binary").alias("bytes"))
     candidates = settled(_candidates(corpus, window))
-    fragments = settled(_distinct_fragments(corpus, candidates, window))
+    fragments = _distinct_fragments(corpus, candidates, window)
     n_blocks = math.ceil((fragments.agg(F.sum("size")).first()[0] or 1) / BLOCK_BYTES)
     blocks = fragments.select("doc", "start", "bytes", hashed_block(n_blocks, "route"))
     firsts = per_block(blocks, n_blocks, partial(_first_windows, window), f"{DOC}, start int, end int")
@@ -83,9 +83,13 @@ def _distinct_fragments(corpus: DataFrame, candidates: DataFrame, window: int) -
     route = F.when(F.col("is_hot").isNull(), F.col("anchor")).alias("route")
     wanted = flagged.groupBy("doc").agg(F.collect_set(F.struct("start", "end", route)).alias("wanted"))
     cut = corpus.join(wanted, "doc").mapInArrow(partial(_cut, window), f"{DOC}, start int, route long, bytes binary")
+    # Neighbouring fragments overlap and so are stored compactly, after which the shuffled texts can go.
+    cut = settled(cut)
     copies = cut.groupBy(F.coalesce("route", F.xxhash64("bytes")).alias("route"), "bytes")
     earliest = copies.agg(F.min(F.struct("doc", "start")).alias("place"))
-    return earliest.select("route", "bytes", F.length("bytes").alias("size"), "place.*")
+    fragments = settled(earliest.select("route", "bytes", F.length("bytes").alias("size"), "place.*"))
+    release(cut)
+    return fragments
 
 
 def _all_fragments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
