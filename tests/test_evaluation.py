@@ -124,7 +124,8 @@ def test_the_earliest_of_the_best_trials_wins(aucs, best):
 
 def test_a_stopped_search_runs_only_the_missing_trials(spark, planted, tmp_path, monkeypatch):
     trainer, dev = Trainer(planted.train), planted.holdout("dev")
-    trials, fitted = [Settings(factor_rank=rank, max_iter=3) for rank in (1, 4, 2)], []
+    # Once trained, two factors tell four groups apart as well as four do, so the last trial is cut short.
+    trials, fitted = [Settings(factor_rank=rank, max_iter=n) for rank, n in ((1, 3), (4, 3), (2, 1))], []
 
     def fit_or_stop(settings, iterations):
         fitted.append(settings.factor_rank)
