@@ -209,22 +209,23 @@ def _reduce_block(reduction: Reduction, delivery: np.dtype, hot: np.ndarray, blo
     places = np.searchsorted(partners, received["id"])
     is_needed = partners.take(places, mode="clip") == received["id"]
     vectors[places[is_needed]] = received["vector"][is_needed]
-    parts = []
-    for alike in _by_degree(links, vectors.shape[1]):
-        summaries = reduction.summarize(vectors.take(alike["place"], axis=0), alike["weight"])
-        is_hot = np.isin(alike["id"][:, 0], hot)
+    links = as_opaque(links).take(np.argsort(links["id"], kind="stable")).view(LINK)
+    starts, degrees = runs(links["id"])
+    ids, routes, parts = links["id"][starts], _distinct_per_run(links["onward"], degrees), []
+    for members, summaries in _summaries(reduction, vectors, links, starts, degrees):
+        is_hot = np.isin(ids[members], hot)
         if is_hot.any() or not parts:
-            parts.append(pa.table({"id": alike["id"][is_hot, 0], "summary": as_lists(summaries[is_hot])}))
-            alike, summaries = alike[~is_hot], summaries[~is_hot]
-        routes = _distinct_per_row(alike["onward"])
-        parts.append(pa.table({"id": alike["id"][:, 0], **reduction.finish(summaries), "routes": routes}))
+            parts.append(pa.table({"id": ids[members[is_hot]], "summary": as_lists(summaries[is_hot])}))
+            members, summaries = members[~is_hot], summaries[~is_hot]
+        parts.append(pa.table({"id": ids[members], **reduction.finish(summaries), "routes": routes.take(members)}))
     return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
 
-def _distinct_per_row(blocks: np.ndarray) -> pa.ListArray:
-    ordered = np.sort(blocks, axis=1)
-    is_new = np.diff(ordered, axis=1, prepend=-1) != 0
-    return pa.ListArray.from_arrays(np.int32(np.append(0, is_new.sum(axis=1).cumsum())), ordered[is_new])
+def _distinct_per_run(blocks: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    firsts = np.arange(len(lengths) + 1) << 32
+    codes = np.sort(np.repeat(firsts[:-1], lengths) | blocks)
+    codes = codes[runs(codes)[0]]
+    return pa.ListArray.from_arrays(np.int32(np.searchsorted(codes, firsts)), codes.astype(np.int32))
 
 
 def _finish_summaries(reduction: Reduction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,12 +235,19 @@ def _finish_summaries(reduction: Reduction, batches: Iterator[pa.RecordBatch]) -
             yield pa.record_batch({"id": alike["id"], **reduction.finish(as_matrix(alike["summary"]))})
 
 
-def _by_degree(links: np.ndarray, length: int) -> Iterator[np.ndarray]:
-    """The links of ids with equally many partners, as arrays with one row per id."""
-    order = np.argsort(links["id"], kind="stable")
-    starts, degrees = runs(links["id"][order])
-    for degree in np.unique(degrees):
-        alike = starts[degrees == degree]
-        step = max(1, NUMBERS_PER_STEP // (length * max(length, degree)))
-        for first in range(0, len(alike), step):
-            yield links.take(order[alike[first : first + step, None] + np.arange(degree)])
+def _summaries(
+    reduction: Reduction, vectors: np.ndarray, links: np.ndarray, starts: np.ndarray, degrees: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some of a block's ids at a time, with their summaries. Those of equal degree are computed together."""
+    order, length = np.argsort(degrees, kind="stable"), vectors.shape[1]
+    steps = np.cumsum(length * np.maximum(length, degrees[order])) // NUMBERS_PER_STEP
+    places, weights = np.ascontiguousarray(links["place"]), np.ascontiguousarray(links["weight"])
+    for members in np.split(order, runs(steps)[0][1:]):
+        firsts, parts = runs(degrees[members])[0], []
+        for alike in np.split(members, firsts[1:]):
+            own = starts[alike, None] + np.arange(degrees[alike[0]])
+            parts.append(reduction.summarize(vectors.take(places[own], axis=0), weights[own]))
+        summaries = np.zeros((len(members), max(part.shape[1] for part in parts)))
+        for first, part in zip(firsts, parts):
+            summaries[first : first + len(part), : part.shape[1]] = part
+        yield members, summaries
