@@ -23,7 +23,7 @@ MAX_REMEMBERED_WORDS = 1 << 19
 ENCODED_BYTES_AT_ONCE = 1 << 13
 
 # A tokenizer may work word by word only if that changes nothing in this text.
-PROBE = " It's  a\ttest:\n\n12 34 , x\r\n\vy\f-  - e ́ "
+PROBE = " It's  a\ttest:\n\n12 34 , x\r\n\vy\f-  - e \u0301 "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, max_length: int, end_id: int) -> DataFrame:
