@@ -7,6 +7,7 @@ and ``has_body``, which is false for a revisit that stands for the payload witho
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.llm.frames import freeing_shuffles
 from earshot.operators.skew import lookup
 
 RECORD_END = b"\r\n\r\n"
@@ -31,8 +32,8 @@ def store(records: DataFrame, path: str) -> None:
     Payloads are merged only where their bytes are equal; different bytes under one address raise
     ``ValueError``. The heads are written last, so an archive that can be opened is complete.
     """
-    payloads = records.select("address", "payload").distinct()
-    payloads.write.parquet(f"{path}/payloads", compression="zstd")
+    with freeing_shuffles(records.sparkSession):
+        records.select("address", "payload").distinct().write.parquet(f"{path}/payloads", compression="zstd")
     stored = records.sparkSession.read.schema(PAYLOADS).parquet(f"{path}/payloads")
     if clash := stored.groupBy("address").count().where("count > 1").first():
         raise ValueError(f"Different payloads have the address {clash.address.hex()}")
