@@ -36,7 +36,7 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 MARKUP = re.compile(
     rf"<(?:(script|style|title|textarea|noscript|iframe)(?=[\s>]){ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1\s*>|\Z))"
-    rf"|(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>)",
+    rf"|(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
