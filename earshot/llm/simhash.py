@@ -21,7 +21,7 @@ from earshot.llm.frames import free_name, id_of, settled, text_of
 from earshot.llm.texts import encoded, mixed, text_function
 from earshot.operators.graph import component_labels, joined_trees
 from earshot.operators.skew import hashed_block, lookup, per_block
-from earshot.session import group_limit
+from earshot.session import group_limit, shuffle_partitions
 from earshot.sources.scratch import release
 
 BITS = 64
@@ -78,11 +78,13 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must lie between 0 and {BITS - 1}, not {max_distance}")
-    index = fingerprints.select("fingerprint", F.explode(_signatures(max_distance)).alias("signature"))
+    # Tasks are sized by the bytes that they read, and a fingerprint's eight bytes become 64 rows.
+    dealt = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    index = dealt.select("fingerprint", F.explode(_signatures(max_distance)).alias("signature"))
     crowded = settled(index.groupBy("signature").count().where(F.col("count") > MAX_JOINED_BUCKET))
     sparse = lookup(index, crowded, "signature", "anti")
     is_link = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    # Size estimates do not see the 64 rows per fingerprint, so a broadcast must be ruled out.
+    # Size estimates do not see those rows either, so a broadcast must be ruled out.
     left, right = (sparse.withColumnRenamed("fingerprint", side).hint("merge") for side in "ab")
     pairs = left.join(right, "signature").where(is_link).select("a", "b")
     return pairs.union(_crowded_links(index, crowded, max_distance))
