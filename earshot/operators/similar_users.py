@@ -1,37 +1,26 @@
-"""Pairs of users with largely the same items, found by MinHash banding and then verified exactly."""
+"""Pairs of users with largely the same items, found through their rarest items and then verified.
 
-import math
-from functools import partial
+With every set ordered from its rarest item on, two similar sets share an item near the start of both
+(Xiao et al., WWW 2008). Only those starts are joined, so the most popular items rarely bring users together.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.batches import runs
-from earshot.functions.randomness import DEFAULT_SEED, seeded_hash, set_digest
+from earshot.functions.randomness import set_digest
 from earshot.operators.cleaning import PAIR
-from earshot.operators.skew import hashed_block, lookup, per_block, tiled_join
-from earshot.session import group_limit, task_count
+from earshot.operators.skew import lookup, over_groups, row_position, tiled_join
 from earshot.sources.scratch import materialize
 
-# Bands are made long enough that users with this little in common rarely meet, however many there are.
-BACKGROUND_JACCARD = 0.05
-
 # Each set is also hashed into a bitmap of this many 64-bit words.
 BITMAP_WORDS = 4
 
-MIN_LINKS_PER_BLOCK, MAX_LINKS_PER_BLOCK = 10_000, 100_000
-
 
-def similar_users(
-    links: DataFrame, threshold: float = 0.5, min_items: int = 10, miss_rate: float = 0.005, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def similar_users(links: DataFrame, threshold: float = 0.5, min_items: int = 10) -> DataFrame:
     """``user_a, user_b, n_shared, jaccard`` for users of at least ``min_items`` whose Jaccard reaches ``threshold``.
 
-    Every row is exact. A pair right at the threshold is missed with probability ``miss_rate``, a more
-    similar one less often, and one with identical sets never. Users with identical sets are searched as
-    one, so that copies of an account cost nothing until their rows are written.
+    Every row is exact and no pair is missed. Users with identical sets are searched as one, so that copies
+    of an account cost nothing until their rows are written.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
@@ -41,10 +30,8 @@ def similar_users(
     users = materialize(lookup(sets, leaders, ["high", "low"], "left"))
     searched = users.where("user_id = leader")
 
-    met = _shared_buckets(links, searched, threshold, miss_rate, seed)
-    left, right = (met.selectExpr("bucket", f"user_id AS {end}") for end in "ab")
-    candidates = tiled_join(left, right, ["bucket"]).where("a < b").select("a", "b")
-    matches = _verified(_plausible(candidates, searched, threshold), links, threshold)
+    prefixes = materialize(_prefixes(links, searched, threshold))
+    matches = _verified(_candidates(prefixes, threshold), links, threshold)
 
     copied = users.where("user_id != leader").selectExpr("leader AS a", "leader AS b", "size", "1.0d").distinct()
     pairs = matches.union(copied)
@@ -55,12 +42,6 @@ def similar_users(
     )
 
 
-def banding(n_sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands, and of hashes in each, that meets ``miss_rate`` with few chance collisions."""
-    n_hashes = max(2, math.ceil(math.log(max(n_sets, 1), 1 / BACKGROUND_JACCARD)))
-    return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**n_hashes))), n_hashes
-
-
 def _describe_sets(links: DataFrame) -> DataFrame:
     """Per user the ``size`` of their set, its digest ``high, low`` and its ``bitmap``."""
     bits = links.withColumn("bit", F.pmod(F.hash("item_id"), F.lit(64 * BITMAP_WORDS)))
@@ -71,63 +52,36 @@ def _describe_sets(links: DataFrame) -> DataFrame:
     return sets.select("user_id", "size", "digest.*", "bitmap")
 
 
-def _shared_buckets(links: DataFrame, searched: DataFrame, threshold: float, miss_rate: float, seed: int) -> DataFrame:
-    """``user_id, bucket`` wherever several users agree in all the smallest hashes of a band."""
-    spark = links.sparkSession
-    n_sets, n_links = searched.agg(F.count("*"), F.sum("size")).first()
-    shape = banding(n_sets, threshold, miss_rate)
-    multipliers = np.random.default_rng(seed % 2**64).integers(-(2**63), 2**63, shape) | 1
-    n_blocks = task_count(spark, n_links or 0, at_least=MIN_LINKS_PER_BLOCK, at_most=MAX_LINKS_PER_BLOCK)
-    is_hot = F.col("size") > group_limit(spark)
-    dealt = lookup(links, searched.select("user_id", "size"), "user_id").select(
-        hashed_block(n_blocks, "user_id", F.when(is_hot, F.col("item_id"))),
-        F.col("user_id").cast("long"),
-        is_hot.alias("is_hot"),
-        seeded_hash("minhash", seed, "item_id").alias("key"),
-    )
-    schema = "user_id long, value long, hash_no long"
-    hashed = materialize(per_block(dealt, n_blocks, partial(_smallest_hashes, multipliers), schema))
-    of_hot_users = (
-        hashed.where("hash_no IS NOT NULL")
-        .groupBy("user_id", "hash_no")
-        .agg(F.min("value").alias("value"))
-        .groupBy("user_id", F.floor(F.col("hash_no") / shape[1]))
-        .agg(F.bit_xor("value").alias("bucket"))
-        .select("user_id", "bucket")
+def _prefixes(links: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The links that could be the rarest that a user shares with a match; ``n_left`` items are no rarer."""
+    audiences = links.groupBy("item_id").agg(F.count("*").alias("audience"))
+    counted = lookup(links, audiences, "item_id", "left")
+    placed = over_groups(counted, ["user_id"], ["audience", "item_id"], {"place": row_position()}, sized_by=links)
+    return (
+        lookup(placed, sets.select("user_id", "size", "bitmap"), "user_id")
+        .selectExpr(*PAIR, "size", "size - place + 1 AS n_left", "bitmap")
+        .where(F.col("n_left") / F.col("size") >= threshold)
     )
-    buckets = of_hot_users.union(hashed.where("hash_no IS NULL").select("user_id", "value"))
-    return materialize(lookup(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket", "semi"))
-
-
-def _smallest_hashes(multipliers: np.ndarray, block: pa.Table) -> pa.Table:
-    """One bucket per user and band. A hot user's items are spread, so they get every minimum by ``hash_no``."""
-    block = block.sort_by("user_id")
-    ids, keys = block["user_id"].to_numpy(), block["key"].to_numpy()
-    starts, _ = runs(ids)
-    users, is_hot = ids[starts], block["is_hot"].to_numpy()[starts]
-    minima = np.column_stack([np.minimum.reduceat(keys * multiplier, starts) for multiplier in multipliers.flat])
-    buckets = np.bitwise_xor.reduce(minima[~is_hot].reshape(-1, *multipliers.shape), axis=2)
-    whole = {"user_id": users[~is_hot].repeat(len(multipliers)), "value": buckets.ravel()}
-    parts = {
-        "user_id": users[is_hot].repeat(multipliers.size),
-        "value": minima[is_hot].ravel(),
-        "hash_no": np.tile(np.arange(multipliers.size), is_hot.sum()),
-    }
-    return pa.concat_tables([pa.table(whole), pa.table(parts)], promote_options="default")
-
-
-def _plausible(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The distinct ``a, b, size_a, size_b`` whose sizes and bitmaps do not rule the threshold out.
-
-    Every bit in which two bitmaps differ stands for at least one item that only one of the sets has.
+
+
+def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """The distinct ``a, b, size_a, size_b`` that may reach the threshold, where ``a`` has the smaller set.
+
+    Two sets share at most what is left of either from their rarest common item on, and every bit in which
+    their bitmaps differ stands for an item that only one has. Both bounds apply before a pair leaves the join.
     """
-    for end in "ab":
-        side = sets.selectExpr(f"user_id AS {end}", f"size AS size_{end}", f"bitmap AS bitmap_{end}")
-        candidates = lookup(candidates, side, end, "left")
+    described = ("size", "n_left", "bitmap")
+    smaller, larger = (
+        prefixes.selectExpr("item_id", f"user_id AS {end}", *(f"{name} AS {name}_{end}" for name in described))
+        for end in "ab"
+    )
+    smaller = smaller.where(F.expr("n_left_a / (2 * size_a - n_left_a)") >= threshold)
     differing = " + ".join(f"bit_count(bitmap_a[{word}] ^ bitmap_b[{word}])" for word in range(BITMAP_WORDS))
-    both, apart = F.expr("size_a + size_b"), F.expr(f"greatest(abs(size_a - size_b), {differing})")
+    most_shared = F.expr(f"least(n_left_a, n_left_b, (size_a + size_b - ({differing})) div 2)")
     return (
-        candidates.where((both - apart) / (both + apart) >= threshold)
+        tiled_join(smaller, larger, ["item_id"])
+        .where("size_a < size_b OR (size_a = size_b AND a < b)")
+        .where(most_shared / (F.expr("size_a + size_b") - most_shared) >= threshold)
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )

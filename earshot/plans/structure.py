@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.functions.randomness import DEFAULT_SEED
 from earshot.models.factors import INITIAL, Settings
 from earshot.models.segments import segment_users
 from earshot.models.training import fit
@@ -28,9 +27,9 @@ def matrix_spectrum(spark: SparkSession, data_dir: str, k: int = 50) -> DataFram
     return singular_values(clean_links(Tables(spark, data_dir).counts()), k)
 
 
-def approx_similar_users(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find taste twins and second accounts: users who share at least half of all their artists."""
-    return similar_users(clean_links(Tables(spark, data_dir).counts()), seed=seed)
+    return similar_users(clean_links(Tables(spark, data_dir).counts()))
 
 
 def taste_segments(spark: SparkSession, data_dir: str, n_segments: int = 10, settings: Settings = INITIAL) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from earshot.models.popularity import PopularityModel
 from earshot.operators import graph
 from earshot.operators.neighbors import item_neighbors
-from earshot.operators.similar_users import banding, similar_users
+from earshot.operators.similar_users import similar_users
 from earshot.operators.spectrum import singular_values
 from earshot.plans import structure
 from earshot.session import GROUP_LIMIT_SETTING
@@ -85,14 +85,11 @@ def test_users_who_have_the_whole_head_of_the_chart_still_get_lists(spark):
     assert rows_of(baseline.recommend_unseen(frame(spark, links)).drop("score")) == sorted(expected)
 
 
-def assert_twins(found, links):
-    sets = {user: items for user, items in sets_by(links, 0).items() if len(items) >= 10}
+def assert_twins(found, links, threshold=0.5, min_items=10):
+    sets = {user: items for user, items in sets_by(links, 0).items() if len(items) >= min_items}
     overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
-    expected = {(a, b, shared, shared / either) for a, b, shared, either in overlaps if 2 * shared >= either}
-    missed = expected - set(found)
-    assert len(found) == len(expected - missed)
-    assert len(missed) <= max(1, 0.01 * len(expected))
-    assert all(jaccard < 1 for *_, jaccard in missed)
+    expected = [(a, b, shared, shared / either) for a, b, shared, either in overlaps if shared / either >= threshold]
+    assert sorted(found) == expected
 
 
 @pytest.mark.usefixtures("either_grouping")
@@ -108,10 +105,10 @@ def test_twins_on_the_sample_tables(spark, small_dir):
     assert_twins(rows_of(structure.approx_similar_users(spark, small_dir)), sample_links(small_dir))
 
 
-@pytest.mark.parametrize("n_sets", [0, 10, 10**4, 10**9])
-def test_banding_meets_the_miss_rate(n_sets):
-    n_bands, n_hashes = banding(n_sets, 0.5, 0.005)
-    assert (1 - 0.5**n_hashes) ** n_bands <= 0.005 < (1 - 0.5**n_hashes) ** (n_bands - 1)
+@pytest.mark.parametrize("threshold", [0.3, 2 / 3])
+def test_no_twins_are_missed_among_small_sets_that_lie_right_at_the_threshold(spark, threshold):
+    links = random_links(120, 12, 600)
+    assert_twins(rows_of(similar_users(frame(spark, links), threshold, min_items=1)), links, threshold, min_items=1)
 
 
 GRAPHS = {
