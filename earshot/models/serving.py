@@ -1,6 +1,7 @@
 """Ranked lists from a factor model. Ranks start at 1, and equal scores go to the smaller id."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from earshot.models.popularity import PopularityModel, give_everyone
 from earshot.operators.candidates import drop_seen
 from earshot.operators.cleaning import distinct_ids
 from earshot.operators.link_blocks import PARTNER
-from earshot.operators.skew import top_k
+from earshot.operators.skew import lookup, top_k
 from earshot.operators.vector_search import VectorIndex
 from earshot.sources.scratch import materialize
 
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 
 AS_USER_LISTS = {"id": "user_id", "match_id": "item_id"}
 
+# A search for unseen items first allows for this many seen ones, and for so many times more with each further try.
+SEEN_ALLOWANCE, ALLOWANCE_GROWTH = 200, 16
+
 
 def items_for_users(model: FactorModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
     """``user_id, rank, item_id, score``: the best items of all trained users, played ones included.
@@ -39,14 +43,29 @@ def users_for_items(model: FactorModel, k: int = 10, items: DataFrame | None = N
 def unseen_items_for_users(model: FactorModel, links: DataFrame, k: int = 10) -> DataFrame:
     """``items_for_users`` without the distinct ``links``.
 
-    A user with n links has k other items among their best n + k, so that is how deep each is searched.
+    A user with n links has k other items among their best n + k, so that is how deep most are searched. Long
+    histories start less deep, and go deeper only while the list is not full. Their cost thus follows how
+    many of their best items they have seen, and not how many they have seen in all.
     """
     n_seen = links.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("n_seen"))
-    users = _side(model, "user").join(n_seen, "id", "left")
-    index = VectorIndex(_side(model, "item"), model.settings.factor_rank)
-    found = index.candidates(users, F.coalesce("n_seen", F.lit(0)) + k).withColumnsRenamed(AS_USER_LISTS)
-    lists = top_k(drop_seen(found, links), ["user_id"], [F.desc("score"), "item_id"], k)
-    return lists.select("user_id", "rank", "item_id", "score")
+    users = materialize(_side(model, "user").join(n_seen, "id", "left").fillna(0, "n_seen"))
+    index, best_first = VectorIndex(_side(model, "item"), model.settings.factor_rank), [F.desc("score"), "item_id"]
+
+    def best_unseen(found: DataFrame, seen: DataFrame) -> DataFrame:
+        unseen = drop_seen(found.withColumnsRenamed(AS_USER_LISTS), seen)
+        return top_k(unseen, ["user_id"], best_first, k).select("user_id", "rank", "item_id", "score")
+
+    allowance = SEEN_ALLOWANCE
+    lists = [best_unseen(index.candidates(users.where(F.col("n_seen") <= allowance), F.col("n_seen") + k), links)]
+    waiting = users.where(F.col("n_seen") > allowance)
+    while not waiting.isEmpty():
+        seen = lookup(links, waiting.selectExpr("id AS user_id"), "user_id", "semi")
+        tried = materialize(best_unseen(index.top_k(waiting, allowance + k), seen))
+        full = tried.where(F.col("rank") == k).selectExpr("user_id AS id")
+        waiting = materialize(waiting.where(F.col("n_seen") > allowance).join(full, "id", "anti"))
+        lists.append(tried.join(waiting.selectExpr("id AS user_id"), "user_id", "anti"))
+        allowance *= ALLOWANCE_GROWTH
+    return reduce(lambda some, more: some.union(more), lists)
 
 
 def approximate_items_for_users(model: FactorModel, k: int = 10, recall: float = 0.97) -> DataFrame:

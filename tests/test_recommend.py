@@ -124,7 +124,9 @@ def test_a_subset_of_artists_gets_the_same_lists(spark, odd_dir, dense, chosen):
     assert_best_lists(artist_lists(result), dense.items[is_picked], dense.users, dense.scores.T[is_picked])
 
 
-def test_unseen_lists_are_as_long_as_the_candidates_allow(spark, odd_dir, dense):
+@pytest.mark.parametrize("allowance", [2, 1_000])
+def test_unseen_lists_are_as_long_as_the_candidates_allow(spark, odd_dir, dense, monkeypatch, allowance):
+    monkeypatch.setattr("earshot.models.serving.SEEN_ALLOWANCE", allowance)
     result, is_new = recommend.recommend_unseen(spark, odd_dir), dense.weights == 0
     assert_best_lists(user_lists(result), dense.users, dense.items, np.where(is_new, dense.scores, -np.inf))
     assert column_by(result, "user_id", "n_candidates") == dict(zip(dense.users, is_new.sum(axis=1)))
