@@ -112,5 +112,5 @@ def check_same_members(before: DataFrame, after: DataFrame) -> None:
 
 def fingerprint(rows: DataFrame) -> str:
     """A short text that stands for a table's rows in any order, to tell whether saved work belongs to it."""
-    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
     return f"{n_rows}:{total}"
