@@ -29,9 +29,11 @@ def best_fit(pieces: DataFrame, capacity: int, *, key: Sequence[str] = ("doc_id"
     No sequence holds more than ``capacity``, and new ones are opened only as a lower bound demands.
     A hash of ``key`` ranks equal lengths; rows that tie in it too all stay, in any order. A length that is
     null or outside 1 to ``capacity`` raises an error. Existing columns of the two names are replaced.
+
+    Only sizes go through the steps. The other columns, such as token ids, are stored once and joined back.
     """
     refusal = F.raise_error(F.lit(f"A piece's length must lie between 1 and {capacity}"))
-    state = settled(
+    numbered = settled(
         pieces.select(
             whole_row(pieces, "sequence_id", "offset").alias("row"),
             F.lit(True).alias("is_piece"),
@@ -41,7 +43,7 @@ def best_fit(pieces: DataFrame, capacity: int, *, key: Sequence[str] = ("doc_id"
             *(F.lit(None).cast("long").alias(name) for name in ("sequence_id", "offset")),
         )
     )
-    states, n_sequences = [state], 0
+    states, n_sequences = [numbered.drop("row")], 0
     while step := _plan_step(unplaced := states[-1].where("offset IS NULL"), capacity):
         opened = pieces.sparkSession.range(n_sequences, n_sequences + step.n_new).selectExpr(
             "false AS is_piece", f"{capacity}L AS size", "id AS draw", "id AS sequence_id"
@@ -50,10 +52,11 @@ def best_fit(pieces: DataFrame, capacity: int, *, key: Sequence[str] = ("doc_id"
         current = unplaced.where(F.col("size") >= step.smallest).unionByName(opened, allowMissingColumns=True)
         ranked = _offers(current, step).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
         ranked = settled(ranked.withColumn("place", F.monotonically_increasing_id()))
-        states.append(settled(_updated(_matched(ranked), capacity).select(*state.columns)))
+        states.append(settled(_updated(_matched(ranked), capacity).select(*states[0].columns)))
         release(ranked)
     placed = reduce(lambda some, more: some.union(more), states).where("offset IS NOT NULL")
-    return placed.select("row.*", "sequence_id", "offset")
+    places = placed.select("number", "sequence_id", "offset")
+    return numbered.select("number", "row").join(places, "number", "left").select("row.*", "sequence_id", "offset")
 
 
 def sequences(placed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from earshot.sources.tables import Tables
 MIN_QUALITY = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 TOKENIZER_NAME, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
+PIECE_KEY = ("doc_id", "piece", "start", "length", "ids_crc32")
 
 
 def is_held_out() -> Column:
@@ -56,7 +57,17 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str, tokenize
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
+    return packing.best_fit(_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS, key=PIECE_KEY)
+
+
+def training_sequences(
+    spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The sequences that ``pack_sequences`` lays out, with their token ids: ``sequence_id, ids, doc_ids, offsets``."""
+    return packing.sequences(packing.best_fit(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS, key=PIECE_KEY))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = token_pieces(docs, tokenizer_file, max_length=SEQUENCE_TOKENS, end_id=END_ID)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.best_fit(summed, SEQUENCE_TOKENS, key=summed.columns)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
