@@ -49,21 +49,25 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the matches of each pattern, a digest of those, and all secrets as ``kind:start:end``."""
+    """Per document, the matches of each pattern, a digest of those, and all secrets as ``kind:start:end``.
+
+    ``spans`` lists whole matches, and ``value_spans`` the parts of them that redaction replaces.
+    """
     docs = _documents(spark, data_dir)
     found = docs.select(id_of(), secret_scan.fit(docs).spans(text_of()).alias("spans"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    def listed(spans: Column, start: str = "start") -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"])), ",")
 
     return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        listed(F.col("spans"), "value_start").alias("value_spans"),
     )
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,7 @@ from earshot.llm.texts import (
     text_function,
 )
 
-Span = tuple[str, int, int]
-
-# Each kind's pattern, whose last group is the secret, and the length that the secret must have.
+# Each kind's pattern, whose group is the secret value, and the length that the value must have.
 PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -48,7 +47,7 @@ PATTERNS = {
 LEARNED = "tagged"
 KINDS = [*PATTERNS, LEARNED]
 
-SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}))
 
 FEATURE_BITS = 18
 EXCERPT_TOKENS, EXCERPTS_PER_TEXT = 24, 8
@@ -69,6 +68,20 @@ CLASS_BITS = byte_classes(
 SIZE_STEPS = np.searchsorted([1, 2, 3, 4, 6, 8, 12, 16, 20, 24, 32, 48], np.arange(49), "right")
 
 
+class Span(NamedTuple):
+    """A finding in code points. That of an assignment begins with the name; all others are the value alone."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+
+    @property
+    def value(self) -> tuple[int, int]:
+        """The start and end of the part that must not be published."""
+        return self.value_start, self.end
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """A fitted tagger. Each row is scanned by itself, so ids and repeated rows play no part."""
@@ -76,19 +89,19 @@ class SecretScanner:
     chain: Chain
 
     def spans(self, text: Column) -> Column:
-        """The secrets as an array of ``kind, start, end``, in code points, by start and then kind.
+        """The secrets as an array of ``Span`` structs, by start and then kind. A null text has none.
 
         Every match of a pattern is there. A tagged span is added unless one of those already holds it.
         """
-        schema = "array<struct<kind: string, start: long, end: long>>"
+        schema = "array<struct<kind: string, start: long, end: long, value_start: long>>"
         return text_function(lambda texts: pa.array(self.find(decoded(texts)), SPANS), schema)(text)
 
     def redacted(self, text: Column, placeholder: str = "[SECRET]") -> Column:
-        """The text with one placeholder for each run of secret characters. Null stays null."""
+        """The text with one placeholder for each run of secret values. Their names stay, and null stays null."""
 
         def of_chunk(chunk: pa.Array) -> pa.Array:
             texts = decoded(chunk)
-            runs = (merged_spans(span[1:] for span in spans) for spans in self.find(texts))
+            runs = (merged_spans(span.value for span in spans) for spans in self.find(texts))
             return pa.array([placeholder.join(parts) for parts in map(parts_between, texts, runs)], pa.string())
 
         return F.when(text.isNotNull(), text_function(of_chunk, "string")(text))
@@ -99,7 +112,7 @@ class SecretScanner:
         tagged = [[] for _ in texts]
         for row, start, end in tokens.spans(self.chain.decode(tokens.features(), tokens.is_first)):
             padding = texts[row][end : end + 2]
-            tagged[row].append((LEARNED, start, end + len(padding) - len(padding.lstrip("="))))
+            tagged[row].append(Span(LEARNED, start, end + len(padding) - len(padding.lstrip("=")), start))
         return [list(_without_known(_ordered(some + more))) if more else some for some, more in zip(found, tagged)]
 
 
@@ -120,25 +133,25 @@ def fit(docs: DataFrame, *, max_docs: int = 300, seed: int = 42) -> SecretScanne
 
 
 def pattern_spans(texts: list[str]) -> list[list[Span]]:
-    """Per text, the leftmost non-overlapping matches of each pattern whose secret is long enough."""
+    """Per text, the leftmost non-overlapping matches of each pattern whose value is long enough."""
     found, column = [[] for _ in texts], pa.array(texts, pa.large_string())
     for kind, (pattern, min_length) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
-            matches = re.finditer(pattern, texts[row], re.ASCII)
-            found[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= min_length]
+            matches = (match for match in re.finditer(pattern, texts[row], re.ASCII) if len(match[1]) >= min_length)
+            found[row] += [Span(kind, *match.span(), match.start(1)) for match in matches]
     return [_ordered(spans) for spans in found]
 
 
 def _ordered(spans: list[Span]) -> list[Span]:
-    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
 def _without_known(ordered: list[Span]) -> Iterator[Span]:
     reach = 0
-    for kind, start, end in ordered:
-        if kind != LEARNED or end > reach:
-            yield kind, start, end
-        reach = max(reach, end)
+    for span in ordered:
+        if span.kind != LEARNED or span.end > reach:
+            yield span
+        reach = max(reach, span.end)
 
 
 class _Tokens:
@@ -216,7 +229,7 @@ def _size_step(sizes: np.ndarray) -> np.ndarray:
 
 def _annotated(random: Random, text: str) -> list[str]:
     """A text with something planted in it, as parts that are in turn harmless and secret."""
-    known = merged_spans(span[1:] for span in pattern_spans([text])[0])
+    known = merged_spans(span.value for span in pattern_spans([text])[0])
     harmless = parts_between(text, known)
     parts = [part for plain, (start, end) in zip(harmless, known) for part in (plain, text[start:end])]
     words = harmless[-1].split(" ")

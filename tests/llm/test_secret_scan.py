@@ -24,11 +24,11 @@ def scanner(spark):
 @pytest.mark.parametrize(
     "text, spans",
     [
-        (f'é\U0001f3b5 Api_Key" :  \'{HEX}\'', [("assign", 16, 40), ("hex", 16, 40)]),
-        ("password=12345 PASSWD:123456 token\t=123456 ſecret=123456", [("assign", 22, 28)]),
+        (f'é\U0001f3b5 Api_Key" :  \'{HEX}\'', [("assign", 3, 40, 16), ("hex", 16, 40, 16)]),
+        ("password=12345 PASSWD:123456 token\t=123456 ſecret=123456", [("assign", 15, 28, 22)]),
         ("token=token:123456", []),
-        ("AKIA" + "X" * 15 + " xAKIA" + "7" * 16, [("access", 21, 41)]),
-        (f"{HEX[1:]} g{HEX}a", [("hex", 25, 50)]),
+        ("AKIA" + "X" * 15 + " xAKIA" + "7" * 16, [("access", 21, 41, 21)]),
+        (f"{HEX[1:]} g{HEX}a", [("hex", 25, 50, 25)]),
     ],
 )
 def test_patterns_match_leftmost_and_count_code_points(text, spans):
@@ -40,7 +40,7 @@ def test_held_out_secrets_are_found_and_look_alikes_are_not(scanner):
     secrets = [planted_secret(random) for _ in range(300)]
     found = scanner.find([f"{lead} {before}{secret}{after} {tail}" for before, secret, after in secrets])
     places = [(len(f"{lead} {before}"), len(f"{lead} {before}{secret}")) for before, secret, _ in secrets]
-    assert np.mean([any(span[1:] == place for span in spans) for spans, place in zip(found, places)]) > 0.9
+    assert np.mean([any(span.value == place for span in spans) for spans, place in zip(found, places)]) > 0.9
     harmless = scanner.find([f"{prose(-n, 50)} {look_alike(random)} {tail}" for n in range(300)])
     assert sum(map(bool, harmless)) <= 3
 
