@@ -1,9 +1,14 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, redact and pack."""
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.llm import stages
+from earshot.llm.building import build_corpus
 from earshot.llm.frames import settled
+from earshot.session import build_session
 from earshot.sources.scratch import release
 from earshot.sources.tables import Tables
 
@@ -27,3 +32,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, settled(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Store each stage's documents and the packed token ids. After a failure, the same command goes on."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="folder for everything that is stored")
+    parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    arguments = parser.parse_args(argv)
+    with_ids = [*STAGES[:-1], ("training_sequences", stages.training_sequences)]
+    store = build_corpus(spark or build_session(arguments.master), with_ids, arguments.data, arguments.output)
+    for name, n_rows in store.info["n_rows"].items():
+        print(f"{name:<28}{n_rows:>15,}", *store.folders(name), sep="  ")
+
+
+if __name__ == "__main__":
+    main()
