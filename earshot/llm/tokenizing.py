@@ -22,6 +22,9 @@ CHUNK_BYTES = 4 << 20
 MAX_REMEMBERED_WORDS = 1 << 19
 ENCODED_BYTES_AT_ONCE = 1 << 13
 
+# A call costs as much as a word, so new words are encoded many at a time, each followed by a rare character.
+WORDS_PER_CALL, WORD_MARK = 32, "\x01"
+
 # A tokenizer may work word by word only if that changes nothing in this text.
 PROBE = " It's  a\ttest:\n\n12 34 , x\r\n\vy\f-  - e \u0301 "
 
@@ -49,6 +52,7 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.mark_ids = self.tokenizer.encode(WORD_MARK, add_special_tokens=False).ids
         self.words = pa.array(list(dict.fromkeys(PROBE.split())))
         self.word_ids = self._encode(self.words)
         whole, parts = (self._encode(pa.array(texts)).flatten() for texts in ([PROBE], PROBE.split()))
@@ -61,12 +65,22 @@ class _Encoder:
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:]
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         numbered = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        word_ids = pa.concat_arrays([self.word_ids, self._encode(numbered.dictionary[len(self.words) :])])
+        word_ids = pa.concat_arrays([self.word_ids, self._encode_words(numbered.dictionary[len(self.words) :])])
         ids = word_ids.take(numbered.indices[len(self.words) :])
         # Frequent words turn up early, so the first ones are those worth remembering.
         self.words, self.word_ids = numbered.dictionary[:MAX_REMEMBERED_WORDS], word_ids[:MAX_REMEMBERED_WORDS]
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Words are taken one by one if the marks cannot be told from their own ids."""
+        cuts = np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words))
+        marked = pa.ListArray.from_arrays(cuts, pc.binary_join_element_wise(words, WORD_MARK, " "))
+        ids = self._encode(pc.binary_join(marked, " ")).flatten().to_numpy()
+        marks = np.flatnonzero(np.isin(ids, self.mark_ids))
+        if len(marks) != len(words):
+            return self._encode(words)
+        return pa.ListArray.from_arrays(np.append(0, marks - np.arange(len(marks))), np.delete(ids, marks))
+
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         lists = [pa.array([], pa.list_(pa.uint32()))]
         for chunk in chunks(texts, ENCODED_BYTES_AT_ONCE):

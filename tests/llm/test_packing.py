@@ -40,7 +40,7 @@ def sequential_best_fit(lengths, capacity):
 def test_pieces_hold_the_tokenizers_own_ids(spark, monkeypatch, configure, name):
     monkeypatch.setattr("earshot.llm.tokenizing.MAX_REMEMBERED_WORDS", 50)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
-    rows = [*odd_rows(5_000), (1, "It's <|endoftext|>x ΟΔΟΣ e \u0301 é 12\x1c3\x85y")]
+    rows = [*odd_rows(5_000), (1, "It's <|endoftext|>x ΟΔΟΣ e \u0301 é 12\x1c3\x85y"), (2, "own \x01 marks\x01")]
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), Counter()
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
