@@ -154,8 +154,10 @@ class Store:
 
     def _scan(self, name: str, entry: Entry) -> DataFrame:
         base, schema = f"{self.path}/{name}", StructType.fromJson(entry["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in entry["folders"])).select(*schema.names)
+        folders = [f"{base}/{folder}" for folder in entry["folders"]]
+        # A single folder is its own base, so that its name cannot take the place of a column called ``commit``.
+        reader = self.spark.read.schema(schema).option("basePath", folders[0] if len(folders) == 1 else base)
+        return reader.parquet(*folders).select(*(f"`{column.replace('`', '``')}`" for column in schema.names))
 
     def _load(self, version: int) -> dict[str, Any]:
         if version == 0:

@@ -123,3 +123,9 @@ def test_catalog_changes_may_arrive_in_any_order(spark, odd_dir, tmp_path):
     for batch in overlapping_batches(tables.catalog_changes(), "change_id"):
         catalog.merge(batch)
     assert_matches_sql(as_artists(catalog.read()), database(odd_dir), defining_sql()["apply_artist_changes"])
+
+
+def test_a_replaced_table_keeps_columns_of_any_name(spark, tmp_path):
+    store, rows = Store(spark, str(tmp_path)), spark.createDataFrame([("own", 1, 2)], ["commit", "a.b", "c`d"])
+    store.commit(replace={"rows": rows})
+    assert [row.asDict() for row in store.read("rows").collect()] == [{"commit": "own", "a.b": 1, "c`d": 2}]
