@@ -19,7 +19,10 @@ REPEAT_WORDS = 3
 
 @dataclass(frozen=True)
 class Limits:
-    """A line goes if it is in more than ``line_documents`` and more than ``line_share`` of its host's documents.
+    """A line goes if it is in more than ``line_documents`` of its host's documents, whatever the host's size.
+
+    A line of under ``short_line_words`` words and ``short_line_chars`` characters in them recurs by chance,
+    so it must also be in more than ``line_share`` of those documents.
 
     A document is depleted if under ``min_kept_percent`` of its words are left. It fails by itself with
     fewer than ``min_words``, or if over ``max_repeat_percent`` of its words lie in repeated windows.
@@ -30,6 +33,8 @@ class Limits:
     min_kept_percent: int = 50
     min_words: int = 50
     max_repeat_percent: int = 50
+    short_line_words: int = 3
+    short_line_chars: int = 16
 
 
 def text_statistics(text: Column) -> Column:
@@ -89,12 +94,14 @@ def _removals(rows: DataFrame, limits: Limits) -> DataFrame:
     """``host, doc, removed_lines, n_removed_words`` for the documents that have a frequent line."""
     split = rows.select("host", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
     worded = split.withColumn("words", _words(F.regexp_replace(F.lower("content"), "[0-9]+", "0")))
-    hashed = worded.select("host", "doc", "line_no", F.xxhash64("words").alias("line"), F.size("words").alias("n"))
+    n_words, n_chars = F.size("words"), F.length(F.array_join("words", ""))
+    is_short = ((n_words < limits.short_line_words) & (n_chars < limits.short_line_chars)).alias("is_short")
+    hashed = worded.select("host", "doc", "line_no", F.xxhash64("words").alias("line"), n_words.alias("n"), is_short)
     lines = settled(hashed.distinct())
     hosts = lines.where("line_no = 0").groupBy("host").agg(F.count("*").alias("host_documents"))
-    counts = lines.where("n > 0").groupBy("host", "line").agg(F.count_distinct("doc").alias("documents"))
+    counts = lines.where("n > 0").groupBy("host", "line", "is_short").agg(F.count_distinct("doc").alias("documents"))
     recurring = lookup(counts.where(F.col("documents") > limits.line_documents), hosts, "host")
-    frequent = recurring.where(F.col("documents") > limits.line_share * F.col("host_documents"))
+    frequent = recurring.where(~F.col("is_short") | (F.col("documents") > limits.line_share * F.col("host_documents")))
     removed = lookup(lines, frequent, ["host", "line"], "semi").groupBy("host", "doc")
     return removed.agg(F.collect_list("line_no").alias("removed_lines"), F.sum("n").alias("n_removed_words"))
 

@@ -17,6 +17,7 @@ ROWS = [
     *((20 + n, f"all rights\n{prose(n)}", "b") for n in range(3)),
     *((30 + n, prose("copy"), "b") for n in range(9)),
     (40, "a b c a b c d x x x x\n#*$ <%&|>\n \n \na b\na b\na b ", "b"),
+    *((50 + n, prose(f"reply {n}") + "\nYes." * (n < 4), "c") for n in range(10)),
 ]
 
 
@@ -28,6 +29,10 @@ def plain_rules(rows, limits):
     def normalised(line):
         return tuple(words_of(re.sub("[0-9]+", "0", line.lower())))
 
+    def most(host, words):
+        is_short = len(words) < limits.short_line_words and len("".join(words)) < limits.short_line_chars
+        return max(limits.line_documents, limits.line_share * len(texts[host]) if is_short else 0)
+
     texts, holders = defaultdict(set), defaultdict(set)
     for _, text, host in rows:
         texts[host].add(text or "")
@@ -38,8 +43,7 @@ def plain_rules(rows, limits):
         worded, windows = list(filter(words_of, lines)), list(zip(words, words[1:], words[2:]))
         counts = Counter(windows)
         n_repeat = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
-        most = max(limits.line_documents, limits.line_share * len(texts[host]))
-        left = [line for line in lines if len(holders[host, normalised(line)]) <= most]
+        left = [line for line in lines if len(holders[host, normalised(line)]) <= most(host, normalised(line))]
         n_left = len(words_of("\n".join(left)))
         failed, depleted = len(words) < 50 or 2 * n_repeat > len(words), 2 * n_left < len(words)
         n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
@@ -61,6 +65,17 @@ def test_the_limit_grows_with_the_host(spark):
     assert found == Counter(plain_rules(ROWS, limits)) != Counter(plain_rules(ROWS, Limits()))
 
 
+def test_a_group_loses_the_same_lines_on_a_small_and_a_hot_host(spark):
+    # The notices are made up for the test. The last one is in a script without spaces.
+    notices = f"{NOTICE}\nAll rights reserved.\n本网站的所有内容均为虚构未经许可不得转载"
+    bodies = [prose(f"body {n}", 60) for n in range(4)]
+    rows = [(n, f"{body}\n{notices}", host) for host in ("small", "hot") for n, body in enumerate(bodies)]
+    others = [(10 + n, prose(f"other {n}", 60) + "\nYes." * (n < 5), "hot") for n in range(1_000)]
+    found = counted_rows(apply_rules(table(spark, rows + others, "doc_id text source")), "doc_id", "depleted", "text")
+    expected = [(n, True, body) for n, body in enumerate(bodies)] * 2 + [(n, False, text) for n, text, _ in others]
+    assert found == Counter(expected)
+
+
 def test_statistics_equal_their_sql_and_no_python_runs(spark, small_dir):
     verdicts = line_rule_verdicts(spark, small_dir)
     sql = (files("earshot.llm") / "sql" / "text_statistics.sql").read_text()
