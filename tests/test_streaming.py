@@ -129,7 +129,9 @@ def test_the_live_model_learns_new_users_and_artists(spark, odd_dir, tmp_path, m
     result = stream_model_updates(spark, odd_dir, str(tmp_path), n_batches=1).replace("artist", "item", "kind")
     live, members = open_job().model(), {(row.kind, row.id): row for row in result.collect()}
     assert all(gram == pytest.approx(live.gram(kind), abs=1e-9) for kind, gram in open_job().grams().items())
-    waiting = open_job().store.read("vectors").where("n_pending > 0").collect()
+    assert open_job().store.read("vectors").where("n_pending > 0").isEmpty()
+    last_batch = Store(spark, str(tmp_path), merges=LiveModel.merges, version=open_job().store.version - 1)
+    waiting = last_batch.read("vectors").where("n_pending > 0").collect()
     assert waiting and all(row.n_pending * 5 < row.n_pairs for row in waiting)
     assert set(members) == {member for user, item, _ in merged for member in (("user", user), ("item", item))}
     assert {member for member, row in members.items() if not row.is_new} == {row[:2] for row in stale.vectors.collect()}
@@ -139,6 +141,24 @@ def test_the_live_model_learns_new_users_and_artists(spark, odd_dir, tmp_path, m
     assert (best.user_id, 800, 1) in merged
 
 
+def test_long_histories_hold_their_last_play_once_the_stream_has_caught_up(spark, tmp_path):
+    rows = [row for other in range(2, 122) for row in ((1, other, 2), (other, 1, 3))]
+    job = LiveModel(spark, str(tmp_path), spark.createDataFrame(rows, "user_id long, item_id long, weight long"))
+    items, trained_items = matrix_of(job.model().items)
+    play = spark.sql("SELECT 1L AS play_id, 1L AS user_id, 1L AS item_id, timestamp'2024-03-04' AS received_at")
+    result = job.catch_up(replay_table(play, f"{tmp_path}/replayed/plays", 1))
+    item, user = result.where("id = 1").orderBy("kind").collect()
+    assert (user.n_pairs, item.n_pairs) == (121, 121)
+    assert job.store.read("vectors").where("n_pending > 0").isEmpty()
+    users, user_vectors = matrix_of(job.model().users)
+    weights = weight_matrix([*rows, (1, 1, 1)], users, items)
+    assert user.features == pytest.approx(best_vectors(weights, trained_items, INITIAL)[0], rel=1e-3, abs=1e-4)
+    assert item.features == pytest.approx(best_vectors(weights.T, user_vectors, INITIAL)[0], rel=1e-3, abs=1e-4)
+    version = job.store.version
+    job.settle()
+    assert job.store.version == version
+
+
 def test_a_replay_into_the_same_output_reads_nothing_again(spark, odd_dir, tmp_path):
     first = rows_of(stream_cold_start_rate(spark, odd_dir, str(tmp_path), n_batches=10))
     version = Store(spark, str(tmp_path)).version
