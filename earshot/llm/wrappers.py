@@ -6,7 +6,7 @@ whose slots hold the text that varies. Menus, adverts and comments vary too, so
 elements whose markup names them as furniture do not count.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.dom import PROSE, TABLES, TEXT, Node, parse
+from earshot.llm.dom import CONTAINERS, FURNITURE, HEADINGS, PROSE, TABLES, TEXT, Node, parse
 from earshot.llm.frames import id_of, settled, text_of
 from earshot.llm.texts import decoded
-from earshot.operators.skew import lookup
+from earshot.operators.skew import group_sum, lookup, over_groups, running_sum
 
 MAIN_TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 ROWS_AT_ONCE = 500
@@ -38,6 +38,13 @@ ARTICLE_WEIGHT, DOMINANT_SHARE = 4, 0.6
 # A slot is a menu, or shows a few texts in turn, if that is true of this share of its text.
 CLUTTER_SHARE = 0.8
 
+# A layout is the sequence of the tags that frame a page, with their names up to the first digit.
+FRAME_TAGS = rf"(?i)</?(?:{'|'.join(sorted(CONTAINERS - TABLES | FURNITURE))}|table)(?=[\s/>])[^<>]*+"
+FRAME_PARTS = r"""</?[a-z]++|\s(?:class|id|role)\s*+=\s*+["']?[a-z_ -]*+"""
+
+# Layouts are ordered by so many of their first tags, which makes neighbours of those that start alike.
+OUTLINE_TAGS = 40
+
 
 def host_of(url: Column) -> Column:
     """The lower-case host of a url, or null if it has none."""
@@ -49,25 +56,37 @@ def extract_main_text(pages: DataFrame, *, cohort_pages: int = 64) -> DataFrame:
     """``page_id, url, text`` per row: the article's blocks in page order, joined by line feeds.
 
     Character references are decoded and white space, ``<br>`` included, becomes one space. Every page takes
-    part in inducing its own wrapper: a host's pages are dealt by hash into cohorts of about
-    ``cohort_pages``, so a host may be of any size. A page with no host, or alone on it, has nothing to be
-    aligned with and is read by its markup and the weight of its text. Null html gives an empty text, copies
-    of a page count once as evidence, and repeated rows repeat.
+    part in inducing its own wrapper: a host's pages are ordered by layout and cut into cohorts of about
+    ``cohort_pages``, so a host may be of any size and the pages of a rare layout still meet.
+
+    A page with no host, or alone on it, has nothing to be aligned with and is read by its markup and the
+    weight of its text. Null html gives an empty text, copies of a page count once as evidence, and repeated
+    rows repeat.
     """
     rows = pages.select(id_of("page_id"), F.col("url").cast("string"), text_of("html").alias("html"))
-    rows = rows.withColumn("host", host_of(F.col("url")))
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
-    sized = lookup(rows, settled(sizes.where("n_cohorts > 1")), "host", "left")
+    rows = rows.withColumns({"host": host_of(F.col("url")), "layout": F.xxhash64(_skeleton(F.col("html")))})
+    places = settled(_places(rows, cohort_pages))
+    sized = lookup(rows, places, ["host", "layout"], "left").fillna({"first": 0, "n_cohorts": 1})
     draw = F.xxhash64("page_id", "url", "html")
-    cohort = F.when(F.col("host").isNull(), draw).otherwise(F.pmod(draw, F.coalesce("n_cohorts", F.lit(1))))
+    cohort = F.when(F.col("host").isNull(), draw).otherwise(F.col("first") + F.pmod(draw, "n_cohorts"))
     cohorts = sized.select(*rows.columns, cohort.alias("cohort")).groupBy("host", "cohort")
     return cohorts.applyInArrow(_extract_cohort, "page_id long, url string, text string")
 
 
-def main_texts(htmls: Sequence[str]) -> list[str]:
-    """The main text of each of a few pages from one site."""
-    wrapper = Wrapper([parse(html) for html in htmls])
-    return ["\n".join(wrapper.content(page)) for page in wrapper.pages]
+def main_texts(htmls: Sequence[str], layouts: Sequence[int] = ()) -> list[str]:
+    """The main text of each of a few pages from one site.
+
+    Where ``layouts`` are given, one with enough different stories gets its own wrapper, so that other layouts
+    do not outvote its constant text. The remaining pages are aligned with all.
+    """
+    pages, groups, wrappers = [parse(html) for html in htmls], defaultdict(list), {}
+    for layout, page in zip(layouts, pages):
+        groups[layout].append(page)
+    for group in groups.values():
+        if len(group) < len(pages) and len(set(map(_story, group))) >= PAGES_FOR_MIXED_SLOT:
+            wrappers |= dict.fromkeys(group, Wrapper(group))
+    shared = Wrapper(pages) if len(wrappers) < len(pages) else None
+    return ["\n".join(wrappers.get(page, shared).content(page)) for page in pages]
 
 
 @dataclass(slots=True, eq=False)
@@ -214,6 +233,36 @@ class Wrapper:
         return blocks
 
 
+def _skeleton(html: Column) -> Column:
+    tags = F.lower(F.array_join(F.regexp_extract_all(html, F.lit(FRAME_TAGS), 0), ""))
+    return F.regexp_extract_all(tags, F.lit(FRAME_PARTS), 0)
+
+
+def _places(rows: DataFrame, cohort_pages: int) -> DataFrame:
+    """``host, layout, first, n_cohorts``: the cohorts of each layout, on the hosts that need several.
+
+    With a host's pages lined up by layout, a layout takes the cohorts whose middle it covers. If there are
+    none, all of its pages join the nearest one, so no cut can leave a few of them behind.
+    """
+    tags = F.filter(_skeleton(F.col("html")), lambda part: part.startswith("<"))
+    outline = F.array_join(F.slice(tags, 1, OUTLINE_TAGS), "").alias("outline")
+    layouts = rows.where("host IS NOT NULL").select("host", "layout", outline)
+    counts = settled(layouts.groupBy(*layouts.columns).count())
+    sums = {"through": running_sum("count"), "total": group_sum("count")}
+    lined_up = over_groups(counts, ["host"], ["outline", "layout"], sums).where(F.col("total") > cohort_pages)
+    scale = F.ceil(F.col("total") / cohort_pages) / F.col("total")
+    start, end = (F.col("through") - F.col("count")) * scale, F.col("through") * scale
+    n_covered = F.floor(end + 0.5) - F.floor(start + 0.5)
+    first = F.floor(F.when(n_covered > 0, start + 0.5).otherwise((start + end) / 2))
+    return lined_up.select("host", "layout", first.alias("first"), F.greatest(n_covered, F.lit(1)).alias("n_cohorts"))
+
+
+def _story(page: Node) -> tuple[str, ...]:
+    """What a page shares with its near copies: its headings, or without any its whole text."""
+    parts = [node for node in page.walk() if node.tag in HEADINGS] or [page]
+    return tuple(node.text for part in parts for node in part.walk() if node.text)
+
+
 def _n_chars(nodes: list[Node]) -> int:
     return sum(len(node.text) for node in nodes)
 
@@ -241,12 +290,14 @@ def _merge(wrapper: Slot, page: Slot, pairs: list) -> None:
 
 
 def _extract_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = Counter()
+    rows, layouts = Counter(), {}
     for batch in batches:
-        rows.update(zip(batch["page_id"].to_pylist(), batch["url"].to_pylist(), decoded(batch["html"])))
+        htmls = decoded(batch["html"])
+        rows.update(zip(batch["page_id"].to_pylist(), batch["url"].to_pylist(), htmls))
+        layouts.update(zip(htmls, batch["layout"].to_pylist()))
     # The order in which trees are merged can matter, so it must not be that of arrival.
-    htmls = sorted({html for _, _, html in rows})
-    texts = dict(zip(htmls, main_texts(htmls)))
+    htmls = sorted(layouts)
+    texts = dict(zip(htmls, main_texts(htmls, [layouts[html] for html in htmls])))
     results = ((page_id, url, texts[html]) for page_id, url, html in rows.elements())
     while some := list(islice(results, ROWS_AT_ONCE)):
         yield pa.record_batch([list(column) for column in zip(*some)], schema=MAIN_TEXTS)
