@@ -39,6 +39,9 @@ HITS_AT_ONCE = 1 << 14
 # The first verification tells characters apart only by their remainder, which can only let more through.
 FOLDED_ALPHABET = 128
 
+# In these scripts no space tells where a word ends, so it may end anywhere.
+UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+
 
 def find_leaks(
     docs: DataFrame, items: DataFrame, *, error_rate: float = 0.1, min_chars: int = 16, block_chars: int = 1_000_000
@@ -47,8 +50,9 @@ def find_leaks(
 
     An item of ``n`` normalised characters may have ``floor(n * error_rate)`` edits. ``distance`` is the
     least there is, and the span is the first at that distance, in code points of the original text. Items
-    under ``min_chars``, null ones included, identify nothing and match nothing. Repeated items count
-    once; repeated documents repeat; null ids are reported as they are.
+    under ``min_chars`` must occur without edits and as whole words. Those that are null, or empty once
+    normalised, match nothing. Repeated items count once; repeated documents repeat; null ids are reported
+    as they are.
 
     The items are searched in blocks of about ``block_chars`` characters, each in one pass over the
     documents and without a shuffle.
@@ -153,14 +157,17 @@ class _Search:
 
     @cached_property
     def items(self) -> list[tuple[int, str, int]]:
-        """The id, normalised text and error budget of each item that is long enough."""
+        """The id, normalised text and error budget of each item that is not empty."""
         texts = ((item_id, self.normalised(text)[0].strip(" ")) for item_id, text in self.raw_items)
-        return [(i, text, int(len(text) * self.error_rate)) for i, text in texts if len(text) >= self.min_chars]
+        return [(i, text, 0 if self.is_short(text) else int(len(text) * self.error_rate)) for i, text in texts if text]
 
     @cached_property
     def pieces(self) -> _Pieces:
         return _Pieces(self.items)
 
+    def is_short(self, pattern: str) -> bool:
+        return len(pattern) < self.min_chars
+
     def normalised(self, text: str) -> tuple[str, np.ndarray, np.ndarray]:
         """The text as it is compared, its code points, and the place of each in the original."""
         codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
@@ -179,6 +186,8 @@ class _Search:
         regions = defaultdict(set)
         for item, inside, start in self.pieces.alignments(text, codes) if self.items else ():
             _, pattern, budget = self.items[item]
+            if self.is_short(pattern) and (_splits_word(text, start) or _splits_word(text, start + len(pattern))):
+                continue
             doc = bounds.searchsorted(inside, "right") - 1
             end = min(start + len(pattern) + budget, bounds[doc + 1])
             regions[doc, item].add((max(start - budget, bounds[doc]), end))
@@ -194,6 +203,13 @@ class _Search:
         return pa.array(found, pa.list_(LEAK))
 
 
+def _splits_word(text: str, place: int) -> bool:
+    return 0 < place < len(text) and all(
+        unicodedata.category(character)[0] in "LMN" and not unicodedata.name(character, "").startswith(UNSPACED_SCRIPTS)
+        for character in text[place - 1 : place + 1]
+    )
+
+
 def _place_masks(pattern: str) -> dict[str, int]:
     masks = defaultdict(int)
     for place, character in enumerate(pattern):

@@ -58,21 +58,34 @@ def distances(pattern, text):
 @pytest.fixture(scope="module")
 def all_distances():
     items = [(item_id, item) for item_id, text in set(ODD_ITEMS) if len(item := normalised(text).strip()) >= 16]
-    return [(d, i, distances(item, normalised(text)).min(), len(item)) for d, text in ROWS for i, item in items]
+    short = [(item_id, item) for item_id, text in set(ODD_ITEMS) if 0 < len(item := normalised(text).strip()) < 16]
+    exact = [(d, i, 0, len(item), t) for d, t in ROWS for i, item in short if f" {item} " in f" {normalised(t)} "]
+    return exact + [(d, i, distances(item, normalised(t)).min(), len(item), t) for d, t in ROWS for i, item in items]
 
 
 @pytest.mark.parametrize("error_rate, block_chars", [(0.1, 10**6), (0.1, 400), (0, 10**6), (0.25, 10**6)])
 def test_every_occurrence_within_the_budget_is_found(spark, all_distances, error_rate, block_chars):
     docs, items = table(spark, ROWS), table(spark, ODD_ITEMS, "item_id text")
-    expected = Counter(row[:3] for row in all_distances if row[2] <= int(row[3] * error_rate))
+    within = [row for row in all_distances if row[2] <= int(row[3] * error_rate)]
+    # One id stands for two texts, of which only one holds an item.
+    expected, leaking = Counter(row[:3] for row in within), {(row[0], row[4]) for row in within}
     found = find_leaks(docs, items, error_rate=error_rate, block_chars=block_chars).collect()
     assert Counter(row[:3] for row in found) == expected and expected
     for doc_id, item_id, distance, start, end in found:
-        item, span = normalised(dict(ODD_ITEMS)[item_id]).strip(), normalised(dict(ROWS)[doc_id][start:end])
+        item, span = normalised(dict(ODD_ITEMS)[item_id]).strip(), normalised(dict(leaking)[doc_id][start:end])
         assert distances(item, span)[-1] == distance >= abs(len(span) - len(item))
     kept = drop_leaks(docs, items, error_rate=error_rate, block_chars=block_chars)
-    leaking = {row[0] for row in expected}
-    assert counted_rows(kept, "doc_id", "text") == Counter(row for row in ROWS if row[0] not in leaking)
+    assert counted_rows(kept, "doc_id", "text") == Counter(row for row in ROWS if row not in leaking)
+
+
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    leaking = ["Blue whale", "blue whales and a BLUE, whale!", "请问蓝鲸有多大呢", "\U0001f3b5blue whale"]
+    clean = ["blue whales", "skyblue whale", "blue whole", "blue", "whale", "?!"]
+    docs = table(spark, list(enumerate(leaking + clean)))
+    items = table(spark, [(1, "Blue whale?"), (2, "蓝鲸有多大"), (3, "?!")], "item_id text")
+    expected = [(0, 1, 0, 0, 10), (1, 1, 0, 18, 29), (2, 2, 0, 2, 7), (3, 1, 0, 1, 11)]
+    assert counted_rows(find_leaks(docs, items)) == Counter(expected)
+    assert counted_rows(drop_leaks(docs, items), "text") == Counter((text,) for text in clean)
 
 
 def test_without_items_everything_stays(spark):
