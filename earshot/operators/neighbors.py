@@ -3,8 +3,9 @@
 A user with n items links n² pairs of them, so users are never joined to themselves. The result is exact
 all the same:
 
-* Items are dealt to blocks, and a user's basket is sent once to each block that owns one of its items. The
-  block counts its items' overlaps, and only their best neighbours leave it.
+* Items are numbered from the most played down, and a pair is counted once, by the rarer item. For each of its
+  users, that item's block receives only the numbers of the user's more played items, and only pairs that may
+  rank leave the block.
 * The few heaviest users, such as shared accounts, send no basket. Every item carries one bit for each of
   them, and ``_heavy_candidates`` adds the few pairs that can rank through them alone.
 """
@@ -14,20 +15,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.batches import places_in_runs, runs
 from earshot.operators.cleaning import PAIR
-from earshot.operators.skew import hashed_block, lookup, per_block, top_k
-from earshot.session import group_limit, shuffle_partitions, task_count
+from earshot.operators.skew import hashed_block, lookup, over_slices, per_block, row_position, top_k
+from earshot.session import group_limit, task_count
 from earshot.sources.scratch import materialize
 
 MAX_LIGHT_ITEMS = 1_000
 MAX_HEAVY_USERS = 10
 
 # A block's work is the summed size of its items' users' baskets, which also bounds the ids that it receives.
-MIN_WORK_PER_BLOCK, MAX_WORK_PER_BLOCK = 100_000, 2_000_000
+MIN_WORK_PER_BLOCK, MAX_WORK_PER_BLOCK = 100_000, 4_000_000
+
+MIN_LINKS_PER_TASK, MAX_LINKS_PER_TASK = 20_000, 250_000
 
 # An item is hot if it takes this much work for each row that a group may have.
 WORK_PER_GROUP_ROW = 20
@@ -36,7 +39,7 @@ WORK_PER_GROUP_ROW = 20
 HOT = 1 << MAX_HEAVY_USERS
 HEAVY_USERS, AUDIENCE_SHIFT = HOT - 1, MAX_HEAVY_USERS + 1
 
-OVERLAP_SCHEMA = "item_id long, own_traits long, neighbor_id long, traits long, n_light long"
+OVERLAP_SCHEMA = "own_number long, own_traits long, number long, traits long, n_light long"
 
 
 def item_neighbors(links: DataFrame, k: int = 10, min_shared: int = 3, max_light: int = MAX_LIGHT_ITEMS) -> DataFrame:
@@ -59,16 +62,23 @@ def item_neighbors(links: DataFrame, k: int = 10, min_shared: int = 3, max_light
         .where(F.col("audience") >= min_shared)
         .withColumn("traits", F.shiftleft("audience", AUDIENCE_SHIFT) + hot_bit + F.col("heavy"))
     )
+    numbered = over_slices(items, [], [F.desc("traits"), "item_id"], {"number": row_position()})
+    items = materialize(numbered.withColumn("number", F.col("number").cast("int")))
     counted = _light_overlap(marked.where("bit = 0"), items, k, min_shared)
     if len(heaviest) >= min_shared:
         counted = counted.unionByName(_heavy_candidates(items, k, min_shared))
     n_shared = F.expr(f"sum(n_light) + bit_count(own_traits & traits & {HEAVY_USERS})").alias("n_shared")
-    pairs = counted.groupBy("item_id", "own_traits", "neighbor_id", "traits").agg(n_shared)
+    pairs = counted.groupBy("own_number", "own_traits", "number", "traits").agg(n_shared)
     own_audience, audience = (F.shiftright(traits, AUDIENCE_SHIFT) for traits in ("own_traits", "traits"))
     # Ordering by one division of whole numbers, and not by the root, lets equal similarities tie exactly.
-    order = [(F.expr("double(n_shared) * n_shared") / audience).desc(), "neighbor_id"]
+    closest_first = (F.expr("double(n_shared) * n_shared") / audience).desc()
     similarity = F.col("n_shared") / F.sqrt(own_audience.cast("double") * audience)
-    ranked = top_k(pairs.where(F.col("n_shared") >= min_shared), ["item_id"], order, k)
+    place = F.rank().over(Window.partitionBy("own_number").orderBy(closest_first))
+    close = pairs.where(F.col("n_shared") >= min_shared).withColumn("place", place).where(F.col("place") <= k)
+    ids = items.selectExpr("bigint(number)", "bigint(item_id)")
+    close = lookup(close, ids.toDF("number", "neighbor_id"), "number")
+    close = lookup(close, ids.toDF("own_number", "item_id"), "own_number")
+    ranked = top_k(close, ["item_id"], [closest_first, "neighbor_id"], k)
     return ranked.select("item_id", "rank", "neighbor_id", "n_shared", similarity.alias("similarity"))
 
 
@@ -98,46 +108,54 @@ def recommend_from_neighbors(links: DataFrame, neighbors: DataFrame, k: int = 10
 
 
 def _light_overlap(light: DataFrame, items: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """The light users in common of the pairs that may rank. A hot item's users are spread over the blocks."""
-    spark, work = light.sparkSession, items.agg(F.sum("work")).first()[0] or 0
-    n_blocks = task_count(spark, work, at_least=MIN_WORK_PER_BLOCK, at_most=MAX_WORK_PER_BLOCK)
-    owner = hashed_block(n_blocks, "item_id", F.expr(f"if(traits & {HOT} = 0, NULL, user_id)"))
+    """The light users in common of the pairs that may rank. A hot item's users are spread over several blocks."""
+    spark, (work, n_links) = light.sparkSession, items.agg(F.sum("work"), F.sum("audience")).first()
+    n_blocks = task_count(spark, work or 0, at_least=MIN_WORK_PER_BLOCK, at_most=MAX_WORK_PER_BLOCK)
+    n_tasks = task_count(spark, n_links or 0, at_least=MIN_LINKS_PER_TASK, at_most=MAX_WORK_PER_BLOCK)
+    # Items with equal traits have consecutive numbers, so the first of each stretch gives the traits of all.
+    stretches = items.groupBy("traits").agg(F.min("number").alias("first")).toArrow().sort_by("first")
+    n_parts = F.greatest(F.ceil(F.col("work") / (WORK_PER_GROUP_ROW * group_limit(spark))), F.lit(1))
+    earlier = Window.partitionBy("user_id").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    owner = hashed_block(n_blocks, "number", F.pmod(F.xxhash64("user_id"), "n_parts"))
     baskets = (
-        lookup(light, items.select("item_id", "traits"), "item_id")
-        .repartition(shuffle_partitions(spark), "user_id")
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct(F.col("item_id").cast("long").alias("id"), "traits", owner)).alias("basket"))
-        .selectExpr("basket.id AS ids", "basket.traits AS traits", "basket.block AS owners")
-        .withColumn("block", F.explode(F.array_distinct("owners")))
+        lookup(light, items.select("item_id", "number", n_parts.alias("n_parts")), "item_id")
+        .repartition(n_tasks, "user_id")
+        .select(owner, "number", F.collect_list("number").over(earlier).alias("others"))
+        .where(F.size("others") > 0)
     )
-    return per_block(baskets, n_blocks, partial(_count_overlap, k, min_shared), OVERLAP_SCHEMA)
-
+    count = partial(_count_overlap, k, min_shared, stretches["first"].to_numpy(), stretches["traits"].to_numpy())
+    return per_block(baskets, n_blocks, count, OVERLAP_SCHEMA)
 
-def _count_overlap(k: int, min_shared: int, baskets: pa.Table) -> pa.Table:
-    """The best neighbours of a block's ordinary items, and its share of the counts of hot ones.
 
-    A pair with one hot item is counted whole by the other, and a pair of two in parts.
-    """
-    lists = baskets["ids"].combine_chunks()
-    ids, first, entries = np.unique(lists.flatten(), return_index=True, return_inverse=True)
-    traits = pc.list_flatten(baskets["traits"]).to_numpy()[first]
-    owned = np.flatnonzero(pc.list_flatten(baskets["owners"]).to_numpy() == baskets["block"][0].as_py())
-    bounds = np.append(0, np.cumsum(lists.value_lengths()))
-    basket = np.searchsorted(bounds, owned, "right") - 1
-    sizes = np.diff(bounds)[basket]
-    beside = np.arange(sizes.sum()) + np.repeat(bounds[basket + 1] - np.cumsum(sizes), sizes)
-    codes = np.sort(np.repeat(entries[owned] << 32, sizes) | entries[beside])
+def _count_overlap(k: int, min_shared: int, firsts: np.ndarray, traits: np.ndarray, baskets: pa.Table) -> pa.Table:
+    """In both directions, the best pairs of a block's ordinary items and its share of the counts of hot ones."""
+    owners = np.repeat(baskets["number"].to_numpy().astype(np.int64), pc.list_value_length(baskets["others"]))
+    codes = np.sort(owners << 32 | pc.list_flatten(baskets["others"]).to_numpy())
     starts, n_light = runs(codes)
-    a, b = codes[starts] >> 32, codes[starts] & 0xFFFF_FFFF
-    is_hot = (traits & HOT) != 0
-    n_shared = n_light + np.bitwise_count(traits[a] & traits[b] & HEAVY_USERS)
-    whole = np.flatnonzero((n_shared >= min_shared) & ~is_hot[a] & (a != b))
-    ranked = whole[np.lexsort((-_closeness(n_shared[whole], traits[b[whole]]), a[whole]))]
-    forward = np.append(ranked[places_in_runs(a[ranked]) < k], np.flatnonzero(is_hot[a] & is_hot[b] & (a != b)))
-    backward = whole[is_hot[b[whole]]]
-    own, other = np.append(a[forward], b[backward]), np.append(b[forward], a[backward])
-    ends = {"item_id": ids[own], "own_traits": traits[own], "neighbor_id": ids[other], "traits": traits[other]}
-    return pa.table({**ends, "n_light": n_light[np.append(forward, backward)]})
+    ends = np.stack([codes[starts] >> 32, codes[starts] & 0xFFFF_FFFF])
+    traits = traits[np.searchsorted(firsts, ends, "right") - 1]
+    is_part = (traits[0] & HOT) != 0
+    n_shared = n_light + np.bitwise_count(traits[0] & traits[1] & HEAVY_USERS)
+    is_pair, tables = ends[0] != ends[1], []
+    whole = np.flatnonzero((n_shared >= min_shared) & ~is_part & is_pair)
+    for own, other in ((0, 1), (1, 0)):
+        best = _contenders(ends[own, whole], n_shared[whole], traits[other, whole], k)
+        kept = np.append(whole[best], np.flatnonzero(is_part & is_pair))
+        numbers = {"own_number": ends[own, kept], "number": ends[other, kept], "n_light": n_light[kept]}
+        tables.append(pa.table({**numbers, "own_traits": traits[own, kept], "traits": traits[other, kept]}))
+    return pa.concat_tables(tables)
+
+
+def _contenders(owners: np.ndarray, n_shared: np.ndarray, traits: np.ndarray, k: int) -> np.ndarray:
+    """The places of the pairs that can be among their owner's best ``k``, given in the order of their numbers.
+
+    Numbers follow ids only among equal traits, so a tie between different traits is left undecided.
+    """
+    closeness = _closeness(n_shared, traits)
+    order = np.lexsort((-closeness, owners))
+    in_list = places_in_runs(owners[order])
+    in_tie = np.minimum(in_list, places_in_runs(closeness[order]))
+    return order[in_list - in_tie + np.minimum(in_tie, places_in_runs(traits[order])) < k]
 
 
 def _closeness(n_shared: np.ndarray, traits: np.ndarray) -> np.ndarray:
@@ -158,7 +176,7 @@ def _heavy_candidates(items: DataFrame, k: int, min_shared: int) -> DataFrame:
         order = np.argsort(-_closeness(n_shared, traits), kind="stable")
         chosen += [(own, row) for row in order[n_shared[order] >= min_shared][: k + 1]]
     owners, rows = np.array(chosen, np.int64).reshape(-1, 2).T
-    best = pa.table({"heavy": owners, "neighbor_id": leading["item_id"].take(rows), "traits": traits[rows]})
-    met = lookup(reachable.withColumnRenamed("traits", "own_traits"), items.sparkSession.createDataFrame(best), "heavy")
-    others = met.where("item_id != neighbor_id")
-    return others.selectExpr("item_id", "own_traits", "neighbor_id", "traits", "0L AS n_light")
+    best = pa.table({"heavy": owners, "number": leading["number"].take(rows), "traits": traits[rows]})
+    own = reachable.selectExpr("heavy", "number AS own_number", "traits AS own_traits")
+    others = lookup(own, items.sparkSession.createDataFrame(best), "heavy").where("own_number != number")
+    return others.selectExpr("own_number", "own_traits", "number", "traits", "0L AS n_light")

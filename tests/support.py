@@ -99,6 +99,16 @@ def rows_scanned(frame):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def shuffled(frame, metric="dataSize"):
+    """A metric summed over all shuffles of a plan, by default their bytes before compression."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (fresh := frame.select("*")).collect()
+    nodes = [fresh._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return sum(node.metrics().apply(metric).value() for node in nodes if node.nodeName() == "Exchange")
+
+
 def _ordered(table):
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 

@@ -17,7 +17,7 @@ from earshot.operators.spectrum import singular_values
 from earshot.plans import structure
 from earshot.session import GROUP_LIMIT_SETTING
 from tests.dense import weight_matrix
-from tests.support import assert_same_rows, database, rows_of
+from tests.support import assert_same_rows, database, rows_of, shuffled
 
 
 def frame(spark, links):
@@ -65,6 +65,11 @@ def test_neighbors_are_exact_whoever_counts_as_heavy(spark, max_light, min_share
     assert_same_rows(rows_of(item_neighbors(frame(spark, links), 10, min_shared, max_light)), expected)
 
 
+def test_a_pair_in_a_basket_is_shuffled_once_and_as_one_small_number(spark):
+    links = spark.range(100).selectExpr("id AS user_id", "explode(sequence(1L, 200L)) AS item_id")
+    assert shuffled(item_neighbors(links)) < 8 * 100 * math.comb(200, 2)
+
+
 def test_accounts_that_play_everything_are_not_expanded_into_pairs(spark):
     links = spark.range(50_000).selectExpr("explode(sequence(1L, 4L)) AS user_id", "id AS item_id")
     neighbors = item_neighbors(links)
