@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.batches import places_in_runs, runs
 from earshot.operators.cleaning import PAIR
-from earshot.operators.skew import hashed_block, lookup, over_slices, per_block, row_position, top_k
+from earshot.operators.skew import hashed_block, hot_keys, lookup, over_slices, per_block, row_position, top_k
 from earshot.session import group_limit, task_count
 from earshot.sources.scratch import materialize
 
@@ -89,11 +89,25 @@ def recommend_from_neighbors(links: DataFrame, neighbors: DataFrame, k: int = 10
     """
     entry = F.struct(F.col("neighbor_id").alias("item_id"), "similarity")
     lists = materialize(neighbors.groupBy("item_id").agg(F.collect_list(entry).alias("entries")))
+    spark, links = links.sparkSession, materialize(links).select(*PAIR)
+    n_tasks = task_count(spark, links.count(), at_least=MIN_LINKS_PER_TASK, at_most=MAX_LINKS_PER_TASK)
+    found = hot_keys(links, ["user_id"])
+    hot = F.broadcast(spark.createDataFrame(found))
+    # Lists are expanded only once a user's links are in one task, so only hot users' candidates are shuffled.
+    # A merge join sends the copies of a list one after another, and so they compress well.
+    ordinary = lookup(links.join(hot, "user_id", "anti"), lists.hint("merge"), "item_id", "left")
+    best = _best_candidates(ordinary.repartition(n_tasks, "user_id"), k)
+    if not found.num_rows:
+        return best
+    return best.union(_best_candidates(lookup(links.join(hot, "user_id", "semi"), lists, "item_id", "left"), k))
+
+
+def _best_candidates(listed: DataFrame, k: int) -> DataFrame:
+    """Sum and rank the ``entries`` that come with each of a user's links."""
     # The user's own item joins its neighbours without a similarity, which marks it as already played.
     own = F.array(F.struct("item_id", F.lit(None).cast("double").alias("similarity")))
     candidates = (
-        lookup(links, lists, "item_id", "left")
-        .select("user_id", F.inline(F.coalesce(F.concat("entries", own), own)))
+        listed.select("user_id", F.inline(F.coalesce(F.concat("entries", own), own)))
         .groupBy(*PAIR)
         .agg(
             F.sum("similarity").alias("score"),

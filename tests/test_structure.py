@@ -11,7 +11,7 @@ import pytest
 
 from earshot.models.popularity import PopularityModel
 from earshot.operators import graph
-from earshot.operators.neighbors import item_neighbors
+from earshot.operators.neighbors import item_neighbors, recommend_from_neighbors
 from earshot.operators.similar_users import similar_users
 from earshot.operators.spectrum import singular_values
 from earshot.plans import structure
@@ -70,6 +70,16 @@ def test_a_pair_in_a_basket_is_shuffled_once_and_as_one_small_number(spark):
     assert shuffled(item_neighbors(links)) < 8 * 100 * math.comb(200, 2)
 
 
+def test_only_the_candidates_of_hot_users_are_shuffled(spark, configure):
+    links = frame(spark, random_links(50, 2_000, 500))
+    entries = spark.range(2_000).selectExpr("id AS item_id", "explode(sequence(id + 1, id + 10)) AS neighbor_id")
+    neighbors = entries.selectExpr("*", "1 / (neighbor_id - item_id) AS similarity")
+    lists = recommend_from_neighbors(links, neighbors)
+    assert shuffled(lists, "shuffleRecordsWritten") <= 2 * 500 + 2_000
+    configure({GROUP_LIMIT_SETTING: "10"})
+    assert_same_rows(rows_of(recommend_from_neighbors(links, neighbors)), rows_of(lists))
+
+
 def test_accounts_that_play_everything_are_not_expanded_into_pairs(spark):
     links = spark.range(50_000).selectExpr("explode(sequence(1L, 4L)) AS user_id", "id AS item_id")
     neighbors = item_neighbors(links)
