@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.llm import stages
 from earshot.llm.building import build_corpus
-from earshot.llm.frames import settled
 from earshot.session import build_session
-from earshot.sources.scratch import release
+from earshot.sources.scratch import release, settled
 from earshot.sources.tables import Tables
 
 STAGES = [

@@ -7,8 +7,8 @@ and ``has_body``, which is false for a revisit that stands for the payload witho
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.frames import freeing_shuffles
 from earshot.operators.skew import lookup
+from earshot.sources.scratch import freeing_shuffles
 
 RECORD_END = b"\r\n\r\n"
 

@@ -5,9 +5,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.llm.frames import freeing_shuffles
 from earshot.operators.cleaning import fingerprint
-from earshot.sources.scratch import scratch_scope
+from earshot.sources.scratch import freeing_shuffles, scratch_scope
 from earshot.sources.store import Store
 from earshot.sources.tables import Tables
 

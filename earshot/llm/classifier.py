@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.batches import as_packs
-from earshot.llm.frames import id_of, settled, text_of
+from earshot.llm.frames import id_of, text_of
 from earshot.llm.texts import (
     LOWER_CASE,
     WHITE_SPACE,
@@ -27,7 +27,7 @@ from earshot.llm.texts import (
     stretches,
     text_function,
 )
-from earshot.sources.scratch import release
+from earshot.sources.scratch import release, settled
 
 # Word n-grams and shape n-grams are two families of features, each with its own range of hashes.
 WORD_ORDER, SHAPE_ORDER = 2, 3

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.frames import id_of, settled, text_of
+from earshot.llm.frames import id_of, text_of
 from earshot.llm.texts import decoded, merged_spans, text_function
 from earshot.operators.skew import hashed_block
+from earshot.sources.scratch import settled
 
 Bits = TypeVar("Bits", int, np.ndarray)
 

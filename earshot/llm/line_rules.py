@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.frames import id_of, settled, text_of
+from earshot.llm.frames import id_of, text_of
 from earshot.operators.skew import lookup
+from earshot.sources.scratch import settled
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"

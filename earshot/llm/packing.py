@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.frames import settled, whole_row
-from earshot.sources.scratch import release
+from earshot.llm.frames import whole_row
+from earshot.sources.scratch import release, settled
 
 ORDER = ("rank_size", "is_piece", "draw", "number")
 

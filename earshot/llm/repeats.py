@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.batches import runs
-from earshot.llm.frames import id_of, settled, text_of
+from earshot.llm.frames import id_of, text_of
 from earshot.llm.run_length_index import Matches, RunLengthIndex
 from earshot.llm.texts import chunks, counted, encoded, joined, merged_spans, mixed, octets, parts_between, stretches
 from earshot.operators.skew import hashed_block, lookup, per_block
 from earshot.session import group_limit
-from earshot.sources.scratch import release
+from earshot.sources.scratch import release, settled
 
 MIN_WINDOW, MAX_ANCHOR_BYTES = 8, 32
 MAX_FRAGMENT_WINDOWS = 128

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.frames import settled, whole_row
+from earshot.llm.frames import whole_row
 from earshot.operators.skew import group_sum, over_slices, row_position
-from earshot.sources.scratch import release
+from earshot.sources.scratch import release, settled
 
 
 def interleave(

@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.batches import runs
-from earshot.llm.frames import free_name, id_of, settled, text_of
+from earshot.llm.frames import free_name, id_of, text_of
 from earshot.llm.texts import encoded, mixed, text_function
 from earshot.operators.graph import component_labels, joined_trees
 from earshot.operators.skew import hashed_block, lookup, per_block
 from earshot.session import group_limit, shuffle_partitions
-from earshot.sources.scratch import release
+from earshot.sources.scratch import release, settled
 
 BITS = 64
 HASH_SEED = 42

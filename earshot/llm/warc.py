@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.archive import RECORD_END, address_of, record_bytes
-from earshot.llm.frames import id_of, settled, text_of
+from earshot.llm.frames import id_of, text_of
 from earshot.operators.skew import lookup
+from earshot.sources.scratch import settled
 
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.dom import CONTAINERS, FURNITURE, HEADINGS, PROSE, TABLES, TEXT, Node, parse
-from earshot.llm.frames import id_of, settled, text_of
+from earshot.llm.frames import id_of, text_of
 from earshot.llm.texts import decoded
 from earshot.operators.skew import group_sum, lookup, over_groups, running_sum
+from earshot.sources.scratch import settled
 
 MAIN_TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 ROWS_AT_ONCE = 500
