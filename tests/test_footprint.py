@@ -5,8 +5,11 @@ from urllib.parse import urlparse
 
 from earshot.models.evaluation import cross_validate
 from earshot.models.factors import Settings
-from earshot.sources.scratch import shared_folder
+from earshot.operators.link_blocks import LinkBlocks, Shape
+from earshot.session import GROUP_LIMIT_SETTING
+from earshot.sources.scratch import materialize, shared_folder
 from earshot.sources.tables import Tables
+from tests.support import shuffled
 
 QUICK = Settings(factor_rank=3, max_iter=1)
 
@@ -19,3 +22,23 @@ def test_a_measured_fold_leaves_no_tables_behind(spark, odd_dir):
     tables, before = Tables(spark, odd_dir), scratch_tables(spark)
     assert cross_validate(tables.counts(), tables.catalog(), 2, QUICK).count() == 2
     assert 0 < len(scratch_tables(spark) - before) <= 4
+
+
+def test_only_vectors_are_shuffled_to_reused_blocks(spark):
+    columns = "id div 20 AS user_id", "id % 20 AS item_id", "1 + id AS weight"
+    pairs = materialize(spark.range(60_000).selectExpr(*columns))
+    shape = Shape.of(pairs)
+    blocks = LinkBlocks(pairs, "user", shape, reused=True)
+    items = materialize(shape.routes(pairs, "user").selectExpr("*", "array(1.0d) AS features"))
+    sums = blocks.sum_partners(items, 1)
+    assert 0 < shuffled(sums) < 10_000
+    assert sums.count() == 3_000
+    blocks.release()
+
+
+def test_a_user_is_sent_to_one_block_for_all_popular_items(spark, configure):
+    configure({GROUP_LIMIT_SETTING: "5000"})
+    items = "explode(array_append(sequence(id % 2, 19, 2), 20L)) AS item_id"
+    pairs = materialize(spark.range(6_000).selectExpr("id AS user_id", items, "1 AS weight"))
+    shape = Shape.of(pairs)
+    assert shape.routes(pairs, "item").where("size(routes) = 1").count() == 6_000
