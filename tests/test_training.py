@@ -93,6 +93,19 @@ def test_huge_counts_keep_their_full_confidence(spark, pairs, tmp_path):
     assert user_vectors == pytest.approx(expected, abs=1e-4)
 
 
+@pytest.mark.parametrize("alpha", [0.0, 30.0])
+@pytest.mark.parametrize("degree", [1, 7, 49, 50, 80])
+def test_a_short_history_is_solved_exactly_from_one_equation_per_pair(monkeypatch, degree, alpha):
+    random, settings = np.random.default_rng(degree), Settings(factor_rank=50, alpha=alpha, reg_param=0.1)
+    items, weights = random.normal(size=(200, 50)), np.zeros((1, 200))
+    weights[0, :degree] = random.integers(1, 5_000, degree)
+    expected, gram, solve, sizes = best_vectors(weights, items, settings), items.T @ items, np.linalg.solve, []
+    monkeypatch.setattr(np.linalg, "solve", lambda left, right: sizes.append(left.shape[1]) or solve(left, right))
+    found = least_squares._from_pairs(gram, np.linalg.eigh(gram), settings, items[None, :degree], weights[:, :degree])
+    assert found == pytest.approx(expected, abs=1e-9)
+    assert sizes == [min(degree, 50)]
+
+
 def test_scores_are_dot_products_and_cold_pairs_are_dropped(spark, model):
     asked = spark.createDataFrame([(1, 17), (1, 17), (1, 999), (999, 17), (None, 17)], "user_id long, item_id long")
     user, item = model.users.where("user_id = 1").first(), model.items.where("item_id = 17").first()
