@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 from earshot.models.evaluation import cross_validate
 from earshot.models.factors import Settings
 from earshot.operators.link_blocks import LinkBlocks, Shape
+from earshot.plans.backtest import compare_list_quality
 from earshot.session import GROUP_LIMIT_SETTING
 from earshot.sources.scratch import materialize, shared_folder
 from earshot.sources.tables import Tables
@@ -42,3 +43,9 @@ def test_a_user_is_sent_to_one_block_for_all_popular_items(spark, configure):
     pairs = materialize(spark.range(6_000).selectExpr("id AS user_id", items, "1 AS weight"))
     shape = Shape.of(pairs)
     assert shape.routes(pairs, "item").where("size(routes) = 1").count() == 6_000
+
+
+def test_compared_recommenders_leave_no_tables_behind(spark, odd_dir):
+    before = scratch_tables(spark)
+    assert compare_list_quality(spark, odd_dir, 2, QUICK).count() == 6
+    assert scratch_tables(spark) == before
