@@ -7,6 +7,7 @@ as the number of values wanted also finds repeated values.
 
 import logging
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from earshot.functions.batches import as_bytes, as_matrix
 from earshot.functions.randomness import DEFAULT_SEED, random_vector, seeded_hash
 from earshot.operators.link_blocks import LinkBlocks, Shape, gram_matrix
-from earshot.session import run_together
-from earshot.sources.scratch import materialize, release, scratch_scope
+from earshot.session import block_limit, run_together, task_count
+from earshot.sources.scratch import release, scratch_scope, settled
 from earshot.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,12 @@ EXTRA_WIDTH = 14
 # The basis is cut back to its best directions when it outgrows this many blocks.
 MAX_BLOCKS = 5
 
+# A task holds at most this many numbers for each pair that a block of training may have.
+NUMBERS_PER_PAIR = 25
+
+# The basis is joined to a new block in parts of this many numbers, which are sorted without spilling.
+MIN_NUMBERS_PER_JOIN, MAX_NUMBERS_PER_JOIN = 500_000, 8_000_000
+
 # Singular values below this fraction of the largest are not reported.
 SMALLEST_REPORTED = 1e-3
 
@@ -41,7 +48,7 @@ def singular_values(links: DataFrame, k: int = 50, tolerance: float = 0.005, see
 
     ``energy_share`` is the part of the links that a perfect model of rank ``k`` would explain.
     """
-    links = materialize(links.selectExpr("user_id", "bigint(item_id) AS item_id", "1.0d AS weight"))
+    links = settled(links.selectExpr("user_id", "bigint(item_id) AS item_id", "1.0d AS weight"))
     n_links = links.count()
     values = _settled_values(links, k, tolerance, seed) if n_links else np.empty(0)
     records = [
@@ -52,9 +59,14 @@ def singular_values(links: DataFrame, k: int = 50, tolerance: float = 0.005, see
 
 
 def _settled_values(links: DataFrame, k: int, tolerance: float, seed: int) -> np.ndarray:
-    values = np.empty(0)
-    with scratch_scope():
-        for step, squares in enumerate(_estimates(links, k + EXTRA_WIDTH, seed), start=1):
+    values, width = np.empty(0), k + EXTRA_WIDTH
+    with scratch_scope(), ExitStack() as stack:
+        shape = Shape.of(links, 1 + block_limit(links.sparkSession) * min(width, NUMBERS_PER_PAIR) // width)
+        arrangements = [partial(LinkBlocks, links, kind, shape, reused=True) for kind in ("user", "item")]
+        by_user, by_item = run_together(links.sparkSession, arrangements)
+        stack.callback(by_user.release)
+        stack.callback(by_item.release)
+        for step, squares in enumerate(_estimates(by_user, by_item, shape.n_items, width, seed), start=1):
             earlier, values = values, np.sqrt(squares[squares >= SMALLEST_REPORTED**2 * squares[0]][:k])
             log.info("After step %d the smallest of %d singular values is %.6g", step, len(values), values[-1])
             # Values rise to their limits no slower than 1/step², so about step/2 such gains are left.
@@ -63,18 +75,15 @@ def _settled_values(links: DataFrame, k: int, tolerance: float, seed: int) -> np
     return values
 
 
-def _estimates(links: DataFrame, width: int, seed: int) -> Iterator[np.ndarray]:
+def _estimates(by_user: LinkBlocks, by_item: LinkBlocks, n_items: int, width: int, seed: int) -> Iterator[np.ndarray]:
     """Ever better eigenvalues of AᵀA, largest first, until the basis can grow no further."""
-    shape = Shape.of(links)
-    arrangements = [partial(LinkBlocks, links, kind, shape) for kind in ("user", "item")]
-    by_user, by_item = run_together(links.sparkSession, arrangements)
     start = random_vector(width, seeded_hash("spectrum", seed, "item_id"))
     # A row of ``table`` holds the basis and then a raw block. ``kept`` and ``fresh`` combine these columns
     # into the old and the new part of the next basis, and ``squares`` are the eigenvalues of the old part.
-    table = materialize(shape.routes(links, "user").withColumn("features", start))
+    table = settled(by_item.routes().withColumn("features", start))
     kept, fresh, squares = np.empty((width, 0)), _new_directions(gram_matrix(table, width), 0), np.empty(0)
     while n_block := fresh.shape[1]:
-        spent, table = table, _grown(table, kept, fresh, by_user, by_item)
+        spent, table = table, _grown(table, n_items, kept, fresh, by_user, by_item)
         release(spent)
         n_basis = len(squares) + n_block
         gram = gram_matrix(table, n_basis + n_block)
@@ -89,17 +98,20 @@ def _estimates(links: DataFrame, width: int, seed: int) -> Iterator[np.ndarray]:
 
 
 def _grown(
-    table: DataFrame, kept: np.ndarray, fresh: np.ndarray, by_user: LinkBlocks, by_item: LinkBlocks
+    table: DataFrame, n_items: int, kept: np.ndarray, fresh: np.ndarray, by_user: LinkBlocks, by_item: LinkBlocks
 ) -> DataFrame:
     """The next basis, followed by AᵀA times its fresh block, as a stored table."""
+    halfway = settled(by_user.sum_partners(_combined(table, fresh), fresh.shape[1]))
+    product = settled(by_item.sum_partners(halfway, fresh.shape[1]))
+    release(halfway)
+    n_numbers = n_items * (kept.shape[1] + 2 * fresh.shape[1])
+    n_tasks = task_count(table.sparkSession, n_numbers, at_least=MIN_NUMBERS_PER_JOIN, at_most=MAX_NUMBERS_PER_JOIN)
+    basis = _combined(table.drop("routes"), np.hstack([kept, fresh])).withColumnRenamed("features", "basis")
+    basis, block = (side.repartition(n_tasks, "item_id") for side in (basis, product))
     # Size estimates do not know how wide packed vectors are, so a broadcast must be ruled out.
-    block = _combined(table, fresh).hint("merge").join(table.select("item_id", "routes"), "item_id")
-    halfway = by_user.sum_partners(block, fresh.shape[1])
-    product = by_item.sum_partners(halfway, fresh.shape[1])
-    basis = _combined(table, np.hstack([kept, fresh])).toDF("item_id", "basis").hint("merge")
-    joined = basis.join(product, "item_id").withColumn("features", F.concat("basis", "features"))
-    grown = materialize(joined.drop("basis"))
-    release(halfway, product)
+    joined = basis.hint("merge").join(block, "item_id").withColumn("features", F.concat("basis", "features"))
+    grown = settled(joined.drop("basis"))
+    release(product)
     return grown
 
 
@@ -122,6 +134,6 @@ def _combined(table: DataFrame, combinations: np.ndarray) -> DataFrame:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = as_bytes(as_matrix(batch["features"]) @ combinations)
-            yield pa.record_batch({"item_id": batch["item_id"], "features": features})
+            yield batch.drop_columns("features").append_column("features", features)
 
-    return table.mapInArrow(multiply, "item_id long, features binary")
+    return table.mapInArrow(multiply, f"{table.drop('features').schema.toDDL()}, features binary")

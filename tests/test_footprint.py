@@ -1,10 +1,12 @@
 """Long jobs shuffle little, and free what they no longer need."""
 
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
 from earshot.models.evaluation import cross_validate
 from earshot.models.factors import Settings
+from earshot.operators import spectrum
 from earshot.operators.link_blocks import LinkBlocks, Shape
 from earshot.plans.backtest import compare_list_quality
 from earshot.session import GROUP_LIMIT_SETTING
@@ -19,6 +21,11 @@ def scratch_tables(spark):
     return set(Path(urlparse(shared_folder(spark)).path).glob("earshot-scratch-*/table-*"))
 
 
+def shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().getLocalDiskDirs()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
 def test_a_measured_fold_leaves_no_tables_behind(spark, odd_dir):
     tables, before = Tables(spark, odd_dir), scratch_tables(spark)
     assert cross_validate(tables.counts(), tables.catalog(), 2, QUICK).count() == 2
@@ -49,3 +56,19 @@ def test_compared_recommenders_leave_no_tables_behind(spark, odd_dir):
     before = scratch_tables(spark)
     assert compare_list_quality(spark, odd_dir, 2, QUICK).count() == 6
     assert scratch_tables(spark) == before
+
+
+def test_a_step_of_the_spectrum_leaves_no_vectors_in_shuffle_files(spark, monkeypatch):
+    grown, left_over = spectrum._grown, []
+
+    def recording(*arguments):
+        before, table, deadline = shuffle_files(spark), grown(*arguments), time.monotonic() + 3
+        # Spark removes the files in the background.
+        while shuffle_files(spark) - before and time.monotonic() < deadline:
+            time.sleep(0.05)
+        left_over.append(len(shuffle_files(spark) - before))
+        return table
+
+    monkeypatch.setattr(spectrum, "_grown", recording)
+    spectrum.singular_values(spark.range(40).selectExpr("id div 4 AS user_id", "id % 7 AS item_id"), k=2)
+    assert set(left_over) == {0}
