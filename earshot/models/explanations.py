@@ -4,16 +4,26 @@ A user's vector is a fixed matrix times the confidence-weighted sum of their ite
 term per played item (Hu, Koren and Volinsky, ICDM 2008, section 5).
 """
 
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.vectors import dot
-from earshot.models.factors import FactorModel
-from earshot.models.least_squares import inverse_systems
-from earshot.operators.link_blocks import LinkBlocks
+from earshot.models.factors import FactorModel, Settings
+from earshot.models.least_squares import inverse_systems, masked_inverses
+from earshot.operators.cleaning import PAIR, ROW
+from earshot.operators.link_blocks import Columns, LinkBlocks, Reduction, Shape
 from earshot.operators.nesting import nest_ranked
-from earshot.operators.skew import lookup, top_k
-from earshot.sources.scratch import materialize
+from earshot.operators.skew import hot_keys, lookup, top_k
+from earshot.sources.scratch import release, settled
+
+REASONS_SCHEMA = (
+    "n_items long, listed_ids array<long>, reasons array<array<struct<item_id: long, contribution: double>>>"
+)
 
 
 def explain_lists(model: FactorModel, pairs: DataFrame, lists: DataFrame, n_reasons: int = 3) -> DataFrame:
@@ -21,8 +31,67 @@ def explain_lists(model: FactorModel, pairs: DataFrame, lists: DataFrame, n_reas
 
     The model's users must be the best ones for ``pairs``, as they are after training on them.
     """
-    length, lists = model.settings.factor_rank, materialize(lists)
-    vectors = model.items.select("item_id", "features")
+    lists, found = settled(lists), hot_keys(pairs, ["user_id"])
+    hot = F.broadcast(pairs.sparkSession.createDataFrame(found))
+    explained = _explained_in_blocks(model, *(rows.join(hot, "user_id", "anti") for rows in (pairs, lists)), n_reasons)
+    if found.num_rows:
+        hot_pairs, hot_lists = (settled(rows.join(hot, "user_id", "semi")) for rows in (pairs, lists))
+        explained = explained.unionByName(_explained_by_joins(model, hot_pairs, hot_lists, n_reasons))
+    rest = F.aggregate("reasons", F.col("score"), lambda left, reason: left - reason["contribution"])
+    others = F.when(F.col("n_items") > n_reasons, rest).otherwise(0.0)
+    return explained.select(*lists.columns, "n_items", "reasons", others.alias("other_contributions"))
+
+
+def _explained_in_blocks(model: FactorModel, pairs: DataFrame, lists: DataFrame, n_reasons: int) -> DataFrame:
+    """A user's history and list meet in one block, and only the largest terms leave it."""
+    # Entries of the list travel as pairs with a weight of 0.
+    links = settled(pairs.select(*ROW).union(lists.select(*PAIR, F.lit(0))))
+    # A trailing 1 tells a trained vector from the zeros that stand for a missing one.
+    vectors = model.items.selectExpr("item_id", "array_append(features, float(1)) AS features")
+    largest = Reduction(partial(_largest_terms, model.gram("item"), model.settings, n_reasons), REASONS_SCHEMA)
+    blocks = LinkBlocks(links, "user", replace(Shape.of(links), hot={}))
+    per_user = settled(blocks.reduce(vectors, model.settings.factor_rank + 1, largest).drop("routes"))
+    blocks.release()
+    release(links)
+    return (
+        lists.join(per_user.hint("merge"), "user_id")
+        .withColumn("reasons", F.expr("get(reasons, int(array_position(listed_ids, bigint(item_id))) - 1)"))
+        .where(F.array_size("reasons") > 0)
+        .drop("listed_ids")
+    )
+
+
+def _largest_terms(
+    gram: np.ndarray, settings: Settings, n_reasons: int, marked: np.ndarray, weights: np.ndarray, items: np.ndarray
+) -> Columns:
+    vectors, is_trained = np.ascontiguousarray(marked[:, :, :-1]), marked[:, :, -1] > 0
+    is_listed, is_played = is_trained & (weights == 0), is_trained & (weights > 0)
+    users = np.arange(len(weights))[:, None]
+    listed = np.argsort(~is_listed, kind="stable")[:, : is_listed.sum(axis=1).max()]
+    probes = vectors[users, listed] @ masked_inverses(gram, settings, vectors, weights).mT
+    # Unlike a matrix product, this gives equal vectors exactly equal terms, and their tie goes to the smaller id.
+    terms = np.einsum("ulf,upf->ulp", probes, vectors) * (1 + settings.alpha * weights[:, None])
+    owners, places = np.nonzero(is_listed[users, listed])
+    terms = np.where(is_played[owners], terms[owners, places], -np.inf)
+    best = np.argsort(-terms, kind="stable")[:, :n_reasons]
+    is_reason = is_played[owners[:, None], best]
+    fields = items[owners[:, None], best][is_reason], np.take_along_axis(terms, best, 1)[is_reason]
+    reasons = _nested(pa.StructArray.from_arrays(fields, ["item_id", "contribution"]), is_reason)
+    return {
+        "n_items": (weights > 0).sum(axis=1),
+        "listed_ids": _nested(items[is_listed], is_listed),
+        "reasons": _nested(reasons, is_listed),
+    }
+
+
+def _nested(values: np.ndarray | pa.Array, flags: np.ndarray) -> pa.ListArray:
+    """One list per row of ``flags``, with a value for each that is set."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(flags.sum(axis=1))).astype(np.int32), values)
+
+
+def _explained_by_joins(model: FactorModel, pairs: DataFrame, lists: DataFrame, n_reasons: int) -> DataFrame:
+    """One row per term, for histories that are too long for one task."""
+    length, vectors = model.settings.factor_rank, model.items.select("item_id", "features")
     inverses = inverse_systems(LinkBlocks(pairs, "user"), vectors, model.settings)
     row_times_vector = " + ".join(f"inverse[{length} * i + {place}] * features[{place}]" for place in range(length))
     probe = F.expr(f"transform(sequence(0, {length - 1}), i -> {row_times_vector})").alias("probe")
@@ -40,10 +109,5 @@ def explain_lists(model: FactorModel, pairs: DataFrame, lists: DataFrame, n_reas
     )
     largest = top_k(terms, ["user_id", "place"], [F.desc("contribution"), "item_id"], n_reasons)
     reasons = nest_ranked(largest, ["user_id", "place"], "rank", ["item_id", "contribution"], "reasons")
-    rest = F.aggregate("reasons", F.col("score"), lambda left, reason: left - reason["contribution"])
-    return (
-        lists.join(reasons.withColumnRenamed("place", "rank").hint("merge"), ["user_id", "rank"])
-        .join(model.users.selectExpr("user_id", "n_pairs AS n_items"), "user_id", "left")
-        .withColumn("other_contributions", F.when(F.col("n_items") > n_reasons, rest).otherwise(0.0))
-        .select(*lists.columns, "n_items", "reasons", "other_contributions")
-    )
+    explained = lists.join(reasons.withColumnRenamed("place", "rank").hint("merge"), ["user_id", "rank"])
+    return explained.join(model.users.selectExpr("user_id", "n_pairs AS n_items"), "user_id", "left")

@@ -52,6 +52,13 @@ def inverse_systems(blocks: LinkBlocks, partners: DataFrame, settings: Settings)
     return blocks.reduce(partners, settings.factor_rank, reduction).drop("routes")
 
 
+def masked_inverses(gram: np.ndarray, settings: Settings, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Inside a task, the matrices of ``inverse_systems``. Only partners with a positive weight count."""
+    sums = _normal_equations(settings, vectors, np.maximum(weights, 0))
+    sums[:, 0] = (weights > 0).sum(axis=1)
+    return _inverted(gram, settings, sums)
+
+
 def fold_in(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """Vectors for the users of ``pairs`` against the unchanged items. Untrained items are passed over.
 
@@ -198,6 +205,10 @@ def _rounded(best: np.ndarray, own_gram: Accumulator) -> np.ndarray:
     return features
 
 
-def _inverse(gram: np.ndarray, settings: Settings, sums: np.ndarray) -> dict[str, pa.Array]:
+def _inverted(gram: np.ndarray, settings: Settings, sums: np.ndarray) -> np.ndarray:
     left, _, axes = _systems(gram, settings, sums)
-    return {"inverse": as_lists((axes @ np.linalg.inv(left) @ axes.mT).reshape(len(sums), gram.size))}
+    return axes @ np.linalg.inv(left) @ axes.mT
+
+
+def _inverse(gram: np.ndarray, settings: Settings, sums: np.ndarray) -> dict[str, pa.Array]:
+    return {"inverse": as_lists(_inverted(gram, settings, sums).reshape(len(sums), gram.size))}

@@ -4,19 +4,34 @@ import time
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from earshot.models.evaluation import cross_validate
+from earshot.models.explanations import explain_lists
 from earshot.models.factors import Settings
+from earshot.models.training import fit
 from earshot.operators import spectrum
 from earshot.operators.link_blocks import LinkBlocks, Shape
 from earshot.plans.backtest import compare_list_quality
 from earshot.session import GROUP_LIMIT_SETTING
 from earshot.sources.scratch import materialize, shared_folder
 from earshot.sources.tables import Tables
-from tests.support import shuffled
+from tests.support import assert_same_rows, rows_of, shuffled
 
 QUICK = Settings(factor_rank=3, max_iter=1)
 
 
+@pytest.fixture(scope="module")
+def histories(spark):
+    links = spark.range(30).selectExpr("id AS user_id", "explode(sequence(id, 2 * id)) AS item_id")
+    return materialize(links.selectExpr("*", "1 + pmod(hash(user_id, item_id), 99) AS weight"))
+
+
+@pytest.fixture(scope="module")
+def model(histories):
+    return fit(histories, QUICK)
+
+
 def scratch_tables(spark):
     return set(Path(urlparse(shared_folder(spark)).path).glob("earshot-scratch-*/table-*"))
 
@@ -72,3 +87,11 @@ def test_a_step_of_the_spectrum_leaves_no_vectors_in_shuffle_files(spark, monkey
     monkeypatch.setattr(spectrum, "_grown", recording)
     spectrum.singular_values(spark.range(40).selectExpr("id div 4 AS user_id", "id % 7 AS item_id"), k=2)
     assert set(left_over) == {0}
+
+
+def test_only_the_terms_of_hot_users_are_shuffled(spark, histories, model, configure):
+    entries = spark.range(60).selectExpr("id div 2 AS user_id", "int(1 + id % 2) AS rank", "9 * (id % 2) AS item_id")
+    explained = explain_lists(model, histories, model.transform(entries))
+    assert shuffled(explained, "shuffleRecordsWritten") <= 60 + 30
+    configure({GROUP_LIMIT_SETTING: "10"})
+    assert_same_rows(rows_of(explain_lists(model, histories, model.transform(entries))), rows_of(explained), 1e-7)
