@@ -9,7 +9,7 @@ import pytest
 from earshot.models.evaluation import cross_validate
 from earshot.models.explanations import explain_lists
 from earshot.models.factors import Settings
-from earshot.models.training import fit
+from earshot.models.training import Trainer, fit
 from earshot.operators import spectrum
 from earshot.operators.link_blocks import LinkBlocks, Shape
 from earshot.plans.backtest import compare_list_quality
@@ -95,3 +95,11 @@ def test_only_the_terms_of_hot_users_are_shuffled(spark, histories, model, confi
     assert shuffled(explained, "shuffleRecordsWritten") <= 60 + 30
     configure({GROUP_LIMIT_SETTING: "10"})
     assert_same_rows(rows_of(explain_lists(model, histories, model.transform(entries))), rows_of(explained), 1e-7)
+
+
+def test_the_loss_shuffles_no_pairs(histories, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    trainer = Trainer(histories)
+    (iteration,) = trainer.iterate(trainer.start(QUICK), QUICK, 1)
+    assert iteration.losses(trainer.pairs).first().n_pairs == histories.count()
+    assert shuffled(iteration.losses(trainer.pairs), "shuffleRecordsWritten") < 30
