@@ -14,6 +14,7 @@ from earshot.operators.cleaning import distinct_ids
 from earshot.operators.link_blocks import PARTNER
 from earshot.operators.skew import lookup, top_k
 from earshot.operators.vector_search import VectorIndex
+from earshot.session import task_count
 from earshot.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,8 @@ AS_USER_LISTS = {"id": "user_id", "match_id": "item_id"}
 # A search for unseen items first allows for this many seen ones, and for so many times more with each further try.
 SEEN_ALLOWANCE, ALLOWANCE_GROWTH = 200, 16
 
+MIN_MATCHES_PER_TASK, MAX_MATCHES_PER_TASK = 20_000, 500_000
+
 
 def items_for_users(model: FactorModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
     """``user_id, rank, item_id, score``: the best items of all trained users, played ones included.
@@ -51,16 +54,23 @@ def unseen_items_for_users(model: FactorModel, links: DataFrame, k: int = 10) ->
     users = materialize(_side(model, "user").join(n_seen, "id", "left").fillna(0, "n_seen"))
     index, best_first = VectorIndex(_side(model, "item"), model.settings.factor_rank), [F.desc("score"), "item_id"]
 
-    def best_unseen(found: DataFrame, seen: DataFrame) -> DataFrame:
-        unseen = drop_seen(found.withColumnsRenamed(AS_USER_LISTS), seen)
+    def best(unseen: DataFrame) -> DataFrame:
         return top_k(unseen, ["user_id"], best_first, k).select("user_id", "rank", "item_id", "score")
 
     allowance = SEEN_ALLOWANCE
-    lists = [best_unseen(index.candidates(users.where(F.col("n_seen") <= allowance), F.col("n_seen") + k), links)]
-    waiting = users.where(F.col("n_seen") > allowance)
+    short, waiting = users.where(F.col("n_seen") <= allowance), materialize(users.where(F.col("n_seen") > allowance))
+    n_wanted = short.agg(F.sum(F.col("n_seen") + k)).first()[0] or 0
+    n_tasks = task_count(links.sparkSession, n_wanted, at_least=MIN_MATCHES_PER_TASK, at_most=MAX_MATCHES_PER_TASK)
+    # A short history fits into one row, so a single shuffle of the matches serves to drop seen ones and to rank.
+    seen = lookup(links, waiting.selectExpr("id AS user_id"), "user_id", "anti").repartition(n_tasks, "user_id")
+    histories = seen.groupBy("user_id").agg(F.collect_list("item_id").alias("seen")).hint("merge")
+    found = index.candidates(short, F.col("n_seen") + k).withColumnsRenamed(AS_USER_LISTS)
+    found = found.repartition(n_tasks, "user_id").join(histories, "user_id", "left")
+    lists = [best(found.where("seen IS NULL OR NOT array_contains(seen, item_id)").drop("seen"))]
     while not waiting.isEmpty():
         seen = lookup(links, waiting.selectExpr("id AS user_id"), "user_id", "semi")
-        tried = materialize(best_unseen(index.top_k(waiting, allowance + k), seen))
+        found = index.top_k(waiting, allowance + k).withColumnsRenamed(AS_USER_LISTS)
+        tried = materialize(best(drop_seen(found, seen)))
         full = tried.where(F.col("rank") == k).selectExpr("user_id AS id")
         waiting = materialize(waiting.where(F.col("n_seen") > allowance).join(full, "id", "anti"))
         lists.append(tried.join(waiting.selectExpr("id AS user_id"), "user_id", "anti"))

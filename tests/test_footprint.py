@@ -1,5 +1,6 @@
 """Long jobs shuffle little, and free what they no longer need."""
 
+import re
 import time
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ import pytest
 from earshot.models.evaluation import cross_validate
 from earshot.models.explanations import explain_lists
 from earshot.models.factors import Settings
+from earshot.models.serving import unseen_items_for_users
 from earshot.models.training import Trainer, fit
 from earshot.operators import spectrum
 from earshot.operators.link_blocks import LinkBlocks, Shape
@@ -16,7 +18,7 @@ from earshot.plans.backtest import compare_list_quality
 from earshot.session import GROUP_LIMIT_SETTING
 from earshot.sources.scratch import materialize, shared_folder
 from earshot.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of, shuffled
+from tests.support import assert_same_rows, final_plan, rows_of, shuffled
 
 QUICK = Settings(factor_rank=3, max_iter=1)
 
@@ -103,3 +105,9 @@ def test_the_loss_shuffles_no_pairs(histories, configure):
     (iteration,) = trainer.iterate(trainer.start(QUICK), QUICK, 1)
     assert iteration.losses(trainer.pairs).first().n_pairs == histories.count()
     assert shuffled(iteration.losses(trainer.pairs), "shuffleRecordsWritten") < 30
+
+
+def test_matches_of_short_histories_are_not_shuffled_by_pair(histories, model):
+    lists = unseen_items_for_users(model, histories, 5)
+    assert not re.search(r"hashpartitioning\([^)]*item_id", final_plan(lists))
+    assert lists.join(histories, ["user_id", "item_id"], "anti").count() == 30 * 5
