@@ -13,6 +13,7 @@ from earshot.models.factors import Settings
 from earshot.models.serving import unseen_items_for_users
 from earshot.models.training import Trainer, fit
 from earshot.operators import spectrum
+from earshot.operators.increments import near_keys
 from earshot.operators.link_blocks import LinkBlocks, Shape
 from earshot.plans.backtest import compare_list_quality
 from earshot.session import GROUP_LIMIT_SETTING
@@ -111,3 +112,10 @@ def test_matches_of_short_histories_are_not_shuffled_by_pair(histories, model):
     lists = unseen_items_for_users(model, histories, 5)
     assert not re.search(r"hashpartitioning\([^)]*item_id", final_plan(lists))
     assert lists.join(histories, ["user_id", "item_id"], "anti").count() == 30 * 5
+
+
+def test_the_keys_of_a_batch_are_shuffled_only_if_its_first_rows_leave_a_doubt(spark, monkeypatch):
+    ids = spark.range(30_000, numPartitions=1)
+    assert ids.where(near_keys(ids.selectExpr("id div 29999 * 7 AS id"), "id")).count() == 2
+    monkeypatch.delattr("earshot.operators.increments.distinct_ids")
+    assert [ids.where(near_keys(batch, "id")).count() for batch in (ids, ids.limit(5))] == [30_000, 5]
