@@ -5,14 +5,16 @@ Vectors move between these steps as packed records, so that Spark shuffles a few
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Accumulator
 
-from earshot.functions.batches import as_matrix, as_opaque, as_packs, places_in_runs, runs
+from earshot.functions.batches import as_matrix, as_opaque, as_packs, compressed, expanded, places_in_runs, runs
 
 # Every query is tried on this many of each cell's longest vectors before it is sent anywhere.
 HEAD_SIZE = 20
@@ -23,9 +25,11 @@ ANGLE_SLACK = 1e-6
 
 # What a task holds at a time.
 SCORES_PER_STEP = 1_000_000
-VISIT_BYTES_PER_FLUSH = 24 * 2**20
-VISITS_PER_PACK = 2_048
-FIRST_STRETCH, LONGEST_STRETCH = 32, 512
+VISITS_PER_STEP = 4_096
+
+# A lane's first band has at least this many vectors, and any band all those down to this share of its longest.
+FIRST_BAND, BAND_SHARE = 32, 0.9
+LEAF_SIZE = 128
 
 
 @dataclass(frozen=True)
@@ -40,12 +44,6 @@ class Layout:
         """An indexed vector, which directly follows ``n_copies`` equal ones with smaller ids."""
         return np.dtype([("id", "i8"), ("norm", "f8"), ("n_copies", "i8"), ("vector", self.element, (self.length,))])
 
-    @property
-    def visit(self) -> np.dtype:
-        """A query on its way to a cell, where a member scores at most ``reach`` times its norm."""
-        bounds = [("floor", "f8"), ("slack", "f8"), ("reach", "f8"), ("probe", "i4")]
-        return np.dtype([("id", "i8"), ("depth", "i8"), *bounds, ("vector", self.element, (self.length,))])
-
 
 @dataclass(frozen=True)
 class Cells:
@@ -68,11 +66,67 @@ class Cells:
 
 
 class Hits(NamedTuple):
-    """Scores that reached a floor, with the query's row in its pack and the match's id."""
+    """Scores that reached a floor, with the query's row in its pack, the match's id and its cell's probe."""
 
     rows: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
+    probes: np.ndarray
+
+
+class Queries(NamedTuple):
+    """A pack of queries inside a shard. Their ``floors`` rise as matches are found."""
+
+    vectors: np.ndarray
+    norms: np.ndarray
+    depths: np.ndarray
+    floors: np.ndarray
+    slack: np.ndarray
+
+
+class Cones:
+    """Groups of members, each with the cone and the lengths that bound its scores."""
+
+    def __init__(self, groups: list[np.ndarray]):
+        self.groups, units = groups, [directions(group["vector"].astype(np.float64)) for group in groups]
+        self.axes = directions(np.array([own.sum(axis=0) for own in units]))
+        cosines = [(own @ axis).min(where=own.any(axis=1), initial=1) for own, axis in zip(units, self.axes)]
+        self._half_angles = _half_angles(np.array(cosines))[:, None]
+        self._lengths = np.array([[group["norm"].min(), group["norm"].max()] for group in groups])
+
+    def reach(self, units: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """For each group and query, the most that a member of length 1 could score."""
+        return norms * _best_cosines(self.axes @ units.T, self._half_angles)
+
+    def bounds(self, units: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """For each group and query, the most that a member could score."""
+        reach = self.reach(units, norms)
+        return np.maximum(reach * self._lengths[:, :1], reach * self._lengths[:, 1:])
+
+
+@dataclass
+class Band:
+    """Members of similar length, longest first. They are cut into leaves only if a query gets this far."""
+
+    members: np.ndarray
+
+    @cached_property
+    def leaves(self) -> Cones:
+        """The members in small groups of similar direction."""
+        units = directions(self.members["vector"].astype(np.float64))
+        return Cones([self.members[own] for own in near_groups(units, LEAF_SIZE)])
+
+
+class Lane:
+    """A loaded cell, or part of a large one: its cone, and its members in ever larger bands of falling length."""
+
+    def __init__(self, members: np.ndarray):
+        members = as_opaque(members).take(np.lexsort((members["n_copies"], -members["norm"]))).view(members.dtype)
+        self.cone, self.shortest, self.bands = Cones([members]), members["norm"][-1], []
+        while len(members):
+            size = max(FIRST_BAND << len(self.bands), np.sum(members["norm"] >= BAND_SHARE * members["norm"][0]))
+            self.bands.append(Band(members[:size]))
+            members = members[size:]
 
 
 class Work(NamedTuple):
@@ -99,6 +153,18 @@ def spread_axes(sample: np.ndarray, n_axes: int, n_steps: int = 5) -> np.ndarray
     return axes
 
 
+def near_groups(points: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The rows of ``points`` in groups of at most ``size``, by halving along the coordinate that varies most."""
+    waiting = [np.arange(len(points))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= size:
+            yield rows
+        else:
+            widest = points[rows, points[rows].var(axis=0).argmax()]
+            waiting += np.array_split(rows[np.argsort(widest, kind="stable")], 2)[::-1]
+
+
 def assign_cells(axes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each vector's ``cell`` and ``norm``."""
     for batch in batches:
@@ -141,7 +207,7 @@ def summarize_cells(layout: Layout, axes: np.ndarray, summary: pa.Table) -> Cell
     return Cells(
         numbers=numbers,
         axes=axes[numbers],
-        half_angles=np.minimum(np.arccos(np.clip(summary["cosine"].to_numpy(), -1, 1)) + ANGLE_SLACK, np.pi),
+        half_angles=_half_angles(summary["cosine"].to_numpy()),
         tail_norms=np.maximum([head["norm"][-1] for head in heads], summary["runner_up"]),
         shortest=summary["shortest"].to_numpy(),
         first_id_ranks=summary["first_id"].to_numpy().argsort().argsort(),
@@ -152,49 +218,59 @@ def summarize_cells(layout: Layout, axes: np.ndarray, summary: pa.Table) -> Cell
 
 
 def plan_visits(
-    layout: Layout, cells: Cells, probes: int | None, batches: Iterator[pa.RecordBatch]
+    cells: Cells, shards: list[np.ndarray], probes: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack each query for every cell that could hold one of its best matches."""
+    """Pack each query once for every shard that could hold one of its best matches, with the lanes to search there.
+
+    ``shards`` gives, for the lanes of each, the places of their cells in ``cells``.
+    """
     step = max(1, SCORES_PER_STEP // cells.padding.size)
-    held, n_bytes = [], 0
-    for batch in batches:
-        for first in range(0, batch.num_rows, step):
-            numbers, visits = _visits(layout, cells, probes, batch.slice(first, step))
-            held.append((numbers, visits))
-            n_bytes += visits.nbytes
-            if n_bytes >= VISIT_BYTES_PER_FLUSH:
-                yield _pack_visits(held)
-                held, n_bytes = [], 0
-    if n_bytes:
-        yield _pack_visits(held)
-
-
-def score_visits(layout: Layout, work: Work, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find each packed query's best matches in a lane, whose blocks come directly before the packs of a tile."""
-    columns = ("cell", "lane", "tile", "members", "visits")
+    for batch in filter(len, batches):
+        planned = [_visits(cells, probes, batch.slice(first, step)) for first in range(0, batch.num_rows, step)]
+        floors, wanted = map(np.concatenate, zip(*planned))
+        queries = pa.table(batch).append_column("floor", pa.array(floors))
+        for shard, places in enumerate(shards):
+            rows, lanes = _true_places(wanted.take(places, axis=1) >= 0)
+            if len(rows):
+                starts, _ = runs(rows)
+                visits, bounds = queries.take(rows[starts]), np.append(starts, len(rows)).astype(np.int32)
+                for name, values in {"lanes": lanes.astype(np.int32), "probes": wanted[rows, places[lanes]]}.items():
+                    visits = visits.append_column(name, pa.ListArray.from_arrays(bounds, values))
+                yield pa.record_batch({"shard": [shard], "visits": [compressed(visits)]})
+
+
+def score_visits(
+    layout: Layout, longest: float, work: Work, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Find each packed query's best matches in a shard, whose lanes come directly before the packs of a tile."""
+    columns = ("part", "lane", "members", "visits")
     rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
-    for _, group in groupby(rows, key=lambda row: row[:3]):
-        lane = np.empty(0, layout.member)
-        for are_blocks, alike in groupby(group, key=lambda row: row[3] is not None):
-            if are_blocks:
-                lane = np.frombuffer(b"".join(row[3] for row in alike), layout.member)
-                lane = as_opaque(lane).take(np.lexsort((lane["n_copies"], -lane["norm"]))).view(layout.member)
-                work.vectors_loaded.add(len(lane))
-            else:
-                packs = _refilled((row[4] for row in alike), layout.visit)
-                yield from (_best_matches(visits, lane, work) for visits in packs)
-
-
-def _refilled(packs: Iterable[bytes], visit: np.dtype) -> Iterator[np.ndarray]:
-    """The visits of many small packs in few full ones."""
-    held = bytearray()
+    for _, part in groupby(rows, key=lambda row: row[0]):
+        lanes = {}
+        for lane, alike in groupby(part, key=lambda row: row[1]):
+            if lane is not None:
+                members = np.frombuffer(b"".join(row[2] for row in alike), layout.member)
+                lanes[lane] = Lane(members)
+                work.vectors_loaded.add(len(members))
+            elif lanes:
+                yield from (_best_matches(pack, lanes, longest, work) for pack in _refilled(row[3] for row in alike))
+
+
+def _refilled(packs: Iterable[bytes]) -> Iterator[pa.Table]:
+    """The visits of many small packs in few full ones, which leave room for their matches."""
+    held, n_numbers = [], 0
     for pack in packs:
-        held += pack
-        if len(held) >= VISITS_PER_PACK * visit.itemsize:
-            yield np.frombuffer(held, visit)
-            held = bytearray()
+        held.append(expanded([pack]))
+        n_numbers += held[-1].nbytes // 8 + pc.sum(held[-1]["depth"]).as_py()
+        if n_numbers >= SCORES_PER_STEP:
+            yield pa.concat_tables(held).combine_chunks()
+            held, n_numbers = [], 0
     if held:
-        yield np.frombuffer(held, visit)
+        yield pa.concat_tables(held).combine_chunks()
+
+
+def _half_angles(cosines: np.ndarray) -> np.ndarray:
+    return np.minimum(np.arccos(np.clip(cosines, -1, 1)) + ANGLE_SLACK, np.pi)
 
 
 def _nearest_axis(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
@@ -202,9 +278,8 @@ def _nearest_axis(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return np.concatenate([(part @ axes.T).argmax(axis=1) for part in parts])
 
 
-def _visits(
-    layout: Layout, cells: Cells, probes: int | None, queries: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray]:
+def _visits(cells: Cells, probes: int | None, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's floor, and its probe for every cell: -1 for those that it leaves out."""
     vectors, depths = as_matrix(queries["features"]), queries["depth"].to_numpy()
     norms = np.linalg.norm(vectors, axis=1)
     slack = SCORE_SLACK * norms * cells.longest
@@ -215,17 +290,12 @@ def _visits(
     is_promising = bound >= floor[:, None]
     # A zero query ties with everything, so only the smallest ids can be listed for it.
     is_promising[norms == 0] = cells.first_id_ranks < depths[norms == 0, None]
-    probe = np.zeros(bound.shape, np.int32)
+    probe = np.int16(0)
     if probes is not None:
         # Cells whose head passes the floor are probe 0. They alone fill the list; the others follow by promise.
         probe = np.where(best_in_head >= floor[:, None], 0, (-best_in_head).argsort().argsort() + 1)
         is_promising &= probe <= probes
-    own = np.zeros(len(vectors), layout.visit)
-    own["id"], own["depth"], own["floor"], own["slack"], own["vector"] = queries["id"], depths, floor, slack, vectors
-    rows, places = _true_places(is_promising)
-    visits = own.take(rows)
-    visits["reach"], visits["probe"] = reach[is_promising], probe[is_promising]
-    return cells.numbers[places], visits
+    return floor, np.where(is_promising, probe, -1).astype(np.int16, copy=False)
 
 
 def _try_heads(cells: Cells, vectors: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -257,55 +327,78 @@ def _nth_largest(scores: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.where(n <= width, top[np.arange(len(n)), -np.minimum(n, width)], -np.inf)
 
 
-def _pack_visits(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    numbers = np.concatenate([numbers for numbers, _ in held])
-    visits = np.concatenate([as_opaque(visits) for _, visits in held])
-    order = np.argsort(numbers.astype(np.int16), kind="stable")
-    starts = np.concatenate([np.arange(at, at + n, VISITS_PER_PACK) for at, n in zip(*runs(numbers[order]))])
-    return pa.record_batch({"cell": numbers[order[starts]], "visits": as_packs(visits.take(order), starts)})
-
-
-def _best_matches(visits: np.ndarray, lane: np.ndarray, work: Work) -> pa.RecordBatch:
-    """Go through a lane from its longest vector down, while any query can still gain from it."""
-    queries, floor, reach = visits["vector"].astype(np.float64), visits["floor"].copy(), visits["reach"].copy()
-    found, n_kept, n_new = [], 0, 0
-    for members in _stretches(lane):
-        can_gain = np.maximum(reach * members["norm"][0], reach * lane["norm"][-1]) >= floor
-        if not can_gain.any():
+def _best_matches(visits: pa.Table, lanes: dict[int, Lane], longest: float, work: Work) -> pa.RecordBatch:
+    """Search a shard. Each query's nearest lane comes first, since that raises its floor the most."""
+    vectors, rows = as_matrix(visits["features"]), pc.list_parent_indices(visits["lanes"]).to_numpy()
+    norms, floors = np.linalg.norm(vectors, axis=1), visits["floor"].to_numpy().copy()
+    queries = Queries(vectors, norms, visits["depth"].to_numpy(), floors, SCORE_SLACK * norms * longest)
+    places, probes = (pc.list_flatten(visits[name]).to_numpy() for name in ("lanes", "probes"))
+    nearest = np.array([*lanes])[_nearest_axis(vectors, np.vstack([lane.cone.axes for lane in lanes.values()]))]
+    turns = places + (places.max() + 1) * (places != nearest[rows])
+    order, found, n_held = np.argsort(turns, kind="stable"), [], 0
+    for own in np.split(order, np.flatnonzero(places_in_runs(turns[order]) % VISITS_PER_STEP == 0)[1:]):
+        # Blocks are dealt to a cell's lanes by hash, which may leave one empty.
+        if lane := lanes.get(places[own[0]]):
+            found.append(_lane_hits(queries, rows[own], probes[own], lane, work))
+            n_held += len(found[-1].rows)
+        if n_held > SCORES_PER_STEP:
+            found, n_held = [_trimmed(found, queries)], 0
+    rows, ids, scores, probes = _trimmed(found, queries)
+    return pa.record_batch({"id": visits["id"].to_numpy()[rows], "match_id": ids, "score": scores, "probe": probes})
+
+
+def _lane_hits(queries: Queries, rows: np.ndarray, probes: np.ndarray, lane: Lane, work: Work) -> Hits:
+    """Go through a lane from its longest vector down, while any of the queries in ``rows`` can still gain from it."""
+    vectors, norms, depths = queries.vectors[rows], queries.norms[rows], queries.depths[rows]
+    units, floors = directions(vectors), queries.floors[rows]
+    (reach,), found, n_kept, n_new = lane.cone.reach(units, norms), [], 0, 0
+    for band in lane.bands:
+        left = np.flatnonzero(np.maximum(reach * band.members["norm"][0], reach * lane.shortest) >= floors)
+        if not len(left):
             break
-        active = np.flatnonzero(can_gain & (visits["depth"] > members["n_copies"].min()))
-        members = members[members["n_copies"] < visits["depth"][active].max(initial=0)]
-        work.pairs_scored.add(len(active) * len(members))
-        found.append(_hits(queries, floor, active, members))
-        n_new += len(found[-1].rows)
-        if n_new > n_kept:
-            found = [_trimmed(found, visits, floor)]
-            n_kept, n_new = len(found[0].rows), 0
-    rows, ids, scores = _trimmed(found, visits, floor)
-    return pa.record_batch({"id": visits["id"][rows], "match_id": ids, "score": scores, "probe": visits["probe"][rows]})
-
-
-def _hits(queries: np.ndarray, floor: np.ndarray, active: np.ndarray, members: np.ndarray) -> Hits:
+        for members, bounds in zip(band.leaves.groups, band.leaves.bounds(units[left], norms[left])):
+            active = left[bounds >= floors[left]]
+            if members["n_copies"].any():
+                active = active[depths[active] > members["n_copies"].min()]
+                members = members[members["n_copies"] < depths[active].max(initial=0)]
+            if not len(active):
+                continue
+            work.pairs_scored.add(len(active) * len(members))
+            at, ids, scores = _hits(vectors.take(active, axis=0), floors[active], members)
+            found.append(Hits(rows[active[at]], ids, scores, probes[active[at]]))
+            n_new += len(ids)
+            if n_new > n_kept + len(rows):
+                found = [_trimmed(found, queries)]
+                floors, n_kept, n_new = queries.floors[rows], len(found[0].rows), 0
+    return _trimmed(found, queries)
+
+
+def _hits(queries: np.ndarray, floors: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     vectors = members["vector"].astype(np.float64)
-    rows, places = _true_places(queries[active] @ vectors.T >= floor[active, None])
+    places, rows = _true_places(vectors @ queries.T >= floors)
     # A matrix product's last digits depend on a vector's place in it. Scoring the hits again, one by one,
     # makes equal vectors tie exactly.
-    return Hits(active[rows], members["id"][places], (queries[active[rows]] * vectors[places]).sum(axis=1))
+    return rows, members["id"][places], (queries.take(rows, axis=0) * vectors.take(places, axis=0)).sum(axis=1)
 
 
-def _trimmed(found: list[Hits], visits: np.ndarray, floor: np.ndarray) -> Hits:
-    """Each query's best hits down to its depth. Where that many are known, ``floor`` is raised to the last."""
-    none = Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    rows, ids, scores = map(np.concatenate, zip(none, *found))
-    order = np.lexsort((ids, -scores, rows))
-    room = visits["depth"][rows[order]] - places_in_runs(rows[order])
+def _trimmed(found: list[Hits], queries: Queries) -> Hits:
+    """Each query's best hits down to its depth. Where that many are known, its floor is raised to the last."""
+    none = Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int32))
+    rows, ids, scores, probes = map(np.concatenate, zip(none, *found))
+    live = np.flatnonzero(scores >= queries.floors[rows])
+    order = live[_ranking(rows[live], scores[live], ids[live])]
+    room = queries.depths[rows[order]] - places_in_runs(rows[order])
     last, kept = order[room == 1], order[room > 0]
-    floor[rows[last]] = scores[last] - visits["slack"][rows[last]]
-    return Hits(rows[kept], ids[kept], scores[kept])
-
-
-def _stretches(block: np.ndarray) -> Iterator[np.ndarray]:
-    start, size = 0, FIRST_STRETCH
-    while start < len(block):
-        yield block[start : start + size]
-        start, size = start + size, min(2 * size, LONGEST_STRETCH)
+    queries.floors[rows[last]] = np.maximum(queries.floors[rows[last]], scores[last] - queries.slack[rows[last]])
+    return Hits(rows[kept], ids[kept], scores[kept], probes[kept])
+
+
+def _ranking(rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The order by row, falling score and id. Only ties go through the slow sort by several keys."""
+    keys = rows * len(rows) + np.unique(-scores, return_inverse=True)[1]
+    order = np.argsort(keys)
+    _, sizes = runs(keys[order])
+    is_tied = np.repeat(sizes > 1, sizes)
+    tied = order[is_tied]
+    order[is_tied] = tied[np.lexsort((ids[tied], keys[tied]))]
+    return order

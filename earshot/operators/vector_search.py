@@ -2,10 +2,11 @@
 
 The indexed vectors are grouped by direction into cells. A cell lies inside a cone, and the cone's angle
 and longest vector bound any score in it (Koenigstein, Ram and Shavitt, CIKM 2012). A query first scores
-a few vectors of each cell, which gives a floor for its last listed score, and is then sent only to the
-cells whose bound reaches that floor. A task loads a cell once, and streams a whole tile of such queries
-past it. Neither table is collected or broadcast: tasks share only the summary of the cells, whose size is
-capped.
+a few vectors of each cell, which gives a floor for its last listed score, and then visits only the cells
+whose bound reaches that floor. Neighbouring cells form a shard, to which a query is sent once however many
+of them it visits. A task loads a shard once, cuts its cells into narrower cones, and streams a whole tile of
+queries past it. Neither table is collected or broadcast: tasks share only the summary of the cells, whose
+size is capped.
 """
 
 import math
@@ -16,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.batches import as_matrix
+from earshot.functions.batches import as_matrix, runs
 from earshot.functions.cones import (
     HEAD_SIZE,
     Layout,
     Work,
     assign_cells,
+    near_groups,
     pack_blocks,
     plan_visits,
     score_visits,
@@ -41,10 +43,11 @@ MAX_SUMMARY_NUMBERS = 4_000_000
 SAMPLE_PER_CELL = 16
 CALIBRATION_QUERIES = 1_000
 MIN_QUERIES_PER_TASK, MAX_QUERIES_PER_TASK = 500, 200_000
-LANES_PER_TASK = 16
+SHARD_BYTES = 128 * 2**20
 
-# A tile has this many queries for each vector that a lane may hold, so copying the lanes adds little to a search.
-TILE_RATIO = 10
+# A tile has this many queries for each vector that a lane may hold, and at least one for so many indexed vectors.
+# The copies of the index thus grow with the queries, and not with their product with the vectors.
+TILE_RATIO, COPIES_PER_QUERY = 10, 2
 
 BLOCK_SCHEMA = (
     "cell long, size long, members binary, head binary, longest double, shortest double, cosine double, first_id long"
@@ -78,11 +81,9 @@ class VectorIndex:
         )
         summary = self._summarize()
         self._cells = summarize_cells(self._layout, axes, summary) if summary.num_rows else None
+        self._sizes = summary["size"].to_numpy()
         # A large cell is searched in several lanes, so that no task has to go through all of it.
-        n_lanes = np.ones(len(axes), int)
-        n_lanes[summary["cell"].to_numpy()] = np.ceil(summary["size"].to_numpy() / group_limit(vectors.sparkSession))
-        self._n_lanes = F.expr(f"array({', '.join(map(str, n_lanes))})[int(cell)]")
-        self._all_lanes = int(n_lanes.sum())
+        self._n_lanes = np.ceil(self._sizes / group_limit(vectors.sparkSession)).astype(int)
 
     def top_k(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """Each query's ``k`` best matches as ``id, rank, match_id, score``; ties go to the smaller id.
@@ -115,23 +116,39 @@ class VectorIndex:
             return spark.createDataFrame([], MATCH_SCHEMA)
         n_queries = queries.count()
         n_tasks = task_count(spark, n_queries, at_least=MIN_QUERIES_PER_TASK, at_most=MAX_QUERIES_PER_TASK)
-        n_tiles = min(n_tasks, 1 + n_queries // (TILE_RATIO * group_limit(spark)))
+        tile_size = max(TILE_RATIO * group_limit(spark), int(self._sizes.sum()) // COPIES_PER_QUERY)
+        n_tiles = min(n_tasks, 1 + n_queries // tile_size)
+        shards, blocks = self._sharded(min(n_tasks, spark.sparkContext.defaultParallelism))
         visits = (
             queries.select("id", depth.cast("long").alias("depth"), F.col("features").cast(self._vector_type))
+            .withColumn("id", F.col("id").cast("long"))
             .repartition(n_tasks, "id")
-            .mapInArrow(partial(plan_visits, self._layout, self._cells, probes), "cell long, visits binary")
+            .mapInArrow(partial(plan_visits, self._cells, shards, probes), "shard long, visits binary")
             .withColumn("tile", F.spark_partition_id() % n_tiles)
-            .withColumn("lane", F.explode_outer(F.sequence(F.lit(0), self._n_lanes - 1)))
         )
-        lane, tile = F.pmod(F.hash("first_id"), self._n_lanes), F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))
-        blocks = self._blocks.select("cell", lane.alias("lane"), tile.alias("tile"), "members")
         return (
-            blocks.unionByName(visits, allowMissingColumns=True)
-            .repartition(max(n_tasks, self._all_lanes * n_tiles // LANES_PER_TASK), "cell", "lane", "tile")
-            .sortWithinPartitions("cell", "lane", "tile", F.isnull("members"))
-            .mapInArrow(partial(score_visits, self._layout, self.work), MATCH_SCHEMA)
+            blocks.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+            .unionByName(visits, allowMissingColumns=True)
+            .selectExpr(f"int(shard * {n_tiles} + tile) AS part", "lane", "members", "visits")
+            .repartitionById(len(shards) * n_tiles, "part")
+            .sortWithinPartitions("part", F.asc_nulls_last("lane"))
+            .mapInArrow(partial(score_visits, self._layout, self._cells.longest, self.work), MATCH_SCHEMA)
         )
 
+    def _sharded(self, at_least: int) -> tuple[list[np.ndarray], DataFrame]:
+        """Lanes of similar direction in shards of similar size: for ``plan_visits``, and as labelled blocks."""
+        order = np.concatenate([*near_groups(self._cells.axes, 1)])
+        places = np.repeat(order, self._n_lanes[order])
+        sizes = (self._sizes / self._n_lanes)[places]
+        n_shards = at_least * math.ceil(sizes.sum() * self._layout.member.itemsize / (at_least * SHARD_BYTES))
+        starts, n_lanes = runs((np.cumsum(sizes) - sizes) * n_shards // sizes.sum())
+        firsts, counts = np.zeros((2, self._cells.numbers[-1] + 1), int)
+        firsts[self._cells.numbers[order]], counts[self._cells.numbers[order]] = runs(places)
+        lane = _entry(firsts, "cell") + F.pmod(F.hash("first_id"), _entry(counts, "cell"))
+        shards = np.repeat(np.arange(len(starts)), n_lanes)
+        blocks = self._blocks.select(lane.alias("lane"), "members").withColumn("shard", _entry(shards, "lane"))
+        return np.split(places, starts[1:]), blocks.withColumn("lane", F.col("lane") - _entry(starts, "shard"))
+
     def _summarize(self) -> pa.Table:
         runner_up = F.lead("longest", default=0.0).over(Window.partitionBy("cell").orderBy(F.desc("longest")))
         return (
@@ -163,6 +180,10 @@ def best_matches(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFra
     return reduce(DataFrame.union, lists)
 
 
+def _entry(values: np.ndarray, column: str) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})[int({column})]")
+
+
 def _choose_axes(vectors: DataFrame, length: int) -> np.ndarray:
     """About half the square root of the number of vectors, which balances routing against scoring.
 
