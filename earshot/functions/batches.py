@@ -56,6 +56,22 @@ def expanded(values: Iterable[bytes]) -> pa.Table:
     return pa.concat_tables(pa.ipc.open_stream(value).read_all() for value in values)
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers as one binary value. Their first bytes, second bytes and so on compress best apart from each other."""
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as stream:
+        for plane in numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T:
+            stream.write(np.ascontiguousarray(plane))
+            stream.flush()
+    return sink.getvalue().to_pybytes()
+
+
+def unsqueezed(value: bytes, element: type) -> np.ndarray:
+    """The numbers that were ``squeezed``, bit for bit, as a flat array."""
+    planes = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(value), "zstd").read(), np.uint8)
+    return np.column_stack([*planes.reshape(np.dtype(element).itemsize, -1)]).view(element).ravel()
+
+
 def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """Join consecutive batches into tables of about ``n_rows``, for work that gains from seeing more."""
     held, size = [], 0

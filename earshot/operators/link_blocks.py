@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from earshot.functions.batches import as_bytes, as_matrix, as_opaque, as_packs, compressed, expanded, gathered, runs
+from earshot.functions.batches import as_bytes, as_matrix, compressed, expanded, gathered, runs, squeezed, unsqueezed
 from earshot.functions.vectors import is_finite
 from earshot.operators.cleaning import per_member
 from earshot.operators.skew import MAX_HOT_KEYS, hashed_block, per_block
@@ -34,6 +34,9 @@ HOT_LINKS_PER_BLOCK = 200
 NUMBERS_PER_STEP = 200_000
 LINKS_PER_STEP = 1_000_000
 
+# Vectors are compressed for their blocks from about this many numbers at a time.
+NUMBERS_PER_DELIVERY = 500_000
+
 # About what a single row holds.
 LINKS_PER_ROW = 40_000
 
@@ -162,11 +165,11 @@ class LinkBlocks:
         if "routes" not in partners.columns:
             routes = self._shape.routes(self._pairs, self.kind)
             partners = routes.join(partners.select(self._partner, "features"), self._partner)
-        element = "f4" if partners.schema["features"].dataType.simpleString() == "array<float>" else "f8"
-        delivery, n_blocks = np.dtype([("id", "i8"), ("vector", element, (length,))]), self._shape.n_blocks
+        element = np.float32 if partners.schema["features"].dataType.simpleString() == "array<float>" else np.float64
+        n_blocks = self._shape.n_blocks
         hot = self._shape.hot[self.kind]["id"].to_numpy() if self.kind in self._shape.hot else np.empty(0, np.int64)
         addressed = partners.selectExpr(f"{self._partner} AS id", "features", "routes")
-        sent = addressed.mapInArrow(partial(_send_vectors, delivery), "block int, vectors binary")
+        sent = addressed.mapInArrow(partial(_send_vectors, element, length), "block int, ids binary, vectors binary")
         if self._is_cached:
             arrived = self._blocks.unionByName(self._placed(sent), allowMissingColumns=True)
         else:
@@ -176,7 +179,7 @@ class LinkBlocks:
         nothing = to_arrow_schema(declared).empty_table()
 
         def work(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for parts in _reduce_block(reduction, delivery, hot, block):
+            for parts in _reduce_block(reduction, element, length, hot, block):
                 yield from pa.concat_tables([nothing, *parts], promote_options="default").combine_chunks().to_batches()
 
         results = arrived.groupBy("block").applyInArrow(work, declared)
@@ -279,35 +282,36 @@ def _read_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from expanded([pack]).select(["id", "routes"]).to_batches()
 
 
-def _send_vectors(delivery: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parcels = np.empty(batch.num_rows, delivery)
-        parcels["id"], parcels["vector"] = batch["id"], as_matrix(batch["features"])
-        senders, blocks = pc.list_parent_indices(batch["routes"]).to_numpy(), batch["routes"].flatten().to_numpy()
-        n_steps = 1 + len(blocks) * parcels["vector"].shape[1] // NUMBERS_PER_STEP
-        for routes in np.array_split(np.argsort(blocks), n_steps):
-            starts, _ = runs(blocks[routes])
-            packs = as_packs(as_opaque(parcels).take(senders[routes]), starts)
-            yield pa.record_batch({"block": blocks[routes[starts]], "vectors": packs})
+def _send_vectors(element: type, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block the vectors that it needs, and their sorted ids as differences."""
+    for senders in gathered(batches, NUMBERS_PER_DELIVERY // length):
+        senders = senders.sort_by("id")
+        ids, vectors = senders["id"].to_numpy().astype(np.int64), as_matrix(senders["features"]).astype(element)
+        rows, blocks = (flat(senders["routes"]).to_numpy() for flat in (pc.list_parent_indices, pc.list_flatten))
+        order = np.argsort(blocks, kind="stable")
+        for own in np.split(order, runs(blocks[order])[0])[1:]:
+            gaps, values = np.diff(ids[rows[own]], prepend=0), vectors.take(rows[own], axis=0)
+            yield pa.record_batch({"block": blocks[own[:1]], "ids": [squeezed(gaps)], "vectors": [squeezed(values)]})
 
 
 def _reduce_block(
-    reduction: Reduction, delivery: np.dtype, hot: np.ndarray, block: Iterator[pa.RecordBatch]
+    reduction: Reduction, element: type, length: int, hot: np.ndarray, block: Iterator[pa.RecordBatch]
 ) -> Iterator[list[pa.Table]]:
     """The results for one packed row at a time. The vectors are held once, as they arrived, after one of zeros."""
-    packs, named, arrived = [], [], bytearray(delivery.itemsize)
+    packs, named, senders, arrived = [], [], [], bytearray(np.zeros(length, element).data)
     for batch in block:
         packs += batch["links"].drop_null().to_pylist()
         named += batch["partners"].drop_null().to_pylist()
-        for parcels in batch["vectors"].drop_null():
-            arrived.extend(parcels.as_buffer())
+        senders += batch["ids"].drop_null().to_pylist()
+        for values in batch["vectors"].drop_null():
+            arrived.extend(unsqueezed(values.as_py(), element).data)
     if not packs:
         return
-    partners, received = np.sort(expanded(named)["id"]), np.frombuffer(arrived, delivery)
-    rows = pc.index_in(partners, pa.array(received["id"][1:])).fill_null(-1).to_numpy() + 1
+    partners = np.sort(expanded(named)["id"])
+    received, rows = np.frombuffer(arrived, element).reshape(-1, length), _arrival_numbers(partners, senders)
 
     def vectors(places: np.ndarray) -> np.ndarray:
-        return as_opaque(received).take(rows.take(places)).view(delivery)["vector"].astype(np.float64)
+        return received.take(rows.take(places), axis=0).astype(np.float64, copy=False)
 
     for pack in packs:
         members, parts = expanded([pack]), []
@@ -318,13 +322,25 @@ def _reduce_block(
             pieces = np.array_split(starts[member] + np.arange(degrees[member]), 1 + degrees[member] // LINKS_PER_ROW)
             total = _added([reduction.summarize(vectors(places[None, own]), weights[None, own])[0] for own in pieces])
             parts.append(pa.table({"id": ids[[member]], "summary": as_bytes(total[None]), "is_part": is_hot[[member]]}))
-        for alike in _equal_degrees(np.flatnonzero(~is_hot), degrees, *delivery["vector"].shape):
+        for alike in _equal_degrees(np.flatnonzero(~is_hot), degrees, length):
             own = starts[alike, None] + np.arange(degrees[alike[0]])
             columns = reduction.whole(vectors(places[own]), weights[own], partners[places[own]])
             parts.append(pa.table({"id": ids[alike], **columns, "routes": members["routes"].take(alike)}))
         yield parts
 
 
+def _arrival_numbers(partners: np.ndarray, senders: list[bytes]) -> np.ndarray:
+    """For each of the sorted partners its place among all senders, from 1, or 0 if it sent nothing."""
+    numbers, n_before = np.zeros(len(partners), np.int32), 0
+    for gaps in senders:
+        ids = np.cumsum(unsqueezed(gaps, np.int64))
+        places = np.searchsorted(partners[:-1], ids)
+        wanted = np.flatnonzero(partners[places] == ids)
+        numbers[places[wanted]] = n_before + 1 + wanted
+        n_before += len(ids)
+    return numbers
+
+
 def _distinct_per_run(blocks: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     firsts = np.arange(len(lengths) + 1) << 32
     codes = np.sort(np.repeat(firsts[:-1], lengths) | blocks)

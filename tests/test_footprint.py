@@ -5,8 +5,11 @@ import time
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from earshot.functions.randomness import random_vector
 from earshot.models.evaluation import cross_validate
 from earshot.models.explanations import explain_lists
 from earshot.models.factors import Settings
@@ -119,3 +122,14 @@ def test_the_keys_of_a_batch_are_shuffled_only_if_its_first_rows_leave_a_doubt(s
     assert ids.where(near_keys(ids.selectExpr("id div 29999 * 7 AS id"), "id")).count() == 2
     monkeypatch.delattr("earshot.operators.increments.distinct_ids")
     assert [ids.where(near_keys(batch, "id")).count() for batch in (ids, ids.limit(5))] == [30_000, 5]
+
+
+def test_vectors_arrive_unchanged_in_fewer_bytes_than_their_numbers_take(spark):
+    ids = spark.range(10_000, numPartitions=1)
+    blocks = LinkBlocks(materialize(ids.selectExpr("id AS user_id", "id AS item_id", "1 AS weight")), "user")
+    items = ids.selectExpr("id AS item_id", "array(0) AS routes")
+    items = items.withColumn("features", random_vector(10, F.col("item_id")))
+    sums = blocks.sum_partners(items, 10)
+    assert shuffled(sums) - shuffled(blocks.sum_partners(items.where("item_id = 0"), 10)) < 10_000 * 10 * 4
+    arrived = {row.user_id: np.frombuffer(row.features).tolist() for row in sums.collect()}
+    assert arrived == {row.item_id: row.features for row in items.collect()}
