@@ -19,10 +19,10 @@ from earshot.operators import spectrum
 from earshot.operators.increments import near_keys
 from earshot.operators.link_blocks import LinkBlocks, Shape
 from earshot.plans.backtest import compare_list_quality
-from earshot.session import GROUP_LIMIT_SETTING
+from earshot.session import BLOCK_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from earshot.sources.scratch import materialize, shared_folder
 from earshot.sources.tables import Tables
-from tests.support import assert_same_rows, final_plan, rows_of, shuffled
+from tests.support import assert_same_rows, final_plan, matrix_of, rows_of, shuffled
 
 QUICK = Settings(factor_rank=3, max_iter=1)
 
@@ -133,3 +133,14 @@ def test_vectors_arrive_unchanged_in_fewer_bytes_than_their_numbers_take(spark):
     assert shuffled(sums) - shuffled(blocks.sum_partners(items.where("item_id = 0"), 10)) < 10_000 * 10 * 4
     arrived = {row.user_id: np.frombuffer(row.features).tolist() for row in sums.collect()}
     assert arrived == {row.item_id: row.features for row in items.collect()}
+
+
+@pytest.mark.parametrize("group_limit", ["100", "12"])
+def test_short_vectors_go_to_fewer_blocks_for_the_same_model(histories, model, configure, monkeypatch, group_limit):
+    configure({BLOCK_LIMIT_SETTING: "12", GROUP_LIMIT_SETTING: group_limit})
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    monkeypatch.setattr("earshot.operators.link_blocks.MIN_LINKS_PER_BLOCK", 1)
+    monkeypatch.setattr("earshot.operators.link_blocks.LINKS_PER_SLICE", 20)
+    trainer = Trainer(histories, QUICK.factor_rank)
+    assert trainer.start(QUICK).select(F.explode("routes")).distinct().count() <= 8
+    assert matrix_of(trainer.fit_once(QUICK).users)[1] == pytest.approx(matrix_of(model.users)[1], abs=1e-5)
