@@ -21,26 +21,28 @@ from earshot.operators.skew import lookup
 from earshot.session import run_together
 from earshot.sources.scratch import release, settled
 
-SOLUTION_SCHEMA = "n_pairs long, features array<float>, own_score double, swap double"
+SOLUTION_SCHEMA = "n_pairs long, features array<float>"
+SCORED_SCHEMA = f"{SOLUTION_SCHEMA}, own_score double, swap double"
 
 # Pairs whose confidence is this many times the regularization are summed apart, or they would round it away.
 EXTREME_RATIO = 1e9
 
 
 def solve(
-    blocks: LinkBlocks, partners: DataFrame, gram: np.ndarray, settings: Settings
+    blocks: LinkBlocks, partners: DataFrame, gram: np.ndarray, settings: Settings, scored: bool = False
 ) -> tuple[DataFrame, np.ndarray]:
     """Minimize the loss for every id in ``blocks``: a stored table of the solutions, and their Gram matrix.
 
     ``gram`` is that of the whole other side, of which ``partners`` need hold only those in the blocks.
-    Beside its id, ``n_pairs`` and ``features``, a solution has ``own_score``, the mean score of its pairs.
+    Beside its id, ``n_pairs`` and ``features``, a ``scored`` solution has ``own_score``, the mean score of its pairs.
     Unless the id is hot, ``swap`` is what its pairs add to the loss by being played.
     """
     # Tasks add to this while they write the solutions, and Spark counts each such task once, even if it is retried.
     own_gram = partners.sparkSession.sparkContext.accumulator(0.0)
-    whole = partial(_whole_solution, gram, np.linalg.eigh(gram), settings, own_gram)
-    finish = partial(_summed_solution, gram, settings, own_gram)
-    reduction = Reduction(whole, SOLUTION_SCHEMA, partial(_normal_equations, settings), finish)
+    whole = partial(_whole_solution, gram, np.linalg.eigh(gram), settings, own_gram, scored)
+    finish = partial(_summed_solution, gram, settings, own_gram, scored)
+    schema = SCORED_SCHEMA if scored else SOLUTION_SCHEMA
+    reduction = Reduction(whole, schema, partial(_normal_equations, settings), finish)
     solved = settled(blocks.reduce(partners, settings.factor_rank, reduction))
     total, own_gram.value = np.zeros_like(gram) + own_gram.value, 0.0
     return solved, total
@@ -66,7 +68,7 @@ def fold_in(model: FactorModel, pairs: DataFrame) -> DataFrame:
     Columns: ``user_id, n_items, weight, features, own_score``.
     """
     known, gram = settled(lookup(pairs, model.items, "item_id", "semi")), model.gram("item")
-    solved, _ = solve(LinkBlocks(known, "user"), model.items, gram, model.settings)
+    solved, _ = solve(LinkBlocks(known, "user"), model.items, gram, model.settings, scored=True)
     totals = known.groupBy("user_id").agg(F.sum("weight").alias("weight"))
     return solved.join(totals, "user_id", "left").selectExpr(
         "user_id", "n_pairs AS n_items", "weight", "features", "own_score"
@@ -108,15 +110,18 @@ class Alternation:
         """``user_id, routes``: every user, ready to be given a vector to start from."""
         return self._by_user.routes()
 
-    def iterate(self, users: DataFrame, settings: Settings, n_iterations: int) -> Iterator[Iteration]:
-        """Continue from the given user vectors. Each iteration can be read until the next is asked for."""
+    def iterate(self, users: DataFrame, settings: Settings, n_iterations: int, scored: bool) -> Iterator[Iteration]:
+        """Continue from the given user vectors. Each iteration can be read until the next is asked for.
+
+        Only ``scored`` iterations can tell their losses.
+        """
         spent, user_gram = [], gram_matrix(users, settings.factor_rank)
         if "routes" not in users.columns:
             users = self.users().join(users.select("user_id", "features").hint("merge"), "user_id")
         for _ in range(n_iterations):
             items, item_gram = solve(self._by_item, users, user_gram, settings)
             release(*spent)
-            users, user_gram = solve(self._by_user, items, item_gram, settings)
+            users, user_gram = solve(self._by_user, items, item_gram, settings, scored)
             spent, vectors = [items, users], as_members(users, "user").union(as_members(items, "item"))
             yield Iteration(FactorModel(vectors, settings), float((user_gram * item_gram).sum()), users)
 
@@ -188,21 +193,30 @@ def _whole_solution(
     eigen: tuple,
     settings: Settings,
     own_gram: Accumulator,
+    scored: bool,
     vectors: np.ndarray,
     weights: np.ndarray,
     _partners: np.ndarray,
 ) -> Columns:
     features = _rounded(_from_pairs(gram, eigen, settings, vectors, weights), own_gram)
-    n_pairs, scores = np.full(len(weights), weights.shape[1]), (vectors @ features[:, :, None])[:, :, 0]
-    swap = ((1 + settings.alpha * weights) * (1 - scores) ** 2 - scores**2).sum(axis=1)
-    return {"n_pairs": n_pairs, "features": as_lists(features), "own_score": scores.mean(axis=1), "swap": swap}
+    columns = {"n_pairs": np.full(len(weights), weights.shape[1]), "features": as_lists(features)}
+    if scored:
+        scores = (vectors @ features[:, :, None])[:, :, 0]
+        columns["own_score"] = scores.mean(axis=1)
+        columns["swap"] = ((1 + settings.alpha * weights) * (1 - scores) ** 2 - scores**2).sum(axis=1)
+    return columns
 
 
-def _summed_solution(gram: np.ndarray, settings: Settings, own_gram: Accumulator, sums: np.ndarray) -> Columns:
+def _summed_solution(
+    gram: np.ndarray, settings: Settings, own_gram: Accumulator, scored: bool, sums: np.ndarray
+) -> Columns:
     features = _rounded(_from_sums(gram, settings, sums), own_gram)
     n_pairs, plain = sums[:, 0], sums[:, 1 : 1 + len(gram)]
-    own_score, swap = (features * plain).sum(axis=1) / n_pairs, pa.nulls(len(sums), pa.float64())
-    return {"n_pairs": n_pairs.astype(np.int64), "features": as_lists(features), "own_score": own_score, "swap": swap}
+    columns = {"n_pairs": n_pairs.astype(np.int64), "features": as_lists(features)}
+    if scored:
+        columns["own_score"] = (features * plain).sum(axis=1) / n_pairs
+        columns["swap"] = pa.nulls(len(sums), pa.float64())
+    return columns
 
 
 def _rounded(best: np.ndarray, own_gram: Accumulator) -> np.ndarray:

@@ -46,9 +46,11 @@ class Trainer:
         key = seeded_hash("start", settings.seed, F.col("user_id").cast("long"))
         return self._alternation.users().withColumn("features", random_vector(settings.factor_rank, key))
 
-    def iterate(self, users: DataFrame, settings: Settings, n_iterations: int) -> Iterator[Iteration]:
+    def iterate(
+        self, users: DataFrame, settings: Settings, n_iterations: int, with_losses: bool = True
+    ) -> Iterator[Iteration]:
         """Train on from user vectors, with zeros for those missing. No iteration raises the loss."""
-        return self._alternation.iterate(users, settings, n_iterations)
+        return self._alternation.iterate(users, settings, n_iterations, with_losses)
 
     def fit(self, settings: Settings = INITIAL) -> FactorModel:
         """Train from a seeded start. The same data and settings give the same model, up to rounding."""
@@ -71,7 +73,8 @@ class Trainer:
             nothing = self.pairs.sparkSession.createDataFrame([], VECTOR_SCHEMA).limit(0)
             yield from (FactorModel(nothing, stage) for stage in stages.values())
             return
-        for n, iteration in enumerate(self.iterate(self.start(settings), settings, max(stages)), start=1):
+        run = self.iterate(self.start(settings), settings, max(stages), with_losses=False)
+        for n, iteration in enumerate(run, start=1):
             if n in stages:
                 yield replace(iteration.model, settings=stages[n])
 
@@ -125,7 +128,7 @@ def refresh(rows: DataFrame, path: str, n_iterations: int = 2) -> FactorModel:
     trainer = Trainer(rows, model.settings.factor_rank)
     run = {"refreshed_by": n_iterations, "data": fingerprint(trainer.pairs)}
     if store.info.get("run") != run:
-        *_, last = trainer.iterate(model.users, model.settings, n_iterations)
+        *_, last = trainer.iterate(model.users, model.settings, n_iterations, with_losses=False)
         model = last.model.save(path, run)
     trainer.release()
     return model

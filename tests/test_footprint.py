@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from earshot.functions.randomness import random_vector
@@ -38,6 +39,19 @@ def model(histories):
     return fit(histories, QUICK)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The tables that are written while the test runs."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        tables.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return tables
+
+
 def scratch_tables(spark):
     return set(Path(urlparse(shared_folder(spark)).path).glob("earshot-scratch-*/table-*"))
 
@@ -144,3 +158,8 @@ def test_short_vectors_go_to_fewer_blocks_for_the_same_model(histories, model, c
     trainer = Trainer(histories, QUICK.factor_rank)
     assert trainer.start(QUICK).select(F.explode("routes")).distinct().count() <= 8
     assert matrix_of(trainer.fit_once(QUICK).users)[1] == pytest.approx(matrix_of(model.users)[1], abs=1e-5)
+
+
+def test_a_plain_fit_stores_no_scores(histories, written):
+    fit(histories, QUICK)
+    assert {"features", "own_score", "swap"} & {name for table in written for name in table.columns} == {"features"}
