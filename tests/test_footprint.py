@@ -21,7 +21,7 @@ from earshot.operators.increments import near_keys
 from earshot.operators.link_blocks import LinkBlocks, Shape
 from earshot.plans.backtest import compare_list_quality
 from earshot.session import BLOCK_LIMIT_SETTING, GROUP_LIMIT_SETTING
-from earshot.sources.scratch import materialize, shared_folder
+from earshot.sources.scratch import materialize, settled, shared_folder
 from earshot.sources.tables import Tables
 from tests.support import assert_same_rows, final_plan, matrix_of, rows_of, shuffled
 
@@ -163,3 +163,12 @@ def test_short_vectors_go_to_fewer_blocks_for_the_same_model(histories, model, c
 def test_a_plain_fit_stores_no_scores(histories, written):
     fit(histories, QUICK)
     assert {"features", "own_score", "swap"} & {name for table in written for name in table.columns} == {"features"}
+
+
+def test_settled_pairs_take_less_space_than_plain_scratch_tables(spark):
+    pairs = spark.range(100_000).selectExpr(*(f"pmod(xxhash64(id, {n}), {n}) AS x{n}" for n in (200, 9_000, 50_000)))
+    plain, compact = (
+        sum(Path(urlparse(file).path).stat().st_size for file in store(pairs).inputFiles())
+        for store in (materialize, settled)
+    )
+    assert compact < 0.8 * plain
