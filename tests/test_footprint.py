@@ -17,6 +17,7 @@ from earshot.models.factors import Settings
 from earshot.models.serving import unseen_items_for_users
 from earshot.models.training import Trainer, fit
 from earshot.operators import spectrum
+from earshot.operators.cleaning import clean_pairs, sum_pairs, training_rows
 from earshot.operators.increments import near_keys
 from earshot.operators.link_blocks import LinkBlocks, Shape
 from earshot.plans.backtest import compare_list_quality
@@ -172,3 +173,11 @@ def test_settled_pairs_take_less_space_than_plain_scratch_tables(spark):
         for store in (materialize, settled)
     )
     assert compact < 0.8 * plain
+
+
+def test_raw_counts_are_cleaned_and_summed_in_one_shuffle_that_a_repeated_row_does_not_flood(spark, odd_dir):
+    counts = Tables(spark, odd_dir).counts()
+    flooded = counts.union(spark.range(50_000, numPartitions=1).selectExpr("1L", "2L", "3L"))
+    pairs = sum_pairs(training_rows(flooded))
+    assert rows_of(pairs) == rows_of(clean_pairs(flooded))
+    assert shuffled(pairs, "shuffleRecordsWritten") <= counts.count() + 5
