@@ -24,6 +24,7 @@ from earshot.plans.backtest import compare_list_quality
 from earshot.session import BLOCK_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from earshot.sources.scratch import materialize, settled, shared_folder
 from earshot.sources.tables import Tables
+from earshot.streaming.learning import LiveModel
 from tests.support import assert_same_rows, final_plan, matrix_of, rows_of, shuffled
 
 QUICK = Settings(factor_rank=3, max_iter=1)
@@ -181,3 +182,12 @@ def test_raw_counts_are_cleaned_and_summed_in_one_shuffle_that_a_repeated_row_do
     pairs = sum_pairs(training_rows(flooded))
     assert rows_of(pairs) == rows_of(clean_pairs(flooded))
     assert shuffled(pairs, "shuffleRecordsWritten") <= counts.count() + 5
+
+
+def test_stored_histories_are_not_shuffled_to_add_a_batch_to_them(spark, histories, tmp_path, monkeypatch):
+    for name in ("user_counts", "item_counts"):
+        monkeypatch.setitem(LiveModel.merges, name, lambda _: pytest.fail("Histories were merged by a shuffle"))
+    job = LiveModel(spark, str(tmp_path), histories, QUICK)
+    columns = "id AS play_id", "3L AS user_id", "5 + id AS item_id", "timestamp'2024-03-04' AS received_at"
+    job.apply(spark.range(3).selectExpr(*columns), 0)
+    assert job.model().users.where("user_id = 3").first().n_pairs == 5
