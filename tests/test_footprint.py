@@ -21,6 +21,7 @@ from earshot.operators.cleaning import clean_pairs, sum_pairs, training_rows
 from earshot.operators.increments import near_keys
 from earshot.operators.link_blocks import LinkBlocks, Shape
 from earshot.plans.backtest import compare_list_quality
+from earshot.plans.train import refresh_model
 from earshot.session import BLOCK_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from earshot.sources.scratch import materialize, settled, shared_folder
 from earshot.sources.tables import Tables
@@ -54,6 +55,10 @@ def written(monkeypatch):
     return tables
 
 
+def from_snapshot(tables):
+    return [table for table in tables if any("user_scrobbles" in file for file in table.inputFiles())]
+
+
 def scratch_tables(spark):
     return set(Path(urlparse(shared_folder(spark)).path).glob("earshot-scratch-*/table-*"))
 
@@ -191,3 +196,8 @@ def test_stored_histories_are_not_shuffled_to_add_a_batch_to_them(spark, histori
     columns = "id AS play_id", "3L AS user_id", "5 + id AS item_id", "timestamp'2024-03-04' AS received_at"
     job.apply(spark.range(3).selectExpr(*columns), 0)
     assert job.model().users.where("user_id = 3").first().n_pairs == 5
+
+
+def test_a_first_refresh_cleans_the_snapshot_once(spark, odd_dir, written):
+    refresh_model(spark, odd_dir, n_iterations=1)
+    assert len(from_snapshot(written)) == 1
