@@ -20,7 +20,7 @@ from earshot.operators import spectrum
 from earshot.operators.cleaning import clean_pairs, sum_pairs, training_rows
 from earshot.operators.increments import near_keys
 from earshot.operators.link_blocks import LinkBlocks, Shape
-from earshot.plans.backtest import compare_list_quality
+from earshot.plans.backtest import compare_list_quality, compare_models_by_activity
 from earshot.plans.train import refresh_model
 from earshot.session import BLOCK_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from earshot.sources.scratch import materialize, settled, shared_folder
@@ -201,3 +201,8 @@ def test_stored_histories_are_not_shuffled_to_add_a_batch_to_them(spark, histori
 def test_a_first_refresh_cleans_the_snapshot_once(spark, odd_dir, written):
     refresh_model(spark, odd_dir, n_iterations=1)
     assert len(from_snapshot(written)) == 1
+
+
+def test_comparing_by_activity_stores_the_snapshot_only_as_summed_pairs(spark, odd_dir, written):
+    compare_models_by_activity(spark, odd_dir, QUICK)
+    assert [table.count() for table in from_snapshot(written)] == [clean_pairs(Tables(spark, odd_dir).counts()).count()]
