@@ -85,6 +85,14 @@ def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
+def packed_by_block(rows: pa.Table, blocks: np.ndarray) -> pa.RecordBatch:
+    """One ``block, rows`` for each of the ``blocks`` that the rows go to. They are ``compressed`` in their order."""
+    order, rows = np.argsort(blocks, kind="stable"), rows.combine_chunks()
+    starts, _ = runs(blocks[order])
+    packs = [compressed(rows.take(own)) for own in np.split(order, starts[1:])]
+    return pa.record_batch({"block": blocks[order[starts]], "rows": packs})
+
+
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of every stretch of equal neighbouring values."""
     is_start = np.ones(len(values), dtype=bool)

@@ -14,7 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Accumulator
 
-from earshot.functions.batches import as_matrix, as_opaque, as_packs, compressed, expanded, places_in_runs, runs
+from earshot.functions.batches import (
+    as_matrix,
+    as_opaque,
+    as_packs,
+    compressed,
+    expanded,
+    gathered,
+    packed_by_block,
+    places_in_runs,
+    runs,
+)
+from earshot.functions.randomness import scattered
 
 # Every query is tried on this many of each cell's longest vectors before it is sent anywhere.
 HEAD_SIZE = 20
@@ -31,6 +42,8 @@ VISITS_PER_STEP = 4_096
 FIRST_BAND, BAND_SHARE = 32, 0.9
 LEAF_SIZE = 128
 
+NO_MATCHES = pa.schema({"id": "int64", "match_id": "int64", "score": "float64", "probe": "int32"}).empty_table()
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -256,6 +269,27 @@ def score_visits(
                 yield from (_best_matches(pack, lanes, longest, work) for pack in _refilled(row[3] for row in alike))
 
 
+def send_by_query(n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows for the block in which the matches of their query are ranked."""
+    for rows in gathered(batches, SCORES_PER_STEP):
+        yield packed_by_block(rows, scattered(rows["id"].to_numpy(), n_blocks))
+
+
+def rank_matches(k: int, block: pa.Table) -> pa.Table:
+    """Merge what the shards found for a block of queries into lists of ``k``, without the excluded pairs."""
+    packs, barred = (block["rows"].filter(pc.equal(block["is_excluded"], flag)).to_pylist() for flag in (False, True))
+    matches = expanded(packs) if packs else NO_MATCHES
+    excluded = expanded(barred) if barred else NO_MATCHES
+    if barred:
+        matches = matches.join(excluded, ["id", "match_id"], join_type="left anti", use_threads=False)
+    ids, scores, match_ids = (matches[name].to_numpy() for name in ("id", "score", "match_id"))
+    order = _ranking(np.unique(ids, return_inverse=True)[1], scores, match_ids)
+    places, owners = places_in_runs(ids[order]), np.sort(excluded["id"].to_numpy())
+    listed, ranks = order[places < k], places[places < k].astype(np.int32) + 1
+    n_excluded = np.searchsorted(owners, ids[listed], "right") - np.searchsorted(owners, ids[listed])
+    return matches.take(listed).append_column("rank", pa.array(ranks)).append_column("n_excluded", pa.array(n_excluded))
+
+
 def _refilled(packs: Iterable[bytes]) -> Iterator[pa.Table]:
     """The visits of many small packs in few full ones, which leave room for their matches."""
     held, n_numbers = [], 0

@@ -53,6 +53,11 @@ def random_vector(length: int, key: Column) -> Column:
     return F.transform(places, lambda place: (F.xxhash64(key, place) * scale).cast("float"))
 
 
+def scattered(ids: np.ndarray, n_blocks: int) -> np.ndarray:
+    """Inside a task, a block for every id. Blocks fill evenly whatever pattern the ids follow."""
+    return (_mixed(ids.astype(np.uint64)) % n_blocks).astype(np.int32)
+
+
 def poisson_draws(keys: np.ndarray, mean: int, n_draws: int) -> np.ndarray:
     """For each hash in ``keys``, a row of independent Poisson numbers, by inverting their distribution."""
     spread = POISSON_DEVIATIONS * (math.isqrt(mean) + 2)

@@ -14,8 +14,7 @@ from earshot.operators.cleaning import distinct_ids
 from earshot.operators.link_blocks import PARTNER
 from earshot.operators.skew import lookup, top_k
 from earshot.operators.vector_search import VectorIndex
-from earshot.session import task_count
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import materialize, settled
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +23,8 @@ AS_USER_LISTS = {"id": "user_id", "match_id": "item_id"}
 # A search for unseen items first allows for this many seen ones, and for so many times more with each further try.
 SEEN_ALLOWANCE, ALLOWANCE_GROWTH = 200, 16
 
-MIN_MATCHES_PER_TASK, MAX_MATCHES_PER_TASK = 20_000, 500_000
+# Up to this many ids are broadcast, so that picking their links does not shuffle those of everyone.
+MAX_BROADCAST_IDS = 500_000
 
 
 def items_for_users(model: FactorModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
@@ -44,33 +44,30 @@ def users_for_items(model: FactorModel, k: int = 10, items: DataFrame | None = N
 
 
 def unseen_items_for_users(model: FactorModel, links: DataFrame, k: int = 10) -> DataFrame:
-    """``items_for_users`` without the distinct ``links``.
+    """``items_for_users`` without the distinct ``links``."""
+    return counted_unseen_items(model, links, k).drop("n_seen")
+
+
+def counted_unseen_items(model: FactorModel, links: DataFrame, k: int = 10) -> DataFrame:
+    """``unseen_items_for_users`` with ``n_seen``, the number of the user's links.
 
     A user with n links has k other items among their best n + k, so that is how deep most are searched. Long
     histories start less deep, and go deeper only while the list is not full. Their cost thus follows how
     many of their best items they have seen, and not how many they have seen in all.
     """
     n_seen = links.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("n_seen"))
-    users = materialize(_side(model, "user").join(n_seen, "id", "left").fillna(0, "n_seen"))
+    users = settled(_side(model, "user").join(n_seen, "id", "left").fillna(0, "n_seen"))
     index, best_first = VectorIndex(_side(model, "item"), model.settings.factor_rank), [F.desc("score"), "item_id"]
-
-    def best(unseen: DataFrame) -> DataFrame:
-        return top_k(unseen, ["user_id"], best_first, k).select("user_id", "rank", "item_id", "score")
-
     allowance = SEEN_ALLOWANCE
     short, waiting = users.where(F.col("n_seen") <= allowance), materialize(users.where(F.col("n_seen") > allowance))
-    n_wanted = short.agg(F.sum(F.col("n_seen") + k)).first()[0] or 0
-    n_tasks = task_count(links.sparkSession, n_wanted, at_least=MIN_MATCHES_PER_TASK, at_most=MAX_MATCHES_PER_TASK)
-    # A short history fits into one row, so a single shuffle of the matches serves to drop seen ones and to rank.
-    seen = lookup(links, waiting.selectExpr("id AS user_id"), "user_id", "anti").repartition(n_tasks, "user_id")
-    histories = seen.groupBy("user_id").agg(F.collect_list("item_id").alias("seen")).hint("merge")
-    found = index.candidates(short, F.col("n_seen") + k).withColumnsRenamed(AS_USER_LISTS)
-    found = found.repartition(n_tasks, "user_id").join(histories, "user_id", "left")
-    lists = [best(found.where("seen IS NULL OR NOT array_contains(seen, item_id)").drop("seen"))]
+    seen = _pick_links(links, waiting, "anti").selectExpr("user_id AS id", "item_id AS match_id")
+    first = index.top_k_without(short, k, seen, F.col("n_seen") + k)
+    lists = [first.withColumnsRenamed({**AS_USER_LISTS, "n_excluded": "n_seen"})]
     while not waiting.isEmpty():
-        seen = lookup(links, waiting.selectExpr("id AS user_id"), "user_id", "semi")
         found = index.top_k(waiting, allowance + k).withColumnsRenamed(AS_USER_LISTS)
-        tried = materialize(best(drop_seen(found, seen)))
+        best = top_k(drop_seen(found, _pick_links(links, waiting, "semi")), ["user_id"], best_first, k)
+        sizes = waiting.selectExpr("id AS user_id", "n_seen")
+        tried = materialize(best.join(sizes, "user_id").select(*lists[0].columns))
         full = tried.where(F.col("rank") == k).selectExpr("user_id AS id")
         waiting = materialize(waiting.where(F.col("n_seen") > allowance).join(full, "id", "anti"))
         lists.append(tried.join(waiting.selectExpr("id AS user_id"), "user_id", "anti"))
@@ -129,5 +126,10 @@ def _lists(model: FactorModel, kind: str, k: int, chosen: DataFrame | None) -> D
     return lists.withColumnsRenamed({"id": f"{kind}_id", "match_id": f"{PARTNER[kind]}_id"})
 
 
+def _pick_links(links: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    ids = users.selectExpr("id AS user_id")
+    return lookup(links, F.broadcast(ids) if users.count() <= MAX_BROADCAST_IDS else ids, "user_id", how)
+
+
 def _side(model: FactorModel, kind: str) -> DataFrame:
     return model.vectors.where(F.col("kind") == kind).select("id", "features")

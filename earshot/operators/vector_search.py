@@ -10,6 +10,7 @@ size is capped.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -26,13 +27,15 @@ from earshot.functions.cones import (
     near_groups,
     pack_blocks,
     plan_visits,
+    rank_matches,
     score_visits,
+    send_by_query,
     spread_axes,
     summarize_cells,
 )
 from earshot.functions.randomness import DEFAULT_SEED, seeded_hash
 from earshot.functions.vectors import is_usable_vector
-from earshot.operators.skew import top_k
+from earshot.operators.skew import per_block, top_k
 from earshot.session import group_limit, task_count
 from earshot.sources.scratch import materialize
 
@@ -45,6 +48,9 @@ CALIBRATION_QUERIES = 1_000
 MIN_QUERIES_PER_TASK, MAX_QUERIES_PER_TASK = 500, 200_000
 SHARD_BYTES = 128 * 2**20
 
+# What a block of queries would have to rank if every shard found as many matches as were asked for.
+MIN_MATCHES_PER_BLOCK, MAX_MATCHES_PER_BLOCK = 200_000, 5_000_000
+
 # A tile has this many queries for each vector that a lane may hold, and at least one for so many indexed vectors.
 # The copies of the index thus grow with the queries, and not with their product with the vectors.
 TILE_RATIO, COPIES_PER_QUERY = 10, 2
@@ -53,6 +59,7 @@ BLOCK_SCHEMA = (
     "cell long, size long, members binary, head binary, longest double, shortest double, cosine double, first_id long"
 )
 MATCH_SCHEMA = "id long, match_id long, score double, probe int"
+PACK_SCHEMA = "block int, rows binary"
 
 
 class VectorIndex:
@@ -95,10 +102,17 @@ class VectorIndex:
 
     def candidates(self, queries: DataFrame, depth: Column) -> DataFrame:
         """Unranked ``id, match_id, score`` that include each query's best ``depth`` matches."""
-        if self._max_k is not None:
-            raise ValueError("An index with max_k cannot serve a depth that varies by query")
+        self._allow_any_depth()
         return self._matches(queries, depth, None).drop("probe")
 
+    def top_k_without(self, queries: DataFrame, k: int, excluded: DataFrame, depth: Column) -> DataFrame:
+        """The exact ``top_k`` outside the ``excluded`` pairs ``id, match_id``, with their number as ``n_excluded``.
+
+        A query's ``depth`` must be at least ``k`` plus that number, so this suits queries that exclude few.
+        """
+        self._allow_any_depth()
+        return self._merged(queries, k, depth, None, excluded).select("id", "rank", "match_id", "score", "n_excluded")
+
     def probes_for(self, queries: DataFrame, k: int, recall: float, seed: int = DEFAULT_SEED) -> int:
         """The fewest probes that find the fraction ``recall`` of the exact matches of a sample of queries."""
         sample = queries.orderBy(seeded_hash("calibration", seed, "id")).limit(CALIBRATION_QUERIES)
@@ -110,11 +124,42 @@ class VectorIndex:
             raise ValueError(f"This index serves at most {self._max_k} matches per query")
         return top_k(self._matches(queries, F.lit(k), probes), ["id"], [F.desc("score"), "match_id"], k)
 
+    def _allow_any_depth(self) -> None:
+        if self._max_k is not None:
+            raise ValueError("An index with max_k cannot serve a depth that varies by query")
+
+    def _merged(
+        self, queries: DataFrame, k: int, depth: Column, probes: int | None, excluded: DataFrame | None = None
+    ) -> DataFrame:
+        """Ranked matches. They travel as compressed columns, and are sorted only inside bounded blocks of queries."""
+        if k < 1:
+            raise ValueError(f"k must be at least 1, not {k}")
+        spark, schema = queries.sparkSession, f"{MATCH_SCHEMA}, rank int, n_excluded long"
+        if self._cells is None:
+            return spark.createDataFrame([], schema)
+        n_queries, n_wanted = queries.agg(F.count("*"), F.sum(F.least(depth, F.lit(int(self._sizes.sum()))))).first()
+        visits, score, n_shards = self._planned(queries, n_queries, depth, probes)
+        n_most = int(n_wanted or 0) * n_shards
+        n_blocks = task_count(spark, n_most, at_least=MIN_MATCHES_PER_BLOCK, at_most=MAX_MATCHES_PER_BLOCK)
+        send = partial(send_by_query, n_blocks)
+        sent = visits.mapInArrow(lambda batches: send(score(batches)), PACK_SCHEMA)
+        sent = sent.withColumn("is_excluded", F.lit(False))
+        if excluded is not None:
+            pairs = excluded.selectExpr("bigint(id) AS id", "bigint(match_id) AS match_id").dropna()
+            sent = sent.union(pairs.mapInArrow(send, PACK_SCHEMA).withColumn("is_excluded", F.lit(True)))
+        return per_block(sent, n_blocks, partial(rank_matches, k), schema)
+
     def _matches(self, queries: DataFrame, depth: Column, probes: int | None) -> DataFrame:
-        spark = queries.sparkSession
         if self._cells is None:
-            return spark.createDataFrame([], MATCH_SCHEMA)
-        n_queries = queries.count()
+            return queries.sparkSession.createDataFrame([], MATCH_SCHEMA)
+        visits, score, _ = self._planned(queries, queries.count(), depth, probes)
+        return visits.mapInArrow(score, MATCH_SCHEMA)
+
+    def _planned(
+        self, queries: DataFrame, n_queries: int, depth: Column, probes: int | None
+    ) -> tuple[DataFrame, Callable, int]:
+        """Each shard beside the queries that visit it, the function that scores them, and the number of shards."""
+        spark = queries.sparkSession
         n_tasks = task_count(spark, n_queries, at_least=MIN_QUERIES_PER_TASK, at_most=MAX_QUERIES_PER_TASK)
         tile_size = max(TILE_RATIO * group_limit(spark), int(self._sizes.sum()) // COPIES_PER_QUERY)
         n_tiles = min(n_tasks, 1 + n_queries // tile_size)
@@ -126,14 +171,14 @@ class VectorIndex:
             .mapInArrow(partial(plan_visits, self._cells, shards, probes), "shard long, visits binary")
             .withColumn("tile", F.spark_partition_id() % n_tiles)
         )
-        return (
+        arrived = (
             blocks.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
             .unionByName(visits, allowMissingColumns=True)
             .selectExpr(f"int(shard * {n_tiles} + tile) AS part", "lane", "members", "visits")
             .repartitionById(len(shards) * n_tiles, "part")
             .sortWithinPartitions("part", F.asc_nulls_last("lane"))
-            .mapInArrow(partial(score_visits, self._layout, self._cells.longest, self.work), MATCH_SCHEMA)
         )
+        return arrived, partial(score_visits, self._layout, self._cells.longest, self.work), len(shards)
 
     def _sharded(self, at_least: int) -> tuple[list[np.ndarray], DataFrame]:
         """Lanes of similar direction in shards of similar size: for ``plan_visits``, and as labelled blocks."""

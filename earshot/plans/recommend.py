@@ -25,7 +25,7 @@ from earshot.operators.splits import split_at_random, split_rows
 from earshot.operators.vector_search import best_matches
 from earshot.session import run_together
 from earshot.sources.purchases import part_catalog, purchase_pairs
-from earshot.sources.scratch import materialize, output_folder
+from earshot.sources.scratch import materialize, output_folder, settled
 from earshot.sources.store import Store
 from earshot.sources.tables import Tables, as_artists, small_table
 
@@ -117,11 +117,9 @@ def recommend_unseen(
 ) -> DataFrame:
     """Give every user the best-scoring artists that they have not played yet."""
     factors, pairs = _model_and_pairs(Tables(spark, data_dir), settings, model)
-    trained = lookup(pairs, factors.items, "item_id", "semi") if model else pairs
-    sizes = trained.groupBy("user_id").count()
-    lists = serving.unseen_items_for_users(factors, pairs, k).join(sizes, "user_id", "left")
-    n_candidates = factors.items.count() - F.coalesce("count", F.lit(0))
-    return as_artists(lists.withColumn("n_candidates", n_candidates).drop("count"))
+    trained = settled(lookup(pairs, factors.items, "item_id", "semi")) if model else pairs
+    lists = serving.counted_unseen_items(factors, trained, k)
+    return as_artists(lists.withColumn("n_candidates", factors.items.count() - F.col("n_seen")).drop("n_seen"))
 
 
 def explain_recommendations(

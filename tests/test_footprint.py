@@ -21,6 +21,7 @@ from earshot.operators.cleaning import clean_pairs, sum_pairs, training_rows
 from earshot.operators.increments import near_keys
 from earshot.operators.link_blocks import LinkBlocks, Shape
 from earshot.plans.backtest import compare_list_quality, compare_models_by_activity
+from earshot.plans.recommend import recommend_unseen
 from earshot.plans.train import refresh_model
 from earshot.session import BLOCK_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from earshot.sources.scratch import materialize, settled, shared_folder
@@ -206,3 +207,12 @@ def test_a_first_refresh_cleans_the_snapshot_once(spark, odd_dir, written):
 def test_comparing_by_activity_stores_the_snapshot_only_as_summed_pairs(spark, odd_dir, written):
     compare_models_by_activity(spark, odd_dir, QUICK)
     assert [table.count() for table in from_snapshot(written)] == [clean_pairs(Tables(spark, odd_dir).counts()).count()]
+
+
+def test_unseen_lists_shuffle_no_row_per_link_or_match(spark, histories, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counts = histories.selectExpr("user_id", "item_id AS artist_id", "bigint(weight) AS scrobbles")
+    counts.write.parquet(f"{tmp_path}/user_scrobbles.parquet")
+    lists = recommend_unseen(spark, str(tmp_path), settings=QUICK)
+    assert shuffled(lists, "shuffleRecordsWritten") < 2 * 30
+    assert [(row[0], row[-1]) for row in rows_of(lists)] == [(user, 58 - user) for user in range(30) for _ in range(10)]
