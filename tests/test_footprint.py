@@ -17,7 +17,7 @@ from earshot.models.factors import Settings
 from earshot.models.serving import unseen_items_for_users
 from earshot.models.training import Trainer, fit
 from earshot.operators import spectrum
-from earshot.operators.cleaning import clean_pairs, sum_pairs, training_rows
+from earshot.operators.cleaning import clean_pairs, sum_pairs, training_pairs, training_rows
 from earshot.operators.increments import near_keys
 from earshot.operators.link_blocks import LinkBlocks, Shape
 from earshot.plans.backtest import compare_list_quality, compare_models_by_activity
@@ -216,3 +216,21 @@ def test_unseen_lists_shuffle_no_row_per_link_or_match(spark, histories, tmp_pat
     lists = recommend_unseen(spark, str(tmp_path), settings=QUICK)
     assert shuffled(lists, "shuffleRecordsWritten") < 2 * 30
     assert [(row[0], row[-1]) for row in rows_of(lists)] == [(user, 58 - user) for user in range(30) for _ in range(10)]
+
+
+def test_stored_pairs_keep_users_together_and_still_spread_a_very_large_one(spark, configure, monkeypatch):
+    configure({GROUP_LIMIT_SETTING: "1000"})
+    for name in ("MIN_ROWS_PER_TASK", "MAX_ROWS_PER_TASK"):
+        monkeypatch.setattr(f"earshot.operators.cleaning.{name}", 1_000)
+    counts = spark.range(8_000).selectExpr("if(id < 4000, id % 200, 200) AS user_id", "id AS item_id", "1 AS weight")
+    trainer = Trainer(training_pairs(counts), summed=True)
+    users = [row[0] for row in trainer.pairs.select("user_id", F.input_file_name()).distinct().collect()]
+    trainer.release()
+    assert sorted(users) == [*range(200), *[200] * 8]
+
+
+def test_training_pairs_are_the_clean_pairs_and_shuffle_no_row_per_count(spark, odd_dir):
+    flooded = Tables(spark, odd_dir).counts().union(spark.range(40_000, numPartitions=2).selectExpr("1L", "2L", "3L"))
+    expected = training_rows(flooded).groupBy("user_id", "item_id").agg(F.sum("weight"), F.count("*"))
+    assert rows_of(training_pairs(flooded)) == rows_of(expected)
+    assert shuffled(training_pairs(flooded), "shuffleRecordsWritten") < 10
