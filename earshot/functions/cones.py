@@ -186,13 +186,21 @@ def assign_cells(axes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield batch.append_column("cell", pa.array(cells)).append_column("norm", pa.array(norms))
 
 
-def pack_blocks(layout: Layout, axes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn vectors that are sorted by cell and falling norm into one row per cell and batch."""
+def pack_blocks(
+    layout: Layout, axes: np.ndarray, max_copies: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn vectors that are sorted by cell and falling norm into one row per cell and batch.
+
+    Equal vectors must come by rising id. A row keeps only the first ``max_copies`` of them.
+    """
     for batch in batches:
         cells, vectors = batch["cell"].to_numpy(), as_matrix(batch["features"])
         members = np.empty(len(cells), layout.member)
         members["id"], members["norm"], members["vector"] = batch["id"], batch["norm"], vectors
         members["n_copies"] = places_in_runs(np.cumsum(np.diff(vectors, axis=0, prepend=0).any(axis=1)))
+        if max_copies:
+            kept = members["n_copies"] < max_copies
+            cells, vectors, members = cells[kept], vectors[kept], members[kept]
         cosines = np.where(members["norm"] > 0, (directions(vectors) * axes[cells]).sum(axis=1), 1)
         starts, sizes = runs(cells)
         yield pa.record_batch(

@@ -35,9 +35,9 @@ from earshot.functions.cones import (
 )
 from earshot.functions.randomness import DEFAULT_SEED, seeded_hash
 from earshot.functions.vectors import is_usable_vector
-from earshot.operators.skew import per_block, top_k
+from earshot.operators.skew import per_block
 from earshot.session import group_limit, task_count
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import materialize, settled
 
 # The summary of the cells holds at most this many cells and this many numbers.
 MAX_CELLS = 4_096
@@ -66,8 +66,8 @@ class VectorIndex:
     """A searchable copy of ``id, features``: distinct ids with finite vectors of one length.
 
     If no search will ask for more than ``max_k`` matches, saying so lets the index keep only that many
-    copies of any one vector, since the others could never be listed. ``work`` counts the vectors that
-    its searches have loaded and the pairs that they have scored beyond the cells' heads.
+    copies of any one vector in a block, since the others could never be listed. ``work`` counts the vectors
+    that its searches have loaded and the pairs that they have scored beyond the cells' heads.
     """
 
     def __init__(self, vectors: DataFrame, length: int, max_k: int | None = None):
@@ -77,14 +77,12 @@ class VectorIndex:
         self._max_k = max_k
         self.work = Work(*(vectors.sparkSession.sparkContext.accumulator(0) for _ in Work._fields))
         axes = _choose_axes(vectors, length)
-        if max_k is not None:
-            vectors = top_k(vectors, ["features"], ["id"], max_k).drop("rank")
         schema = f"id long, features {self._vector_type}, cell long, norm double"
-        self._blocks = materialize(
+        self._blocks = settled(
             vectors.mapInArrow(partial(assign_cells, axes), schema)
             .hint("rebalance", "cell")
-            .sortWithinPartitions("cell", F.desc("norm"), "id")
-            .mapInArrow(partial(pack_blocks, self._layout, axes), BLOCK_SCHEMA)
+            .sortWithinPartitions("cell", F.desc("norm"), "features", "id")
+            .mapInArrow(partial(pack_blocks, self._layout, axes, max_k), BLOCK_SCHEMA)
         )
         summary = self._summarize()
         self._cells = summarize_cells(self._layout, axes, summary) if summary.num_rows else None
