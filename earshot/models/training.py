@@ -12,7 +12,7 @@ from earshot.models.factors import INITIAL, FactorModel, Settings
 from earshot.models.least_squares import Alternation, Iteration
 from earshot.operators.cleaning import PAIR, fingerprint
 from earshot.operators.link_blocks import Shape
-from earshot.session import block_limit
+from earshot.session import block_limit, link_share
 from earshot.sources.scratch import release, settled
 from earshot.sources.store import Store
 
@@ -34,7 +34,7 @@ class Trainer:
             rows = rows.groupBy(*PAIR).agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
         self._stored = settled(rows.select(*PAIR, "weight", "n"), is_sorted=summed)
         self.pairs = self._stored.drop("n")
-        shape = Shape.of(self.pairs, block_limit(rows.sparkSession, rank))
+        shape = Shape.of(self.pairs, block_limit(rows.sparkSession, rank), link_share(rank))
         if shape.n_unusable:
             raise ValueError("Training needs both ids and a positive, finite weight in every row; see clean_rows")
         self.n_users, self.n_items = shape.n_users, shape.n_items

@@ -4,14 +4,14 @@ This is the shuffle behind a least-squares update and behind a product with the
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -83,10 +83,11 @@ class Shape:
     hot: Mapping[str, pa.Table]
 
     @classmethod
-    def of(cls, pairs: DataFrame, max_links: int | None = None) -> "Shape":
+    def of(cls, pairs: DataFrame, max_links: int | None = None, link_share: float = 1.0) -> "Shape":
         """Measure stored pairs in one pass.
 
         Hot ids cost a further stage. Once one is too large for a task, all that gain from it count as hot.
+        A block holds each partner's vector once, so its further pairs count only ``link_share`` towards ``max_links``.
         """
         spark, is_usable = pairs.sparkSession, is_finite(F.col("weight")) & (F.col("weight") > 0)
         members = per_member(pairs, F.count("*").alias("n_pairs"), F.bool_and(is_usable).alias("is_usable"))
@@ -98,14 +99,21 @@ class Shape:
             "coalesce(sum(n_pairs) div 2, 0)",
             "coalesce(max(n_pairs), 0)",
         ).first()
-        n_blocks = task_count(spark, n_pairs, at_least=MIN_LINKS_PER_BLOCK, at_most=max_links or block_limit(spark))
+        max_links, cores = max_links or block_limit(spark), spark.sparkContext.defaultParallelism
+        n_blocks = task_count(spark, n_pairs, at_least=MIN_LINKS_PER_BLOCK, at_most=max_links)
         hot = {}
         if heaviest > group_limit(spark):
             large = members.where(F.col("n_pairs") > min(group_limit(spark), HOT_LINKS_PER_BLOCK * n_blocks))
             found = large.orderBy(F.desc("n_pairs"), "kind", "id").limit(MAX_HOT_KEYS).toArrow()
             hot = {kind: found.filter(pc.field("kind") == kind).select(["id", "n_pairs"]) for kind in PARTNER}
+        shape = cls(*counts, n_pairs, n_blocks, {kind: ids for kind, ids in hot.items() if ids.num_rows})
+        if link_share < 1 and n_blocks > cores:
+            alike = members.groupBy("kind", F.floor(F.log2("n_pairs")))
+            degrees = alike.agg(F.count("*").alias("n_ids"), F.avg("n_pairs").alias("degree")).collect()
+            coarser = (replace(shape, n_blocks=fewer) for fewer in range(cores, n_blocks, cores))
+            shape = next((other for other in coarser if other._load(degrees, link_share) <= max_links), shape)
         release(members)
-        return cls(*counts, n_pairs, n_blocks, {kind: ids for kind, ids in hot.items() if ids.num_rows})
+        return shape
 
     @property
     def n_slices(self) -> int:
@@ -122,8 +130,7 @@ class Shape:
         if kind not in self.hot:
             return pairs.withColumn(name, hashed_block(n_all, own))
         hot = pairs.sparkSession.createDataFrame(self.hot[kind]).selectExpr(f"id AS {kind}_id", "true AS is_hot")
-        n_filled = self.n_blocks * pc.sum(self.hot[kind]["n_pairs"]).as_py() // self.n_pairs
-        n_hot = min(self.n_blocks - 1, n_filled) * self.n_slices
+        n_hot = self._n_hot_blocks(kind) * self.n_slices
         by_partner, by_id = hashed_block(n_hot or n_all, partner), hashed_block(n_all - n_hot, own)
         number = F.when(F.col("is_hot"), by_partner).otherwise(n_hot + by_id)
         return pairs.join(F.broadcast(hot), f"{kind}_id", "left").withColumn(name, number).drop("is_hot")
@@ -137,6 +144,21 @@ class Shape:
         dealt = self.with_block(pairs, kind, "block")
         return dealt.groupBy(f"{PARTNER[kind]}_id").agg(F.collect_set("block").alias("routes"))
 
+    def _n_hot_blocks(self, kind: str) -> int:
+        n_hot_pairs = pc.sum(self.hot[kind]["n_pairs"]).as_py() if kind in self.hot else 0
+        return min(self.n_blocks - 1, self.n_blocks * n_hot_pairs // self.n_pairs)
+
+    def _load(self, degrees: list[Row], link_share: float) -> float:
+        """What the fullest block is expected to hold, in pairs that each have a partner of their own."""
+        n_links, n_partners = self.n_pairs / self.n_blocks, 0.0
+        for kind, other in PARTNER.items():
+            partners, n_hot = [row for row in degrees if row.kind == other], self._n_hot_blocks(kind)
+            elsewhere = 1 - 1 / (self.n_blocks - n_hot)
+            of_ordinary = sum(row.n_ids * (1 - elsewhere**row.degree) for row in partners)
+            of_hot = sum(row.n_ids for row in partners) / (n_hot or self.n_blocks)
+            n_partners = max(n_partners, of_ordinary, of_hot)
+        return link_share * n_links + (1 - link_share) * min(n_partners, n_links)
+
 
 class LinkBlocks:
     """Pairs dealt into blocks of bounded size by their user or by their item, as ``kind`` says.

@@ -21,6 +21,9 @@ DEFAULT_BLOCK_LIMIT = 5_000_000
 # The memory that the limit allows for a pair, and what a pair takes at worst beside its partner's vector.
 BYTES_PER_PAIR, BYTES_BESIDE_VECTOR = 200, 24
 
+# What a compressed pair takes if its block holds its partner already.
+BYTES_PER_LINK = 8
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -55,6 +58,11 @@ def block_limit(spark: SparkSession, rank: int | None = None) -> int:
     return max(limit, limit * BYTES_PER_PAIR // (4 * rank + BYTES_BESIDE_VECTOR)) if rank else limit
 
 
+def link_share(rank: int | None) -> float:
+    """How much a pair counts towards ``block_limit`` if it shares its partner with another pair of the block."""
+    return BYTES_PER_LINK / min(4 * rank + BYTES_BESIDE_VECTOR, BYTES_PER_PAIR) if rank else 1.0
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session uses for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -234,3 +234,13 @@ def test_training_pairs_are_the_clean_pairs_and_shuffle_no_row_per_count(spark,
     expected = training_rows(flooded).groupBy("user_id", "item_id").agg(F.sum("weight"), F.count("*"))
     assert rows_of(training_pairs(flooded)) == rows_of(expected)
     assert shuffled(training_pairs(flooded), "shuffleRecordsWritten") < 10
+
+
+@pytest.mark.parametrize(("user", "item", "n_blocks"), [("id div 40", "id % 40", 2), ("id", "id", 6)])
+def test_blocks_multiply_only_when_their_distinct_partners_do(spark, configure, monkeypatch, user, item, n_blocks):
+    configure({BLOCK_LIMIT_SETTING: "100"})
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    monkeypatch.setattr("earshot.operators.link_blocks.MIN_LINKS_PER_BLOCK", 1)
+    trainer = Trainer(spark.range(1_600).selectExpr(f"{user} AS user_id", f"{item} AS item_id", "1 AS weight"), 10)
+    assert trainer.start(QUICK).select(F.explode("routes")).distinct().count() == n_blocks
+    trainer.release()
