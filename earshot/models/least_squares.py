@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from earshot.functions.batches import as_lists
 from earshot.functions.vectors import squared_length
 from earshot.models.factors import FactorModel, Settings, as_members
-from earshot.operators.link_blocks import Columns, LinkBlocks, Reduction, Shape, gram_matrix
+from earshot.operators.link_blocks import Columns, Formula, LinkBlocks, Reduction, Shape, gram_matrix
 from earshot.operators.skew import lookup
 from earshot.session import run_together
 from earshot.sources.scratch import release, settled
@@ -29,13 +29,18 @@ EXTREME_RATIO = 1e9
 
 
 def solve(
-    blocks: LinkBlocks, partners: DataFrame, gram: np.ndarray, settings: Settings, scored: bool = False
+    blocks: LinkBlocks,
+    partners: DataFrame,
+    gram: np.ndarray,
+    settings: Settings,
+    scored: bool = False,
+    formula: Formula | None = None,
 ) -> tuple[DataFrame, np.ndarray]:
     """Minimize the loss for every id in ``blocks``: a stored table of the solutions, and their Gram matrix.
 
     ``gram`` is that of the whole other side, of which ``partners`` need hold only those in the blocks.
     Beside its id, ``n_pairs`` and ``features``, a ``scored`` solution has ``own_score``, the mean score of its pairs.
-    Unless the id is hot, ``swap`` is what its pairs add to the loss by being played.
+    Unless the id is hot, ``swap`` is what its pairs add to the loss by being played. A ``formula`` goes to ``reduce``.
     """
     # Tasks add to this while they write the solutions, and Spark counts each such task once, even if it is retried.
     own_gram = partners.sparkSession.sparkContext.accumulator(0.0)
@@ -43,7 +48,7 @@ def solve(
     finish = partial(_summed_solution, gram, settings, own_gram, scored)
     schema = SCORED_SCHEMA if scored else SOLUTION_SCHEMA
     reduction = Reduction(whole, schema, partial(_normal_equations, settings), finish)
-    solved = settled(blocks.reduce(partners, settings.factor_rank, reduction))
+    solved = settled(blocks.reduce(partners, settings.factor_rank, reduction, formula))
     total, own_gram.value = np.zeros_like(gram) + own_gram.value, 0.0
     return solved, total
 
@@ -110,16 +115,19 @@ class Alternation:
         """``user_id, routes``: every user, ready to be given a vector to start from."""
         return self._by_user.routes()
 
-    def iterate(self, users: DataFrame, settings: Settings, n_iterations: int, scored: bool) -> Iterator[Iteration]:
+    def iterate(
+        self, users: DataFrame, settings: Settings, n_iterations: int, scored: bool, formula: Formula | None = None
+    ) -> Iterator[Iteration]:
         """Continue from the given user vectors. Each iteration can be read until the next is asked for.
 
-        Only ``scored`` iterations can tell their losses.
+        Only ``scored`` iterations can tell their losses. Vectors that all came from a ``formula`` need not be sent.
         """
         spent, user_gram = [], gram_matrix(users, settings.factor_rank)
         if "routes" not in users.columns:
             users = self.users().join(users.select("user_id", "features").hint("merge"), "user_id")
         for _ in range(n_iterations):
-            items, item_gram = solve(self._by_item, users, user_gram, settings)
+            items, item_gram = solve(self._by_item, users, user_gram, settings, False, formula)
+            formula = None
             release(*spent)
             users, user_gram = solve(self._by_user, items, item_gram, settings, scored)
             spent, vectors = [items, users], as_members(users, "user").union(as_members(items, "item"))

@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.randomness import random_vector, seeded_hash
@@ -46,8 +47,7 @@ class Trainer:
 
     def start(self, settings: Settings) -> DataFrame:
         """Random user vectors that depend only on the seed and the user's id."""
-        key = seeded_hash("start", settings.seed, F.col("user_id").cast("long"))
-        return self._alternation.users().withColumn("features", random_vector(settings.factor_rank, key))
+        return self._alternation.users().withColumn("features", _starting_vector(settings, F.col("user_id")))
 
     def iterate(
         self, users: DataFrame, settings: Settings, n_iterations: int, with_losses: bool = True
@@ -76,7 +76,8 @@ class Trainer:
             nothing = self.pairs.sparkSession.createDataFrame([], VECTOR_SCHEMA).limit(0)
             yield from (FactorModel(nothing, stage) for stage in stages.values())
             return
-        run = self.iterate(self.start(settings), settings, max(stages), with_losses=False)
+        formula = partial(_starting_vector, settings)
+        run = self._alternation.iterate(self.start(settings), settings, max(stages), scored=False, formula=formula)
         for n, iteration in enumerate(run, start=1):
             if n in stages:
                 yield replace(iteration.model, settings=stages[n])
@@ -135,3 +136,7 @@ def refresh(rows: DataFrame, path: str, n_iterations: int = 2) -> FactorModel:
         model = last.model.save(path, run)
     trainer.release()
     return model
+
+
+def _starting_vector(settings: Settings, user: Column) -> Column:
+    return random_vector(settings.factor_rank, seeded_hash("start", settings.seed, user.cast("long")))

@@ -38,13 +38,16 @@ LINKS_PER_STEP = 1_000_000
 NUMBERS_PER_DELIVERY = 500_000
 
 # About what a single row holds, and the most that a slice of a block does.
-LINKS_PER_ROW = 40_000
+LINKS_PER_ROW, PARTNERS_PER_ROW = 40_000, 10_000
 LINKS_PER_SLICE = 2_500_000
 
-BLOCK_SCHEMA = "block int, links binary, partners binary"
+BLOCK_SCHEMA = "block int, links binary, partners array<long>"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
+# The expression for a vector that follows from its id alone.
+Formula = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Reduction:
@@ -198,10 +201,13 @@ class LinkBlocks:
             found = found.join(F.broadcast(hot), "id", "anti").union(self._to_all_blocks(hot))
         return found.withColumnRenamed("id", f"{self.kind}_id")
 
-    def reduce(self, partners: DataFrame, length: int, reduction: Reduction) -> DataFrame:
+    def reduce(
+        self, partners: DataFrame, length: int, reduction: Reduction, formula: Formula | None = None
+    ) -> DataFrame:
         """One row per id with the reduction's columns. A partner without ``features`` counts as all zeros.
 
         Each row also has the ``routes`` of its id on the other side. Partners that bring theirs need no join.
+        If all partners have their ``features`` from a ``formula``, cached blocks apply it and are sent nothing.
         """
         if "routes" not in partners.columns:
             routes = self._shape.routes(self._pairs, self.kind)
@@ -211,7 +217,9 @@ class LinkBlocks:
         hot = self._shape.hot[self.kind]["id"].to_numpy() if self.kind in self._shape.hot else np.empty(0, np.int64)
         addressed = partners.selectExpr(f"{self._partner} AS id", "features", "routes")
         sent = addressed.mapInArrow(partial(_send_vectors, element, length), "block int, ids binary, vectors binary")
-        if self._is_cached:
+        if self._is_cached and formula:
+            arrived = self._blocks.withColumn("features", F.transform("partners", lambda partner: formula(partner)))
+        elif self._is_cached:
             arrived = self._blocks.unionByName(self._placed(sent), allowMissingColumns=True)
         else:
             arrived = self._blocks.unionByName(sent, allowMissingColumns=True).repartitionById(n_blocks, "block")
@@ -294,11 +302,9 @@ def _pack_links(summing: bool, block: pa.Table) -> pa.Table:
     for links in slices():
         partners = np.sort(np.concatenate([partners, links["partner"].to_numpy()]))
         partners = partners[np.append(True, partners[1:] != partners[:-1])]
-    packs = {
-        "links": (members for links in slices() for members in _members(links, partners, summing)),
-        "partners": (pa.table({"id": some}) for some in np.array_split(partners, 1 + len(partners) // LINKS_PER_ROW)),
-    }
-    tables = [pa.table({name: [*map(compressed, parts)]}) for name, parts in packs.items()]
+    packs = [compressed(members) for links in slices() for members in _members(links, partners, summing)]
+    bounds = np.append(np.arange(0, len(partners), PARTNERS_PER_ROW), len(partners)).astype(np.int32)
+    tables = [pa.table({"links": packs}), pa.table({"partners": pa.ListArray.from_arrays(bounds, partners)})]
     rows = pa.concat_tables(tables, promote_options="default")
     return rows.append_column("block", pa.repeat(block["block"][0], rows.num_rows))
 
@@ -362,13 +368,19 @@ def _reduce_block(
     packs, named, senders, arrived = [], [], [], bytearray(np.zeros(length, element).data)
     for batch in block:
         packs += batch["links"].drop_null().to_pylist()
-        named += batch["partners"].drop_null().to_pylist()
+        named.append(batch["partners"].flatten().to_numpy().copy())
+        if "features" in batch.schema.names:
+            senders.append(squeezed(np.diff(named[-1], prepend=0)))
+            arrived.extend(batch["features"].flatten().flatten().to_numpy().data)
+            continue
         senders += batch["ids"].drop_null().to_pylist()
         for values in batch["vectors"].drop_null():
             arrived.extend(unsqueezed(values.as_py(), element).data)
     if not packs:
         return
-    partners = np.sort(expanded(named)["id"])
+    partners = np.concatenate(named)
+    named.clear()
+    partners.sort()
     received, rows = np.frombuffer(arrived, element).reshape(-1, length), _arrival_numbers(partners, senders)
 
     def vectors(places: np.ndarray) -> np.ndarray:

@@ -244,3 +244,13 @@ def test_blocks_multiply_only_when_their_distinct_partners_do(spark, configure,
     trainer = Trainer(spark.range(1_600).selectExpr(f"{user} AS user_id", f"{item} AS item_id", "1 AS weight"), 10)
     assert trainer.start(QUICK).select(F.explode("routes")).distinct().count() == n_blocks
     trainer.release()
+
+
+def test_starting_vectors_are_made_inside_the_blocks(histories, model, written, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 3)
+    monkeypatch.setattr("earshot.operators.link_blocks.MIN_LINKS_PER_BLOCK", 1)
+    trainer = Trainer(histories)
+    written.clear()
+    assert matrix_of(trainer.fit(QUICK).items)[1] == pytest.approx(matrix_of(model.items)[1], abs=1e-6)
+    assert shuffled(written[0]) == 0
+    trainer.release()
