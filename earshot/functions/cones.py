@@ -178,6 +178,18 @@ def near_groups(points: np.ndarray, size: int) -> Iterator[np.ndarray]:
             waiting += np.array_split(rows[np.argsort(widest, kind="stable")], 2)[::-1]
 
 
+def keep_contenders(queries: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop each vector that, for every query, scores clearly less than ``k`` of those that the task has met."""
+    best, norms = np.empty((len(queries), 0)), np.linalg.norm(queries, axis=1, keepdims=True)
+    for batch in filter(len, batches):
+        vectors = as_matrix(batch["features"])
+        scores, slack = queries @ vectors.T, SCORE_SLACK * norms * np.linalg.norm(vectors, axis=1)
+        best = np.hstack([best, scores - slack])
+        if best.shape[1] > k:
+            best = np.partition(best, -k, axis=1)[:, -k:]
+        yield batch.filter((scores + slack >= best.min(axis=1, keepdims=True)).any(axis=0))
+
+
 def assign_cells(axes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each vector's ``cell`` and ``norm``."""
     for batch in batches:

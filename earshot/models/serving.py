@@ -13,7 +13,7 @@ from earshot.operators.candidates import drop_seen
 from earshot.operators.cleaning import distinct_ids
 from earshot.operators.link_blocks import PARTNER
 from earshot.operators.skew import lookup, top_k
-from earshot.operators.vector_search import VectorIndex
+from earshot.operators.vector_search import VectorIndex, contenders
 from earshot.sources.scratch import materialize, settled
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ AS_USER_LISTS = {"id": "user_id", "match_id": "item_id"}
 # A search for unseen items first allows for this many seen ones, and for so many times more with each further try.
 SEEN_ALLOWANCE, ALLOWANCE_GROWTH = 200, 16
 
-# Up to this many ids are broadcast, so that picking their links does not shuffle those of everyone.
+# Up to this many ids are broadcast, so that picking their rows does not shuffle those of everyone.
 MAX_BROADCAST_IDS = 500_000
 
 
@@ -119,16 +119,20 @@ def item_index(model: FactorModel, k: int) -> VectorIndex:
 
 
 def _lists(model: FactorModel, kind: str, k: int, chosen: DataFrame | None) -> DataFrame:
-    owners = _side(model, kind)
+    owners, partners = _side(model, kind), _side(model, PARTNER[kind])
     if chosen is not None:
-        owners = owners.join(distinct_ids(chosen, f"{kind}_id").toDF("id"), "id", "semi")
-    lists = VectorIndex(_side(model, PARTNER[kind]), model.settings.factor_rank, k).top_k(owners, k)
+        owners = settled(owners.join(_picking(settled(distinct_ids(chosen, f"{kind}_id").toDF("id"))), "id", "semi"))
+        partners = contenders(partners, owners, k)
+    lists = VectorIndex(partners, model.settings.factor_rank, k).top_k(owners, k)
     return lists.withColumnsRenamed({"id": f"{kind}_id", "match_id": f"{PARTNER[kind]}_id"})
 
 
 def _pick_links(links: DataFrame, users: DataFrame, how: str) -> DataFrame:
-    ids = users.selectExpr("id AS user_id")
-    return lookup(links, F.broadcast(ids) if users.count() <= MAX_BROADCAST_IDS else ids, "user_id", how)
+    return lookup(links, _picking(users.selectExpr("id AS user_id")), "user_id", how)
+
+
+def _picking(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
 def _side(model: FactorModel, kind: str) -> DataFrame:

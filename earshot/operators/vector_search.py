@@ -24,6 +24,7 @@ from earshot.functions.cones import (
     Layout,
     Work,
     assign_cells,
+    keep_contenders,
     near_groups,
     pack_blocks,
     plan_visits,
@@ -45,6 +46,7 @@ MAX_SUMMARY_NUMBERS = 4_000_000
 
 SAMPLE_PER_CELL = 16
 CALIBRATION_QUERIES = 1_000
+FEW_QUERIES = 100
 MIN_QUERIES_PER_TASK, MAX_QUERIES_PER_TASK = 500, 200_000
 SHARD_BYTES = 128 * 2**20
 
@@ -205,6 +207,17 @@ class VectorIndex:
         )
 
 
+def contenders(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Those of the vectors that are worth indexing for lists of ``k``. The lists are the same as from all.
+
+    Up to ``FEW_QUERIES`` are scored against every vector where it lies, so that only the best are ever shuffled.
+    """
+    few = queries.select("features").limit(FEW_QUERIES + 1).toArrow()
+    if not 0 < few.num_rows <= FEW_QUERIES:
+        return vectors
+    return settled(vectors.mapInArrow(partial(keep_contenders, as_matrix(few["features"]), k), vectors.schema))
+
+
 def best_matches(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """``VectorIndex.top_k`` for vectors of unknown origin.
 

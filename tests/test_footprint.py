@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from earshot.functions.randomness import random_vector
 from earshot.models.evaluation import cross_validate
 from earshot.models.explanations import explain_lists
-from earshot.models.factors import Settings
-from earshot.models.serving import unseen_items_for_users
+from earshot.models.factors import FactorModel, Settings
+from earshot.models.serving import unseen_items_for_users, users_for_items
 from earshot.models.training import Trainer, fit
 from earshot.operators import spectrum
 from earshot.operators.cleaning import clean_pairs, sum_pairs, training_pairs, training_rows
@@ -254,3 +254,11 @@ def test_starting_vectors_are_made_inside_the_blocks(histories, model, written,
     assert matrix_of(trainer.fit(QUICK).items)[1] == pytest.approx(matrix_of(model.items)[1], abs=1e-6)
     assert shuffled(written[0]) == 0
     trainer.release()
+
+
+def test_serving_a_few_items_does_not_shuffle_all_users(spark):
+    members = spark.range(20_000, numPartitions=2).selectExpr("if(id < 5, 'item', 'user') AS kind", "id")
+    model = FactorModel(materialize(members.withColumn("features", random_vector(3, F.col("id")))), QUICK)
+    few, everyone = users_for_items(model, 10, spark.range(3).toDF("item_id")), users_for_items(model, 10)
+    assert rows_of(few) == rows_of(everyone)[:30]
+    assert shuffled(few) < shuffled(everyone) / 20
